@@ -1,0 +1,2 @@
+-- The day on which the bronze tables of a dataset were stored.
+SELECT DATE '2024-06-15'

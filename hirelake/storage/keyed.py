@@ -1,0 +1,92 @@
+"""Tables that are updated key by key, writing only what changed."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hirelake.operators.joins import lookup
+from hirelake.storage.versions import VersionedTable
+
+REVISION = "revision"
+_REMOVED = "_removed"
+
+
+class KeyedTable:
+    """A table in which each numbered revision replaces all rows of the keys that it touches.
+
+    A revision stores only those keys, and reading keeps each key's newest rows. Every
+    ``COMPACT_EVERY``-th write stores the whole table, so no read opens more folders than that.
+    Writing a revision a second time does nothing, which makes it safe to replay a micro-batch.
+    """
+
+    COMPACT_EVERY = 16
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self.keys = list(keys)
+        self._log = VersionedTable(spark, path)
+
+    def revisions(self) -> list[int]:
+        """The numbers of the stored revisions, oldest first."""
+        return self._log.versions()
+
+    def next_revision(self) -> int:
+        """The number that follows the newest revision."""
+        return self._log.next_version()
+
+    def upsert(self, revision: int, rows: DataFrame, touched: DataFrame | None = None) -> None:
+        """Replace the keys that occur in ``rows``. Keys only found in ``touched`` are removed."""
+        stored = self.revisions()
+        if revision in stored:
+            return
+        changes = rows.withColumn(_REMOVED, F.lit(False))
+        if touched is not None:
+            removals = touched.select(*self.keys, F.lit(True).alias(_REMOVED))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        changes = changes.withColumn(REVISION, F.lit(revision).cast("bigint"))
+        if stored and len(stored) % self.COMPACT_EVERY == 0:
+            changes = self._newest([*self._parts(stored), changes])
+            changes = changes.where(~F.col(_REMOVED) | (F.col(REVISION) == revision))
+        self._log.commit(self._log.stage(changes), revision)
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """The rows as they stood after a revision, by default the newest."""
+        return self.read_with_revisions(through).drop(REVISION)
+
+    def read_with_revisions(self, through: int | None = None) -> DataFrame:
+        """As ``read``, with a column that tells which revision wrote each row."""
+        stored = [number for number in self.revisions() if through is None or number <= through]
+        if not stored:
+            raise FileNotFoundError(f"nothing has been stored in {self._log.path}")
+        return self._newest(self._parts(stored)).where(~F.col(_REMOVED)).drop(_REMOVED)
+
+    def before(self, revision: int) -> DataFrame | None:
+        """The rows as they stood before a revision, or None if there is no earlier one."""
+        has_earlier = any(number < revision for number in self.revisions())
+        return self.read(revision - 1) if has_earlier else None
+
+    def written_by(self, revision: int) -> DataFrame:
+        """The rows that a revision wrote."""
+        return self._changes(revision).where(~F.col(_REMOVED)).drop(_REMOVED, REVISION)
+
+    def touched_by(self, revision: int) -> DataFrame:
+        """The keys that a revision replaced or removed."""
+        return self._changes(revision).select(self.keys).distinct()
+
+    def _changes(self, revision: int) -> DataFrame:
+        return self._log.read(revision).where(F.col(REVISION) == revision)
+
+    def _parts(self, stored: list[int]) -> list[DataFrame]:
+        last_whole = (len(stored) - 1) // self.COMPACT_EVERY * self.COMPACT_EVERY
+        return [self._log.read(number) for number in stored[last_whole:]]
+
+    def _newest(self, parts: list[DataFrame]) -> DataFrame:
+        """Drop superseded rows. Only the keys of the small, later parts are aggregated."""
+        whole, *later = parts
+        if not later:
+            return whole
+        changes = reduce(DataFrame.unionByName, later)
+        newest = changes.groupBy(self.keys).agg(F.max(REVISION).alias("_newest"))
+        rows = lookup(whole.unionByName(changes), newest, self.keys)
+        return rows.where(F.coalesce("_newest", REVISION) == F.col(REVISION)).drop("_newest")

@@ -14,6 +14,7 @@ from hirelake import schema
 from hirelake.operators.cleaning import combine, normalize, tag_sources
 from hirelake.plans.master import job_master_records
 from hirelake.plans.silver import clean_postings
+from hirelake.warehouse import BRONZE_TABLES, Warehouse
 
 # Default report dates for a dataset: the day on which its bronze tables were stored, and the day
 # by which the deliveries and responses that followed had all arrived.
@@ -76,6 +77,13 @@ class Dataset:
         """One master record per job."""
         return job_master_records(self.clean())
 
+    def warehouse(self) -> Warehouse:
+        """A temporary warehouse whose bronze layer starts as the dataset's, which stays as it is."""
+        warehouse = Warehouse.temporary(self.spark)
+        for name in BRONZE_TABLES:
+            warehouse.adopt_bronze(name, self.path(name))
+        return warehouse
+
     def _read(self, table: str, columns: StructType) -> DataFrame:
         return self.spark.read.schema(columns).parquet(self.path(table))
 

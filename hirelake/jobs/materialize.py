@@ -1,0 +1,104 @@
+"""Storing views as tables, so that dashboards need not recompute them."""
+
+import logging
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hirelake.jobs.merge import row_differences
+from hirelake.operators.cleaning import combine, normalize
+from hirelake.operators.frames import union_all
+from hirelake.operators.joins import having_key_in
+from hirelake.plans import silver
+from hirelake.plans.views import VIEW_LAYERS, views_over_clean
+from hirelake.storage.keyed import REVISION, KeyedTable
+from hirelake.storage.scratch import materialize
+from hirelake.storage.versions import Snapshot, VersionedTable
+from hirelake.warehouse import BRONZE_TABLES, Warehouse
+
+log = logging.getLogger(__name__)
+
+YEAR = "open_year"
+
+
+def materialize_views(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Store all nine views, from one state of bronze and for one day.
+
+    The postings are cleaned once and the other eight are computed from the stored result. No
+    table is switched before all nine are written, so a failed run leaves the earlier ones.
+    """
+    as_of = as_of or date.today()
+
+    def stage(name: str, rows: DataFrame) -> Snapshot:
+        if "open_date" not in rows.columns:
+            return _table(warehouse, name).stage(rows)
+        return _table(warehouse, name).stage(rows.withColumn(YEAR, F.year("open_date")), [YEAR])
+
+    staged = {"clean_postings": stage("clean_postings", warehouse.clean())}
+    views = views_over_clean(staged["clean_postings"].read().drop(YEAR), as_of)
+    del views["clean_postings"]
+    with ThreadPoolExecutor(len(views)) as threads:
+        writes = {
+            name: threads.submit(inheritable_thread_target(warehouse.spark)(stage), name, rows)
+            for name, rows in views.items()
+        }
+    staged |= {name: write.result() for name, write in writes.items()}
+    for name, snapshot in staged.items():
+        version = _table(warehouse, name).commit(snapshot)
+        log.info("stored version %d of %s in %s", version, name, snapshot.location)
+
+
+def read_materialized(warehouse: Warehouse, name: str, open_year: int | None = None) -> DataFrame:
+    """A stored view. Given a year, only that year's folder of a row-level view is read."""
+    rows = _table(warehouse, name).read()
+    return (rows if open_year is None else rows.where(F.col(YEAR) == open_year)).drop(YEAR)
+
+
+def manifest(warehouse: Warehouse) -> DataFrame:
+    """The number of stored rows per view and opening year."""
+
+    def years(name: str) -> DataFrame:
+        rows = _table(warehouse, name).read()
+        if YEAR not in rows.columns:
+            year = F.year("month_start") if "month_start" in rows.columns else F.lit(None)
+            rows = rows.withColumn(YEAR, year.cast("int"))
+        return rows.select(F.lit(name).alias("relation_name"), YEAR)
+
+    stored = union_all(map(years, VIEW_LAYERS))
+    return stored.groupBy("relation_name", YEAR).agg(F.count("*").alias("row_count"))
+
+
+def update_monthly_openings(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
+    """Bring the stored monthly report up to date, writing only the months that differ.
+
+    Any load can move the borrowed open date of an old row, so the report is computed in full and
+    compared. Returns the stored report, with ``month_changed`` on the months that were written.
+    """
+    table = monthly_openings_table(warehouse)
+    revision = table.next_revision()
+    postings = normalize(combine(*map(warehouse.bronze, BRONZE_TABLES)))
+    report = silver.monthly_openings(postings, as_of)
+    stored = table.before(revision)
+    if stored is None:
+        table.upsert(revision, report)
+    else:
+        report = materialize(report)
+        months = materialize(row_differences(stored, report).select(table.keys).distinct())
+        changed = months.count()
+        log.info("%d months of the monthly report changed", changed)
+        if changed:
+            table.upsert(revision, having_key_in(report, months, table.keys), touched=months)
+    rows = table.read_with_revisions()
+    return rows.withColumn("month_changed", F.col(REVISION) == revision).drop(REVISION)
+
+
+def monthly_openings_table(warehouse: Warehouse) -> KeyedTable:
+    """The table that ``update_monthly_openings`` maintains."""
+    return KeyedTable(warehouse.spark, warehouse.path("marts", "monthly_openings"), ["month_start"])
+
+
+def _table(warehouse: Warehouse, name: str) -> VersionedTable:
+    return warehouse.table(VIEW_LAYERS[name], name)

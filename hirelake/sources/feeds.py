@@ -14,6 +14,7 @@ EMPTY = "empty"
 FAILURES = ("no_answer", "http_error", "invalid")
 FIRST_ERROR_STATUS = 400
 RESPONSE_ORDER = ("fetched_at", "response_id")
+LISTING_COLUMNS = ("response_id", "job_position", "board_id", "fetched_at")
 
 # The fields of a job that are loaded. The others, such as long descriptions, are never shuffled.
 _JOB = (
@@ -105,11 +106,7 @@ def listed_jobs(responses: DataFrame, boards: DataFrame | None = None) -> DataFr
         "open_date": parse_date(job["updated_at"]),
         "close_date": F.lit(None).cast("date"),
     }
-    return (
-        _one_row_per_job(usable)
-        .withColumns(posting)
-        .select("response_id", "job_position", "board_id", "fetched_at", *POSTING_COLUMNS)
-    )
+    return _one_row_per_job(usable).withColumns(posting).select(*LISTING_COLUMNS, *POSTING_COLUMNS)
 
 
 def job_labels(responses: DataFrame) -> DataFrame:

@@ -1,18 +1,28 @@
 """Plain SQL statements of what the queries return, for checking them with DuckDB.
 
 Each package keeps its statements in a ``sql`` folder. They read the tables of a dataset under
-their own names, and include one another by writing ``${name}``.
+their own names. ``${name}`` includes another statement, and ``${as_of}`` is the report date.
 """
 
 import re
-from functools import cache
+from datetime import date
 from pathlib import Path
 
+from hirelake.dataset import STORED_ON
+
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-@cache
-def statement(name: str) -> str:
+def has_statement(name: str) -> bool:
+    """Whether there is a statement of this name."""
+    return name in _FILES
+
+
+def statement(name: str, as_of: date = STORED_ON) -> str:
     """The named statement as one self-contained SELECT."""
-    text = _FILES[name].read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda included: f"\n{statement(included[1])}", text)
+
+    def expand(found: re.Match) -> str:
+        return f"DATE '{as_of}'" if found[1] == "as_of" else statement(found[1], as_of)
+
+    text = re.sub(r"(?m)^--.*\n", "", _FILES[name].read_text(encoding="utf-8"))
+    return re.sub(r"\$\{(\w+)\}", expand, text)

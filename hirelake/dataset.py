@@ -16,6 +16,9 @@ from hirelake.plans.master import job_master_records
 from hirelake.plans.silver import clean_postings
 from hirelake.warehouse import BRONZE_TABLES, Warehouse
 
+DELIVERIES = "history_files"
+RESPONSES = "board_responses"
+
 # Default report dates for a dataset: the day on which its bronze tables were stored, and the day
 # by which the deliveries and responses that followed had all arrived.
 STORED_ON = date(2024, 6, 15)
@@ -43,11 +46,11 @@ class Dataset:
 
     def deliveries(self) -> DataFrame:
         """The delivered CSV files."""
-        return self._on_all_cores(self._read("history_files", schema.DELIVERY), "file_id")
+        return self._on_all_cores(self._read(DELIVERIES, schema.DELIVERY), "file_id")
 
     def responses(self) -> DataFrame:
         """The saved job-board responses."""
-        return self._on_all_cores(self._read("board_responses", schema.RESPONSE), "response_id")
+        return self._on_all_cores(self._read(RESPONSES, schema.RESPONSE), "response_id")
 
     def boards(self) -> DataFrame:
         """The job boards."""

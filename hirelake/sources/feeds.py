@@ -64,17 +64,21 @@ def parse_responses(responses: DataFrame, job_type: str = _JOB) -> DataFrame:
     return evaluate_once(parsed, {"outcome": outcome}).drop("body_text", "document")
 
 
-def audit_responses(responses: DataFrame) -> DataFrame:
-    """Each distinct response without its body, with its outcome and number of jobs."""
+def outcomes(responses: DataFrame) -> DataFrame:
+    """Each response without its body, with its outcome and number of jobs. Copies stay."""
     readable = F.col("outcome").isin(OK, EMPTY)
     return (
         parse_responses(responses, _ANY_OBJECT)
-        .withColumn("jobs_listed", F.when(readable, F.coalesce(F.array_size("jobs"), F.lit(0))))
+        .withColumn("jobs_listed", F.when(readable, F.zeroifnull(F.array_size("jobs"))))
         .select("response_id", "board_id", "fetched_at", "landed_at", "outcome", "jobs_listed")
-        .dropDuplicates(["response_id"])
     )
 
 
+def audit_responses(responses: DataFrame) -> DataFrame:
+    """The ``outcomes`` with each response once."""
+    return outcomes(responses).dropDuplicates(["response_id"])
+
+
 def latest_responses(responses: DataFrame, audit: DataFrame) -> DataFrame:
     """Each board's last usable response. Failed and empty answers leave the earlier one standing."""
     standing = latest(audit.where(is_ok()), ["board_id"], RESPONSE_ORDER)

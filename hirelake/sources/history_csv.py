@@ -46,11 +46,11 @@ def audit_files(deliveries: DataFrame) -> DataFrame:
 
 def read_records(deliveries: DataFrame) -> DataFrame:
     """The records of all accepted files as untrimmed text, with null for anything missing."""
-    return _records_with_header(deliveries).drop("header")
+    return _records_with_header(deliveries).select("file_id", *POSTING_COLUMNS)
 
 
 def read_postings(deliveries: DataFrame) -> DataFrame:
-    """The records of all accepted files as bronze rows, each with its ``file_id``."""
+    """The records of all accepted files as bronze rows, each with the id and key of its file."""
     records = _records_with_header(deliveries)
     return _typed(records, lambda name: F.array_contains("header", name)).drop("header")
 
@@ -58,7 +58,7 @@ def read_postings(deliveries: DataFrame) -> DataFrame:
 def latest_postings(deliveries: DataFrame, statuses: DataFrame) -> DataFrame:
     """The bronze rows of each file's last accepted delivery. A refused one displaces nothing."""
     standing = latest(statuses.where(F.col("status") == ACCEPTED), FILE_KEY, DELIVERY_ORDER)
-    return read_postings(having_key_in(deliveries, standing, ["file_id"])).drop("file_id")
+    return read_postings(having_key_in(deliveries, standing, ["file_id"])).select(*POSTING_COLUMNS)
 
 
 def coerced_values(records: DataFrame) -> DataFrame:
@@ -110,15 +110,15 @@ def _inspect(deliveries: DataFrame) -> DataFrame:
 def _records_with_header(deliveries: DataFrame) -> DataFrame:
     accepted = _inspect(deliveries).where(F.col("status") == ACCEPTED)
     positions = [(F.array_position("header", n) - 1).cast("int").alias(n) for n in POSTING_COLUMNS]
+    about_file = ("file_id", *FILE_KEY, "header")
     records = (
-        accepted.select("file_id", "header", "csv_text", *positions)
+        accepted.select(*about_file, "csv_text", *positions)
         .select("*", F.posexplode(csv_text.records(F.col("csv_text"))).alias("line", "record"))
         .where(F.col("line") > 0)
         .withColumn("fields", csv_text.fields(F.col("record")))
     )
     values = records.select(
-        "file_id",
-        "header",
+        *about_file,
         *(csv_text.unquote(F.get("fields", name)).alias(name) for name in POSTING_COLUMNS),
     )
     return values.withColumns({n: csv_text.missing_to_null(F.col(n)) for n in POSTING_COLUMNS})

@@ -1,0 +1,235 @@
+"""What each subcommand does: open the inputs that it was given, and run a job on the warehouse."""
+
+import inspect
+from datetime import date
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+from hirelake.jobs import database_load, ingest, merge, star_schema
+from hirelake.jobs import fetch as fetching
+from hirelake.jobs import materialize as stored_views
+from hirelake.jobs import refresh as layers
+from hirelake.jobs.quarantine import quarantine_postings
+from hirelake.jobs.sandbox import build_sandbox
+from hirelake.schema import DELIVERY, POSTING, RAW_HISTORY, RESPONSE
+from hirelake.sources import csv_export, folders
+from hirelake.sources.database import Database
+from hirelake.streaming import bronze, monitors, notices, views
+from hirelake.streaming.arrivals import watch_folder
+from hirelake.tracking.versions import VersionHistory
+from hirelake.warehouse import Warehouse
+
+REPORTS = {
+    name: query
+    for package in ("plans", "sources", "quality", "tracking", "reports", "matching", "models")
+    for name, query in vars(import_module(f"hirelake.{package}.queries")).items()
+    if inspect.isfunction(query) and query.__module__.endswith(".queries") and name[0] != "_"
+}
+
+
+def refresh(
+    warehouse: Warehouse,
+    history: str,
+    boards: str,
+    responses: str | None = None,
+    as_of: date | None = None,
+) -> None:
+    """Load both sources, publish the views and count their rows."""
+    inputs = _deliveries(warehouse, history), _responses(warehouse, responses)
+    layers.refresh(warehouse, *inputs, _boards(warehouse, boards), as_of)
+
+
+def fetch(warehouse: Warehouse, boards: str) -> None:
+    """Request every board's feed and save the answers in the store."""
+    fetching.fetch_feeds(warehouse, _boards(warehouse, boards))
+
+
+def ingest_history(warehouse: Warehouse, history: str) -> None:
+    """Replace the history table with the delivered CSV files."""
+    ingest.ingest_history(warehouse, _deliveries(warehouse, history))
+
+
+def ingest_export(warehouse: Warehouse, export: str, single_line: bool = False) -> None:
+    """Replace the history table with one CSV export of any size."""
+    ingest.ingest_history_export(warehouse, export, multiline=not single_line)
+
+
+def ingest_current(warehouse: Warehouse, boards: str, responses: str | None = None) -> None:
+    """Replace the current table with each board's latest usable response."""
+    ingest.ingest_current(warehouse, _responses(warehouse, responses), _boards(warehouse, boards))
+
+
+def merge_history(warehouse: Warehouse, history: str) -> None:
+    """Merge delivered CSV files into the history table, keeping the jobs they leave out."""
+    warehouse.set_up()
+    delivered, _ = ingest.delivered_postings(warehouse, _deliveries(warehouse, history))
+    merge.merge_history(warehouse, delivered)
+
+
+def upsert_current(warehouse: Warehouse, boards: str, responses: str | None = None) -> None:
+    """Merge the latest feed into the current table, keeping the jobs it no longer lists."""
+    warehouse.set_up()
+    inputs = _responses(warehouse, responses), _boards(warehouse, boards)
+    listed, _ = ingest.currently_listed(warehouse, *inputs)
+    merge.upsert_current(warehouse, listed)
+
+
+def audit_reload(warehouse: Warehouse) -> None:
+    """Store the rows that the last load changed in the history table."""
+    versions = warehouse.table("bronze", RAW_HISTORY).versions()
+    if len(versions) < 2:
+        raise ValueError(f"{RAW_HISTORY} has no earlier version to compare with")
+    merge.audit_reload(warehouse, RAW_HISTORY, *versions[-2:])
+
+
+def track_versions(warehouse: Warehouse, responses: str | None = None) -> None:
+    """Merge responses into the stored history of each job's title, department and location."""
+    history = VersionHistory(warehouse.spark, warehouse.path("marts", "job_versions"))
+    history.merge(_responses(warehouse, responses))
+
+
+def validate(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Set up the layers and check that the main tables and views can be read."""
+    layers.validate(warehouse, as_of).show(truncate=False)
+
+
+def sql(warehouse: Warehouse, query: str, rows: int = 50, as_of: date | None = None) -> None:
+    """Publish the views and print the first rows of a SQL query."""
+    warehouse.set_up()
+    warehouse.publish_views(as_of)
+    warehouse.spark.sql(query).show(rows, truncate=60)
+
+
+def materialize(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Store all nine views as tables."""
+    stored_views.materialize_views(warehouse, as_of)
+
+
+def update_months(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Rewrite the months of the stored monthly report that have changed."""
+    stored_views.update_monthly_openings(warehouse, as_of)
+
+
+def build_star(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Store the postings as a fact table with three dimensions."""
+    star_schema.build_star_schema(warehouse, as_of)
+
+
+def quarantine(warehouse: Warehouse) -> None:
+    """Split the raw postings into faultless and faulty ones."""
+    quarantine_postings(warehouse)
+
+
+def sandbox(warehouse: Warehouse, fraction: float = 0.1, seed: int = 42) -> None:
+    """Copy a repeatable sample of whole jobs into the sandbox layer."""
+    build_sandbox(warehouse, fraction, seed)
+
+
+def export_csv(warehouse: Warehouse) -> None:
+    """Export the cleaned postings as CSV files by opening year, under exports in the store."""
+    csv_export.write_export(warehouse.clean(), f"{warehouse.root}/exports")
+
+
+def load_database(warehouse: Warehouse) -> None:
+    """Copy both bronze tables to the database that the HIRELAKE_DB_ variables name."""
+    database_load.load_database(warehouse, Database.from_environment())
+
+
+def report(warehouse: Warehouse, name: str, output: str, as_of: date | None = None) -> None:
+    """Compute a report over the store, or over a dataset folder, into a new Parquet folder."""
+    query = REPORTS[name]
+    is_dated = "as_of" in inspect.signature(query).parameters
+    options = {"as_of": as_of or date.today()} if is_dated else {}
+    query(warehouse.spark, warehouse.root, **options).write.parquet(output)
+
+
+def stream(
+    warehouse: Warehouse,
+    job: str,
+    source: str,
+    boards: str | None = None,
+    as_of: date | None = None,
+    interval: str | None = None,
+) -> None:
+    """Run a streaming job on the files that land in a folder, resuming where it stopped."""
+    job_class, open_source = STREAMS[job]
+    providers = {
+        "boards": lambda: _boards(warehouse, _needed("--boards", boards)),
+        "history": lambda: warehouse.bronze(RAW_HISTORY),
+        "as_of": lambda: _needed("--as-of", as_of),
+    }
+    wanted = inspect.signature(job_class).parameters
+    inputs = {name: provide() for name, provide in providers.items() if name in wanted}
+    running = job_class(warehouse.spark, warehouse.path("streams", job), **inputs)
+    arriving = open_source(warehouse, source, streaming=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    running.start(arriving, trigger).awaitTermination()
+
+
+def _needed(option: str, value):
+    if value is None:
+        raise ValueError(f"this job needs {option}")
+    return value
+
+
+def _boards(warehouse: Warehouse, path: str) -> DataFrame:
+    return folders.read_boards(warehouse.spark, path)
+
+
+def _deliveries(warehouse: Warehouse, path: str, streaming: bool = False) -> DataFrame:
+    if path.rstrip("/").endswith(".parquet"):
+        return _parquet(warehouse, path, streaming, DELIVERY)
+    return folders.read_deliveries(warehouse.spark, path, streaming)
+
+
+def _responses(warehouse: Warehouse, path: str | None, streaming: bool = False) -> DataFrame:
+    if path is None:
+        return fetching.saved_responses(warehouse)
+    if path.rstrip("/").endswith(".parquet"):
+        return _parquet(warehouse, path, streaming, RESPONSE)
+    return folders.read_responses(warehouse.spark, path, streaming)
+
+
+def _parquet(warehouse: Warehouse, path: str, streaming: bool, schema=POSTING) -> DataFrame:
+    if streaming:
+        return watch_folder(warehouse.spark, path, schema)
+    return warehouse.spark.read.schema(schema).parquet(path)
+
+
+# Each streaming job with the reader of its source.
+STREAMS = {
+    "history_files": (bronze.HistoryFiles, _deliveries),
+    "current_snapshot": (bronze.CurrentSnapshot, _responses),
+    "clean_postings": (views.CleanPostings, _parquet),
+    "roles_overview": (views.RolesOverview, _responses),
+    "monthly_activity": (views.MonthlyActivity, _parquet),
+    "feed_health": (monitors.FeedHealth, _responses),
+    "feed_quality": (monitors.FeedQuality, _responses),
+    "failure_bursts": (monitors.FailureBursts, _responses),
+    "job_closures": (notices.JobClosures, _responses),
+    "job_alerts": (notices.JobAlerts, _responses),
+}
+
+COMMANDS = (
+    refresh,
+    fetch,
+    ingest_history,
+    ingest_export,
+    ingest_current,
+    merge_history,
+    upsert_current,
+    audit_reload,
+    track_versions,
+    validate,
+    sql,
+    materialize,
+    update_months,
+    build_star,
+    quarantine,
+    sandbox,
+    export_csv,
+    load_database,
+    report,
+    stream,
+)

@@ -1,7 +1,7 @@
 """A dataset: a folder of input tables, each stored as ``<name>.parquet``.
 
 The ``queries`` module of every package offers its work as functions of ``(spark, data_dir)``
-over such a folder.
+over such a folder. The folder of a warehouse also serves, for the tables of its bronze layer.
 """
 
 from dataclasses import dataclass
@@ -34,6 +34,9 @@ class Dataset:
 
     def path(self, table: str) -> str:
         """Where a table is stored."""
+        bronze = Warehouse(self.spark, self.folder).table("bronze", table)
+        if bronze.versions():
+            return bronze.snapshot().location
         return f"{self.folder}/{table}.parquet"
 
     def history(self) -> DataFrame:

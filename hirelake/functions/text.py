@@ -1,5 +1,6 @@
 """Tidying free text and cutting it into comparable pieces."""
 
+import unicodedata
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -7,6 +8,10 @@ from pyspark.sql import functions as F
 
 _WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
+# The letters of the Latin supplement and extensions, and each without its accent.
+_ACCENTED = "".join(map(chr, range(0xC0, 0x250)))
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+
 
 def blank_to_null(text: Column) -> Column:
     """Strip outer spaces and turn empty text into null. Tabs and no-break spaces are content."""
@@ -34,6 +39,11 @@ def canonical_contains(text: Column, names: Mapping[str, str]) -> Column:
     return first_match(((lowered.contains(key.lower()), names[key]) for key in names), text)
 
 
+def without_accents(text: Column) -> Column:
+    """The text with Latin letters reduced to their base, whether composed or decomposed."""
+    return F.translate(F.regexp_replace(text, r"[\u0300-\u036f]", ""), _ACCENTED, _UNACCENTED)
+
+
 def words(text: Column) -> Column:
     """The distinct lower-case runs of letters, combining marks and digits, in text order."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))

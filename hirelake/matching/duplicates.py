@@ -1,11 +1,10 @@
 """Jobs that a company probably posted twice under different ids."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import trigrams
 from hirelake.operators.frames import having_values
-from hirelake.operators.joins import lookup
+from hirelake.operators.similarity import similar_spellings
 from hirelake.storage.scratch import materialize
 
 _BLOCK = ("company_name", "period")
@@ -29,7 +28,7 @@ def likely_duplicates(jobs: DataFrame, min_percent: int = 70, max_days: int = 14
 
     titles = adverts.select(*_BLOCK, "spelling").distinct()
     same = titles.withColumns({"other_spelling": F.col("spelling"), "similarity": F.lit(1.0)})
-    matches = _similar_titles(titles, min_percent).unionByName(same)
+    similar = similar_spellings(titles, _also_in_next_period(titles), _BLOCK, min_percent)
 
     # Each pair is found once, from the job that opened later.
     others = _also_in_next_period(adverts).withColumnsRenamed(
@@ -38,7 +37,7 @@ def likely_duplicates(jobs: DataFrame, min_percent: int = 70, max_days: int = 14
     gap = F.col("day") - F.col("other_day")
     came_first = (gap > 0) | ((gap == 0) & (F.col("other_job_id") < F.col("job_id")))
     return (
-        adverts.join(matches, [*_BLOCK, "spelling"])
+        adverts.join(similar.unionByName(same), [*_BLOCK, "spelling"])
         .join(others, [*_BLOCK, "other_spelling"])
         .where(came_first & (gap <= max_days))
         .select(
@@ -49,52 +48,6 @@ def likely_duplicates(jobs: DataFrame, min_percent: int = 70, max_days: int = 14
     )
 
 
-def _similar_titles(titles: DataFrame, min_percent: int) -> DataFrame:
-    """Each title with the different, similar ones of its company in its period or the one before.
-
-    This is prefix filtering with length and position bounds (Xiao, Wang, Lin and Yu, 2008). With
-    trigrams ordered rarest first, two similar titles must share one near the start of both.
-    """
-    entries = lookup(titles, materialize(_rarest_pieces(titles, min_percent)), ["spelling"]).select(
-        *_BLOCK, "spelling", "size", F.posexplode("rarest").alias("place", "piece")
-    )
-    others = _also_in_next_period(entries).withColumnsRenamed(
-        {name: f"other_{name}" for name in ("spelling", "size", "place")}
-    )
-    sizes = F.col("size") + F.col("other_size")
-
-    def enough(shared: Column) -> Column:
-        return shared.cast("bigint") * 100 >= (sizes - shared).cast("bigint") * min_percent
-
-    at_most = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
-    shared = F.array_intersect(trigrams(F.col("spelling")), trigrams(F.col("other_spelling")))
-    pair = [*_BLOCK, "spelling", "other_spelling"]
-    return (
-        entries.join(others, [*_BLOCK, "piece"])
-        .where(enough(at_most) & (F.col("spelling") != F.col("other_spelling")))
-        .groupBy(pair)
-        .agg(F.max("size").alias("size"), F.max("other_size").alias("other_size"))
-        .withColumn("shared", F.size(shared))
-        .where(enough(F.col("shared")))
-        .select(*pair, (F.col("shared") / (sizes - F.col("shared"))).alias("similarity"))
-    )
-
-
-def _rarest_pieces(titles: DataFrame, min_percent: int) -> DataFrame:
-    """Each spelling's number of trigrams, and so many of the rarest that a match must share one."""
-    pieces = titles.select("spelling").distinct()
-    pieces = pieces.withColumn("piece", F.explode(trigrams(F.col("spelling"))))
-    size = F.col("size")
-    needed = size - F.ceil(size * min_percent / 100) + 1
-    return (
-        lookup(pieces, pieces.groupBy("piece").count(), ["piece"])
-        .groupBy("spelling")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "piece"))).alias("ordered"))
-        .withColumn("size", F.size("ordered"))
-        .select("spelling", "size", F.slice("ordered.piece", 1, needed.cast("int")).alias("rarest"))
-    )
-
-
 def _also_in_next_period(rows: DataFrame) -> DataFrame:
     period = F.col("period")
     return rows.withColumn("period", F.explode(F.array(period, period + 1)))

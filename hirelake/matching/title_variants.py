@@ -19,7 +19,6 @@ def title_variant_groups(clean: DataFrame) -> DataFrame:
         having_values(clean, "title")
         .groupBy(F.lower("title").alias("spelling"))
         .agg(F.count("*").alias("postings"))
-        .sortWithinPartitions("spelling")
         .withColumn("node", F.monotonically_increasing_id())
     )
     long_enough = spellings.where(F.length("spelling") >= MIN_LINKED_LENGTH)

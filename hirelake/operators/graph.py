@@ -1,4 +1,4 @@
-"""Following links of any length between 64-bit ids, in a logarithmic number of passes.
+"""Following links of any length in a logarithmic number of passes.
 
 Each pass is written to the shared scratch folder, so plans stay short and a lost executor costs
 no more than the pass that it was working on.
@@ -21,7 +21,7 @@ REMAINDER_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
-    """Give each ``node`` of the edges ``(a, b)`` a ``component``, shared by all it is linked to.
+    """Give each ``node`` of the bigint edges ``(a, b)`` a ``component``, shared by linked nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
     merges into the neighbour, or itself, with the lowest hash. That removes a constant share of

@@ -58,9 +58,13 @@ class VersionedTable:
         """The rows of the given version, by default the newest."""
         return self.snapshot(version).read()
 
+    def new_location(self) -> str:
+        """An unused folder for the files of a future version."""
+        return files.qualified(self.spark, f"{self.path}/data/{uuid4().hex}")
+
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Snapshot:
         """Write rows where readers do not see them yet, so they can be checked first."""
-        location = files.qualified(self.spark, f"{self.path}/data/{uuid4().hex}")
+        location = self.new_location()
         rows.write.partitionBy(*partition_by).parquet(location)
         return Snapshot(self.spark, location, rows.schema)
 

@@ -48,12 +48,12 @@ def _assign(companies: DataFrame, shares: list[str], segments: int) -> DataFrame
     """Add the ``segment`` from the best of a few k-means runs over the distinct mixes."""
     features = array_to_vector(F.array(*shares))
     with cached(companies.groupBy(shares).count().withColumn("features", features)) as mixes:
-        if mixes.limit(2).count() < 2:
+        k = mixes.limit(segments).count()
+        if k < 2:
             return companies.withColumn("segment", F.lit(1))
-        runs = (
-            KMeans(k=segments, seed=seed, weightCol="count", maxIter=100).fit(mixes)
-            for seed in range(_RESTARTS)
-        )
-        best = min(runs, key=lambda model: model.summary.trainingCost)
+        # With very few mixes a seeding step may add only one centre, so k - 1 steps are needed.
+        k_means = KMeans(k=k, initSteps=k - 1, weightCol="count", maxIter=100)
+        runs = (k_means.setSeed(seed).fit(mixes) for seed in range(_RESTARTS))
+        best = min(runs, key=lambda run: (run.summary.clusterSizes.count(0), run.summary.trainingCost))
     assigned = best.transform(companies.withColumn("features", features))
     return assigned.select(*companies.columns, (F.col("prediction") + 1).alias("segment"))

@@ -2,7 +2,7 @@
 
 import sys
 
-from hirelake.cli import main
+from hirelake.cli.main import main
 
 if __name__ == "__main__":
     sys.exit(main())

@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job.
+"""Parsing the command line and running one command.
 
 A command's options are the parameters of its function, so a job cannot start without a setting
 that it needs. The exit code is 2 for a missing or bad setting and 1 for a failed job.
@@ -10,50 +10,51 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from hirelake import commands
+from hirelake.cli import commands
 from hirelake.session import build_session
 from hirelake.warehouse import Warehouse
 
 log = logging.getLogger("hirelake")
 
-
-def _not_blank(text: str) -> str:
-    if not text.strip():
-        raise argparse.ArgumentTypeError("must not be empty")
-    return text
-
-
 _OPTIONS = {
     "history": {"help": "folder of delivered .csv files, or a .parquet table of deliveries"},
-    "responses": {
-        "help": "folder of saved .json responses, or a .parquet table of them;"
-        " by default those that were fetched into the store"
-    },
+    "responses": {"help": "folder of saved .json responses, or a .parquet table of them"},
+    "fetch": {"help": "request the feeds now, instead of reading saved responses"},
     "boards": {"help": "the list of boards, as a .csv file or in Parquet"},
+    "rules": {"help": "the naming rules, as a .csv file or in Parquet"},
     "export": {"help": "a CSV file, or a folder of CSV files that share a header"},
     "single_line": {"help": "no field holds a line break, so large files can be split"},
+    "strict": {"help": "fail on a record with too few or too many fields"},
+    "date_formats": {"nargs": "+", "help": "date patterns to try first, such as d/M/yyyy"},
     "as_of": {"type": date.fromisoformat, "help": "the report date, by default today"},
-    "output": {"help": "folder to write to"},
+    "test_from": {"type": date.fromisoformat, "help": "hold out the jobs opened from this day"},
+    "output": {"help": "new folder to write to"},
     "fraction": {"type": float, "help": "share of the jobs to copy"},
     "seed": {"type": int, "help": "the same seed gives the same sample"},
     "query": {"help": "a statement, such as 'SELECT * FROM gold_roles_overview'"},
     "rows": {"type": int, "help": "how many rows to print"},
+    "keep": {"type": int, "help": "how many versions of each table are still needed"},
     "name": {"choices": commands.REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
     "job": {"choices": commands.STREAMS, "help": "the streaming job"},
-    "source": {"help": "folder in which the stream's files land"},
+    "source": {"nargs": "+", "help": "folders in which the stream's files land"},
     "interval": {"help": "such as '1 minute'; without it the job stops once it has caught up"},
+    "publish": {"help": "once caught up, replace the bronze table or live.<job> with the result"},
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
-    settings = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    settings = vars(parser.parse_args(arguments))
     command, store, prefix = (settings.pop(name) for name in ("command", "store", "prefix"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        spark = build_session(f"hirelake {command.__name__}")
-        command(Warehouse(spark, store, prefix), **settings)
+        warehouse = Warehouse(build_session(f"hirelake {command.__name__}"), store, prefix)
+        command(warehouse, **settings)
+        warehouse.register_tables()
+    except commands.BadSettings as mistake:
+        parser.error(str(mistake))
     except Exception:
         log.exception("%s failed", command.__name__)
         return 1
@@ -61,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hirelake", description="Jobs on a store of job postings.")
+    parser = argparse.ArgumentParser("hirelake", description="Jobs on a store of job postings.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in commands.COMMANDS:
         name = command.__name__.replace("_", "-")
@@ -84,3 +85,9 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
             kind = {"type": _not_blank, "default": parameter.default}
         flag = f"--{parameter.name.replace('_', '-')}"
         parser.add_argument(flag, **(kind | _OPTIONS[parameter.name]))
+
+
+def _not_blank(text: str) -> str:
+    if not text.strip():
+        raise argparse.ArgumentTypeError("must not be empty")
+    return text

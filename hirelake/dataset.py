@@ -1,7 +1,8 @@
 """A dataset: a folder of input tables, each stored as ``<name>.parquet``.
 
 The ``queries`` module of every package offers its work as functions of ``(spark, data_dir)``
-over such a folder. The folder of a warehouse also serves, for the tables of its bronze layer.
+over such a folder. The folder of a warehouse is a dataset too: its bronze layer supplies the two
+raw tables, fetched responses are saved in it, and any other table can be put beside them.
 """
 
 from dataclasses import dataclass
@@ -16,9 +17,6 @@ from hirelake.plans.master import job_master_records
 from hirelake.plans.silver import clean_postings
 from hirelake.warehouse import BRONZE_TABLES, Warehouse
 
-DELIVERIES = "history_files"
-RESPONSES = "board_responses"
-
 # Default report dates for a dataset: the day on which its bronze tables were stored, and the day
 # by which the deliveries and responses that followed had all arrived.
 STORED_ON = date(2024, 6, 15)
@@ -49,11 +47,11 @@ class Dataset:
 
     def deliveries(self) -> DataFrame:
         """The delivered CSV files."""
-        return self._on_all_cores(self._read(DELIVERIES, schema.DELIVERY), "file_id")
+        return self._on_all_cores(self._read(schema.DELIVERIES, schema.DELIVERY))
 
     def responses(self) -> DataFrame:
         """The saved job-board responses."""
-        return self._on_all_cores(self._read(RESPONSES, schema.RESPONSE), "response_id")
+        return self._on_all_cores(self._read(schema.RESPONSES, schema.RESPONSE))
 
     def boards(self) -> DataFrame:
         """The job boards."""
@@ -84,7 +82,7 @@ class Dataset:
         return job_master_records(self.clean())
 
     def warehouse(self) -> Warehouse:
-        """A temporary warehouse whose bronze layer starts as the dataset's, which stays as it is."""
+        """A temporary warehouse that starts from the dataset's bronze tables and leaves them be."""
         warehouse = Warehouse.temporary(self.spark)
         for name in BRONZE_TABLES:
             warehouse.adopt_bronze(name, self.path(name))
@@ -93,9 +91,9 @@ class Dataset:
     def _read(self, table: str, columns: StructType) -> DataFrame:
         return self.spark.read.schema(columns).parquet(self.path(table))
 
-    def _on_all_cores(self, documents: DataFrame, key: str) -> DataFrame:
+    def _on_all_cores(self, documents: DataFrame) -> DataFrame:
         """Spread documents that compress into too few splits. Large tables are left alone."""
         cores = self.spark.sparkContext.defaultParallelism
         if documents.rdd.getNumPartitions() * 2 >= cores:
             return documents
-        return documents.repartition(cores, key)
+        return documents.repartition(cores)

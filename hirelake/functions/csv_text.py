@@ -2,8 +2,8 @@
 
 Spark's CSV source binds every file of a read to one header, and cannot tell a cut-off file from
 a complete one. Deliveries each have a header of their own and must be judged one by one, so they
-are split with these expressions instead. All quantifiers are possessive: matching takes linear
-time and no stack, however long a field is.
+are split with these expressions instead. Every repeated group is possessive, so matching takes
+linear time and no stack, however long a field is.
 """
 
 from pyspark.sql import Column
@@ -33,32 +33,22 @@ MISSING_TOKENS = (
 )
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _STRAY_QUOTE = r'(?<=[^,\r\n])"'
-_RECORD = rf'(?:[^"\r\n]++|{_STRAY_QUOTE}|"{_INSIDE_QUOTES}"?+)++'
-_QUOTES_CLOSED = rf'\A(?:[^"]++|{_STRAY_QUOTE}|"{_INSIDE_QUOTES}")*+\z'
-_COMMA_AND_FIELD = rf',((?:"{_INSIDE_QUOTES}"?+)?+[^,]*+)'
-_QUOTED_FIELD = rf'\A"({_INSIDE_QUOTES})"?+'
-
-
-def without_byte_order_mark(text: Column) -> Column:
-    """The text without its leading byte-order mark, if it has one."""
-    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-
-
-def first_record(text: Column) -> Column:
-    """The first line that is not empty, or '' if there is none. The rest is not searched."""
-    return F.regexp_extract(text, _RECORD, 0)
+_RECORD = rf'(?:[^"\r\n]+|{_STRAY_QUOTE}|"{_INSIDE_QUOTES}"?+)++'
+_QUOTES_CLOSED = rf'\A(?:[^"]+|{_STRAY_QUOTE}|"{_INSIDE_QUOTES}")*+\z'
+_COMMA_AND_FIELD = rf',((?:"{_INSIDE_QUOTES}"?+)?+[^,]*)'
 
 
 def records(text: Column) -> Column:
-    """All lines that are not empty. A line break inside quotes does not end a line."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    """The lines of a file that are not empty. A line break inside quotes does not end a line."""
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.regexp_extract_all(unmarked, F.lit(_RECORD), 0)
 
 
-def ends_inside_quotes(text: Column) -> Column:
+def ends_inside_quotes(record: Column) -> Column:
     """Whether a quoted field is never closed, the usual sign of an interrupted upload."""
-    return ~text.rlike(_QUOTES_CLOSED)
+    return ~record.rlike(_QUOTES_CLOSED)
 
 
 def fields(record: Column) -> Column:
@@ -69,10 +59,10 @@ def fields(record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A field's text, without enclosing quotes and with doubled quotes made single."""
-    inner = F.replace(F.regexp_replace(field, _QUOTED_FIELD, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def missing_to_null(value: Column) -> Column:
-    """Null for a missing-value token, else the value."""
-    return F.when(~value.isin(*MISSING_TOKENS), value)
+def replace_missing(value: Column, replacement: str | None = None) -> Column:
+    """The value, or the replacement if it is null or a missing-value token."""
+    return F.when(~value.isin(*MISSING_TOKENS), value).otherwise(replacement)

@@ -3,23 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import first_match
-
-_TYPE_BY_FIRST_CHARACTER = {
-    '"': "string",
-    "{": "object",
-    "[": "array",
-    "n": "null",
-    "t": "boolean",
-    "f": "boolean",
-}
-
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: null, boolean, number, string, array or object."""
-    opening = _opening(value)
-    cases = ((opening == character, name) for character, name in _TYPE_BY_FIRST_CHARACTER.items())
-    return first_match(cases, "number")
+    return (
+        F.when(value.isNull() | F.is_variant_null(value), "null")
+        .when(_is_string(value), "string")
+        .when(value.try_cast("array<variant>").isNotNull(), "array")
+        .when(_is_object(value), "object")
+        .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
+        .otherwise("number")
+    )
 
 
 def label_entries(value: Column) -> Column:
@@ -56,13 +50,10 @@ def _text(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "string")
 
 
-def _opening(value: Column) -> Column:
-    return F.substring(F.to_json(value), 1, 1)
-
-
 def _is_string(value: Column) -> Column:
-    return _opening(value) == '"'
+    """Any variant can be cast to text, but only a string can be cast to bytes."""
+    return value.try_cast("binary").isNotNull()
 
 
 def _is_object(value: Column) -> Column:
-    return _opening(value) == "{"
+    return value.try_cast("struct<>").isNotNull()

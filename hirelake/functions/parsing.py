@@ -1,5 +1,6 @@
 """Lenient reading of ids and dates: text that cannot be read becomes null, never an error."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -10,8 +11,7 @@ EARLIEST_DATE = date(1677, 9, 22)
 LATEST_DATE = date(2262, 4, 11)
 
 _PLAIN_INTEGER = r"\A[+-]?\d+(?:\.0*)?\z"
-_DECIMAL = r"\A([+-]?)(?=\.?\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?\d++))?\z"
-_MAX_TRAILING_ZEROS = 18
+_DECIMAL = r"\A[+-]?(?=\.?\d)\d*+\.?+\d*+(?:[eE][+-]?\d++)?\z"
 
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d(?::(?:[0-5]\d|60)(?:\.\d+)?)?"
 _TIME = rf"(?:[T ]{_CLOCK}(?:Z|[+-]\d\d(?::?\d\d)?)?)?"
@@ -25,30 +25,33 @@ def parse_id(text: Column) -> Column:
     The number never passes through a floating-point type, so ids above 2^53 stay exact.
     """
     number = F.trim(text)
-    integer = F.when(number.rlike(_PLAIN_INTEGER), F.substring_index(number, ".", 1)).when(
-        number.rlike(_DECIMAL), _written_out(number)
-    )
-    return integer.try_cast("bigint")
+    integer = F.when(number.rlike(_PLAIN_INTEGER), F.substring_index(number, ".", 1))
+    # As a lambda, the rare case stays out of the generated code. Inlined, it makes the method that
+    # reads a whole record too long for the JIT compiler, and a load takes three times as long.
+    other = F.transform(F.array(number), _written_out)[0]
+    return integer.when(number.rlike(_DECIMAL), other).try_cast("bigint")
 
 
 def _written_out(number: Column) -> Column:
-    """A decimal number as plain digits, or null if a fraction remains or it is far too large."""
-    sign, whole, fraction, exponent = (F.regexp_extract(number, _DECIMAL, i) for i in (1, 2, 3, 4))
-    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("double"))
-    zeros = shift + F.length(whole) - F.length(digits)
-    padded = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.try_cast("int")))
-    return F.when(digits == "", "0").when(zeros.between(0, _MAX_TRAILING_ZEROS), padded)
+    """A decimal number as plain digits. It is whole if rounding keeps its significant digits."""
+    digits = F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))
+    # The size is tested first, because rounding 1e-999999999 would compute a billion digits.
+    plausible = F.abs(number.try_cast("double")).between(1.0, 1e19)
+    rounded = F.when(plausible, number.try_cast("decimal(20,0)").cast("string"))
+    return F.when(digits == "", "0").when(F.btrim(rounded, F.lit("-0")) == digits, rounded)
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: Column, formats: Sequence[str] = ()) -> Column:
     """The date in year-month-day, year/month/day or month/day/year text.
 
     A time and offset may follow. They never move the date, whatever the session's time zone.
+    ``formats`` are Spark date patterns to try first, such as ``d/M/yyyy`` for a day-first sender.
     """
     written = F.trim(text)
     iso = F.when(written.rlike(_YEAR_FIRST), F.replace(written, F.lit("/"), F.lit("-"))).when(
         written.rlike(_MONTH_FIRST), F.regexp_replace(written, _MONTH_FIRST, "$3-$1-$2")
     )
-    day = iso.try_cast("date")
+    without_time = F.regexp_replace(written, rf"{_TIME}\z", "")
+    preferred = (F.try_to_date(without_time, pattern) for pattern in formats)
+    day = F.coalesce(*preferred, iso.try_cast("date"))
     return F.when(day.between(EARLIEST_DATE, LATEST_DATE), day)

@@ -19,7 +19,7 @@ class Rule:
 
 
 def _blank(name: str) -> Column:
-    return F.isnull(name) | (F.trim(name) == "")
+    return F.coalesce(F.trim(name), F.lit("")) == ""
 
 
 def _negative(name: str) -> Column:

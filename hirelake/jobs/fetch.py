@@ -8,17 +8,16 @@ from functools import partial
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.jobs.ingest import tally
-from hirelake.operators.frames import conform, union_all
-from hirelake.schema import RESPONSE
+from hirelake.operators.frames import tally
+from hirelake.schema import RESPONSE, RESPONSES
 from hirelake.session import runs_on_executors
 from hirelake.sources.feeds import FIRST_ERROR_STATUS
-from hirelake.storage.versions import VersionedTable
 from hirelake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,10 +28,13 @@ REQUESTS_PER_TASK = 16
 # Takes a board's row and a timeout; gives the status and body, or two Nones if no answer came.
 Transport = Callable[[Mapping, float], tuple[int | None, str | None]]
 
-_ANSWER = "board_id bigint, fetched_at timestamp, http_status int, body_text string"
+_ANSWER = (
+    "board_id bigint, company_name string, fetched_at timestamp, http_status int, body_text string"
+)
 _ANSWER_ARROW = pa.schema(
     {
         "board_id": pa.int64(),
+        "company_name": pa.string(),
         "fetched_at": pa.timestamp("us", "UTC"),
         "http_status": pa.int32(),
         "body_text": pa.string(),
@@ -67,37 +69,39 @@ def fetch_feeds(
     The result is read from the saved answers, so reading it makes no further request. A board
     is asked a second time only if Spark has to repeat its task.
     """
-    spark = warehouse.spark
-    answers = boards.repartition(spark.sparkContext.defaultParallelism, "board_id").mapInArrow(
-        partial(_request_all, transport=transport, timeout=timeout), _ANSWER
-    )
-    answers = answers.withColumns(
-        {"response_id": F.xxhash64("board_id", "fetched_at"), "landed_at": F.col("fetched_at")}
+    spark, run = warehouse.spark, uuid4().hex
+    answers = (
+        boards.repartition(spark.sparkContext.defaultParallelism, "board_id")
+        .mapInArrow(partial(_request_all, transport=transport, timeout=timeout), _ANSWER)
+        .withColumn("response_id", F.xxhash64("board_id", "fetched_at"))
+        .withColumn("landed_at", F.col("fetched_at"))
+        .select(*RESPONSE.names, "company_name", F.lit(run).alias("run"))
     )
-    saved = _landing(warehouse).replace(conform(answers, RESPONSE))
+    answers.write.mode("append").parquet(responses_folder(warehouse))
+    saved = spark.read.schema(answers.schema).parquet(responses_folder(warehouse))
 
     fetched = F.col("http_status") < FIRST_ERROR_STATUS
-    report = saved.join(boards.select("board_id", "company_name"), "board_id").select(
+    outcome = F.when(fetched, "fetched").when(~fetched, "http_error").otherwise("no_answer")
+    size = F.when(fetched, F.zeroifnull(F.octet_length("body_text"))).cast("bigint")
+    report = saved.where(F.col("run") == run).select(
         "board_id",
         "company_name",
-        F.when(fetched, "fetched").when(~fetched, "http_error").otherwise("no_answer").alias("outcome"),
+        outcome.alias("outcome"),
         "http_status",
-        F.when(fetched, F.zeroifnull(F.octet_length("body_text"))).cast("bigint").alias("body_bytes"),
+        size.alias("body_bytes"),
     )
     log.info("boards by outcome: %s", tally(report, "outcome"))
     return report
 
 
-def saved_responses(warehouse: Warehouse) -> DataFrame:
-    """The answers of all fetches so far. Older ones stand in for boards that have since failed."""
-    landing = _landing(warehouse)
-    if not landing.versions():
-        raise FileNotFoundError(f"no feed has been fetched into {warehouse.root}")
-    return union_all(map(landing.read, landing.versions()))
+def responses_folder(warehouse: Warehouse) -> str:
+    """Where every fetch adds its answers. A streaming job can watch this folder."""
+    return f"{warehouse.root}/{RESPONSES}.parquet"
 
 
-def _landing(warehouse: Warehouse) -> VersionedTable:
-    return warehouse.table("landing", "board_responses")
+def saved_responses(warehouse: Warehouse) -> DataFrame:
+    """The answers of all fetches so far. Older ones stand in for boards that have since failed."""
+    return warehouse.spark.read.schema(RESPONSE).parquet(responses_folder(warehouse))
 
 
 @runs_on_executors
@@ -108,7 +112,7 @@ def _request_all(
 
     def ask(board: Mapping) -> dict:
         started = datetime.now(timezone.utc)
-        values = (board["board_id"], started, *transport(board, timeout))
+        values = (board["board_id"], board["company_name"], started, *transport(board, timeout))
         return dict(zip(_ANSWER_ARROW.names, values, strict=True))
 
     step = 4 * REQUESTS_PER_TASK

@@ -1,10 +1,12 @@
 """Full refreshes of the two bronze tables."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from hirelake.operators.frames import tally
 from hirelake.schema import RAW_CURRENT, RAW_HISTORY
 from hirelake.sources import feeds, history_csv
 from hirelake.warehouse import Warehouse
@@ -20,23 +22,31 @@ class LoadReport:
     inputs_by_status: dict[str, int]
 
 
-def ingest_history(warehouse: Warehouse, deliveries: DataFrame) -> LoadReport:
+def ingest_history(
+    warehouse: Warehouse, deliveries: DataFrame, date_formats: Sequence[str] = ()
+) -> LoadReport:
     """Replace the history table with the last accepted delivery of every file.
 
     Each delivery's status is stored in the ``history_files`` table of the ``audit`` layer.
     """
     warehouse.set_up()
-    postings, statuses = delivered_postings(warehouse, deliveries)
+    postings, statuses = delivered_postings(warehouse, deliveries, date_formats)
     if history_csv.ACCEPTED not in statuses:
         log.warning("no file was accepted; %s keeps its rows", RAW_HISTORY)
         return LoadReport(None, statuses)
     return LoadReport(warehouse.replace_bronze(RAW_HISTORY, postings), statuses)
 
 
-def ingest_history_export(warehouse: Warehouse, path: str, multiline: bool = True) -> int:
+def ingest_history_export(
+    warehouse: Warehouse,
+    path: str,
+    multiline: bool = True,
+    strict: bool = False,
+    date_formats: Sequence[str] = (),
+) -> int:
     """Replace the history table with one export, which may be too large to treat as a delivery."""
     warehouse.set_up()
-    postings = history_csv.read_export(warehouse.spark, path, multiline)
+    postings = history_csv.read_export(warehouse.spark, path, multiline, strict, date_formats)
     return warehouse.replace_bronze(RAW_HISTORY, postings)
 
 
@@ -55,14 +65,14 @@ def ingest_current(warehouse: Warehouse, responses: DataFrame, boards: DataFrame
 
 
 def delivered_postings(
-    warehouse: Warehouse, deliveries: DataFrame
+    warehouse: Warehouse, deliveries: DataFrame, date_formats: Sequence[str] = ()
 ) -> tuple[DataFrame, dict[str, int]]:
     """Audit deliveries. Return the postings to load, and the number of files per status."""
     audit = warehouse.table("audit", "history_files")
     statuses = audit.replace(history_csv.file_statuses(deliveries))
     counts = tally(statuses, "status")
     log.info("files by status: %s; each is listed in %s", counts, audit.path)
-    return history_csv.latest_postings(deliveries, statuses), counts
+    return history_csv.latest_postings(deliveries, statuses, date_formats), counts
 
 
 def currently_listed(
@@ -74,8 +84,3 @@ def currently_listed(
     counts = tally(outcomes, "outcome")
     log.info("responses by outcome: %s; each is listed in %s", counts, audit.path)
     return feeds.listed_jobs(feeds.latest_responses(responses, outcomes), boards), counts
-
-
-def tally(rows: DataFrame, status: str) -> dict[str, int]:
-    """The number of rows for each value of a column that has only a few fixed values."""
-    return dict(sorted(rows.groupBy(status).count().collect()))

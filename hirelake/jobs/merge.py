@@ -5,8 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.jobs.ingest import tally
-from hirelake.operators.frames import having_values, latest, union_all
+from hirelake.operators.frames import having_values, latest, tally, union_all
 from hirelake.operators.joins import lacking_key_in, lookup
 from hirelake.schema import POSTING_COLUMNS, RAW_CURRENT, RAW_HISTORY
 from hirelake.sources.feeds import RESPONSE_ORDER
@@ -78,6 +77,6 @@ def _commit(
     """Store merged rows with their label, a column that readers of the bronze table do not see."""
     snapshot = warehouse.table("bronze", name).stage(merged)
     counts = tally(snapshot.read(), label)
-    warehouse.commit_bronze(name, snapshot)
+    warehouse.commit_bronze(name, snapshot.location)
     log.info("merged into %s; rows by %s: %s", name, label, counts)
     return snapshot.read(), counts

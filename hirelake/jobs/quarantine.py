@@ -5,8 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from hirelake.functions import quality_rules
-from hirelake.operators.cleaning import tag_sources
-from hirelake.warehouse import BRONZE_TABLES, Warehouse
+from hirelake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -16,7 +15,7 @@ def quarantine_postings(warehouse: Warehouse) -> DataFrame:
 
     Both tables are in the ``audit`` layer, and are replaced only if no row was lost or doubled.
     """
-    raw = tag_sources(*map(warehouse.bronze, BRONZE_TABLES))
+    raw = warehouse.tagged()
     flagged = raw.withColumns(quality_rules.flags())
     faulty = quality_rules.any_issue()
     issues = quality_rules.issue_summary().alias("issues")

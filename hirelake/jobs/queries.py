@@ -5,8 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.dataset import DELIVERED_BY, STORED_ON, Dataset
-from hirelake.jobs import ingest, merge, quarantine, refresh, sandbox, star_schema
-from hirelake.jobs import materialize as stored_views
+from hirelake.jobs import ingest, merge, quarantine, refresh, sandbox, star_schema, stored_views
 from hirelake.jobs.database_load import load_database
 from hirelake.operators.cleaning import tag_sources
 from hirelake.schema import RAW_CURRENT, RAW_HISTORY

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.jobs.fetch import fetch_feeds, saved_responses
 from hirelake.jobs.ingest import ingest_current, ingest_history
 from hirelake.operators.frames import union_all
 from hirelake.warehouse import BRONZE_TABLES, RELATION_LAYERS, Warehouse
@@ -44,15 +45,23 @@ class UnreadableRelations(RuntimeError):
 def refresh(
     warehouse: Warehouse,
     deliveries: DataFrame,
-    responses: DataFrame,
+    responses: DataFrame | None,
     boards: DataFrame,
     as_of: date | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """Set up, load both sources, publish the views, and return the row count of every relation."""
+    """Set up, load both sources, publish the views, and return the row count of every relation.
+
+    Without saved ``responses``, the boards are asked once the history has been loaded.
+    """
     with _step("set up layers"):
         warehouse.set_up()
     with _step("load history"):
-        ingest_history(warehouse, deliveries)
+        ingest_history(warehouse, deliveries, date_formats)
+    if responses is None:
+        with _step("fetch feeds"):
+            fetch_feeds(warehouse, boards)
+            responses = saved_responses(warehouse)
     with _step("load current jobs"):
         ingest_current(warehouse, responses, boards)
     with _step("publish views"):

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.jobs.merge import row_differences
-from hirelake.operators.cleaning import combine, normalize
+from hirelake.operators.cleaning import normalize
 from hirelake.operators.frames import union_all
 from hirelake.operators.joins import having_key_in
 from hirelake.plans import silver
 from hirelake.plans.views import VIEW_LAYERS, views_over_clean
+from hirelake.reports.summaries import monthly_job_sketches
 from hirelake.storage.keyed import REVISION, KeyedTable
 from hirelake.storage.scratch import materialize
 from hirelake.storage.versions import Snapshot, VersionedTable
-from hirelake.warehouse import BRONZE_TABLES, Warehouse
+from hirelake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -79,8 +80,7 @@ def update_monthly_openings(warehouse: Warehouse, as_of: date | None = None) ->
     """
     table = monthly_openings_table(warehouse)
     revision = table.next_revision()
-    postings = normalize(combine(*map(warehouse.bronze, BRONZE_TABLES)))
-    report = silver.monthly_openings(postings, as_of)
+    report = silver.monthly_openings(normalize(warehouse.raw()), as_of)
     stored = table.before(revision)
     if stored is None:
         table.upsert(revision, report)
@@ -100,5 +100,11 @@ def monthly_openings_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.spark, warehouse.path("marts", "monthly_openings"), ["month_start"])
 
 
+def store_job_sketches(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
+    """Store and return the monthly sketches from which distinct jobs can be estimated."""
+    sketches = monthly_job_sketches(normalize(warehouse.raw()), as_of)
+    return warehouse.table("marts", "monthly_job_sketches").replace(sketches)
+
+
 def _table(warehouse: Warehouse, name: str) -> VersionedTable:
     return warehouse.table(VIEW_LAYERS[name], name)

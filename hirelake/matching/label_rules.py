@@ -54,7 +54,7 @@ def with_winning_rules(
     if len(few) > max_inlined:
         winners = materialize(winning_rules(label_counts(rows, columns), rules))
     for name in columns:
-        rows = rows.withColumn("value", _comparable(name))
+        rows = rows.withColumn("value", comparable(name))
         if winners is None:
             own = [rule for rule in few if rule.target_column == name]
             rows = rows.withColumn("rule", _first_matching(F.col("value"), own))
@@ -67,7 +67,7 @@ def with_winning_rules(
 
 def label_counts(postings: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """The number of ``rows`` for each stripped, lower-case ``value`` of each ``target_column``."""
-    labels = F.create_map(*(part for name in columns for part in (F.lit(name), _comparable(name))))
+    labels = F.create_map(*(part for name in columns for part in (F.lit(name), comparable(name))))
     values = having_values(postings.select(F.explode(labels).alias(*LABEL)), "value")
     return values.groupBy(*LABEL).agg(F.count("*").alias("rows"))
 
@@ -119,7 +119,8 @@ def coverage(postings: DataFrame, rules: DataFrame) -> DataFrame:
     return rules.select("rule_id").join(totals, "rule_id", "left").fillna(0, ["matched_rows", "won_rows"])
 
 
-def _comparable(name: str) -> Column:
+def comparable(name: str) -> Column:
+    """A label as rules see it: stripped, in lower case, and null if empty."""
     return F.lower(blank_to_null(F.col(name)))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import completed, days_to_fill
 from hirelake.functions.text import words
+from hirelake.matching.label_rules import LABEL_COLUMNS
 from hirelake.models.saving import load_model, save_model
 from hirelake.operators.frames import having_values
 from hirelake.operators.joins import lookup
@@ -73,7 +74,8 @@ class FillTimeModel:
         """Store both parts under one version number, and return the model as stored."""
         companies = warehouse.table("models", "fill_time_companies")
         staged = companies.stage(self.companies)
-        companies.commit(staged, save_model(warehouse.table("models", "fill_time_roles"), self.role))
+        version = save_model(warehouse.table("models", "fill_time_roles"), self.role)
+        companies.commit(staged, version)
         return FillTimeModel(self.role, staged.read())
 
     def predict(self, jobs: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ class FillTimeModel:
 
 
 def learn_fill_times(warehouse: Warehouse, jobs: DataFrame, test_from: date) -> DataFrame:
-    """Train on jobs closed before ``test_from``, save the model, and predict for those opened since.
+    """Train on jobs closed before ``test_from``, save the model, and predict for the newer jobs.
 
     The error is logged beside that of always predicting the median, and the predictions are
     stored in the ``models`` layer.
@@ -93,13 +95,11 @@ def learn_fill_times(warehouse: Warehouse, jobs: DataFrame, test_from: date) ->
     dated = having_values(jobs, "open_date").drop("internal_job_id", "absolute_url", "source_rows")
     dated = materialize(dated.withColumn("actual_days", F.when(completed(), days_to_fill())))
     examples = having_values(dated, "actual_days").where(F.col("close_date") < test_from)
-    newer = dated.where(F.col("open_date") >= test_from)
 
     model = FillTimeModel.train(examples)
-    if model is None:
-        scored = newer.withColumn("predicted_days", F.lit(None).cast("double"))
-    else:
-        scored = model.save(warehouse).predict(newer)
+    if model is not None:
+        model = model.save(warehouse)
+    scored = _predict(model, dated.where(F.col("open_date") >= test_from))
     predictions = warehouse.table("models", "fill_time_predictions").replace(
         scored.select("job_id", "actual_days", "predicted_days")
     )
@@ -107,17 +107,29 @@ def learn_fill_times(warehouse: Warehouse, jobs: DataFrame, test_from: date) ->
     return predictions
 
 
+def suggest_days(warehouse: Warehouse, jobs: DataFrame) -> DataFrame:
+    """Add ``predicted_days`` from the saved model, without training."""
+    return _predict(FillTimeModel.load(warehouse), jobs)
+
+
 def errors(predictions: DataFrame, examples: DataFrame) -> tuple[float | None, float | None]:
     """The mean absolute error in log(1 + days) of the predictions, and of the examples' median."""
 
     def error(guess: Column) -> Column:
         return F.abs(F.log1p(guess) - F.log1p("actual_days"))
 
+    # Spark finds a median by counting each distinct value, and whole days are few.
     median = examples.agg(F.median("actual_days")).scalar()
     both = predictions.select(error(F.col("predicted_days")).alias("a"), error(median).alias("b"))
     return tuple(both.agg(F.avg("a"), F.avg("b")).first())
 
 
+def _predict(model: FillTimeModel | None, jobs: DataFrame) -> DataFrame:
+    if model is None:
+        return jobs.withColumn("predicted_days", F.lit(None).cast("double"))
+    return model.predict(jobs)
+
+
 def _terms() -> Column:
-    labels = F.array(*(F.concat_ws("", F.lit(f"{name}="), F.lower(name)) for name in ("department", "location")))
-    return F.concat(words(F.coalesce("title", F.lit(""))), labels)
+    labels = (F.concat_ws("", F.lit(f"{name}="), F.lower(name)) for name in LABEL_COLUMNS)
+    return F.concat(words(F.coalesce("title", F.lit(""))), F.array(*labels))

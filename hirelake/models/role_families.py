@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.occupations import occupation, seniority, standard_wording
+from hirelake.functions.text import blank_to_null
 from hirelake.operators.frames import having_values
 from hirelake.operators.graph import follow_to_roots
 from hirelake.operators.joins import lookup
@@ -15,7 +16,7 @@ from hirelake.storage.scratch import materialize
 _DOMINANCE = 8
 _MIN_SIMILARITY_PERCENT = 40
 
-# Only a wording that one in so many jobs has can take in others, which bounds their number.
+# Only a wording that one in so many jobs has counts as an established occupation.
 _ESTABLISHED_ONE_IN = 20_000
 
 
@@ -24,7 +25,8 @@ def role_families(jobs: DataFrame) -> DataFrame:
 
     Levels and qualifiers are removed, and synonyms and translations are unified. Which wordings
     are occupations in their own right is then learned from how often they occur: a rare one, such
-    as a misspelling, joins the most similar one that is far more common.
+    as a misspelling, joins the most similar one that is far more common. A title without any word
+    has a null family.
     """
     title = F.col("title")
     titles = materialize(
@@ -32,38 +34,42 @@ def role_families(jobs: DataFrame) -> DataFrame:
         .groupBy("title")
         .agg(F.count("*").alias("jobs"))
         .withColumn("occupation", occupation(title))
-        .withColumn("spelling", standard_wording(F.col("occupation")))
     )
-    wordings = materialize(titles.groupBy("spelling").agg(F.sum("jobs").alias("jobs")))
-    roots = follow_to_roots(materialize(_dominant_neighbours(wordings)))
-    members = lookup(titles, roots.withColumnRenamed("node", "spelling"), ["spelling"])
-    members = members.withColumn("root", F.coalesce("root", "spelling"))
-    families = (
-        members.groupBy("root", "occupation")
+    occupations = materialize(
+        titles.groupBy("occupation")
         .agg(F.sum("jobs").alias("jobs"))
-        .groupBy("root")
-        .agg(
-            F.min(F.struct(-F.col("jobs"), "occupation"))["occupation"].alias("role_family"),
-            F.sum("jobs").alias("family_jobs"),
-        )
+        .withColumn("wording", standard_wording(F.col("occupation")))
     )
-    return lookup(members, families, ["root"]).select(
+    roots = follow_to_roots(materialize(_dominant_neighbours(occupations)))
+    members = lookup(occupations, roots.withColumnRenamed("node", "wording"), ["wording"])
+    members = members.select("occupation", "jobs", F.coalesce("root", "wording").alias("root"))
+    commonest = F.min(F.struct(-F.col("jobs"), "occupation"))["occupation"]
+    families = members.groupBy("root").agg(
+        blank_to_null(commonest).alias("role_family"), F.sum("jobs").alias("family_jobs")
+    )
+    return lookup(titles, lookup(members.drop("jobs"), families, ["root"]), ["occupation"]).select(
         "title", "jobs", seniority(title).alias("seniority"), "role_family", "family_jobs"
     )
 
 
-def _dominant_neighbours(wordings: DataFrame) -> DataFrame:
-    """``(node, parent)`` for each wording that is a variant of another. Parents are more common."""
-    all_jobs = wordings.agg(F.sum("jobs")).scalar()
-    established = wordings.where(
+def _dominant_neighbours(occupations: DataFrame) -> DataFrame:
+    """``(node, parent)`` for each wording that is a variant of another. Parents are more common.
+
+    Occupations are compared as written, since a misspelled synonym is not in the glossary. Padding
+    gives the two ends trigrams of their own, without which one typo would hide a short word.
+    """
+    wordings = occupations.groupBy("wording").agg(F.sum("jobs").alias("jobs"))
+    padded = F.concat(F.lit("  "), "occupation", F.lit(" ")).alias("spelling")
+    spellings = materialize(lookup(occupations.select(padded, "wording"), wordings, ["wording"]))
+    all_jobs = occupations.agg(F.sum("jobs")).scalar()
+    established = spellings.where(
         (F.col("jobs") >= _DOMINANCE) & (F.col("jobs") * _ESTABLISHED_ONE_IN >= all_jobs)
     )
-    similar = similar_spellings(wordings, established, [], _MIN_SIMILARITY_PERCENT)
-    closest = F.max(F.struct("similarity", "other_jobs", "other_spelling"))["other_spelling"]
+    similar = similar_spellings(spellings, established, [], _MIN_SIMILARITY_PERCENT)
+    others = established.toDF("other_spelling", "parent", "other_jobs")
     return (
-        lookup(similar, established.toDF("other_spelling", "other_jobs"), ["other_spelling"])
-        .join(wordings, "spelling")
+        lookup(lookup(similar, others, ["other_spelling"]), spellings, ["spelling"])
         .where(F.col("other_jobs") >= _DOMINANCE * F.col("jobs"))
-        .groupBy(F.col("spelling").alias("node"))
-        .agg(closest.alias("parent"))
+        .groupBy(F.col("wording").alias("node"))
+        .agg(F.max(F.struct("similarity", "other_jobs", "parent"))["parent"].alias("parent"))
     )

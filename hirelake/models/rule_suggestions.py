@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.occupations import occupation
 from hirelake.functions.text import blank_to_null, without_accents, words
-from hirelake.matching.label_rules import LABEL, label_counts, winning_rules
+from hirelake.matching.label_rules import LABEL, comparable, label_counts, winning_rules
 from hirelake.operators.frames import having_values, latest
 from hirelake.operators.joins import lookup
 from hirelake.storage.scratch import materialize
 
 _PROPOSAL = ("target_column", "match_value")
+_CLUE = ("target_column", "clue")
 
 # Every vote is diluted by this many abstaining rows, so that one or two rows decide nothing.
 _PRIOR_ROWS = 2
@@ -19,13 +21,13 @@ def suggest_rules(postings: DataFrame, rules: DataFrame, min_confidence: float =
     """A prefix rule for each uncovered spelling whose standard name the covered rows give away.
 
     There are two kinds of ``evidence``. By ``words``, "Leipzig" is in Germany because the covered
-    "Leipzig, Germany" has the same word. By ``titles``, "Zorg" is Care because the titles posted
-    under it are elsewhere posted under Care. ``confidence`` is the share of the evidence that
-    agrees, and ``uncovered_rows`` is the number of rows with the spelling.
+    "Leipzig, Germany" has the same word. By ``titles``, "Zorg" is Care because the occupations
+    posted under it are elsewhere posted under Care. ``confidence`` is the share of the evidence
+    that agrees, and ``uncovered_rows`` is the number of rows with the spelling.
     """
     counts = materialize(label_counts(postings))
     labels = materialize(
-        counts.join(winning_rules(counts, rules).drop("rows"), list(LABEL), "left").select(
+        lookup(counts, winning_rules(counts, rules).drop("rows"), LABEL).select(
             *LABEL,
             "rows",
             "rule.canonical_name",
@@ -34,23 +36,15 @@ def suggest_rules(postings: DataFrame, rules: DataFrame, min_confidence: float =
     ).where(F.col("match_value") != "")
     votes = _votes_by_words(labels).unionByName(_votes_by_titles(labels, postings))
     best = latest(votes, _PROPOSAL, ["confidence", "canonical_name", "evidence"])
-    sizes = (
-        labels.where(F.isnull("canonical_name"))
-        .groupBy(*_PROPOSAL)
-        .agg(F.sum("rows").alias("uncovered_rows"))
-    )
-    return (
-        best.where(F.col("confidence") >= min_confidence)
-        .join(sizes, list(_PROPOSAL))
-        .select(
-            "target_column",
-            F.lit("prefix").alias("match_kind"),
-            "match_value",
-            "canonical_name",
-            "uncovered_rows",
-            "confidence",
-            "evidence",
-        )
+    sizes = _uncovered(labels).groupBy(*_PROPOSAL).agg(F.sum("rows").alias("uncovered_rows"))
+    return lookup(best.where(F.col("confidence") >= min_confidence), sizes, _PROPOSAL).select(
+        "target_column",
+        F.lit("prefix").alias("match_kind"),
+        "match_value",
+        "canonical_name",
+        "uncovered_rows",
+        "confidence",
+        "evidence",
     )
 
 
@@ -60,30 +54,43 @@ def _votes_by_words(labels: DataFrame) -> DataFrame:
 
 
 def _votes_by_titles(labels: DataFrame, postings: DataFrame) -> DataFrame:
-    value, clue = (F.lower(blank_to_null(F.col(name))) for name in ("department", "title"))
-    titles = postings.groupBy(value.alias("value"), clue.alias("clue")).agg(F.count("*").alias("rows"))
+    titles = materialize(
+        postings.groupBy(comparable("department").alias("value"), "title")
+        .agg(F.count("*").alias("rows"))
+        .groupBy("value", blank_to_null(occupation(F.col("title"))).alias("clue"))
+        .agg(F.sum("rows").alias("rows"))
+    )
     departments = labels.where(F.col("target_column") == "department").drop("rows")
     clues = lookup(having_values(titles, "clue"), departments, ["value"], "inner")
     return _votes(clues, abstentions=_PRIOR_ROWS).withColumn("evidence", F.lit("titles"))
 
 
 def _votes(clues: DataFrame, abstentions: int) -> DataFrame:
-    """Let each clue of an uncovered spelling vote for the names that it has where it is covered."""
-    clue = ["target_column", "clue"]
-    covered, uncovered = having_values(clues, "canonical_name"), clues.where(F.isnull("canonical_name"))
-    seen = covered.groupBy(clue).agg(F.sum("rows").alias("seen"))
+    """Let each clue of an uncovered spelling vote for the names that it has where it is covered.
+
+    A clue's say is the chance that two of its covered rows agree, so "coordinator", which every
+    department hires, has next to none. A clue that is never covered counts against every name.
+    """
     meanings = (
-        covered.groupBy(*clue, "canonical_name")
+        having_values(clues, "canonical_name")
+        .groupBy(*_CLUE, "canonical_name")
         .agg(F.sum("rows").alias("agreeing"))
-        .join(seen, clue)
-        .withColumn("chance", F.col("agreeing") / (F.col("seen") + _PRIOR_ROWS))
     )
-    electorate = uncovered.groupBy(*_PROPOSAL).agg((F.sum("rows") + abstentions).alias("voters"))
-    return (
-        uncovered.drop("canonical_name")
-        .join(meanings, clue)
+    say = F.sum(F.pow("agreeing", 2)) / F.pow(F.sum("agreeing"), 2)
+    known = meanings.groupBy(*_CLUE).agg(F.sum("agreeing").alias("seen"), say.alias("say"))
+    voters = lookup(_uncovered(clues).drop("canonical_name"), known, _CLUE)
+    weight = F.col("rows") * F.coalesce("say", F.lit(1.0))
+    chance = F.col("agreeing") / (F.col("seen") + _PRIOR_ROWS)
+
+    electorate = voters.groupBy(*_PROPOSAL).agg((F.sum(weight) + abstentions).alias("total"))
+    votes = (
+        voters.join(meanings, list(_CLUE))
         .groupBy(*_PROPOSAL, "canonical_name")
-        .agg(F.sum(F.col("rows") * F.col("chance")).alias("votes"))
-        .join(electorate, list(_PROPOSAL))
-        .select(*_PROPOSAL, "canonical_name", (F.col("votes") / F.col("voters")).alias("confidence"))
+        .agg(F.sum(weight * chance).alias("votes"))
     )
+    confidence = (F.col("votes") / F.col("total")).alias("confidence")
+    return lookup(votes, electorate, _PROPOSAL).select(*_PROPOSAL, "canonical_name", confidence)
+
+
+def _uncovered(labels: DataFrame) -> DataFrame:
+    return labels.where(F.isnull("canonical_name"))

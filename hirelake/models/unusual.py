@@ -15,6 +15,9 @@ from hirelake.storage.scratch import materialize
 _CONTEXT = ("trait", "peers")
 _OBSERVATION = (*_CONTEXT, "value")
 
+# Texts are measured in long words. In letters, a plain "Welder" would stand out as too short.
+_LONG_WORD = 16
+
 
 def unusual_postings(clean: DataFrame, min_bits: float = 8.0) -> DataFrame:
     """The faultless postings with a trait that is rare among their peers, oddest first.
@@ -65,12 +68,15 @@ def _traits() -> dict[str, tuple[Column, Column]]:
     def magnitude(size: Column) -> Column:
         return F.floor(F.log2(size + 1))
 
+    def text_size(name: str) -> Column:
+        return magnitude(F.length(name) / _LONG_WORD)
+
     return {
         "opening year": (everyone, F.year("open_date")),
         "days open": (everyone, magnitude(days_to_fill())),
         "days open for the role": (role, magnitude(days_to_fill())),
-        "title length": (everyone, magnitude(F.length("title"))),
-        "address length": (everyone, magnitude(F.length("absolute_url"))),
+        "title length": (everyone, text_size("title")),
+        "address length": (everyone, text_size("absolute_url")),
         "id length for the company": (company, F.length(F.col("job_id").cast("string"))),
         "site for the company": (company, F.xxhash64(F.substring_index("absolute_url", "/", 3))),
         "department for the role": (role, F.xxhash64(F.lower("department"))),

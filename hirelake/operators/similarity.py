@@ -19,24 +19,30 @@ def similar_spellings(
     The result adds ``other_spelling`` and ``similarity``, the Jaccard index of the two texts'
     trigrams. It is exact, by prefix filtering with length and position bounds (Xiao, Wang, Lin and
     Yu, 2008): with trigrams ordered rarest first, two similar texts must share one near the start
-    of both. Only texts that do are compared.
+    of both. Of the texts that do, most are ruled out within the join by a 64-bit fingerprint
+    (Sandes, Teodoro and Melo, 2020), and only the rest are compared.
     """
     spellings = left.select("spelling").unionByName(right.select("spelling")).distinct()
     rarest = materialize(_rarest_pieces(spellings, min_percent))
 
     def entries(side: DataFrame) -> DataFrame:
         pieces = F.posexplode("rarest").alias("place", "piece")
-        return lookup(side, rarest, ["spelling"]).select(*keys, "spelling", "size", pieces)
+        return lookup(side, rarest, ["spelling"]).select(*keys, "spelling", "size", "bits", pieces)
 
     others = entries(right).withColumnsRenamed(
-        {name: f"other_{name}" for name in ("spelling", "size", "place")}
+        {name: f"other_{name}" for name in ("spelling", "size", "bits", "place")}
     )
     sizes = F.col("size") + F.col("other_size")
 
     def enough(shared: Column) -> Column:
         return shared.cast("bigint") * 100 >= (sizes - shared).cast("bigint") * min_percent
 
-    at_most = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    unshared_at_least = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
+    at_most = F.least(
+        F.col("size") - F.col("place"),
+        F.col("other_size") - F.col("other_place"),
+        F.floor((sizes - unshared_at_least) / 2),
+    )
     pair = [*keys, "spelling", "other_spelling"]
     candidates = (
         entries(left)
@@ -54,14 +60,20 @@ def similar_spellings(
 
 
 def _rarest_pieces(spellings: DataFrame, min_percent: int) -> DataFrame:
-    """Each spelling's number of trigrams, and so many of the rarest that a match must share one."""
+    """Each spelling's number of trigrams, and so many of the rarest that a match must share one.
+
+    Every trigram flips one of the ``bits``, so those that two spellings share cancel out.
+    """
     pieces = spellings.withColumn("piece", F.explode(trigrams(F.col("spelling"))))
     size = F.col("size")
-    needed = size - F.ceil(size * min_percent / 100) + 1
+    needed = (size - F.ceil(size * min_percent / 100) + 1).cast("int")
     return (
         lookup(pieces, pieces.groupBy("piece").count(), ["piece"])
         .groupBy("spelling")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "piece"))).alias("ordered"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "piece"))).alias("ordered"),
+            F.bit_xor(F.expr("shiftleft(1L, pmod(hash(piece), 64))")).alias("bits"),
+        )
         .withColumn("size", F.size("ordered"))
-        .select("spelling", "size", F.slice("ordered.piece", 1, needed.cast("int")).alias("rarest"))
+        .select("spelling", "size", "bits", F.slice("ordered.piece", 1, needed).alias("rarest"))
     )

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.dataset import STORED_ON, Dataset
+from hirelake.jobs.stored_views import store_job_sketches
 from hirelake.plans.queries import open_roles, time_to_fill
 from hirelake.reports import durations, market, requisitions, summaries, volume
-from hirelake.warehouse import Warehouse
 
 
 def hiring_cube(spark: SparkSession, data_dir: str, as_of: date = STORED_ON) -> DataFrame:
@@ -88,9 +88,7 @@ def requisition_spells(spark: SparkSession, data_dir: str, as_of: date = STORED_
 
 def approx_jobs_opened(spark: SparkSession, data_dir: str, as_of: date = STORED_ON) -> DataFrame:
     """Estimated distinct jobs per department and year, from stored monthly sketches."""
-    sketches = summaries.monthly_job_sketches(Dataset(spark, data_dir).normalized(), as_of)
-    stored = Warehouse.temporary(spark).table("marts", "monthly_job_sketches").replace(sketches)
-    return summaries.estimate_jobs(stored)
+    return summaries.estimate_jobs(store_job_sketches(Dataset(spark, data_dir).warehouse(), as_of))
 
 
 def frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,12 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join partition even where a later step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JIT compiler skips longer methods, so Spark should split them instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The views and micro-batches repeat the same stages. Let those share their generated classes.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -21,7 +21,7 @@ _JOB = (
     "struct<id: string, internal_job_id: string, absolute_url: string, title: string,"
     " updated_at: string, departments: variant, offices: variant>"
 )
-_ANY_OBJECT = "struct<id: string>"
+_ANY_OBJECT = "struct<>"
 _ALL_FIELDS = "map<string, variant>"
 
 
@@ -91,7 +91,7 @@ def listed_jobs(responses: DataFrame, boards: DataFrame | None = None) -> DataFr
     The company is that of the board, and '' if the board is unknown or no boards are given. The
     open date is the day of the job's last edit, which is the only date that a board sends.
     """
-    usable = _usable(responses)
+    usable = _usable(parse_responses(responses))
     if boards is None:
         usable = usable.withColumn("company_name", F.lit(""))
     else:
@@ -121,7 +121,7 @@ def job_labels(responses: DataFrame) -> DataFrame:
         job_json.office_location(entry)
     )
     return (
-        _one_row_per_job(_usable(responses))
+        _one_row_per_job(_usable(parse_responses(responses)))
         .withColumn("job_id", parse_id(F.col("job.id")))
         .select("*", F.explode(lists).alias("label_kind", "entries"))
         .select("*", F.posexplode(job_json.label_entries(F.col("entries"))).alias("place", "entry"))
@@ -137,26 +137,29 @@ def job_labels(responses: DataFrame) -> DataFrame:
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:
-    """Which top-level fields and JSON types the jobs have, and when each was first and last seen."""
-    shape = ("field_name", "json_type")
-    fields = (
-        _usable(responses, _ALL_FIELDS)
-        .select("board_id", "fetched_at", F.explode("jobs").alias("job"))
-        .select("board_id", "fetched_at", F.explode("job").alias("field_name", "value"))
-        .withColumn("json_type", job_json.json_type(F.col("value")))
-    )
-    return fields.groupBy(*shape).agg(
-        F.count("*").alias("occurrences"),
-        F.count_distinct("board_id").alias("board_count"),
-        F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
+    """The top-level fields and JSON types of the jobs, and when each was first and last seen."""
+
+    def shape(job: Column) -> Column:
+        return F.transform_values(job, lambda _, value: job_json.json_type(value))
+
+    # Values are reduced to their types before copies are removed, so long texts are not shuffled.
+    shapes = parse_responses(responses, _ALL_FIELDS).withColumn("jobs", F.transform("jobs", shape))
+    return (
+        _one_row_per_job(_usable(shapes))
+        .select("board_id", "fetched_at", F.explode("job").alias("field_name", "json_type"))
+        .groupBy("field_name", "json_type")
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.count_distinct("board_id").alias("board_count"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
     )
 
 
-def _usable(responses: DataFrame, job_type: str = _JOB) -> DataFrame:
-    usable = parse_responses(responses, job_type).where(is_ok())
+def _usable(parsed: DataFrame) -> DataFrame:
     kept = ("response_id", "board_id", "fetched_at", "jobs")
-    return usable.select(*kept).dropDuplicates(["response_id"])
+    return parsed.where(is_ok()).select(*kept).dropDuplicates(["response_id"])
 
 
 def _one_row_per_job(usable: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ time is the time of its delivery or fetch.
 import re
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hirelake.schema import BOARD
 from hirelake.storage import files
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -21,7 +22,7 @@ _NAMING_FOLDER = r"(?<![^/])(?:board_id|delivery)=[^/]*/"
 
 
 def read_deliveries(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """One delivery per ``.csv`` file under a folder. Spark does not list files of zero bytes."""
+    """One delivery per ``.csv`` file under a folder."""
     root = urlsplit(files.qualified(spark, folder), allow_fragments=False).path
     relative = F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?{re.escape(root)}/", "")
     return _files(spark, folder, "csv", streaming).select(
@@ -45,9 +46,9 @@ def read_responses(spark: SparkSession, folder: str, streaming: bool = False) ->
     )
 
 
-def read_boards(spark: SparkSession, path: str) -> DataFrame:
-    """The list of boards, from a ``.csv`` file with a header or else from Parquet."""
-    reader = spark.read.schema(BOARD)
+def read_list(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A list kept by hand, such as the boards, from a ``.csv`` file or else from Parquet."""
+    reader = spark.read.schema(schema)
     if path.endswith(".csv"):
         return reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     return reader.parquet(path)
@@ -55,7 +56,16 @@ def read_boards(spark: SparkSession, path: str) -> DataFrame:
 
 def _files(spark: SparkSession, folder: str, extension: str, streaming: bool) -> DataFrame:
     reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_FILE)
-    return reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}").load(folder)
+    found = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}").load(folder)
+    return found if streaming else found.unionByName(_empty_files(found), allowMissingColumns=True)
+
+
+def _empty_files(found: DataFrame) -> DataFrame:
+    """Spark lists files of zero bytes but gives them no row, so an audit would never see them."""
+    listed = pa.table({"uri": pa.array(found.inputFiles(), pa.string())})
+    unread = found.sparkSession.createDataFrame(listed).subtract(found.select(F.input_file_name()))
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    return unread.select(path.alias("path"), F.lit(b"").alias("content"))
 
 
 def _file_id() -> Column:

@@ -1,6 +1,6 @@
 """History exports in CSV: judging each delivered file, and reading its records by header name."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ DELIVERY_ORDER = ("delivered_at", "file_id")
 _POSTING_TEXT = StructType([StructField(name, StringType()) for name in POSTING_COLUMNS])
 
 
+def is_accepted() -> Column:
+    """Holds for a delivery that can be loaded."""
+    return F.col("status") == ACCEPTED
+
+
 def file_statuses(deliveries: DataFrame) -> DataFrame:
     """Each delivery without its text, and its status: accepted, or why it is refused."""
     return _inspect(deliveries).select(*FILE_KEY, *DELIVERY_ORDER, "status")
@@ -26,39 +31,43 @@ def file_statuses(deliveries: DataFrame) -> DataFrame:
 
 def audit_files(deliveries: DataFrame) -> DataFrame:
     """Each delivery's status and, if it is accepted, how well its records fit its header."""
-    accepted = F.col("status") == ACCEPTED
-    widths = F.transform(csv_text.records(F.col("csv_text")), lambda r: F.size(csv_text.fields(r)))
+    widths = F.transform("records", lambda record: F.size(csv_text.fields(record)))
     header_width = F.size("header")
 
     def count_records(test: Callable[[Column], Column]) -> Column:
         return F.array_size(F.filter("widths", test)).cast("bigint")
 
-    return evaluate_once(_inspect(deliveries), {"widths": F.when(accepted, widths)}).select(
+    return evaluate_once(_inspect(deliveries), {"widths": F.when(is_accepted(), widths)}).select(
         "file_id",
         "board_id",
         "status",
         (F.array_size("widths") - 1).cast("bigint").alias("data_records"),
         count_records(lambda width: width < header_width).alias("short_records"),
         count_records(lambda width: width > header_width).alias("long_records"),
-        F.when(accepted, len(POSTING_COLUMNS) - header_width).alias("absent_columns"),
+        F.when(is_accepted(), len(POSTING_COLUMNS) - header_width).alias("absent_columns"),
     )
 
 
 def read_records(deliveries: DataFrame) -> DataFrame:
     """The records of all accepted files as untrimmed text, with null for anything missing."""
-    return _records_with_header(deliveries).select("file_id", *POSTING_COLUMNS)
+    return _records(deliveries, missing=None).select("file_id", *POSTING_COLUMNS)
 
 
-def read_postings(deliveries: DataFrame) -> DataFrame:
-    """The records of all accepted files as bronze rows, each with the id and key of its file."""
-    records = _records_with_header(deliveries)
-    return _typed(records, lambda name: F.array_contains("header", name)).drop("header")
+def read_postings(deliveries: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """The records of all accepted files as bronze rows, each with the id and key of its file.
+
+    Missing text becomes '', unless the file lacks the column altogether.
+    """
+    return _typed(_records(deliveries, missing=""), date_formats)
 
 
-def latest_postings(deliveries: DataFrame, statuses: DataFrame) -> DataFrame:
+def latest_postings(
+    deliveries: DataFrame, statuses: DataFrame, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The bronze rows of each file's last accepted delivery. A refused one displaces nothing."""
-    standing = latest(statuses.where(F.col("status") == ACCEPTED), FILE_KEY, DELIVERY_ORDER)
-    return read_postings(having_key_in(deliveries, standing, ["file_id"])).select(*POSTING_COLUMNS)
+    standing = latest(statuses.where(is_accepted()), FILE_KEY, DELIVERY_ORDER)
+    chosen = having_key_in(deliveries, standing, ["file_id"])
+    return read_postings(chosen, date_formats).select(*POSTING_COLUMNS)
 
 
 def coerced_values(records: DataFrame) -> DataFrame:
@@ -75,59 +84,70 @@ def coerced_values(records: DataFrame) -> DataFrame:
     )
 
 
-def read_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_export(
+    spark: SparkSession,
+    path: str,
+    multiline: bool = True,
+    strict: bool = False,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
     """Bronze rows from one export of any size, whose files all share a header.
 
     Unlike a delivery, the export is streamed by Spark's CSV source and never held as one value.
     Pass ``multiline=False`` if no field holds a line break; a large file is then read by many
-    tasks. An unknown or repeated column raises ``SchemaMismatch``.
+    tasks. A record with too few or too many fields fails a ``strict`` read, and is otherwise
+    padded or cut. An unknown or repeated column raises ``SchemaMismatch``.
     """
-    text = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
-    records = conform(text, _POSTING_TEXT).withColumns(
-        {name: csv_text.missing_to_null(F.col(name)) for name in POSTING_COLUMNS}
+    mode = "FAILFAST" if strict else "PERMISSIVE"
+    text = spark.read.csv(
+        path, header=True, escape='"', multiLine=multiline, enforceSchema=False, mode=mode
     )
-    return _typed(records, lambda name: F.lit(name in text.columns))
+    filled = {name: csv_text.replace_missing(F.col(name), "") for name in text.columns}
+    return _typed(conform(text, _POSTING_TEXT).withColumns(filled), date_formats)
 
 
 def _inspect(deliveries: DataFrame) -> DataFrame:
-    """Add each file's ``header`` names and ``status``."""
-    text = F.col("csv_text")
-    files = deliveries.withColumn("csv_text", csv_text.without_byte_order_mark(text))
-    files = files.withColumn("first_record", csv_text.first_record(text))
-    files = files.withColumn(
-        "header", F.transform(csv_text.fields(F.col("first_record")), csv_text.unquote)
-    )
+    """Replace each file's text by its ``records``, its ``header`` names and its ``status``."""
+    files = evaluate_once(deliveries, {"records": csv_text.records(F.col("csv_text"))})
+    first, last = (F.try_element_at("records", F.lit(place)) for place in (1, -1))
+    files = evaluate_once(files, {"header": F.transform(csv_text.fields(first), csv_text.unquote)})
     known_names = F.array_intersect("header", F.lit(list(POSTING_COLUMNS)))
     status = (
-        F.when(F.col("first_record") == "", "empty")
+        F.when(first.isNull(), "empty")
         .when(F.size(known_names) < F.size("header"), "bad_header")
-        .when(csv_text.ends_inside_quotes(text), "open_quote")
+        .when(csv_text.ends_inside_quotes(last), "open_quote")
         .otherwise(ACCEPTED)
     )
-    return evaluate_once(files, {"status": status})
+    return files.withColumn("status", status).drop("csv_text")
 
 
-def _records_with_header(deliveries: DataFrame) -> DataFrame:
-    accepted = _inspect(deliveries).where(F.col("status") == ACCEPTED)
-    positions = [(F.array_position("header", n) - 1).cast("int").alias(n) for n in POSTING_COLUMNS]
-    about_file = ("file_id", *FILE_KEY, "header")
-    records = (
-        accepted.select(*about_file, "csv_text", *positions)
-        .select("*", F.posexplode(csv_text.records(F.col("csv_text"))).alias("line", "record"))
+def _records(deliveries: DataFrame, missing: str | None) -> DataFrame:
+    """The nine texts of each record: null if its file lacks the column, ``missing`` for a gap."""
+    about_file = ("file_id", *FILE_KEY)
+    places = F.transform(
+        F.lit(list(POSTING_COLUMNS)), lambda name: F.array_position("header", name).cast("int") - 1
+    )
+    place = {name: F.get("places", number) for number, name in enumerate(POSTING_COLUMNS)}
+    return (
+        _inspect(deliveries)
+        .where(is_accepted())
+        .select(*about_file, "records", places.alias("places"))
+        .select("*", F.posexplode("records").alias("line", "record"))
         .where(F.col("line") > 0)
         .withColumn("fields", csv_text.fields(F.col("record")))
+        .withColumns({name: csv_text.unquote(F.get("fields", place[name])) for name in place})
+        .select(
+            *about_file,
+            *(
+                F.when(place[name] >= 0, csv_text.replace_missing(F.col(name), missing)).alias(name)
+                for name in POSTING_COLUMNS
+            ),
+        )
     )
-    values = records.select(
-        *about_file,
-        *(csv_text.unquote(F.get("fields", name)).alias(name) for name in POSTING_COLUMNS),
-    )
-    return values.withColumns({n: csv_text.missing_to_null(F.col(n)) for n in POSTING_COLUMNS})
 
 
-def _typed(records: DataFrame, in_header: Callable[[str], Column]) -> DataFrame:
-    """Parse ids and dates. Missing text becomes '', unless the file lacks the column altogether."""
+def _typed(records: DataFrame, date_formats: Sequence[str]) -> DataFrame:
     return records.withColumns(
         {name: parse_id(F.col(name)) for name in ID_COLUMNS}
-        | {name: parse_date(F.col(name)) for name in DATE_COLUMNS}
-        | {name: F.coalesce(name, F.when(in_header(name), "")) for name in TEXT_COLUMNS}
+        | {name: parse_date(F.col(name), date_formats) for name in DATE_COLUMNS}
     )

@@ -3,11 +3,6 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, location = _resolve(spark, path)
@@ -19,7 +14,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    entries = file_system.listStatus(location)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    # One text, "{path,path}", crosses from the JVM instead of several calls for every entry.
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{listing[1:-1]}".split(f",{qualified(spark, folder)}/")[1:]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -45,10 +44,20 @@ def create_text(spark: SparkSession, path: str, text: str, via: str) -> None:
         raise FileExistsError(f"{path} was already written by another run")
 
 
-def create_transient_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that goes away when this Spark application ends."""
+def create_folder(spark: SparkSession, folder: str, transient: bool = False) -> None:
+    """Create a folder that must be new. A transient one goes away when the application ends."""
     file_system, location = _resolve(spark, folder)
     if file_system.exists(location):
         raise FileExistsError(folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if transient:
+        file_system.deleteOnExit(location)
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

@@ -25,7 +25,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.keys = list(keys)
-        self._log = VersionedTable(spark, path)
+        self._log = VersionedTable(spark, f"{path}/revisions")
 
     def revisions(self) -> list[int]:
         """The numbers of the stored revisions, oldest first."""

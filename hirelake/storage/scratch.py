@@ -13,7 +13,7 @@ from hirelake.storage import files
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
     folder = f"{_shared_root(spark).rstrip('/')}/hirelake-{uuid4().hex}"
-    files.create_transient_folder(spark, folder)
+    files.create_folder(spark, folder, transient=True)
     return folder
 
 

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from hirelake.storage import files
 
+_DATA = "data"
+_COMMITS = "commits"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -34,11 +37,11 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.path = files.qualified(spark, path)
 
     def versions(self) -> list[int]:
         """The committed version numbers, oldest first."""
-        names = files.names_in(self.spark, f"{self.path}/commits")
+        names = files.names_in(self.spark, f"{self.path}/{_COMMITS}")
         return sorted(int(name) for name in names if name.isdigit())
 
     def next_version(self) -> int:
@@ -51,8 +54,11 @@ class VersionedTable:
             version = max(self.versions(), default=None)
         if version is None:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        commit = json.loads(files.read_text(self.spark, f"{self.path}/commits/{version}"))
-        return Snapshot(self.spark, commit["location"], StructType.fromJson(commit["schema"]))
+        commit = json.loads(files.read_text(self.spark, f"{self.path}/{_COMMITS}/{version}"))
+        location = commit["location"]
+        if location.startswith(f"{_DATA}/"):
+            location = f"{self.path}/{location}"
+        return Snapshot(self.spark, location, StructType.fromJson(commit["schema"]))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the given version, by default the newest."""
@@ -60,7 +66,7 @@ class VersionedTable:
 
     def new_location(self) -> str:
         """An unused folder for the files of a future version."""
-        return files.qualified(self.spark, f"{self.path}/data/{uuid4().hex}")
+        return f"{self.path}/{_DATA}/{uuid4().hex}"
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Snapshot:
         """Write rows where readers do not see them yet, so they can be checked first."""
@@ -68,12 +74,22 @@ class VersionedTable:
         rows.write.partitionBy(*partition_by).parquet(location)
         return Snapshot(self.spark, location, rows.schema)
 
+    def stage_empty(self, schema: StructType) -> Snapshot:
+        """As ``stage``, for a table without rows."""
+        location = self.new_location()
+        files.create_folder(self.spark, location)
+        return Snapshot(self.spark, location, schema)
+
     def commit(self, snapshot: Snapshot, version: int | None = None) -> int:
-        """Make a snapshot visible, by default as the next version, and return its number."""
+        """Make a snapshot visible, by default as the next version, and return its number.
+
+        The table's own folders are recorded relative to it, so a copy of the table stands alone.
+        """
         if version is None:
             version = self.next_version()
-        commit = json.dumps({"location": snapshot.location, "schema": snapshot.schema.jsonValue()})
-        folder = f"{self.path}/commits"
+        location = snapshot.location.removeprefix(f"{self.path}/")
+        commit = json.dumps({"location": location, "schema": snapshot.schema.jsonValue()})
+        folder = f"{self.path}/{_COMMITS}"
         files.create_text(self.spark, f"{folder}/{version}", commit, via=f"{folder}/_{uuid4().hex}")
         return version
 
@@ -82,3 +98,14 @@ class VersionedTable:
         snapshot = self.stage(rows)
         self.commit(snapshot)
         return snapshot.read()
+
+    def unused_folders(self, keep: int) -> list[str]:
+        """The data folders that none of the newest ``keep`` versions needs.
+
+        These include the remains of failed runs, and the folder of a run that is still writing.
+        """
+        if keep < 1:
+            raise ValueError("at least the newest version must be kept")
+        needed = {self.snapshot(version).location for version in self.versions()[-keep:]}
+        names = files.names_in(self.spark, f"{self.path}/{_DATA}")
+        return sorted({f"{self.path}/{_DATA}/{name}" for name in names} - needed)

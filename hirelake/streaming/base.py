@@ -64,18 +64,31 @@ class StreamingJob(ABC):
 
 
 class BatchwiseJob(StreamingJob):
-    """A streaming job that revises keyed tables. Revision 0 is free for what precedes the stream."""
+    """A streaming job that revises keyed tables. Revision 0 is for what precedes the stream."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._tables: list[KeyedTable] = []
 
     @abstractmethod
     def update(self, batch: DataFrame, revision: int) -> None:
         """Apply one micro-batch. Applying it a second time must change nothing."""
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda batch, n: self.update(batch, n + 1))
+        return stream.writeStream.foreachBatch(self._apply)
 
     def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        """One of the job's tables."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
+        """Declare one of the job's tables."""
+        self._tables.append(KeyedTable(self.spark, f"{self.folder}/{name}", keys))
+        return self._tables[-1]
+
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        revision = number + 1
+        if any(revision in table.revisions() for table in self._tables):
+            # A replay may skip every write, but Spark saves a stream's state only while it
+            # computes the batch.
+            batch.write.format("noop").mode("overwrite").save()
+        self.update(batch, revision)
 
 
 def stored_for(

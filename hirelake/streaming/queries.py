@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.dataset import DELIVERIES, RESPONSES, STORED_ON, Dataset
+from hirelake.dataset import STORED_ON, Dataset
 from hirelake.operators.cleaning import combine
-from hirelake.schema import DELIVERY, POSTING, RESPONSE
+from hirelake.schema import DELIVERIES, DELIVERY, POSTING, RESPONSE, RESPONSES
 from hirelake.storage.scratch import scratch_folder
 from hirelake.streaming import bronze, monitors, notices, views
 from hirelake.streaming.arrivals import replay

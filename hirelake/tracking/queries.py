@@ -18,11 +18,11 @@ def board_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_as_known_at(
-    spark: SparkSession, data_dir: str, last_day: date = DELIVERED_BY, weeks: int = 4
+    spark: SparkSession, data_dir: str, as_of: date = DELIVERED_BY, weeks: int = 4
 ) -> DataFrame:
-    """The current table as it would have stood at weekly UTC midnights, up to ``last_day``."""
+    """The current table as it would have stood at weekly UTC midnights, up to ``as_of``."""
     data = Dataset(spark, data_dir)
-    last = datetime.combine(last_day, time.min, timezone.utc)
+    last = datetime.combine(as_of, time.min, timezone.utc)
     moments = [last - timedelta(weeks=week) for week in range(weeks)]
     responses = data.responses()
     audit = materialize(audit_responses(responses))

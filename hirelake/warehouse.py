@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.operators.cleaning import combine, tag_sources
 from hirelake.operators.frames import conform
 from hirelake.plans.silver import clean_postings
 from hirelake.plans.views import VIEW_LAYERS, build_views
@@ -17,6 +18,8 @@ from hirelake.storage.versions import Snapshot, VersionedTable
 
 log = logging.getLogger(__name__)
 
+MAIN_LAYERS = ("bronze", "silver", "gold")
+LAYERS = (*MAIN_LAYERS, "audit", "marts", "live", "sandbox", "models")
 BRONZE_TABLES = (RAW_HISTORY, RAW_CURRENT)
 RELATION_LAYERS = dict.fromkeys(BRONZE_TABLES, "bronze") | VIEW_LAYERS
 
@@ -24,17 +27,18 @@ RELATION_LAYERS = dict.fromkeys(BRONZE_TABLES, "bronze") | VIEW_LAYERS
 class Warehouse:
     """The tables stored under ``root``.
 
-    The bronze tables are catalog tables, such as ``bronze.raw_history``. The nine views are
+    Stored tables are catalog tables, such as ``bronze.raw_history``. The nine live views are
     session views, such as ``gold_roles_overview``. A ``prefix`` goes before all these names, so
     that several warehouses can share a catalog.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
-        if not re.fullmatch(r"\w*", prefix, re.ASCII):
+        if prefix and not _is_plain_name(prefix):
             raise ValueError(f"a prefix may hold only letters, digits and underscores: {prefix!r}")
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.prefix = prefix
+        self._is_set_up = False
         self._published = False
         self._as_of: date | None = None
 
@@ -51,47 +55,60 @@ class Warehouse:
         """A stored table of any layer, such as ``audit`` or ``sandbox``."""
         return VersionedTable(self.spark, self.path(layer, name))
 
+    def stored_tables(self) -> list[tuple[str, str]]:
+        """The layer and name of every table that has been stored as a whole."""
+        return [
+            (layer, name)
+            for layer in LAYERS
+            for name in sorted(files.names_in(self.spark, f"{self.root}/{layer}"))
+            if _is_plain_name(name) and self.table(layer, name).versions()
+        ]
+
     def set_up(self) -> None:
         """Create the layers and bronze tables that are absent, and register those that exist.
 
         Every step is checked on its own, so this also completes an interrupted set-up.
         """
-        for layer in sorted(set(RELATION_LAYERS.values())):
-            self.spark.sql(
-                f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{layer} LOCATION :folder",
-                {"folder": f"{self.root}/{layer}"},
-            )
+        if self._is_set_up:
+            return
+        for layer in MAIN_LAYERS:
+            self._create_layer(layer)
         for name in BRONZE_TABLES:
             table = self.table("bronze", name)
             if not table.versions():
-                table.replace(conform(self.spark.range(0).select(), POSTING))
+                table.commit(table.stage_empty(POSTING))
             snapshot = table.snapshot()
             require_schema(name, snapshot.schema, POSTING)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.sql_name(name)} ({POSTING.toDDL()})"
-                " USING parquet LOCATION :folder",
-                {"folder": snapshot.location},
-            )
-            self._repoint(name, snapshot)
+            self._register("bronze", name, snapshot)
+        self._is_set_up = True
+
+    def register_tables(self) -> None:
+        """Name the newest version of every stored table in the catalog, as ``<layer>.<name>``."""
+        for layer, name in self.stored_tables():
+            snapshot = self.table(layer, name).snapshot()
+            if snapshot.schema.fields:
+                self._create_layer(layer)
+                self._register(layer, name, snapshot)
 
     def adopt_bronze(self, name: str, location: str) -> None:
         """Make existing Parquet files the next version of a bronze table, without copying them."""
         require_schema(name, self.spark.read.parquet(location).schema, POSTING)
-        self.commit_bronze(name, Snapshot(self.spark, files.qualified(self.spark, location), POSTING))
+        self.commit_bronze(name, files.qualified(self.spark, location))
 
     def replace_bronze(self, name: str, postings: DataFrame) -> int:
         """Replace a bronze table's rows and return their number. A failure changes nothing."""
         snapshot = self.table("bronze", name).stage(conform(postings, POSTING))
         loaded = snapshot.read().count()
-        self.commit_bronze(name, snapshot)
+        self.commit_bronze(name, snapshot.location)
         log.info("loaded %d rows into %s", loaded, self.sql_name(name))
         return loaded
 
-    def commit_bronze(self, name: str, snapshot: Snapshot) -> None:
-        """Switch a bronze table, its catalog entry and the published views to a snapshot."""
-        self.table("bronze", name).commit(Snapshot(self.spark, snapshot.location, POSTING))
+    def commit_bronze(self, name: str, location: str) -> None:
+        """Switch a bronze table, its catalog entry and the published views to written files."""
+        snapshot = Snapshot(self.spark, location, POSTING)
+        self.table("bronze", name).commit(snapshot)
         if self.spark.catalog.tableExists(self.sql_name(name)):
-            self._repoint(name, snapshot)
+            self._register("bronze", name, snapshot)
         if self._published:
             self.publish_views(self._as_of)
 
@@ -99,9 +116,17 @@ class Warehouse:
         """The rows of a bronze table, by default in its newest version."""
         return self.table("bronze", name).read(version)
 
+    def raw(self) -> DataFrame:
+        """The rows of both bronze tables as they are now."""
+        return combine(*map(self.bronze, BRONZE_TABLES))
+
+    def tagged(self) -> DataFrame:
+        """As ``raw``, with each row's ``source_table``."""
+        return tag_sources(*map(self.bronze, BRONZE_TABLES))
+
     def clean(self) -> DataFrame:
         """The cleaned postings of the bronze tables as they are now."""
-        return clean_postings(*map(self.bronze, BRONZE_TABLES))
+        return clean_postings(self.raw())
 
     def publish_views(self, as_of: date | None = None) -> None:
         """Name the nine views in this session. From then on they follow every bronze load."""
@@ -118,7 +143,20 @@ class Warehouse:
         """A bronze table or a view, through its published name."""
         return self.spark.table(self.sql_name(relation))
 
-    def _repoint(self, name: str, snapshot: Snapshot) -> None:
+    def _create_layer(self, layer: str) -> None:
         self.spark.sql(
-            f"ALTER TABLE {self.sql_name(name)} SET LOCATION :folder", {"folder": snapshot.location}
+            f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{layer} LOCATION :folder",
+            {"folder": f"{self.root}/{layer}"},
         )
+
+    def _register(self, layer: str, name: str, snapshot: Snapshot) -> None:
+        table = f"{self.prefix}{layer}.{name}"
+        if self.spark.catalog.tableExists(table):
+            change = f"ALTER TABLE {table} SET"
+        else:
+            change = f"CREATE TABLE {table} ({snapshot.schema.toNullable().toDDL()}) USING parquet"
+        self.spark.sql(f"{change} LOCATION :folder", {"folder": snapshot.location})
+
+
+def _is_plain_name(name: str) -> bool:
+    return re.fullmatch(r"\w+", name, re.ASCII) is not None

@@ -1,20 +1,13 @@
 """Every query that has a SQL statement returns what DuckDB computes from that statement."""
 
-from importlib import import_module
-
 import pytest
 
 from hirelake.dataset import DELIVERED_BY, STORED_ON
+from hirelake.directory import ALL_PACKAGES, queries_of
 from hirelake.statements import has_statement, statement
 from tests.comparing import assert_same, run_sql
 
-PACKAGES = ("plans", "sources", "jobs", "quality", "tracking", "reports", "matching", "streaming")
-QUERIES = {
-    name: query
-    for package in PACKAGES
-    for name, query in vars(import_module(f"hirelake.{package}.queries")).items()
-    if has_statement(name)
-}
+QUERIES = {name: query for name, query in queries_of(*ALL_PACKAGES).items() if has_statement(name)}
 
 
 def compare(spark, name: str, data_dir: str) -> int:

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from hirelake.cli import main
+from hirelake.cli.main import main
 from hirelake.schema import RAW_CURRENT, RAW_HISTORY
 from hirelake.streaming.bronze import HistoryFiles
 from hirelake.warehouse import Warehouse

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.dataset import Dataset
-from hirelake.jobs import materialize, star_schema
+from hirelake.jobs import star_schema, stored_views
 from hirelake.jobs.quarantine import quarantine_postings
 from hirelake.jobs.queries import build_star_schema, qa_sandbox_sample
 from hirelake.jobs.sandbox import sample_jobs
@@ -27,17 +27,17 @@ def load(warehouse, history: list[tuple], current: list[tuple]) -> None:
 
 def test_stored_views_are_exact_and_outlive_a_failed_run(spark, awkward_data, monkeypatch):
     warehouse = Dataset(spark, awkward_data).warehouse()
-    materialize.materialize_views(warehouse, AS_OF)
+    stored_views.materialize_views(warehouse, AS_OF)
 
     load(warehouse, [posting(1)], [])
     lost = F.raise_error("lost").cast("int").alias("never")
     monkeypatch.setattr(gold, "roles_overview", lambda clean: clean.select(lost))
     with pytest.raises(Exception, match="lost"):
-        materialize.materialize_views(warehouse, AS_OF)
+        stored_views.materialize_views(warehouse, AS_OF)
 
     for name in VIEW_LAYERS:
-        assert_same(materialize.read_materialized(warehouse, name), run_sql(statement(name), awkward_data))
-    one_year = materialize.read_materialized(warehouse, "open_roles", open_year=2023)
+        assert_same(stored_views.read_materialized(warehouse, name), run_sql(statement(name), awkward_data))
+    one_year = stored_views.read_materialized(warehouse, "open_roles", open_year=2023)
     folders = one_year.select(F.regexp_extract(F.input_file_name(), r"open_year=\w+", 0))
     assert_rows(folders.distinct(), [("open_year=2023",)])
 
@@ -45,18 +45,18 @@ def test_stored_views_are_exact_and_outlive_a_failed_run(spark, awkward_data, mo
 def test_only_changed_months_are_written(warehouse):
     history = [posting(1, "2024-01-05"), posting(2, None)]
     load(warehouse, history, [posting(2, "2024-02-05")])
-    materialize.update_monthly_openings(warehouse, AS_OF)
-    table = materialize.monthly_openings_table(warehouse)
+    stored_views.update_monthly_openings(warehouse, AS_OF)
+    table = stored_views.monthly_openings_table(warehouse)
     first_files = set(table.read().inputFiles())
 
     load(warehouse, history, [posting(2, "2024-03-05")])
-    report = materialize.update_monthly_openings(warehouse, AS_OF)
+    report = stored_views.update_monthly_openings(warehouse, AS_OF)
     january, march = date(2024, 1, 1), date(2024, 3, 1)
     assert_rows(report.select("month_start", "month_changed"), [(january, False), (march, True)])
     assert_rows(table.written_by(2).select("month_start"), [(march,)])
     assert first_files <= set(table.read().inputFiles())
 
-    report = materialize.update_monthly_openings(warehouse, AS_OF)
+    report = stored_views.update_monthly_openings(warehouse, AS_OF)
     assert table.revisions() == [1, 2]
     assert_rows(report.select("month_changed"), [(False,), (False,)])
 

@@ -10,7 +10,7 @@ _YEAR = "open_year"
 _EXPORTED = StructType([*POSTING, StructField(_YEAR, IntegerType())])
 
 # RFC 4180: quotes are doubled, backslashes are ordinary, and white space is content.
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -27,7 +27,7 @@ def write_export(postings: DataFrame, folder: str) -> None:
     (
         postings.select(*POSTING_COLUMNS, F.year("open_date").alias(_YEAR))
         .write.mode("overwrite")
-        .options(**_DIALECT, partitionOverwriteMode="static")
+        .options(**DIALECT, partitionOverwriteMode="static")
         .partitionBy(_YEAR)
         .csv(_location(folder))
     )
@@ -35,7 +35,7 @@ def write_export(postings: DataFrame, folder: str) -> None:
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The exported postings with their types, and the year of the folder that each lies in."""
-    reader = spark.read.schema(_EXPORTED).options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    reader = spark.read.schema(_EXPORTED).options(**DIALECT, multiLine=True, mode="FAILFAST")
     return reader.csv(_location(folder))
 
 

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.frames import having_values, latest, tally, union_all
-from hirelake.operators.joins import lacking_key_in, lookup
+from hirelake.operators.frames import having_values, latest, row_differences, tally, union_all
+from hirelake.operators.joins import lacking_key_in, lookup, salted_lookup
 from hirelake.schema import POSTING_COLUMNS, RAW_CURRENT, RAW_HISTORY
 from hirelake.sources.feeds import RESPONSE_ORDER
 from hirelake.storage.scratch import materialize
@@ -27,7 +27,7 @@ def upsert_current(warehouse: Warehouse, listed: DataFrame) -> DataFrame:
     target = warehouse.bronze(RAW_CURRENT)
     stored_ids = target.select("job_id").distinct().withColumn("merge_action", F.lit("replaced"))
     incoming = lookup(source, stored_ids, ["job_id"]).fillna({"merge_action": "inserted"})
-    kept = lacking_key_in(target, source, ["job_id"]).withColumn("merge_action", F.lit("kept"))
+    kept = _other_jobs(target, source).withColumn("merge_action", F.lit("kept"))
     return _commit(warehouse, RAW_CURRENT, incoming.unionByName(kept), "merge_action")[0]
 
 
@@ -45,7 +45,7 @@ def merge_history(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     unseen = lacking_key_in(
         source.where(no_id).distinct(), target.where(no_id).distinct(), POSTING_COLUMNS
     )
-    kept = lacking_key_in(target, identified.select("job_id").distinct(), ["job_id"])
+    kept = _other_jobs(target, identified)
     merged = union_all(
         rows.withColumn("origin", F.lit(origin))
         for rows, origin in ((identified, "delivered"), (unseen, "delivered"), (kept, "stored"))
@@ -61,14 +61,9 @@ def audit_reload(warehouse: Warehouse, name: str, old_version: int, new_version:
     return warehouse.table("audit", f"{name}_changes").replace(row_differences(old, new))
 
 
-def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The distinct rows whose number of copies differs, with both numbers."""
-    return (
-        union_all([old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
-        .groupBy(old.columns)
-        .agg(F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows"))
-        .where(F.col("old_rows") != F.col("new_rows"))
-    )
+def _other_jobs(target: DataFrame, source: DataFrame) -> DataFrame:
+    """The target's rows of the jobs that the source lacks. One job may have most of them."""
+    return salted_lookup(target, source.select("job_id").distinct(), ["job_id"], "left_anti")
 
 
 def _commit(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hirelake.jobs.fetch import fetch_feeds, saved_responses
 from hirelake.jobs.ingest import ingest_current, ingest_history
 from hirelake.operators.frames import union_all
+from hirelake.storage.scratch import cached
 from hirelake.warehouse import BRONZE_TABLES, RELATION_LAYERS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -80,11 +81,12 @@ def validate(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
 def row_counts(warehouse: Warehouse, relations: Sequence[str]) -> DataFrame:
     """Count relations through their published names, and keep the counts in the audit layer.
 
-    All are counted by one query, in which views that need the same shuffle share it.
+    All are counted by one query, for which the postings are cleaned once.
     """
     try:
-        counts = union_all(_row_count(warehouse, relation) for relation in relations)
-        counts = warehouse.table("audit", "row_counts").replace(counts)
+        with cached(warehouse.read("clean_postings")):
+            counts = union_all(_row_count(warehouse, relation) for relation in relations)
+            counts = warehouse.table("audit", "row_counts").replace(counts)
     except _READ_ERRORS as error:
         unreadable = [relation for relation in relations if not _readable(warehouse, relation)]
         if not unreadable:

@@ -8,9 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.jobs.merge import row_differences
 from hirelake.operators.cleaning import normalize
-from hirelake.operators.frames import union_all
+from hirelake.operators.frames import row_differences, union_all
 from hirelake.operators.joins import having_key_in
 from hirelake.plans import silver
 from hirelake.plans.views import VIEW_LAYERS, views_over_clean

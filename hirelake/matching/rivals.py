@@ -1,38 +1,48 @@
 """Each company's closest rivals for talent, by the words in the jobs that it advertises."""
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import words
 from hirelake.operators.frames import having_values
 from hirelake.operators.joins import lookup
+from hirelake.operators.sequences import with_sum_before
 from hirelake.session import runs_on_executors
 from hirelake.storage.scratch import materialize
 
 _SKETCH_SLOTS = 4096
 _SIGNATURE_WORDS = 6
-_NEIGHBOURHOOD = 256
 
 
-def similar_companies(jobs: DataFrame, top: int = 5, orderings: int = 8) -> DataFrame:
+def similar_companies(
+    jobs: DataFrame, top: int = 5, orderings: int = 8, neighbourhood: int = 256
+) -> DataFrame:
     """For each company, the ``top`` others whose word profile has the highest cosine to its own.
 
-    Comparing all companies would be quadratic, so the choice of rivals is approximate: companies
-    are sorted in several orders that tend to put similar ones side by side, and each is compared
-    with its neighbourhood. More ``orderings`` find better rivals. Reported cosines are exact.
+    Comparing all companies would be quadratic, so the choice of rivals is approximate. As in an
+    LSH forest (Bawa, Condie and Ganesan, 2005), companies are put in several orders that tend to
+    place similar ones side by side, and each is compared with its ``neighbourhood`` there. More
+    ``orderings`` find better rivals. Reported cosines are exact, and the same in every run.
     """
+
+    def nearest(companies: pa.Table) -> pa.Table:
+        return _nearest_pairs(companies, top + 1)
+
     profiles = word_profiles(jobs)
-    sketches = materialize(_sketches(profiles))
+    slots = materialize(_folded(profiles))
+    entries = F.sort_array(F.collect_list(F.struct("slot", "weight")))
+    sketches = slots.groupBy("company_name").agg(
+        F.sum("words").alias("vocabulary"),
+        entries["slot"].alias("slots"),
+        entries["weight"].alias("weights"),
+    )
     candidates = (
-        _with_signatures(sketches, orderings)
-        .orderBy("ordering", "signature", "company_name")
-        .select("company_name", "vocabulary", "slots", "weights")
-        .mapInArrow(partial(_nearest_neighbours, count=top + 1), "smaller string, larger string")
+        _neighbourhoods(materialize(_signatures(slots, orderings)), neighbourhood)
+        .join(sketches, "company_name")
+        .groupBy("ordering", "neighbourhood")
+        .applyInArrow(nearest, "smaller string, larger string")
         .distinct()
     )
     both_ways = F.explode(F.create_map("smaller", "larger", "larger", "smaller"))
@@ -47,80 +57,86 @@ def similar_companies(jobs: DataFrame, top: int = 5, orderings: int = 8) -> Data
 
 
 def word_profiles(jobs: DataFrame) -> DataFrame:
-    """Per company and word, the number of jobs with it in their title, scaled to unit length."""
-    counts = (
+    """Per company and word, the ``jobs`` with it in their title, and the profile's ``length``."""
+    counts = materialize(
         having_values(jobs, "company_name", "title")
         .select("company_name", F.explode(words(F.col("title"))).alias("word"))
         .groupBy("company_name", "word")
-        .count()
+        .agg(F.count("*").cast("double").alias("jobs"))
     )
-    lengths = counts.groupBy("company_name").agg(F.sqrt(F.sum(F.pow("count", 2))).alias("length"))
-    weight = (F.col("count") / F.col("length")).alias("weight")
-    return materialize(lookup(counts, lengths, ["company_name"]).select("company_name", "word", weight))
+    lengths = counts.groupBy("company_name").agg(F.sqrt(F.sum(F.pow("jobs", 2))).alias("length"))
+    return lookup(counts, lengths, ["company_name"])
 
 
-def _sketches(profiles: DataFrame) -> DataFrame:
+def _folded(profiles: DataFrame) -> DataFrame:
     """Fold each profile into a fixed number of slots, so that the largest company fits one row."""
-    return (
-        profiles.groupBy("company_name", F.pmod(F.hash("word"), F.lit(_SKETCH_SLOTS)).alias("slot"))
-        .agg(F.sqrt(F.sum(F.pow("weight", 2))).cast("float").alias("weight"), F.count("*").alias("n"))
-        .groupBy("company_name")
-        .agg(
-            F.sum("n").alias("vocabulary"),
-            F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("entries"),
-        )
-        .withColumns({"slots": F.col("entries.slot"), "weights": F.col("entries.weight")})
-        .drop("entries")
+    slot = F.pmod(F.hash("word"), F.lit(_SKETCH_SLOTS))
+    weight = F.sqrt(F.sum(F.pow("jobs", 2))) / F.max("length")
+    return profiles.groupBy("company_name", slot.alias("slot")).agg(
+        weight.cast("float").alias("weight"), F.count("*").alias("words")
     )
 
 
-def _with_signatures(sketches: DataFrame, orderings: int) -> DataFrame:
-    """One row per ordering, with a few slots drawn in proportion to their squared weight.
+def _signatures(slots: DataFrame, orderings: int) -> DataFrame:
+    """One row per company and ordering, with a few slots drawn by their squared weight.
 
     All companies use the same random numbers for a draw, so the more alike two profiles are, the
     longer the start of their signatures agrees.
     """
 
-    def draw(number):
-        def waiting_time(slot, weight):
-            uniform = (F.hash("ordering", number, slot) + (2**31 + 0.5)) / 2**32
-            return F.struct((-F.log(uniform) / F.pow(weight, 2)).alias("time"), slot.alias("slot"))
+    def draw(number: int) -> Column:
+        uniform = (F.hash("ordering", F.lit(number), "slot") + (2**31 + 0.5)) / 2**32
+        return F.min_by("slot", -F.log(uniform) / F.pow("weight", 2))
+
+    return (
+        slots.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
+        .groupBy("company_name", "ordering")
+        .agg(F.array(*map(draw, range(_SIGNATURE_WORDS))).alias("signature"))
+    )
 
-        return F.array_min(F.zip_with("slots", "weights", waiting_time))["slot"]
 
-    numbered = sketches.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
-    draws = F.sequence(F.lit(1), F.lit(_SIGNATURE_WORDS))
-    return numbered.withColumn("signature", F.transform(draws, draw))
+def _neighbourhoods(signatures: DataFrame, size: int) -> DataFrame:
+    """Cut each ordering into stretches of about ``size``. A hash spreads out equal signatures."""
+    key = ["ordering", "signature"]
+    places = with_sum_before(
+        signatures.groupBy(key).count(),
+        "start",
+        F.col("count"),
+        keys=["ordering"],
+        order=["signature"],
+        block=F.slice("signature", 1, 2),
+    )
+    place = F.col("start") + F.pmod(F.xxhash64("ordering", "company_name"), F.col("count"))
+    stretch = F.floor(place / size).alias("neighbourhood")
+    return lookup(signatures, places, key).select("company_name", "ordering", stretch)
 
 
 @runs_on_executors
-def _nearest_neighbours(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    """Pair each company with the closest in its stretch of the order, smaller vocabulary first."""
-    for batch in batches:
-        stretches = -(-batch.num_rows // _NEIGHBOURHOOD)
-        for rows in np.array_split(np.arange(batch.num_rows), max(stretches, 1)):
-            names = batch["company_name"].take(rows).to_numpy(zero_copy_only=False)
-            distinct = batch.take(rows[np.unique(names, return_index=True)[1]])
-            block = distinct.sort_by([("vocabulary", "ascending"), ("company_name", "ascending")])
-
-            slots, columns = np.unique(block["slots"].flatten().to_numpy(), return_inverse=True)
-            owners = np.repeat(np.arange(block.num_rows), block["slots"].value_lengths().to_numpy())
-            vectors = np.zeros((block.num_rows, len(slots)), np.float32)
-            vectors[owners, columns] = block["weights"].flatten().to_numpy()
-            cosines = vectors @ vectors.T
-            np.fill_diagonal(cosines, 0)
-
-            closest = np.argsort(-cosines, axis=1, kind="stable")[:, :count]
-            own, place = np.nonzero(np.take_along_axis(cosines, closest, axis=1) > 0)
-            pairs = np.sort([own, closest[own, place]], axis=0)
-            yield pa.record_batch([block["company_name"].take(end) for end in pairs], ["smaller", "larger"])
+def _nearest_pairs(companies: pa.Table, count: int) -> pa.Table:
+    """Pair each company with the closest in its neighbourhood, smaller vocabulary first."""
+    ordered = companies.sort_by([("vocabulary", "ascending"), ("company_name", "ascending")])
+    (block,) = ordered.combine_chunks().to_batches()
+
+    slots, columns = np.unique(block["slots"].flatten().to_numpy(), return_inverse=True)
+    owners = np.repeat(np.arange(block.num_rows), block["slots"].value_lengths().to_numpy())
+    vectors = np.zeros((block.num_rows, len(slots)), np.float32)
+    vectors[owners, columns] = block["weights"].flatten().to_numpy()
+    cosines = vectors @ vectors.T
+    np.fill_diagonal(cosines, 0)
+
+    closest = np.argsort(-cosines, axis=1, kind="stable")[:, :count]
+    own, place = np.nonzero(np.take_along_axis(cosines, closest, axis=1) > 0)
+    pairs = np.sort([own, closest[own, place]], axis=0)
+    return pa.table([block["company_name"].take(end) for end in pairs], ["smaller", "larger"])
 
 
 def _cosines(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Exact cosines. A pair costs as many rows as the smaller of its two vocabularies has words."""
+    product = F.sum(F.col("jobs") * F.col("other_jobs"))
+    cosine = product / F.max(F.col("length") * F.col("other_length"))
     return (
-        pairs.join(profiles.toDF("smaller", "word", "weight"), "smaller")
-        .join(profiles.toDF("larger", "word", "other_weight"), ["larger", "word"])
+        pairs.join(profiles.toDF("smaller", "word", "jobs", "length"), "smaller")
+        .join(profiles.toDF("larger", "word", "other_jobs", "other_length"), ["larger", "word"])
         .groupBy("smaller", "larger")
-        .agg(F.least(F.sum(F.col("weight") * F.col("other_weight")), F.lit(1.0)).alias("similarity"))
+        .agg(F.least(cosine, F.lit(1.0)).alias("similarity"))
     )

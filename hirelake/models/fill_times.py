@@ -46,7 +46,8 @@ class FillTimeModel:
     @classmethod
     def train(cls, examples: DataFrame) -> "FillTimeModel | None":
         """Fit jobs that have ``actual_days``; None if there are none."""
-        examples = examples.withColumns({"terms": _terms(), "label": F.log1p("actual_days")})
+        label = F.log1p("actual_days").alias("label")
+        examples = materialize(examples.select("company_name", _terms().alias("terms"), label))
         if examples.isEmpty():
             return None
         counts = examples.select(F.explode("terms").alias("term")).groupBy("term").count()

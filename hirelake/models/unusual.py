@@ -27,13 +27,14 @@ def unusual_postings(clean: DataFrame, min_bits: float = 8.0) -> DataFrame:
     peers that vary a lot or are few cause no surprise. ``score`` adds up the surprises of at least
     ``min_bits`` and ``reasons`` names them, greatest first. Equal scores share a ``review_rank``.
     """
-    faultless = clean.withColumns(quality_rules.flags()).where(~quality_rules.any_issue())
-    postings = materialize(faultless.select(*POSTING_COLUMNS, F.monotonically_increasing_id().alias("row")))
-    traits = _traits()
-    observed = (
-        F.struct(F.lit(number).alias("trait"), F.xxhash64(peers).alias("peers"), value.cast("bigint").alias("value"))
-        for number, (peers, value) in enumerate(traits.values())
+    postings = materialize(
+        clean.withColumns(quality_rules.flags())
+        .where(~quality_rules.any_issue())
+        .select(*POSTING_COLUMNS, occupation(F.col("title")).alias("role"))
+        .withColumn("row", F.monotonically_increasing_id())
     )
+    traits = _traits()
+    observed = (_observation(number, *trait) for number, trait in enumerate(traits.values()))
     observations = having_values(postings.select("row", F.inline(F.array(*observed))), "value")
     rare = materialize(_surprises(observations).where(F.col("bits") >= min_bits))
 
@@ -44,26 +45,17 @@ def unusual_postings(clean: DataFrame, min_bits: float = 8.0) -> DataFrame:
         .groupBy("row")
         .agg(F.round(F.sum("bits"), 2).alias("score"), reasons.alias("reasons"))
     )
-    ranks = with_sum_before(
-        scored.groupBy("score").count().withColumn("calm", -F.col("score")),
-        "odder",
-        F.col("count"),
-        keys=[],
-        order=["calm"],
-        block=F.floor("calm"),
-    )
     return (
-        lookup(scored, ranks, ["score"])
+        lookup(scored, _ranks(scored), ["score"])
         .join(postings, "row")
-        .select((F.col("odder") + 1).alias("review_rank"), "score", "reasons", *POSTING_COLUMNS)
+        .select("review_rank", "score", "reasons", *POSTING_COLUMNS)
         .orderBy("review_rank", *POSTING_COLUMNS)
     )
 
 
 def _traits() -> dict[str, tuple[Column, Column]]:
-    """Each trait by its name in reports: the peers to compare with, and a whole number to compare."""
-    everyone, company = F.lit(""), F.col("company_name")
-    role = occupation(F.col("title"))
+    """Each trait by its name in reports: the peers to compare with, and the number to compare."""
+    everyone, company, role = F.lit(""), F.col("company_name"), F.col("role")
 
     def magnitude(size: Column) -> Column:
         return F.floor(F.log2(size + 1))
@@ -84,8 +76,25 @@ def _traits() -> dict[str, tuple[Column, Column]]:
     }
 
 
+def _observation(trait: int, peers: Column, value: Column) -> Column:
+    return F.struct(
+        F.lit(trait).alias("trait"),
+        F.xxhash64(peers).alias("peers"),
+        value.cast("bigint").alias("value"),
+    )
+
+
 def _surprises(observations: DataFrame) -> DataFrame:
     counts = observations.groupBy(*_OBSERVATION).count()
-    typical = counts.groupBy(*_CONTEXT).agg((F.sum(F.pow("count", 2)) / F.sum("count")).alias("typical"))
+    typical_count = F.sum(F.pow("count", 2)) / F.sum("count")
+    typical = counts.groupBy(*_CONTEXT).agg(typical_count.alias("typical"))
     bits = F.log2(F.col("typical") / F.col("count"))
     return lookup(counts, typical, _CONTEXT).select(*_OBSERVATION, bits.alias("bits"))
+
+
+def _ranks(scored: DataFrame) -> DataFrame:
+    scores = scored.groupBy("score").count().withColumn("calm", -F.col("score"))
+    odder = with_sum_before(
+        scores, "odder", F.col("count"), keys=[], order=["calm"], block=F.floor("calm")
+    )
+    return odder.select("score", (F.col("odder") + 1).alias("review_rank"))

@@ -53,6 +53,20 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
 
 
+def copies_in_each(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each distinct row of two frames, with its number of ``old_rows`` and of ``new_rows``."""
+    return (
+        union_all([old.withColumn("_new", F.lit(False)), new.withColumn("_new", F.lit(True))])
+        .groupBy(old.columns)
+        .agg(F.count_if(~F.col("_new")).alias("old_rows"), F.count_if("_new").alias("new_rows"))
+    )
+
+
+def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of ``copies_in_each`` whose two numbers differ."""
+    return copies_in_each(old, new).where(F.col("old_rows") != F.col("new_rows"))
+
+
 def tally(rows: DataFrame, status: str) -> dict[str, int]:
     """The number of rows for each value of a column that has only a few fixed values."""
     return dict(sorted(rows.groupBy(status).count().collect()))

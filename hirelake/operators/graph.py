@@ -16,39 +16,36 @@ from hirelake.operators.joins import lookup
 from hirelake.session import runs_on_executors
 from hirelake.storage.scratch import materialize
 
-# A remainder of at most this many edges, under 2 MB, is not worth further passes of the cluster.
-REMAINDER_EDGES = 100_000
 
-
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the bigint edges ``(a, b)`` a ``component``, shared by linked nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
-    merges into the neighbour, or itself, with the lowest hash. That removes a constant share of
-    the nodes whatever the shape of the graph, and needs no node's neighbours in one place.
+    merges into the node with the lowest hash that any one batch of edges connects it to. That
+    shrinks the graph whatever its shape, and needs no node's neighbours in one place.
     """
-    edges = materialize(edges.where(F.col("a") != F.col("b")))
+    edges = materialize(edges.where(F.col("a") != F.col("b")).sortWithinPartitions("b"))
     merges: list[DataFrame] = []
-    while not merges or edges.count() > remainder_edges:
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_lowest_in_reach(edges, seed=len(merges))))
         edges = materialize(_contract(edges, merges[-1]))
 
-    components = edges.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint")
     # Undo the merges, last first. A merged node that had no edges left is a whole component.
+    components = merges.pop().withColumnRenamed("into", "component")
     for merge in reversed(merges):
-        merged_further = lookup(merge, components.withColumnRenamed("node", "into"), ["into"])
-        components = merged_further.select("node", F.coalesce("component", "into").alias("component"))
-    return materialize(components)
+        further = lookup(merge, components.withColumnRenamed("node", "into"), ["into"])
+        components = further.select("node", F.coalesce("component", "into").alias("component"))
+    return materialize(components) if merges else components
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
-    """For each ``(node, parent)`` of a forest, the ``root`` above it and the ``steps`` to get there.
+    """For each ``(node, parent)`` of a forest, the ``root`` above it and the ``steps`` up to it.
 
     Every pass doubles the distance that an unfinished node has covered, and sets aside the nodes
     that have arrived.
     """
-    climbing = parents.select(
-        "node", F.col("parent").alias("root"), F.lit(1).alias("steps"), F.lit(False).alias("arrived")
+    climbing = parents.select("node", F.col("parent").alias("root")).withColumns(
+        {"steps": F.lit(1), "arrived": F.lit(False)}
     )
     arrived: list[DataFrame] = []
     while not arrived or not climbing.isEmpty():
@@ -68,36 +65,38 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
     return union_all(arrived).drop("arrived")
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def draw(end: str) -> Column:
-        return F.xxhash64(F.lit(seed), end)
+def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
+    def draw(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
 
-    lower_end = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))
     return (
-        edges.select(lower_end.alias("into"), F.explode(F.array("a", "b")).alias("node"))
+        edges.select("a", "b", draw("a").alias("a_draw"), draw("b").alias("b_draw"))
+        .mapInArrow(_merge_within_batches, "node bigint, into bigint")
         .groupBy("node")
         .agg(F.min_by("into", draw("into")).alias("into"))
     )
 
 
+@runs_on_executors
+def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over each batch on its own, with the nodes numbered in order of their draw."""
+    for batch in batches:
+        ends, draws = np.concatenate([column.to_numpy() for column in batch.columns]).reshape(2, -1)
+        nodes, first, places = np.unique(ends, return_index=True, return_inverse=True)
+        by_draw = np.argsort(draws[first])
+        nodes, (a, b) = nodes[by_draw], np.argsort(by_draw)[places].reshape(2, -1)
+
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "into": nodes[root]})
+
+
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = lookup(edges, merge.withColumnRenamed("node", end), [end])
         edges = edges.withColumn(end, F.col("into")).drop("into")
-    remaining = edges.where(F.col("a") != F.col("b"))
-    return remaining.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-@runs_on_executors
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, places = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-    a, b = places.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where(F.col("a") != F.col("b")).distinct()

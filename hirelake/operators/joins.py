@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Only the commonest so many keys are salted. Any other has less than one in so many of the rows.
+_HOT_KEYS = 1000
+_ROWS_PER_SALT = 500
+_MAX_SALTS = 10_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table with one row per key. A null key matches a null key.
@@ -19,6 +24,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A ``lookup`` for keys that are known to be lopsided, balanced whatever the session settings.
+
+    One more pass over the key columns finds the hot keys. Their rows are spread by a hash, and
+    their entries in the table are repeated to match. The broadcast list has a fixed greatest size.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot = F.broadcast(
+        counts.where(F.col("_rows") > _ROWS_PER_SALT)
+        .orderBy(F.desc("_rows"), *keys)
+        .limit(_HOT_KEYS)
+    )
+    needed = F.ceil(F.coalesce("_rows", F.lit(1)) / _ROWS_PER_SALT)
+    salts = F.least(needed, F.lit(_MAX_SALTS))
+    spread = lookup(rows, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = lookup(table, hot, keys).withColumn("_salt", every_salt)
+    return lookup(spread.drop("_rows"), copies.drop("_rows"), [*keys, "_salt"], how).drop("_salt")
+
+
 def having_key_in(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in the table."""
     return lookup(rows, table.select(*keys), keys, "left_semi")

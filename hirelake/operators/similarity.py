@@ -26,8 +26,10 @@ def similar_spellings(
     rarest = materialize(_rarest_pieces(spellings, min_percent))
 
     def entries(side: DataFrame) -> DataFrame:
-        pieces = F.posexplode("rarest").alias("place", "piece")
-        return lookup(side, rarest, ["spelling"]).select(*keys, "spelling", "size", "bits", pieces)
+        pieces = lookup(side, rarest, ["spelling"]).select("*", F.posexplode("rarest"))
+        # The join sorts on one number first, which is far cheaper than on several texts.
+        bucket = F.xxhash64(*keys, "col").alias("bucket")
+        return pieces.select(bucket, *keys, "spelling", "size", "bits", F.col("pos").alias("place"))
 
     others = entries(right).withColumnsRenamed(
         {name: f"other_{name}" for name in ("spelling", "size", "bits", "place")}
@@ -46,7 +48,7 @@ def similar_spellings(
     pair = [*keys, "spelling", "other_spelling"]
     candidates = (
         entries(left)
-        .join(others, [*keys, "piece"])
+        .join(others, ["bucket", *keys])
         .where(enough(at_most) & (F.col("spelling") != F.col("other_spelling")))
         .select(*pair, "size", "other_size")
         .distinct()

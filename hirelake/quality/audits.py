@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions import quality_rules
-from hirelake.functions.dates import not_closed, today
-from hirelake.operators.cleaning import normalize
+from hirelake.functions.dates import not_closed, open_as_of, today
+from hirelake.operators.cleaning import label_missing, normalize
 from hirelake.operators.frames import having_values
-from hirelake.operators.joins import having_key_in, lookup
+from hirelake.operators.joins import lookup, salted_lookup
 from hirelake.schema import POSTING_COLUMNS, RAW_HISTORY
 
 
@@ -26,13 +26,14 @@ def company_scorecard(clean: DataFrame) -> DataFrame:
         .withColumn("breaches", quality_rules.breaches_by_rule())
         .withColumn("top_issue_rows", F.array_max("breaches.failed_rows"))
     )
-    worst = F.array_position("breaches.failed_rows", F.col("top_issue_rows")).cast("int")
+    place = F.array_position("breaches.failed_rows", F.col("top_issue_rows")).cast("int")
+    worst = F.element_at("breaches.issue", place)
     return totals.select(
         "company_name",
         "postings",
         "flagged_postings",
         (F.col("flagged_postings") / F.col("postings")).alias("flagged_share"),
-        F.when(F.col("top_issue_rows") > 0, F.element_at("breaches.issue", worst)).alias("top_issue"),
+        F.when(F.col("top_issue_rows") > 0, worst).alias("top_issue"),
         "top_issue_rows",
     )
 
@@ -56,13 +57,38 @@ def lineage(tagged: DataFrame) -> DataFrame:
     )
 
 
+def open_counts(raw: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Per department, why silver counts more open postings than gold, and which are doubtful.
+
+    Silver's count less ``closing_planned`` is gold's. Of silver's count, ``close_discarded`` lost
+    an inverted close date in cleaning, and ``not_opened_yet`` open after ``as_of``.
+    """
+    postings = (
+        normalize(raw.withColumn("inverted", quality_rules.dates_inverted()))
+        .where(open_as_of(as_of))
+        .groupBy(*POSTING_COLUMNS)
+        .agg(F.max("inverted").alias("inverted"))
+    )
+    return (
+        label_missing(postings, "department")
+        .groupBy("department")
+        .agg(
+            F.count("*").alias("open_in_silver"),
+            F.count("close_date").alias("closing_planned"),
+            F.count_if(not_closed()).alias("open_in_gold"),
+            F.count_if("inverted").alias("close_discarded"),
+            F.count_if(F.col("open_date") > today(as_of)).alias("not_opened_yet"),
+        )
+    )
+
+
 def conflicts(clean: DataFrame) -> DataFrame:
     """The columns in which the rows of one job hold different values. Nulls do not conflict."""
     rows = having_values(clean, "job_id")
     with_several_rows = rows.groupBy("job_id").count().where(F.col("count") > 1)
     compared = [name for name in POSTING_COLUMNS if name != "job_id"]
     return (
-        having_key_in(rows, with_several_rows, ["job_id"])
+        salted_lookup(rows, with_several_rows, ["job_id"], "left_semi")
         .withColumns({name: F.col(name).cast("string") for name in compared})
         .unpivot("job_id", compared, "column_name", "value")
         .groupBy("job_id", "column_name")

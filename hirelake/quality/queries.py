@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hirelake.dataset import STORED_ON, Dataset
 from hirelake.operators.frames import union_all
-from hirelake.quality import audits, profile
+from hirelake.quality import audits, profile, spelling
 from hirelake.schema import RAW_CURRENT, RAW_HISTORY
 
 
@@ -47,6 +47,21 @@ def open_date_fill_audit(spark: SparkSession, data_dir: str, as_of: date = STORE
     return audits.imputed_open_dates(Dataset(spark, data_dir).clean(), as_of)
 
 
+def explain_open_counts(spark: SparkSession, data_dir: str, as_of: date = STORED_ON) -> DataFrame:
+    """Why silver and gold count different numbers of open postings."""
+    return audits.open_counts(Dataset(spark, data_dir).raw(), as_of)
+
+
+def hidden_text_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray white space and other faults that cleaning leaves in each text column."""
+    return spelling.hidden_faults(Dataset(spark, data_dir).clean())
+
+
+def split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies, departments and locations that reports show under several spellings."""
+    return spelling.split_labels(Dataset(spark, data_dir).clean())
+
+
 def _for_each_source(data: Dataset, audit: Callable[[DataFrame], DataFrame]) -> DataFrame:
     return union_all(
         audit(rows).select(F.lit(name).alias("source_table"), "*")

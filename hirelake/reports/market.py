@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import completed, days_to_fill
+from hirelake.functions.occupations import seniority
 from hirelake.functions.text import words
 from hirelake.operators.cleaning import label_missing
 from hirelake.operators.frames import having_values
@@ -116,3 +117,17 @@ def title_word_trends(jobs: DataFrame) -> DataFrame:
         .withColumn("share_ratio", F.col("job_share") / F.max("job_share").over(year_before))
         .drop("all_jobs")
     )
+
+
+def seniority_mix(jobs: DataFrame) -> DataFrame:
+    """Per department and year, each level's share of the jobs and its mean time to fill."""
+    market = ["department", "open_year"]
+    level = F.coalesce(seniority(F.col("title")), F.lit("unstated"))
+    days = F.when(completed(), days_to_fill())
+    return (
+        label_missing(having_values(jobs, "title", "open_date"), "department")
+        .withColumns({"open_year": F.year("open_date"), "seniority": level})
+        .groupBy(*market, "seniority")
+        .agg(F.count("*").alias("jobs"), F.avg(days).alias("mean_days_to_fill"))
+        .withColumn("job_share", F.col("jobs") / F.sum("jobs").over(Window.partitionBy(market)))
+    )

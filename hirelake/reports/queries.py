@@ -81,6 +81,11 @@ def title_word_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.title_word_trends(Dataset(spark, data_dir).jobs())
 
 
+def seniority_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which levels each department hires for, and how long each takes to fill."""
+    return market.seniority_mix(Dataset(spark, data_dir).jobs())
+
+
 def requisition_spells(spark: SparkSession, data_dir: str, as_of: date = STORED_ON) -> DataFrame:
     """Each requisition's unbroken periods on the market."""
     return requisitions.spells(Dataset(spark, data_dir).clean(), as_of)

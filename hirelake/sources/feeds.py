@@ -50,12 +50,12 @@ def parse_responses(responses: DataFrame, job_type: str = _JOB) -> DataFrame:
     )
 
     is_whole = F.try_variant_get("document", "$[1]", "string").eqNullSafe(seal)
-    is_object = F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
+    is_object = F.try_variant_get("document", "$[0]", _ANY_OBJECT).isNotNull()
     no_jobs_field = F.try_variant_get("document", "$[0].jobs", "string").isNull()
     outcome = (
         F.when(F.isnull("http_status"), "no_answer")
         .when(~answered, "http_error")
-        .when(F.isnull("document") | ~is_whole | ~is_object, "invalid")
+        .when(~is_whole | ~is_object, "invalid")
         .when(F.isnull("jobs"), F.when(no_jobs_field, EMPTY).otherwise("invalid"))
         .when(F.exists("jobs", F.isnull), "invalid")
         .when(F.size("jobs") == 0, EMPTY)

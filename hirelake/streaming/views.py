@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from hirelake.functions.dates import not_closed
 from hirelake.operators.cleaning import combine, normalize
 from hirelake.operators.frames import union_all
-from hirelake.operators.joins import having_key_in, lookup
+from hirelake.operators.joins import having_key_in
 from hirelake.plans import gold, silver
 from hirelake.schema import POSTING, POSTING_COLUMNS
 from hirelake.storage.scratch import cached
@@ -40,43 +40,45 @@ class CleanPostings(StreamingJob):
 class RolesOverview(BatchwiseJob):
     """The gold overview over a fixed history and a stream of responses.
 
-    A clean row counts once for as long as anything supplies it. The job keeps the number of
-    suppliers of each row, and changes the overview only when that number leaves or reaches zero.
+    A clean row counts once for as long as anything supplies it. For the rows that a batch adds or
+    removes, the job counts their suppliers, and changes the overview only where that number has
+    left or reached zero.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, boards: DataFrame):
         super().__init__(spark, folder)
         self._history = silver.clean_postings(history)
         self._current = CurrentSnapshot(spark, f"{folder}/current", boards)
-        self._suppliers = self.table("suppliers", POSTING_COLUMNS)
+        self._open_history = self.table("open_history", POSTING_COLUMNS)
         self._overview = self.table("overview", ["department", "location"])
 
     def start(self, source: DataFrame, trigger: Mapping = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        # A listed job never has a close date, so closed history rows can have no other supplier.
-        self._suppliers.upsert(0, self._history.where(not_closed()).withColumn("suppliers", _one()))
+        # A listed job never has a close date, so it cannot equal a closed row of the history.
+        self._open_history.upsert(0, self._history.where(not_closed()))
         self._overview.upsert(0, gold.role_counts(self._history))
         return super().start(source, trigger)
 
     def update(self, batch: DataFrame, revision: int) -> None:
         self._current.update(batch, revision)
         listed = self._current.rows
-        added = listed.written_by(revision)
         removed = stored_for(listed, revision, listed.touched_by(revision), listed.keys)
-        supply = union_all(
-            normalize(combine(rows)).withColumn("suppliers", sign * _one())
-            for rows, sign in ((added, 1), (removed, -1))
+        changes = union_all(
+            _fingerprinted(rows).withColumn("change", F.lit(sign))
+            for rows, sign in ((listed.written_by(revision), 1), (removed, -1))
             if rows is not None
         )
-        net = supply.groupBy(*POSTING_COLUMNS).agg(F.sum("suppliers").alias("suppliers"))
-        with cached(net.where(F.col("suppliers") != 0)) as changes:
-            stored = having_key_in(self._suppliers.before(revision), changes, POSTING_COLUMNS)
-            compared = lookup(changes, stored.withColumnRenamed("suppliers", "had"), POSTING_COLUMNS)
-            before = F.zeroifnull("had")
-            after = before + F.col("suppliers")
-            appears = (after > 0).cast("int") - (before > 0).cast("int")
-            supplied = compared.select(*POSTING_COLUMNS, after.alias("suppliers")).where("suppliers > 0")
-            self._suppliers.upsert(revision, supplied, touched=changes)
-            add_to_counts(self._overview, revision, gold.role_counts(compared, appears), "total_roles")
+        with cached(changes):
+            # Narrowing by fingerprint may let other rows in. Having no change, they add nothing.
+            supply = _fingerprinted(self._open_history.read(), listed.read(revision))
+            suppliers = having_key_in(supply, changes, ["fingerprint"])
+            rows = (
+                changes.unionByName(suppliers.withColumn("change", F.lit(0)))
+                .groupBy(*POSTING_COLUMNS)
+                .agg(F.count_if(F.col("change") == 0).alias("now"), F.sum("change").alias("gain"))
+            )
+            now, before = F.col("now"), F.col("now") - F.col("gain")
+            counts = gold.role_counts(rows, (now > 0).cast("int") - (before > 0).cast("int"))
+            add_to_counts(self._overview, revision, counts, "total_roles")
 
     def read(self) -> DataFrame:
         return self._overview.read()
@@ -116,5 +118,5 @@ class MonthlyActivity(BatchwiseJob):
         return self._report.read().drop("entries")
 
 
-def _one():
-    return F.lit(1).cast("bigint")
+def _fingerprinted(*sources: DataFrame) -> DataFrame:
+    return normalize(combine(*sources)).withColumn("fingerprint", F.xxhash64(*POSTING_COLUMNS))

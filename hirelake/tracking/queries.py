@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.dataset import DELIVERED_BY, Dataset
 from hirelake.sources.feeds import audit_responses
+from hirelake.sources.history_csv import file_statuses, latest_postings
 from hirelake.storage.scratch import materialize, scratch_folder
-from hirelake.tracking import boards, sightings
+from hirelake.tracking import boards, deliveries, sightings
 from hirelake.tracking.versions import VersionHistory
 
 
@@ -46,3 +47,21 @@ def infer_close_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The close dates that the boards never send, taken from when each job left its board."""
     listings = sightings.first_listings(Dataset(spark, data_dir).responses(), watched=["open_date"])
     return sightings.inferred_close_dates(materialize(listings))
+
+
+def feed_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the jobs that leave each board come back."""
+    return sightings.dropouts(feed_change_log(spark, data_dir))
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that each redelivered file kept, added and removed."""
+    return deliveries.redelivery_changes(Dataset(spark, data_dir).deliveries())
+
+
+def reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs that each company would lose or gain if the deliveries replaced the history."""
+    data = Dataset(spark, data_dir)
+    files = data.deliveries()
+    delivered = latest_postings(files, materialize(file_statuses(files)))
+    return deliveries.reload_impact(data.history(), delivered)

@@ -101,3 +101,22 @@ def change_log(listings: DataFrame) -> DataFrame:
         kind.alias("change_kind"),
         F.when(kind == "edited", F.concat_ws(", ", *differing)).alias("changed_columns"),
     )
+
+
+def dropouts(changes: DataFrame) -> DataFrame:
+    """Per board in a change log, how often a removed job came back.
+
+    The higher a board's ``comeback_share``, the less its inferred close dates can be trusted.
+    """
+    added, removed = (F.count_if(F.col("change_kind") == kind) for kind in ("added", "removed"))
+    return (
+        changes.groupBy(*JOB_KEY)
+        .agg(added.alias("stays"), removed.alias("ends"))
+        .groupBy("board_id")
+        .agg(
+            F.count("*").alias("jobs_seen"),
+            F.sum("ends").alias("removals"),
+            F.sum(F.col("stays") - 1).alias("comebacks"),
+        )
+        .withColumn("comeback_share", F.try_divide("comebacks", "removals"))
+    )

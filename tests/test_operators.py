@@ -15,6 +15,7 @@ from hirelake.operators.sequences import with_next, with_sum_before
 from hirelake.operators.similarity import similar_spellings
 from hirelake.operators.timeline import fill_gaps
 from hirelake.schema import POSTING, SchemaMismatch
+from hirelake.session import overriding
 from tests.brute_force import groups_of, jaccard
 from tests.comparing import assert_rows
 from tests.made_up import frame
@@ -64,15 +65,16 @@ def test_percentile_ranks_are_not_moved_by_floating_point(spark):
     assert_rows(found, [("a", 100, 7, 55, 100), (None, 100, 7, 55, 100)])
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 100_000])
-def test_components_of_chains_stars_and_random_links(spark, remainder_edges):
+@pytest.mark.parametrize("edges_per_batch", ["1", "50", "10000"])
+def test_components_of_chains_stars_and_random_links(spark, edges_per_batch):
     draw = random.Random(5)
     chain = draw.sample(range(1000, 1300), 300)
     edges = list(zip(chain, chain[1:])) + [(-(2**63), leaf) for leaf in range(2000, 2200)]
     edges += [tuple(draw.sample(range(400), 2)) for _ in range(190)] + [(2**63 - 1, 0)] * 2
 
     members = defaultdict(set)
-    found = connected_components(frame(spark, edges, "a bigint, b bigint"), remainder_edges).collect()
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        found = connected_components(frame(spark, edges, "a bigint, b bigint")).collect()
     for node, component in found:
         members[component].add(node)
     nodes = {node for edge in edges for node in edge}

@@ -114,8 +114,7 @@ def audit_reload(warehouse: Warehouse) -> None:
 
 def track_versions(warehouse: Warehouse, responses: str | None = None) -> None:
     """Merge responses into the stored history of each job's title, department and location."""
-    history = VersionHistory(warehouse.spark, warehouse.path("marts", "job_versions"))
-    history.merge(inputs.responses(warehouse, responses))
+    _version_history(warehouse).merge(inputs.responses(warehouse, responses))
 
 
 def validate(warehouse: Warehouse, as_of: date | None = None) -> None:
@@ -128,6 +127,13 @@ def sql(warehouse: Warehouse, query: str, rows: int = 50, as_of: date | None = N
     warehouse.set_up()
     warehouse.register_tables()
     warehouse.publish_views(as_of)
+    incremental = {
+        "monthly_openings": stored_views.monthly_openings_table(warehouse),
+        "job_versions": _version_history(warehouse).versions,
+    }
+    for name, table in incremental.items():
+        if table.revisions():
+            table.read().createOrReplaceTempView(f"{warehouse.prefix}marts_{name}")
     warehouse.spark.sql(query).show(rows, truncate=60)
 
 
@@ -243,6 +249,10 @@ def list_unused(warehouse: Warehouse, keep: int = 2) -> None:
             print(folder)
 
 
+def _version_history(warehouse: Warehouse) -> VersionHistory:
+    return VersionHistory(warehouse.spark, warehouse.path("marts", "job_versions"))
+
+
 COMMANDS = (
     refresh,
     fetch_boards,

@@ -74,5 +74,7 @@ def standard_wording(text: Column) -> Column:
     standard = {other: word for word, others in STANDARD_WORDS.items() for other in others}
     glossary = F.str_to_map(F.lit(",".join(f"{other}:{word}" for other, word in standard.items())))
     meaningful = F.array_except(words(without_accents(text)), F.lit(list(LINKING_WORDS)))
-    translated = F.transform(meaningful, lambda word: F.coalesce(F.try_element_at(glossary, word), word))
+    translated = F.transform(
+        meaningful, lambda word: F.coalesce(F.try_element_at(glossary, word), word)
+    )
     return F.array_join(F.sort_array(F.array_distinct(translated)), " ")

@@ -74,7 +74,7 @@ def issue_summary() -> Column:
 
 
 def breach_counts() -> list[Column]:
-    """Over the flag columns: one aggregate per rule, counting its breaches under the flag's name."""
+    """Over the flag columns: the number of breaches of each rule, under its flag's name."""
     return [F.count_if(rule.flag).alias(rule.flag) for rule in RULES]
 
 

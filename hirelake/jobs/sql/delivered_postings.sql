@@ -1,6 +1,8 @@
 -- The typed records of the last accepted delivery of each file.
 WITH records AS (SELECT * FROM (${delivered_records}) WHERE standing),
-to_parse AS (SELECT unnest([job_id, internal_job_id, open_date, close_date]) AS raw_value FROM records),
+to_parse AS (
+    SELECT unnest([job_id, internal_job_id, open_date, close_date]) AS raw_value FROM records
+),
 parsed AS (${parsed_values})
 SELECT file_id, public_id.parsed_id AS job_id, internal_id.parsed_id AS internal_job_id,
        if('absolute_url' IN header, ifnull(absolute_url, ''), NULL) AS absolute_url,

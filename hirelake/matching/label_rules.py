@@ -94,13 +94,13 @@ def matching_rules(labels: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def winning_rules(labels: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each label that any rule matches, with the id and canonical name of the ``rule`` that wins."""
+    """Each label that any rule matches, with the id and canonical name of the winning ``rule``."""
     first = F.min(F.struct("rule_id", "canonical_name"))
     return matching_rules(labels, rules).groupBy(labels.columns).agg(first.alias("rule"))
 
 
 def coverage(postings: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each rule, the rows that it matches and wins, and the rule that takes most of the rest."""
+    """For each rule, the rows it matches and wins, and the rule that takes most of the rest."""
     matches = materialize(matching_rules(label_counts(postings), rules))
     winners = matches.groupBy(*LABEL).agg(F.min("rule_id").alias("winner"))
     won = F.col("winner") == F.col("rule_id")
@@ -116,7 +116,8 @@ def coverage(postings: DataFrame, rules: DataFrame) -> DataFrame:
             biggest_loss["winner"].alias("shadowed_by"),
         )
     )
-    return rules.select("rule_id").join(totals, "rule_id", "left").fillna(0, ["matched_rows", "won_rows"])
+    every_rule = rules.select("rule_id").join(totals, "rule_id", "left")
+    return every_rule.fillna(0, ["matched_rows", "won_rows"])
 
 
 def comparable(name: str) -> Column:
@@ -125,14 +126,14 @@ def comparable(name: str) -> Column:
 
 
 def _usable(rules: DataFrame) -> DataFrame:
-    return rules.where(F.col("match_kind").isin(*_TESTS)).withColumn("needle", F.lower("match_value"))
+    known_kinds = rules.where(F.col("match_kind").isin(*_TESTS))
+    return known_kinds.withColumn("needle", F.lower("match_value"))
 
 
 def _first_matching(value: Column, rules: Sequence[Row]) -> Column:
     tests = (_TESTS[rule.match_kind](value, F.lit(rule.needle)) for rule in rules)
     place = first_match((test, place) for place, test in enumerate(tests))
-    outcomes = F.arrays_zip(
-        F.lit([rule.rule_id for rule in rules]).cast("array<bigint>").alias("rule_id"),
-        F.lit([rule.canonical_name for rule in rules]).cast("array<string>").alias("canonical_name"),
-    )
+    ids = F.lit([rule.rule_id for rule in rules]).cast("array<bigint>")
+    names = F.lit([rule.canonical_name for rule in rules]).cast("array<string>")
+    outcomes = F.arrays_zip(ids.alias("rule_id"), names.alias("canonical_name"))
     return F.get(outcomes, place.cast("int"))

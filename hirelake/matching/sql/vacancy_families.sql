@@ -1,5 +1,6 @@
 WITH RECURSIVE uses AS (
-    SELECT DISTINCT job_id, unnest(['requisition ' || internal_job_id, 'page ' || absolute_url]) AS link
+    SELECT DISTINCT job_id,
+           unnest(['requisition ' || internal_job_id, 'page ' || absolute_url]) AS link
     FROM (${clean_postings})
     WHERE job_id IS NOT NULL
 ),

@@ -74,8 +74,8 @@ def _with_one_left_out(spellings: DataFrame) -> DataFrame:
             F.sequence(F.lit(first_gap), last_gap).alias("gaps"),
         )
 
-    remaining = F.length(spelling) - start + 1
-    with_gaps = F.when(remaining > 0, cut(_BLOCK_LENGTH, 1, F.least(remaining, F.lit(_BLOCK_LENGTH))))
+    in_block = F.least(F.length(spelling) - start + 1, F.lit(_BLOCK_LENGTH))
+    with_gaps = F.when(in_block > 0, cut(_BLOCK_LENGTH, 1, in_block))
     starts = F.sequence(F.lit(1), F.length(spelling) + 1, F.lit(_BLOCK_LENGTH))
     rest = F.concat(F.left("block", gap - 1), F.substr("block", gap + 1))
     return (

@@ -64,7 +64,9 @@ def train(examples: DataFrame) -> PipelineModel | None:
         stages = [
             HashingTF(inputCol="terms", outputCol="features", numFeatures=_TERM_SLOTS, binary=True),
             NaiveBayes(weightCol="count", smoothing=0.01),
-            IndexToString(inputCol="prediction", outputCol="predicted_department", labels=indexer.labels),
+            IndexToString(
+                inputCol="prediction", outputCol="predicted_department", labels=indexer.labels
+            ),
         ]
         return Pipeline(stages=stages).fit(indexer.transform(titles))
 

@@ -38,7 +38,8 @@ def forecast_openings(jobs: DataFrame, start: date, as_of: date | None = None) -
     same_season = Window.partitionBy(F.pmod(month, F.lit(_YEAR)))
 
     def fitted(series: Column) -> Column:
-        return F.regr_intercept(series, month).over(group) + month * F.regr_slope(series, month).over(group)
+        slope = F.regr_slope(series, month).over(group)
+        return F.regr_intercept(series, month).over(group) + slope * month
 
     busy = F.col("all_groups") > _STRAY_SHARE * F.avg("all_groups").over(group)
     learned_from = (month < 0) & (month >= F.min(F.when(busy, month)).over(group))

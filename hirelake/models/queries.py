@@ -5,28 +5,43 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.dataset import STORED_ON, Dataset
-from hirelake.models import departments, fill_times, forecast, role_families, rule_suggestions, segments, unusual
+from hirelake.models import (
+    departments,
+    fill_times,
+    forecast,
+    role_families,
+    rule_suggestions,
+    segments,
+    unusual,
+)
 from hirelake.warehouse import Warehouse
 
 # By default, about the last year of a dataset is held out to test a model.
 TEST_FROM = date(2023, 7, 1)
 
 
-def predict_department(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
+def predict_department(
+    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
+) -> DataFrame:
     """Each job's department as predicted from its title."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     return departments.learn_departments(warehouse, data.jobs(), data.label_rules(), test_from)
 
 
-def predict_time_to_fill(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
+def predict_time_to_fill(
+    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
+) -> DataFrame:
     """The predicted days to fill each newer job."""
     jobs = Dataset(spark, data_dir).jobs()
     return fill_times.learn_fill_times(Warehouse.temporary(spark), jobs, test_from)
 
 
-def forecast_monthly_openings(spark: SparkSession, data_dir: str, as_of: date = STORED_ON) -> DataFrame:
+def forecast_monthly_openings(
+    spark: SparkSession, data_dir: str, as_of: date = STORED_ON
+) -> DataFrame:
     """This year's monthly openings per main department, as forecast from the years before."""
-    return forecast.forecast_openings(Dataset(spark, data_dir).jobs(), date(as_of.year, 1, 1), as_of)
+    jobs = Dataset(spark, data_dir).jobs()
+    return forecast.forecast_openings(jobs, date(as_of.year, 1, 1), as_of)
 
 
 def company_segments(spark: SparkSession, data_dir: str) -> DataFrame:

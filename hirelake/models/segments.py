@@ -1,6 +1,6 @@
 """Peer groups of companies that hire for a similar mix of departments."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +41,9 @@ def segment_companies(
     # There is one profile per segment, so the broadcast cannot grow with the data.
     means = F.broadcast(profiles.select("segment", F.struct(*shares).alias("mean")))
     distance = F.sqrt(sum(F.pow(F.col(name) - F.col("mean")[name], 2) for name in shares))
-    return members.join(means, "segment").select("company_name", "jobs", "segment", distance.alias("distance"))
+    return members.join(means, "segment").select(
+        "company_name", "jobs", "segment", distance.alias("distance")
+    )
 
 
 def _assign(companies: DataFrame, shares: list[str], segments: int) -> DataFrame:
@@ -54,6 +56,11 @@ def _assign(companies: DataFrame, shares: list[str], segments: int) -> DataFrame
         # With very few mixes a seeding step may add only one centre, so k - 1 steps are needed.
         k_means = KMeans(k=k, initSteps=k - 1, weightCol="count", maxIter=100)
         runs = (k_means.setSeed(seed).fit(mixes) for seed in range(_RESTARTS))
-        best = min(runs, key=lambda run: (run.summary.clusterSizes.count(0), run.summary.trainingCost))
+        best = min(runs, key=_misfit)
     assigned = best.transform(companies.withColumn("features", features))
     return assigned.select(*companies.columns, (F.col("prediction") + 1).alias("segment"))
+
+
+def _misfit(run: KMeansModel) -> tuple[int, float]:
+    """A run that leaves a segment empty is worse than any that does not."""
+    return run.summary.clusterSizes.count(0), run.summary.trainingCost

@@ -18,8 +18,8 @@ def exact_percentiles(
     keys = list(levels[0])
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
     if len(levels) > 1:
-        groupings = [[*level, value] for level in levels]
-        histogram = histogram.groupingSets(groupings, *keys, value).agg(F.sum("_rows").alias("_rows"))
+        groupings = histogram.groupingSets([[*level, value] for level in levels], *keys, value)
+        histogram = groupings.agg(F.sum("_rows").alias("_rows"))
     group = Window.partitionBy(*keys)
     ranked = histogram.withColumns(
         {"_rank": F.sum("_rows").over(group.orderBy(value)), "_total": F.sum("_rows").over(group)}

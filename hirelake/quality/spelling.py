@@ -57,7 +57,7 @@ def _faults(text: Column) -> dict[str, Column]:
         "outer white space": F.concat(text.substr(1, 1), text.substr(-1, 1)).rlike(_SPACE),
         "doubled space": text.contains("  "),
         "line break": text.contains("\n") | text.contains("\r"),
-        "decomposed accent": text.rlike(r"[̀-ͯ]"),
+        "decomposed accent": text.rlike(r"[\x{300}-\x{36f}]"),
         "missing-value token": text.isin(*MISSING_TOKENS),
         "overlong": F.length(text) > OVERLONG,
     }

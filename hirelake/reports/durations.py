@@ -120,12 +120,13 @@ def survival_curve(jobs: DataFrame, as_of: date | None = None) -> DataFrame:
     duration = days_between("open_date", F.least("close_date", day))
     by_duration = Window.partitionBy("department").orderBy("days_open")
     longest_first = Window.partitionBy("department").orderBy(F.desc("days_open"))
+    hazard = F.col("closed") / F.col("at_risk")
     return (
         label_missing(jobs.where((F.col("open_date") <= day) & ~dates_inverted()), "department")
         .groupBy("department", duration.alias("days_open"))
         .agg(F.count("*").alias("jobs"), F.count_if(F.col("close_date") <= day).alias("closed"))
         .withColumn("at_risk", F.sum("jobs").over(longest_first))
         .where(F.col("closed") > 0)
-        .withColumn("still_open", F.product(1 - F.col("closed") / F.col("at_risk")).over(by_duration))
+        .withColumn("still_open", F.product(1 - hazard).over(by_duration))
         .select("department", "days_open", "at_risk", "closed", "still_open")
     )

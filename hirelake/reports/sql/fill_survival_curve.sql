@@ -7,6 +7,7 @@ WITH jobs AS (
 )
 SELECT department, days_open, at_risk, count(*) AS closed,
        product(1 - closed / at_risk) OVER (PARTITION BY department ORDER BY days_open) AS still_open
-FROM (SELECT *, count(*) OVER (PARTITION BY department ORDER BY days_open DESC) AS at_risk FROM jobs)
+FROM (SELECT *, count(*) OVER (PARTITION BY department ORDER BY days_open DESC) AS at_risk
+      FROM jobs)
 WHERE has_closed
 GROUP BY department, days_open, at_risk

@@ -1,10 +1,15 @@
-WITH dated AS (SELECT * FROM (${labelled_postings}) WHERE job_id IS NOT NULL AND open_date IS NOT NULL),
+WITH dated AS (
+    SELECT * FROM (${labelled_postings}) WHERE job_id IS NOT NULL AND open_date IS NOT NULL
+),
 months AS (
     SELECT department,
-           unnest(generate_series(min(month_start), ${as_of}, INTERVAL 1 MONTH))::DATE AS month_start
+           unnest(generate_series(min(month_start), ${as_of}, INTERVAL 1 MONTH))::DATE
+               AS month_start
     FROM dated GROUP BY department
 ),
-openings AS (SELECT department, month_start, count(DISTINCT job_id) AS opened FROM dated GROUP BY ALL),
+openings AS (
+    SELECT department, month_start, count(DISTINCT job_id) AS opened FROM dated GROUP BY ALL
+),
 closings AS (
     SELECT department, date_trunc('month', close_date)::DATE AS month_start,
            count(DISTINCT job_id) AS closed

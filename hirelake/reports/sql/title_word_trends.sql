@@ -11,4 +11,5 @@ shares AS (
 )
 SELECT shares.*, shares.job_share / earlier.job_share AS share_ratio
 FROM shares
-LEFT JOIN shares AS earlier ON earlier.word = shares.word AND earlier.open_year = shares.open_year - 1
+LEFT JOIN shares AS earlier
+  ON earlier.word = shares.word AND earlier.open_year = shares.open_year - 1

@@ -38,7 +38,8 @@ def frequent_titles(postings: DataFrame, one_in: int = 500) -> DataFrame:
 
     Tasks count their own titles before the shuffle, which makes exact counts affordable.
     """
-    titles = postings.select(F.lower(blank_to_null(F.col("title"))).alias("title"))
-    counts = having_values(titles, "title").groupBy("title").agg(F.count("*").alias("rows_estimate"))
+    title = F.lower(blank_to_null(F.col("title")))
+    titles = having_values(postings.select(title.alias("title")), "title")
+    counts = titles.groupBy("title").agg(F.count("*").alias("rows_estimate"))
     total = counts.agg(F.sum("rows_estimate")).scalar()
     return counts.where(F.col("rows_estimate") * one_in >= total)

@@ -92,7 +92,7 @@ def daily_backlog(clean: DataFrame, as_of: date | None = None, days: int = 366)
 
 
 def monthly_trend(postings: DataFrame, as_of: date | None = None) -> DataFrame:
-    """Per department, jobs opened and closed in every month, with a moving mean and yearly growth."""
+    """Per department and month, jobs opened and closed, with a moving mean and yearly growth."""
     last = month_number(today(as_of))
     dated = having_values(postings, "job_id", "open_date")
     counts = (
@@ -153,5 +153,5 @@ def hiring_spikes(postings: DataFrame, min_jobs: int = 5, deviations: int = 3) -
 def _events(postings: DataFrame, opened: Column, closed: Column) -> DataFrame:
     """One row for the period in which each posting opens, and one for that in which it closes."""
     events = F.explode(F.create_map(F.lit(True), opened, F.lit(False), closed))
-    rows = label_missing(postings, "department")
-    return having_values(rows.select("department", "job_id", events.alias("opens", "period")), "period")
+    rows = postings.select("department", "job_id", events.alias("opens", "period"))
+    return label_missing(having_values(rows, "period"), "department")

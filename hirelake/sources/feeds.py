@@ -80,7 +80,7 @@ def audit_responses(responses: DataFrame) -> DataFrame:
 
 
 def latest_responses(responses: DataFrame, audit: DataFrame) -> DataFrame:
-    """Each board's last usable response. Failed and empty answers leave the earlier one standing."""
+    """Each board's last usable response. Failed and empty answers displace nothing."""
     standing = latest(audit.where(is_ok()), ["board_id"], RESPONSE_ORDER)
     return having_key_in(responses, standing, ["response_id"])
 

@@ -10,7 +10,7 @@ from hirelake.functions import csv_text
 from hirelake.functions.parsing import parse_date, parse_id
 from hirelake.operators.frames import conform, evaluate_once, latest
 from hirelake.operators.joins import having_key_in
-from hirelake.schema import DATE_COLUMNS, ID_COLUMNS, POSTING_COLUMNS, TEXT_COLUMNS
+from hirelake.schema import DATE_COLUMNS, ID_COLUMNS, POSTING_COLUMNS
 
 ACCEPTED = "accepted"
 FILE_KEY = ("board_id", "file_name")

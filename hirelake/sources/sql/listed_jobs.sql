@@ -11,7 +11,9 @@ listed AS (
            CAST(generate_subscripts(jobs, 1) AS INTEGER) AS job_position
     FROM usable
 ),
-to_parse AS (SELECT unnest(job ->> ['id', 'internal_job_id', 'updated_at']) AS raw_value FROM listed),
+to_parse AS (
+    SELECT unnest(job ->> ['id', 'internal_job_id', 'updated_at']) AS raw_value FROM listed
+),
 parsed AS (${parsed_values})
 SELECT listed.*, public_id.parsed_id AS job_id, internal_id.parsed_id AS internal_job_id,
        edited.parsed_date AS open_date

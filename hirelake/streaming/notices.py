@@ -76,8 +76,9 @@ class JobAlerts(BatchwiseJob):
             known = stored_for(self._known_jobs, revision, days, ["job_id"])
             compared = lookup(days, known.withColumn("known", F.lit(True)), ["job_id"])
             raised = compared.select(*JOB_KEY, alert.alias("alert"), "first_raised", "last_close")
+            earlier = stored_for(self._alerts, revision, days, JOB_KEY)
             alerts = (
-                union_all([having_values(raised, "alert"), stored_for(self._alerts, revision, days, JOB_KEY)])
+                union_all([having_values(raised, "alert"), earlier])
                 .groupBy(*JOB_KEY, "alert", "last_close")
                 .agg(F.min("first_raised").alias("first_raised"))
             )

@@ -58,7 +58,7 @@ def listed_as_known_at(
         .where(F.col("landed_at") < F.col("known_at"))
         .select("known_at", "board_id", *RESPONSE_ORDER)
     )
-    chosen = latest(known, ["known_at", "board_id"], RESPONSE_ORDER).select("known_at", "response_id")
+    chosen = latest(known, ["known_at", "board_id"], RESPONSE_ORDER).drop("board_id", "fetched_at")
     jobs = listed_jobs(having_key_in(responses, chosen, ["response_id"]), boards)
     shown = ("known_at", "response_id", "job_position", *POSTING_COLUMNS)
     return jobs.join(chosen, "response_id").select(*shown)

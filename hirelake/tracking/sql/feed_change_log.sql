@@ -7,7 +7,8 @@ seen AS (
 compared AS (
     SELECT board_id, turn, job_id, earlier.watched AS was, seen.watched AS now
     FROM seen
-    FULL JOIN (SELECT * REPLACE (turn + 1 AS turn) FROM seen) AS earlier USING (board_id, turn, job_id)
+    FULL JOIN (SELECT * REPLACE (turn + 1 AS turn) FROM seen) AS earlier
+    USING (board_id, turn, job_id)
 )
 SELECT response_id, job_id, board_id, fetched_at,
        CASE WHEN was IS NULL THEN 'added' WHEN now IS NULL THEN 'removed' ELSE 'edited' END

@@ -1,6 +1,7 @@
 WITH numbered AS (
     SELECT *,
-           row_number() OVER (PARTITION BY board_id, job_id ORDER BY fetched_at, response_id) AS turn,
+           row_number() OVER (PARTITION BY board_id, job_id
+                              ORDER BY fetched_at, response_id) AS turn,
            turn - row_number() OVER (PARTITION BY board_id, job_id, title, department, location
                                      ORDER BY fetched_at, response_id) AS run
     FROM (${sightings})

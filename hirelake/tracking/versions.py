@@ -19,7 +19,8 @@ def job_versions(sightings: DataFrame) -> DataFrame:
     """One row per run of consecutive sightings of a job that agree on the versioned columns."""
     sequence = {"keys": JOB_KEY, "order": RESPONSE_ORDER, "block": hour_number("fetched_at")}
     values = F.struct(*VERSIONED)
-    linked = with_next(sightings, "next", F.struct("fetched_at", values.alias("values")), **sequence)
+    sighting = F.struct("fetched_at", values.alias("values"))
+    linked = with_next(sightings, "next", sighting, **sequence)
 
     # The last sighting of a run speaks for it, so the others need not carry their text along.
     ends_run = ~values.eqNullSafe(F.col("next.values"))
@@ -47,7 +48,7 @@ class VersionHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._sightings = KeyedTable(spark, f"{folder}/sightings", ["response_id"])
-        self._versions = KeyedTable(spark, f"{folder}/versions", JOB_KEY)
+        self.versions = KeyedTable(spark, f"{folder}/versions", JOB_KEY)
 
     def merge(self, responses: DataFrame) -> None:
         """Take in responses, and finish any earlier merge that stopped half way."""
@@ -56,12 +57,12 @@ class VersionHistory:
         self._sightings.upsert(revision, new.drop("job_position"))
 
         sightings = self._sightings.read_with_revisions()
-        finished = self._versions.revisions()
+        finished = self.versions.revisions()
         if finished:
             unfinished = sightings.where(F.col(REVISION) > finished[-1])
             sightings = having_key_in(sightings, unfinished.select(*JOB_KEY).distinct(), JOB_KEY)
-        self._versions.upsert(revision, job_versions(sightings.drop(REVISION)))
+        self.versions.upsert(revision, job_versions(sightings.drop(REVISION)))
 
     def read(self) -> DataFrame:
         """The versions of all jobs."""
-        return self._versions.read()
+        return self.versions.read()

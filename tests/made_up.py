@@ -92,11 +92,20 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 _IDS = [None, None, 0, -3, 7, 7, 7, 2**63 - 1, -(2**63), 2**53 + 1]
 _TITLES = [
     *(None, "", "  ", "\t", "NA", "QA", "qa", "🚀", "Data Engineer", "data engineer"),
-    *(" Data Enginer ", "Data Engineers", "Senior Data Engineer", 'The "Best", Job', "back\\slash\\"),
-    *("two\nlines", "two\r\nlines", "Café Manager", "Café Manager", '"', "#1 Welder", "Welder\xa0"),
+    *(" Data Enginer ", "Data Engineers", "Senior Data Engineer", 'The "Best", Job'),
+    *("back\\slash\\", "two\nlines", "two\r\nlines", "Caf\xe9 Manager"),
+    *("Cafe\N{COMBINING ACUTE ACCENT} Manager", '"', "#1 Welder", "Welder\xa0"),
 ]
 _DEPARTMENTS = [None, "", "database", "Data", " SALES x", "Big Data", "Unknown Department", "\tOps"]
-_LOCATIONS = [None, " ", "Netherlands or South Africa", "NETHERLANDS", "100% remote", "leeds", "Leeds"]
+_LOCATIONS = [
+    None,
+    " ",
+    "Netherlands or South Africa",
+    "NETHERLANDS",
+    "100% remote",
+    "leeds",
+    "Leeds",
+]
 _COMPANIES = [None, "", "Acme", "Acme", " Acme", "acme", "Bolt", "Ölund"]
 _FAR_DAYS = [date(1900, 1, 1), date(2022, 2, 28), date(2023, 6, 16), AS_OF, date(2099, 12, 31)]
 _BOARDS = {1: "Acme", 2: "Acme", 3: " Bolt", 9: "Never Asked"}
@@ -120,7 +129,8 @@ _DATE_TEXTS = [
 _BROKEN_FILES = ["", "\r\n\n", "job_id;title\n1;x\n", "title,title\n", 'title\n"cut off', "title\n"]
 _BROKEN_BODIES = [
     *(None, "", "<html>", "{}", "[]", "null", '{"jobs":null}', '{"jobs":[]}', '{"jobs":{}}'),
-    *('{"jobs":[{"id":1},2]}', '{"jobs":[null]}', '{"jobs":[{"id":1}]} x', '{"jobs":[{"id"', '{"Jobs":[{}]}'),
+    *('{"jobs":[{"id":1},2]}', '{"jobs":[null]}', '{"jobs":[{"id":1}]} x'),
+    *('{"jobs":[{"id"', '{"Jobs":[{}]}'),
 ]
 _LABEL_SHAPES = [
     *(None, [], [{}], [None], [7], [True, "Data"], "Leeds", {"name": "Data"}, 5, [{"name": None}]),
@@ -145,10 +155,8 @@ def _awkward_posting(draw: random.Random) -> tuple:
 
 def _awkward_delivery(draw: random.Random, file_id: int) -> tuple:
     header = draw.sample(POSTING_COLUMNS, draw.randint(1, 9))
-    values = [
-        _ID_TEXTS if name.endswith("_id") else _DATE_TEXTS if name.endswith("_date") else _TITLES[4:]
-        for name in header
-    ]
+    typed = {"id": _ID_TEXTS, "date": _DATE_TEXTS}
+    values = [typed.get(name.rpartition("_")[2], _TITLES[4:]) for name in header]
     records = [list(map(draw.choice, values)) for _ in range(draw.randrange(12))]
     records = [draw.choice([r, r, r, r[:-1], [*r, "extra"], []]) for r in records]
     text = io.StringIO()

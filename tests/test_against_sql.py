@@ -4,6 +4,7 @@ import pytest
 
 from hirelake.dataset import DELIVERED_BY, STORED_ON
 from hirelake.directory import ALL_PACKAGES, queries_of
+from hirelake.session import overriding
 from hirelake.statements import has_statement, statement
 from tests.comparing import assert_same, run_sql
 
@@ -23,5 +24,7 @@ def test_on_awkward_rows(spark, awkward_data, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_the_given_tables(spark, small_data, name):
-    compare(spark, name, small_data)
+def test_on_the_sample_tables_without_broadcasts_or_ansi_mode(spark, small_data, name):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.ansi.enabled": "false"}
+    with overriding(spark, settings):
+        compare(spark, name, small_data)

@@ -6,7 +6,6 @@ import pytest
 
 from hirelake.cli.main import main
 from hirelake.schema import RAW_CURRENT, RAW_HISTORY
-from hirelake.streaming.bronze import HistoryFiles
 from hirelake.warehouse import Warehouse
 from tests.comparing import assert_rows
 
@@ -22,12 +21,16 @@ def inputs(tmp_path) -> dict[str, str]:
     for name, text in contents.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text)
-    return {name.removesuffix(".csv"): str(tmp_path / name) for name in ("history", "responses", "boards.csv")}
+    return {
+        name.removesuffix(".csv"): str(tmp_path / name)
+        for name in ("history", "responses", "boards.csv")
+    }
 
 
-def run(warehouse: Warehouse, command: str, **options: str) -> int:
+def run(warehouse: Warehouse, *words: str, **options: str) -> int:
     options |= {"store": warehouse.root, "prefix": warehouse.prefix}
-    return main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+    settings = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+    return main([*words, *settings])
 
 
 def test_refresh_then_query_and_report(spark, warehouse, inputs, tmp_path, capsys):
@@ -40,7 +43,9 @@ def test_refresh_then_query_and_report(spark, warehouse, inputs, tmp_path, capsy
 
     output = str(tmp_path / "ageing")
     assert run(warehouse, "report", name="open_role_ageing", output=output, as_of="2024-02-15") == 0
-    assert_rows(spark.read.parquet(output), [(None, "30-59", 1, 36, 1.0), ("Acme", "0-29", 1, 0, 1.0)])
+    assert_rows(
+        spark.read.parquet(output), [(None, "30-59", 1, 36, 1.0), ("Acme", "0-29", 1, 0, 1.0)]
+    )
 
 
 def test_each_load_has_a_command_of_its_own(warehouse, inputs):
@@ -52,13 +57,61 @@ def test_each_load_has_a_command_of_its_own(warehouse, inputs):
     assert_rows(changes.select("job_id", "old_rows", "new_rows"), [(1, 0, 1)])
 
 
-def test_a_stream_picks_up_plain_files(spark, warehouse, inputs):
-    assert run(warehouse, "stream", job="history_files", source=inputs["history"]) == 0
-    stored = HistoryFiles(spark, warehouse.path("streams", "history_files")).read()
-    assert_rows(stored.select("title"), [("Analyst",)])
+def test_a_refresh_can_fetch_and_outlives_a_board_that_does_not_answer(warehouse, inputs, tmp_path):
+    (tmp_path / "boards.csv").write_text("board_id,company_name,board_url\n3,Acme,no address\n")
+    del inputs["responses"]
+    assert run(warehouse, "refresh", "--fetch", **inputs) == 0
+    audit = warehouse.spark.table(f"{warehouse.prefix}audit.board_responses")
+    assert_rows(audit.select("board_id", "outcome"), [(3, "no_answer")])
+
+
+def test_streams_pick_up_plain_files_and_publish_their_result(spark, warehouse, inputs):
+    sources = {"history_files": inputs["history"], "job_alerts": inputs["responses"]}
+    for job, source in sources.items():
+        assert run(warehouse, "stream", "--publish", job=job, source=source) == 0
+    assert_rows(warehouse.read(RAW_HISTORY).select("title"), [("Analyst",)])
+    alerts = spark.table(f"{warehouse.prefix}live.job_alerts")
+    assert_rows(alerts.select("job_id", "alert"), [(2, "new")])
+
+
+def test_whatever_a_command_stores_can_be_read_by_name(spark, warehouse, inputs, capsys):
+    history = inputs.pop("history")
+    commands = [
+        ("merge-history", {"history": history}, "bronze.raw_history", 1),
+        ("upsert-current", inputs, "bronze.raw_current", 1),
+        ("materialize", {}, "silver.clean_postings WHERE open_year = 2024", 1),
+        ("build-star", {}, "marts.fact_postings", 2),
+        ("sketch-jobs", {}, "marts.monthly_job_sketches", 2),
+        ("quarantine", {}, "audit.quarantined_postings", 2),
+        ("sandbox", {"fraction": "1"}, "sandbox.raw_current", 1),
+    ]
+    for command, options, table, rows in commands:
+        assert run(warehouse, command, **options) == 0
+        assert spark.sql(f"SELECT * FROM {warehouse.prefix}{table}").count() == rows
+
+    assert run(warehouse, "update-months") == 0
+    assert run(warehouse, "track-versions", responses=inputs["responses"]) == 0
+    marts = f"{warehouse.prefix}marts"
+    query = f"FROM {marts}_job_versions JOIN {marts}_monthly_openings USING (department)"
+    assert run(warehouse, "sql", query=query) == 0
+    assert run(warehouse, "list-unused", keep="1") == 0
+    assert capsys.readouterr().out.count(f"{warehouse.root}/bronze") == 2
+
+
+def test_saved_models_predict_in_a_later_run(spark, warehouse, small_data):
+    for name in (RAW_HISTORY, RAW_CURRENT):
+        warehouse.adopt_bronze(name, f"{small_data}/{name}.parquet")
+    rules = f"{small_data}/label_rules.parquet"
+    assert run(warehouse, "train", rules=rules, test_from="2023-07-01") == 0
+    assert run(warehouse, "predict") == 0
+    predictions = spark.table(f"{warehouse.prefix}models.predictions")
+    complete = predictions.dropna(subset=["predicted_department", "predicted_days"])
+    assert complete.count() == predictions.count() > 0
 
 
-@pytest.mark.parametrize("settings", [{}, {"history": " "}, {"history": "here", "as_of": "soon"}])
+@pytest.mark.parametrize(
+    "settings", [{}, {"history": " "}, {"history": "here"}, {"history": "here", "as_of": "soon"}]
+)
 def test_a_missing_or_bad_setting_stops_the_job_from_starting(warehouse, settings):
     with pytest.raises(SystemExit) as stop:
         run(warehouse, "refresh", boards="boards.csv", **settings)

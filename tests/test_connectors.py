@@ -49,7 +49,9 @@ def test_a_board_address_cannot_read_local_files(tmp_path):
 
 def test_each_board_is_asked_once_and_its_answer_can_be_loaded(spark, warehouse, tmp_path):
     answers = {1: (200, '{"jobs": [{"id": 5, "title": "é"}]}'), 2: (404, "gone"), 3: (None, None)}
-    boards = frame(spark, [(n, f"Company {n}", f"https://boards.example/{n}") for n in answers], BOARD)
+    boards = frame(
+        spark, [(n, f"Company {n}", f"https://boards.example/{n}") for n in answers], BOARD
+    )
 
     def transport(board, timeout):
         Path(tmp_path, f"{board['board_id']} {timeout} {uuid4()}").touch()
@@ -57,7 +59,10 @@ def test_each_board_is_asked_once_and_its_answer_can_be_loaded(spark, warehouse,
 
     report = fetch.fetch_feeds(warehouse, boards, transport).drop("company_name")
     for _ in range(2):
-        assert_rows(report, [(1, "fetched", 200, 36), (2, "http_error", 404, None), (3, "no_answer", None, None)])
+        assert_rows(
+            report,
+            [(1, "fetched", 200, 36), (2, "http_error", 404, None), (3, "no_answer", None, None)],
+        )
     assert sorted(file.name[:4] for file in tmp_path.iterdir()) == ["1 30", "2 30", "3 30"]
 
     fetch.fetch_feeds(warehouse, boards, lambda board, timeout: (500, None))
@@ -73,7 +78,9 @@ def test_a_database_reload_keeps_the_table_definition_and_whole_texts(spark, war
 
         def table_ids() -> list:
             query = "SELECT TABLEID FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'"
-            return sorted(spark.read.format("jdbc").options(url=database.url, query=query).load().collect())
+            return sorted(
+                spark.read.format("jdbc").options(url=database.url, query=query).load().collect()
+            )
 
         load_database(warehouse, database)
         created = table_ids()
@@ -82,9 +89,25 @@ def test_a_database_reload_keeps_the_table_definition_and_whole_texts(spark, war
         assert_rows(database.read_postings(spark, RAW_HISTORY, (day("2020-01-01"), AS_OF)), rows)
 
 
+def test_rows_doubled_by_a_repeated_task_are_loaded_again(spark, warehouse, monkeypatch):
+    warehouse.replace_bronze(RAW_HISTORY, frame(spark, [posting(1)]))
+    warehouse.set_up()
+
+    def double_once(database, name, rows):
+        monkeypatch.undo()
+        return database.replace_table(name, rows.union(rows))
+
+    monkeypatch.setattr(Database, "replace_table", double_once)
+    with embedded_database(spark) as database:
+        assert load_database(warehouse, database) == {RAW_HISTORY: 1, RAW_CURRENT: 0}
+
+
 def test_database_settings_come_from_the_environment_and_are_never_shown():
     # These credentials are made up for the test.
-    settings = {"HIRELAKE_DB_URL": "jdbc:postgresql://db.example/jobs", "HIRELAKE_DB_USER": "loader"}
+    settings = {
+        "HIRELAKE_DB_URL": "jdbc:postgresql://db.example/jobs",
+        "HIRELAKE_DB_USER": "loader",
+    }
     with pytest.raises(ValueError, match="HIRELAKE_DB_PASSWORD"):
         Database.from_environment(settings)
     database = Database.from_environment(settings | {"HIRELAKE_DB_PASSWORD": "made-up"})

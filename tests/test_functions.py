@@ -38,8 +38,10 @@ def test_ids(spark, either_ansi_mode):
         "9.223372036854775807e18": 2**63 - 1,
         "-9223372036854775808": -(2**63),
     }
-    junk = [None, "", ".", "-", "e3", "x", "1,000", "12 34", "0x1F", "12d", "NaN", "١٢", "\t1", "1\n"]
+    junk = [None, "", ".", "-", "e3", "x", "1,000", "12 34", "0x1F", "12d", "NaN", "١٢"]
+    junk += ["\t1", "1\n"]
     unfit = ["12.5", "1e-1", "1." + "0" * 50 + "1", "9223372036854775808", "1e19", "1e99999999999"]
+    unfit += ["0.5", "9.5", "0." + "9" * 30, "1e-999999999"]
     check(spark, parse_id, readable | dict.fromkeys(junk + unfit))
 
 
@@ -53,6 +55,12 @@ def test_dates(spark, either_ansi_mode):
     check(spark, parse_date, expected)
 
 
+def test_a_senders_own_date_formats_come_first(spark, either_ansi_mode):
+    fifth = ["5/1/2024", "05/01/2024 08:30", "5 Jan 2024", "2024-01-05"]
+    expected = dict.fromkeys(fifth, day("2024-01-05")) | dict.fromkeys(["31/2/2024", "1/1/9999"])
+    check(spark, lambda value: parse_date(value, ["d/M/yyyy", "d MMM yyyy"]), expected)
+
+
 def check_json(spark, function, cases: list[tuple]) -> None:
     expected = {json.dumps(value): result for value, result in cases}
     check(spark, lambda value: function(F.parse_json(value)), expected)
@@ -80,7 +88,7 @@ def test_json_types(spark):
 
 
 def test_words(spark):
-    expected = {"C++ / c_2": ["c", "2"], "Café 東京": ["café", "東京"], "🚀": []}
+    expected = {"C++ / c_2": ["c", "2"], "Cafe\u0301 東京": ["cafe\u0301", "東京"], "🚀": []}
     check(spark, text.words, expected)
 
 
@@ -90,7 +98,7 @@ def test_trigrams_count_code_points(spark):
 
 
 def test_accents_are_removed_in_both_forms(spark):
-    check(spark, text.without_accents, {"Zürich": "Zurich", "Zürich": "Zurich", "ジ": "ジ"})
+    check(spark, text.without_accents, {"Zürich": "Zurich", "Zu\u0308rich": "Zurich", "ジ": "ジ"})
 
 
 def test_canonical_names_ignore_case_and_word_boundaries(spark):

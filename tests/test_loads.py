@@ -29,7 +29,9 @@ def answers(spark, *bodies):
 
 def failing(rows, column: str):
     """Rows that raise an error as soon as the column is read."""
-    return rows.withColumn(column, F.when(F.isnull(column), F.col(column)).otherwise(F.raise_error("lost")))
+    return rows.withColumn(
+        column, F.when(F.isnull(column), F.col(column)).otherwise(F.raise_error("lost"))
+    )
 
 
 def job_ids(warehouse: Warehouse, relation: str) -> list[int]:
@@ -64,7 +66,9 @@ def test_unusable_responses_keep_the_current_table(spark, warehouse, boards):
     assert job_ids(warehouse, RAW_CURRENT) == [2, 3]
 
 
-def test_a_refresh_that_stops_keeps_finished_loads_and_can_be_rerun(spark, warehouse, boards, caplog):
+def test_a_refresh_that_stops_keeps_finished_loads_and_can_be_rerun(
+    spark, warehouse, boards, caplog
+):
     warehouse.replace_bronze(RAW_CURRENT, frame(spark, [posting(1)]))
     warehouse.set_up()
     warehouse.publish_views(AS_OF)
@@ -89,7 +93,9 @@ def test_a_new_session_finds_the_stored_rows(spark, warehouse):
     reopened = Warehouse(spark.newSession(), warehouse.root, prefix="reopened_")
     reopened.set_up()
     reopened.publish_views()
-    overview = reopened.spark.sql("SELECT department, total_roles FROM reopened_gold_roles_overview")
+    overview = reopened.spark.sql(
+        "SELECT department, total_roles FROM reopened_gold_roles_overview"
+    )
     assert_rows(overview, [("Data", 1)])
     assert_rows(reopened.spark.sql("SELECT job_id FROM reopened_bronze.raw_history"), [(1,)])
 
@@ -119,7 +125,9 @@ def test_a_prefix_cannot_smuggle_sql(spark, tmp_path):
 
 
 def test_upserting_twice_gives_the_same_table(spark, warehouse, boards):
-    warehouse.replace_bronze(RAW_CURRENT, frame(spark, [posting(1), posting(1), posting(2), posting(None)]))
+    warehouse.replace_bronze(
+        RAW_CURRENT, frame(spark, [posting(1), posting(1), posting(2), posting(None)])
+    )
     listed, _ = currently_listed(warehouse, answers(spark, [1, 3, 3, None]), boards)
     merged = merge.upsert_current(warehouse, listed)
     actions = [(1, "replaced"), (2, "kept"), (None, "kept"), (3, "inserted")]
@@ -129,7 +137,9 @@ def test_upserting_twice_gives_the_same_table(spark, warehouse, boards):
 
 
 def test_merging_history_twice_or_failing_to_changes_nothing(spark, warehouse):
-    warehouse.replace_bronze(RAW_HISTORY, frame(spark, [posting(1, title="Old"), posting(2), posting(None)]))
+    warehouse.replace_bronze(
+        RAW_HISTORY, frame(spark, [posting(1, title="Old"), posting(2), posting(None)])
+    )
     delivered = frame(spark, [posting(1), posting(None), posting(None, title="New")] * 2)
     merged = merge.merge_history(warehouse, delivered)
     origins = [(1, "delivered")] * 2 + [(None, "delivered"), (2, "stored"), (None, "stored")]

@@ -36,7 +36,9 @@ def test_stored_views_are_exact_and_outlive_a_failed_run(spark, awkward_data, mo
         stored_views.materialize_views(warehouse, AS_OF)
 
     for name in VIEW_LAYERS:
-        assert_same(stored_views.read_materialized(warehouse, name), run_sql(statement(name), awkward_data))
+        assert_same(
+            stored_views.read_materialized(warehouse, name), run_sql(statement(name), awkward_data)
+        )
     one_year = stored_views.read_materialized(warehouse, "open_roles", open_year=2023)
     folders = one_year.select(F.regexp_extract(F.input_file_name(), r"open_year=\w+", 0))
     assert_rows(folders.distinct(), [("open_year=2023",)])
@@ -64,7 +66,9 @@ def test_only_changed_months_are_written(warehouse):
 def test_star_schema_holds_every_posting_under_stable_keys(spark, awkward_data, warehouse):
     star = build_star_schema(spark, awkward_data)
     pairs = list(star_schema.DIMENSIONS.values())
-    assert_same(star.drop(*(key for key, _ in pairs)), run_sql(statement("posting_facts"), awkward_data))
+    assert_same(
+        star.drop(*(key for key, _ in pairs)), run_sql(statement("posting_facts"), awkward_data)
+    )
 
     load(warehouse, [posting(1, department=None)], [])
     star_schema.build_star_schema(warehouse, AS_OF)
@@ -77,7 +81,9 @@ def test_star_schema_holds_every_posting_under_stable_keys(spark, awkward_data,
 
 @pytest.mark.parametrize("location_keys", [[], [1, 1]])
 def test_a_fact_must_find_exactly_one_dimension_row(spark, location_keys):
-    facts = frame(spark, [(1, 1, 1)], "department_key bigint, location_key bigint, month_key bigint")
+    facts = frame(
+        spark, [(1, 1, 1)], "department_key bigint, location_key bigint, month_key bigint"
+    )
     tables = dict.fromkeys([star_schema.FACT_TABLE, *star_schema.DIMENSIONS], facts)
     tables["dim_location"] = frame(spark, list(zip(location_keys)), "location_key bigint")
     with pytest.raises(star_schema.BrokenKeys, match="dim_location"):
@@ -95,7 +101,8 @@ def test_every_raw_row_is_either_faultless_or_in_quarantine(spark, awkward_data)
 @pytest.mark.parametrize("dataset", ["awkward_data", "medium_data"])
 def test_the_sandbox_holds_a_tenth_of_the_jobs_whole(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
-    everything, sample = rows_of(Dataset(spark, data_dir).tagged()), rows_of(qa_sandbox_sample(spark, data_dir))
+    everything = rows_of(Dataset(spark, data_dir).tagged())
+    sample = rows_of(qa_sandbox_sample(spark, data_dir))
 
     def unit(row: tuple):
         return row[1:] if row[1] is None else row[1]
@@ -119,7 +126,9 @@ def test_the_sample_depends_on_the_seed_and_not_on_other_rows(spark):
 def test_sketches_estimate_every_total_closely(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
     exact = run_sql(statement("exact_jobs_opened"), data_dir).to_pylist()
-    estimates = {(group, year): jobs for group, year, jobs in approx_jobs_opened(spark, data_dir).collect()}
+    estimates = {
+        (group, year): jobs for group, year, jobs in approx_jobs_opened(spark, data_dir).collect()
+    }
     assert len(estimates) == len(exact)
     for true in exact:
         estimate = estimates[true["department"], true["open_year"]]

@@ -10,9 +10,11 @@ import regex
 
 from hirelake.dataset import Dataset
 from hirelake.matching import label_rules, queries
+from hirelake.matching.rivals import similar_companies
 from hirelake.matching.title_variants import title_variant_groups
 from hirelake.matching.vacancies import repost_chains
 from hirelake.schema import LABEL_RULE
+from hirelake.session import overriding
 from tests.brute_force import groups_of, one_edit_apart
 from tests.comparing import assert_rows, assert_same
 from tests.made_up import frame, posting
@@ -90,5 +92,16 @@ def test_rivals_have_true_cosines_and_are_nearly_the_best(spark, request, datase
     for rivals in reported.values():
         assert sorted(rivals) == list(enumerate(sorted((s for _, s in rivals), reverse=True), 1))
         assert len(rivals) <= 5
-    best = sum(sum(sorted(cosine(c, other) for other in profiles if other != c)[-5:]) for c in profiles)
+    best = sum(
+        sum(sorted(cosine(c, other) for other in profiles if other != c)[-5:]) for c in profiles
+    )
     assert sum(s for rivals in reported.values() for _, s in rivals) >= 0.98 * best
+
+
+def test_small_neighbourhoods_find_good_rivals_however_rows_are_partitioned(spark, medium_data):
+    jobs = Dataset(spark, medium_data).jobs()
+    best = similar_companies(jobs, orderings=1, neighbourhood=1000).toArrow()
+    found = similar_companies(jobs, neighbourhood=12).toArrow()
+    assert sum(found["similarity"].to_pylist()) >= 0.95 * sum(best["similarity"].to_pylist())
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_same(similar_companies(jobs.repartition(5), neighbourhood=12), found)

@@ -35,7 +35,9 @@ def jobs(data):
 
 
 def with_newer_changed(jobs, column: str, value):
-    return jobs.withColumn(column, F.when(F.col("open_date") >= TEST_FROM, value).otherwise(F.col(column)))
+    return jobs.withColumn(
+        column, F.when(F.col("open_date") >= TEST_FROM, value).otherwise(F.col(column))
+    )
 
 
 def test_departments_are_predicted_well_and_without_looking_at_test_jobs(warehouse, data, jobs):
@@ -46,7 +48,9 @@ def test_departments_are_predicted_well_and_without_looking_at_test_jobs(warehou
     assert all(0 <= job.confidence <= 1 for job in tested)
 
     shown = ("job_id", "predicted_department", "confidence")
-    assert_same(departments.suggest_departments(warehouse, jobs).select(*shown), predictions.select(*shown))
+    assert_same(
+        departments.suggest_departments(warehouse, jobs).select(*shown), predictions.select(*shown)
+    )
     altered = with_newer_changed(jobs, "department", "Legal")
     again = departments.learn_departments(warehouse, altered, data.label_rules(), TEST_FROM)
     assert_same(again.select(*shown), predictions.select(*shown))
@@ -62,35 +66,48 @@ def test_one_department_or_none_to_learn_from(spark, warehouse, opened, expected
 
 def test_fill_times_beat_the_median_without_looking_at_test_jobs(warehouse, jobs):
     predictions = fill_times.learn_fill_times(warehouse, jobs, TEST_FROM)
-    actual, predicted = np.log1p(predictions.dropna().select("actual_days", "predicted_days").collect()).T
-    closed = jobs.where(F.col("close_date").between(F.col("open_date"), date(2023, 6, 30))).collect()
+    actual, predicted = np.log1p(
+        predictions.dropna().select("actual_days", "predicted_days").collect()
+    ).T
+    closed = jobs.where(
+        F.col("close_date").between(F.col("open_date"), date(2023, 6, 30))
+    ).collect()
     median = np.log1p(np.median([(job.close_date - job.open_date).days for job in closed]))
     assert len(actual) >= 1000
     assert np.abs(predicted - actual).mean() <= 0.8 * np.abs(median - actual).mean()
 
     expected = predictions.drop("actual_days")
-    saved = fill_times.FillTimeModel.load(warehouse).predict(jobs.where(F.col("open_date") >= TEST_FROM))
+    saved = fill_times.FillTimeModel.load(warehouse).predict(
+        jobs.where(F.col("open_date") >= TEST_FROM)
+    )
     assert_same(saved.select(expected.columns), expected)
-    again = fill_times.learn_fill_times(warehouse, with_newer_changed(jobs, "close_date", AS_OF), TEST_FROM)
+    again = fill_times.learn_fill_times(
+        warehouse, with_newer_changed(jobs, "close_date", AS_OF), TEST_FROM
+    )
     assert_same(again.drop("actual_days"), expected)
 
 
 @pytest.mark.parametrize(("examples", "expected"), [(0, None), (1, 9.0), (30, 9.0)])
 def test_few_fill_times_or_none_to_learn_from(spark, warehouse, examples, expected):
     unknown = dict.fromkeys(["title", "department", "location", "company_name"])
-    few = [posting(n, "2020-01-01", "2020-01-10") for n in range(examples)] + [posting(-1, **unknown)]
+    few = [posting(n, "2020-01-01", "2020-01-10") for n in range(examples)]
+    few.append(posting(-1, **unknown))
     (prediction,) = fill_times.learn_fill_times(warehouse, frame(spark, few), TEST_FROM).collect()
     assert prediction.predicted_days == pytest.approx(expected)
 
 
 def test_the_forecast_beats_last_year_without_looking_ahead(jobs):
     forecast = forecast_openings(jobs, NEW_YEAR, AS_OF)
-    months = Counter(map(tuple, jobs.select(department_group(), F.trunc("open_date", "month")).collect()))
+    months = Counter(
+        map(tuple, jobs.select(department_group(), F.trunc("open_date", "month")).collect())
+    )
     known = forecast.dropna().collect()
     assert (forecast.count(), len(known)) == (84, 35)
     assert all(actual == months[group, month] for group, month, actual, _ in known)
     error = sum(abs(guess - actual) for _, _, actual, guess in known)
-    naive = sum(abs(months[group, month.replace(year=2023)] - actual) for group, month, actual, _ in known)
+    naive = sum(
+        abs(months[group, month.replace(year=2023)] - actual) for group, month, actual, _ in known
+    )
     assert error <= 0.9 * naive
 
     blind = forecast_openings(jobs.where(F.col("open_date") < NEW_YEAR), NEW_YEAR, AS_OF)
@@ -105,7 +122,9 @@ def test_without_jobs_the_forecast_is_zero(spark):
 def test_segments_are_tight_and_settled(warehouse, jobs):
     companies = segment_companies(warehouse, jobs).collect()
     counts = Counter(map(tuple, jobs.select("company_name", department_group()).collect()))
-    mixes = np.array([[counts[c.company_name, g] / c.jobs for g in DEPARTMENT_GROUPS] for c in companies])
+    mixes = np.array(
+        [[counts[c.company_name, g] / c.jobs for g in DEPARTMENT_GROUPS] for c in companies]
+    )
     segments = np.array([company.segment for company in companies])
     means = np.array([mixes[segments == segment].mean(axis=0) for segment in range(1, 6)])
     distances = np.linalg.norm(mixes[:, None] - means, axis=2)
@@ -121,7 +140,9 @@ def test_segments_are_tight_and_settled(warehouse, jobs):
 @pytest.mark.parametrize("distinct_mixes", [1, 3, 5])
 def test_with_few_mixes_each_is_a_segment(spark, warehouse, distinct_mixes):
     groups = DEPARTMENT_GROUPS[:distinct_mixes]
-    few = [posting(1, department=g, company_name=f"{g} {twin}") for g in groups for twin in "AB"] * 10
+    few = [
+        posting(1, department=g, company_name=f"{g} {twin}") for g in groups for twin in "AB"
+    ] * 10
     found = segment_companies(warehouse, frame(spark, few)).select("segment", "distance")
     assert_rows(found, [(segment + 1, 0.0) for segment in range(distinct_mixes)] * 2)
 
@@ -133,8 +154,12 @@ def test_withheld_rules_are_suggested_again_and_work(spark, data):
     assert {value: suggested[value].canonical_name for value in withheld} == withheld
     assert not {"anywhere", "emea", "unknown department"} & set(suggested)
 
-    adopted = frame(spark, [(n, *rule[:4]) for n, rule in enumerate(suggested.values())], LABEL_RULE)
-    applied = apply_rules(frame(spark, [posting(1, department="Clinical", location="Berlin")]), adopted)
+    adopted = frame(
+        spark, [(n, *rule[:4]) for n, rule in enumerate(suggested.values())], LABEL_RULE
+    )
+    applied = apply_rules(
+        frame(spark, [posting(1, department="Clinical", location="Berlin")]), adopted
+    )
     assert_rows(applied.select("department", "location"), [("Care", "Germany")])
 
 
@@ -153,7 +178,9 @@ def test_role_families_span_seniority_wording_language_and_typos(spark):
     titles = [*families] * 20 + [title for variants in families.values() for title in variants]
     found = role_families(frame(spark, [posting(1, title=t) for t in [*titles, "Beekeeper", "\t"]]))
     expected = [(title, name) for name, variants in families.items() for title in [name, *variants]]
-    assert_rows(found.select("title", "role_family"), [*expected, ("Beekeeper", "beekeeper"), ("\t", None)])
+    assert_rows(
+        found.select("title", "role_family"), [*expected, ("Beekeeper", "beekeeper"), ("\t", None)]
+    )
 
 
 def test_a_hundred_families_hold_nearly_all_jobs(jobs):
@@ -178,7 +205,9 @@ def test_planted_oddities_are_ranked_and_explained(spark, data):
     assert 4 not in by_job
     assert 3 not in by_job or by_job[3].reasons == "address length"
     assert len(ranked) <= 0.03 * clean.count()
-    assert all(job.review_rank == 1 + sum(other.score > job.score for other in ranked) for job in ranked)
+    assert all(
+        job.review_rank == 1 + sum(other.score > job.score for other in ranked) for job in ranked
+    )
 
 
 @pytest.mark.parametrize(

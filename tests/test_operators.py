@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.frames import conform, latest
 from hirelake.operators.graph import connected_components, follow_to_roots
-from hirelake.operators.joins import lacking_key_in, lookup
+from hirelake.operators.joins import lacking_key_in, lookup, salted_lookup
 from hirelake.operators.percentiles import exact_percentiles
 from hirelake.operators.sequences import with_next, with_sum_before
 from hirelake.operators.similarity import similar_spellings
@@ -17,7 +17,7 @@ from hirelake.operators.timeline import fill_gaps
 from hirelake.schema import POSTING, SchemaMismatch
 from hirelake.session import overriding
 from tests.brute_force import groups_of, jaccard
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, assert_same
 from tests.made_up import frame
 
 
@@ -35,8 +35,18 @@ def test_null_keys_match_each_other_and_not_zero(spark):
     assert_rows(lacking_key_in(rows, table, ["key"]), [(0,)])
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_salting_does_not_change_a_lookup(spark, how):
+    keys = [None] * 1200 + [1] * 2600 + [2] * 700 + [3, 4]
+    rows = frame(spark, list(enumerate(keys)), "number int, key bigint")
+    table = frame(spark, [(None, "none"), (1, "hot"), (3, "rare")], "key bigint, name string")
+    assert_same(salted_lookup(rows, table, ["key"], how), lookup(rows, table, ["key"], how))
+
+
 def test_latest_keeps_the_nulls_of_the_winning_row(spark):
-    rows = frame(spark, [(1, 5, 1, "old"), (1, 5, 2, None)], "key int, time int, id int, note string")
+    rows = frame(
+        spark, [(1, 5, 1, "old"), (1, 5, 2, None)], "key int, time int, id int, note string"
+    )
     assert_rows(latest(rows, ["key"], ["time", "id"]), [(1, 5, 2, None)])
 
 

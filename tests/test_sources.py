@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from hirelake.schema import BOARD, DELIVERY, RESPONSE, SchemaMismatch
+from hirelake.schema import BOARD, DELIVERY, POSTING_COLUMNS, RESPONSE, SchemaMismatch
 from hirelake.sources import csv_export, feeds, folders, history_csv
 from tests.comparing import assert_rows, assert_same
 from tests.made_up import at, day, delivery, frame, posting, response
@@ -37,19 +37,21 @@ def test_any_text_survives_being_written_as_csv(spark):
 def test_a_field_of_a_megabyte_is_read_whole(spark):
     title = 'line, "quoted"\n' * 70_000
     text = 'title,job_id\n"' + title.replace('"', '""') + '",5\n'
-    assert_rows(history_csv.read_records(deliveries(spark, text)).select("title", "job_id"), [(title, "5")])
+    assert_rows(
+        history_csv.read_records(deliveries(spark, text)).select("title", "job_id"), [(title, "5")]
+    )
 
 
 def test_files_are_refused_for_the_first_reason_that_applies(spark):
     statuses = {
         "": "empty",
-        "﻿\r\n\n": "empty",
+        "\ufeff\r\n\n": "empty",
         "Title\n": "bad_header",
         "title, job_id\n": "bad_header",
         "title,\n": "bad_header",
         'salary\n"cut off': "bad_header",
         'title\n"cut off""': "open_quote",
-        '﻿\n"title"': "accepted",
+        '\ufeff\n"title"': "accepted",
         'title\n5" nails\n': "accepted",
     }
     audit = history_csv.file_statuses(deliveries(spark, *statuses))
@@ -65,7 +67,9 @@ def test_missing_text_is_empty_but_an_absent_column_is_null(spark):
         loaded.select("job_id", "title", "location", "close_date"),
         [(1, "", None, None), (2, " NA ", None, None), (None, "a\\", None, day("2024-01-02"))],
     )
-    assert_rows(history_csv.audit_files(deliveries(spark, RAGGED)), [(0, 1, "accepted", 3, 1, 1, 6)])
+    assert_rows(
+        history_csv.audit_files(deliveries(spark, RAGGED)), [(0, 1, "accepted", 3, 1, 1, 6)]
+    )
 
 
 @pytest.mark.parametrize("multiline", [True, False])
@@ -73,7 +77,9 @@ def test_a_large_export_is_read_like_a_delivery(spark, tmp_path, multiline):
     text = RAGGED.replace("\r", "")
     (tmp_path / "export.csv").write_text(text)
     exported = history_csv.read_export(spark, str(tmp_path), multiline)
-    assert_same(exported, history_csv.read_postings(deliveries(spark, text)).select(exported.columns))
+    assert_same(
+        exported, history_csv.read_postings(deliveries(spark, text)).select(exported.columns)
+    )
 
 
 @pytest.mark.parametrize("header", ["title,salary", "title,title"])
@@ -83,6 +89,12 @@ def test_an_export_with_a_bad_header_is_refused(spark, tmp_path, header):
         history_csv.read_export(spark, str(tmp_path))
 
 
+def test_a_strict_export_fails_on_a_ragged_record(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("job_id,title\n1,Welder,extra\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        history_csv.read_export(spark, str(tmp_path), strict=True).collect()
+
+
 def test_outcomes_of_bodies(spark):
     outcomes = {
         ' \n{ "jobs" : [ {} , {} ] }\t': ("ok", 2),
@@ -105,7 +117,8 @@ def test_outcomes_of_bodies(spark):
 
 
 def test_the_last_of_a_repeated_key_counts_and_names_are_case_sensitive(spark):
-    body = '{"jobs": [{"id": 1, "id": 2, "Title": "x", "departments": [{"name": "A", "name": "B"}]}]}'
+    job = '{"id": 1, "id": 2, "Title": "x", "departments": [{"name": "A", "name": "B"}]}'
+    body = '{"jobs": [' + job + "]}"
     jobs = feeds.listed_jobs(frame(spark, [response(1, body)], RESPONSE))
     assert_rows(jobs.select("job_id", "title", "department"), [(2, "", "B")])
 
@@ -118,7 +131,12 @@ def test_a_job_with_very_many_fields_is_read(spark):
 
 def test_folder_names_give_the_board_and_set_redeliveries_apart(spark, tmp_path):
     root = tmp_path / "landing (new) 100%"
-    paths = ["board_id=7/delivery=mon/eu/a b.csv", "board_id=7/delivery=tue/eu/a b.csv", "c.csv", "d.txt"]
+    paths = [
+        "board_id=7/delivery=mon/eu/a b.csv",
+        "board_id=7/delivery=tue/eu/a b.csv",
+        "c.csv",
+        "d.txt",
+    ]
     for hours, relative in enumerate(paths):
         file = root / relative
         file.parent.mkdir(parents=True, exist_ok=True)
@@ -134,6 +152,15 @@ def test_folder_names_give_the_board_and_set_redeliveries_apart(spark, tmp_path)
     assert found.select("file_id").distinct().count() == 3
 
 
+def test_a_file_of_zero_bytes_is_reported_as_empty(spark, tmp_path):
+    (tmp_path / "board_id=4").mkdir()
+    (tmp_path / "board_id=4" / "a+b 100%.csv").touch()
+    (tmp_path / "full.csv").write_text("title\n")
+    audit = history_csv.file_statuses(folders.read_deliveries(spark, str(tmp_path)))
+    expected = [(4, "a+b 100%.csv", "empty"), (0, "full.csv", "accepted")]
+    assert_rows(audit.select("board_id", "file_name", "status"), expected)
+
+
 def test_saved_json_files_are_responses(spark, tmp_path):
     (tmp_path / "board_id=2").mkdir()
     (tmp_path / "board_id=2" / "jobs.json").write_text(json.dumps({"jobs": [{"id": 5}]}, indent=2))
@@ -144,13 +171,15 @@ def test_saved_json_files_are_responses(spark, tmp_path):
 
 def test_a_second_export_leaves_no_stale_year_and_no_other_file_is_touched(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
-    csv_export.write_export(frame(spark, [posting(1, "2020-01-01"), posting(2, None)]), str(tmp_path))
+    csv_export.write_export(
+        frame(spark, [posting(1, "2020-01-01"), posting(2, None)]), str(tmp_path)
+    )
     csv_export.write_export(frame(spark, [posting(3, title='a "b", c')]), str(tmp_path))
 
     (file,) = tmp_path.rglob("*.csv")
     assert file.parent.name == "open_year=2024"
     assert file.read_text().splitlines() == [
-        "job_id,internal_job_id,absolute_url,title,department,location,company_name,open_date,close_date",
+        ",".join(POSTING_COLUMNS),
         '3,1,https://jobs.example/1,"a ""b"", c",Plant,Leeds,Acme,2024-01-10,',
     ]
     assert (tmp_path / "notes.txt").exists()

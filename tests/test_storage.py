@@ -1,6 +1,7 @@
 """Versioned and keyed tables, and the scratch folder."""
 
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,10 +29,28 @@ def test_failed_and_uncommitted_writes_are_invisible(spark, tmp_path):
     table.replace(spark.range(2))
     table.stage(spark.range(5))
     with pytest.raises(Exception, match="disk on fire"):
-        table.replace(spark.range(50).where(F.assert_true(F.col("id") < 49, "disk on fire").isNull()))
+        table.replace(
+            spark.range(50).where(F.assert_true(F.col("id") < 49, "disk on fire").isNull())
+        )
     assert_rows(table.read(), [(0,), (1,)])
 
 
+def test_a_copied_table_reads_its_own_files(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path / "original")).replace(spark.range(2))
+    shutil.copytree(tmp_path / "original", tmp_path / "copy, 2")
+    copied = VersionedTable(spark, str(tmp_path / "copy, 2")).read()
+    assert_rows(copied, [(0,), (1,)])
+    assert not any("original" in file for file in copied.inputFiles())
+
+
+def test_old_and_uncommitted_folders_are_listed_as_unused(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    for size in range(3):
+        table.replace(spark.range(size))
+    abandoned = table.stage(spark.range(1))
+    assert table.unused_folders(keep=2) == sorted([table.snapshot(1).location, abandoned.location])
+
+
 def test_a_version_number_cannot_be_taken_twice(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.replace(spark.range(1))
@@ -52,7 +71,9 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
     for revision in (0, 1, 2, 5, 6, 7, 8, 9):
         rows = [(key, revision) for key in draw.choices(keys, k=3)]
         touched = {key for key, _ in rows} | {draw.choice(keys)}
-        table.upsert(revision, frame(spark, rows, PAIR), frame(spark, list(zip(touched)), "key int"))
+        table.upsert(
+            revision, frame(spark, rows, PAIR), frame(spark, list(zip(touched)), "key int")
+        )
         held = states[revision] = [row for row in held if row[0] not in touched] + rows
         assert_rows(table.written_by(revision), rows)
         assert_rows(table.touched_by(revision), list(zip(touched)))

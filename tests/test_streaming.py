@@ -60,7 +60,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, awkward_data, tmp_path, monkeypatch, name):
+def test_a_crash_after_any_write_loses_and_doubles_nothing(
+    spark, awkward_data, tmp_path, monkeypatch, name
+):
     make_job, tables, inputs = JOBS[name]
     data = Dataset(spark, awkward_data)
     job = make_job(spark, str(tmp_path / "job"), *(getattr(data, fixed)() for fixed in inputs))
@@ -90,14 +92,20 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, awkward_data,
 def test_clean_postings_are_appended_once_across_restarts(spark, tmp_path):
     landing, folder = Landing(spark, tmp_path, POSTING), str(tmp_path / "job")
     ancient = posting(1, "1900-01-01")
-    assert_rows(views.CleanPostings(spark, folder).catch_up(landing.add(ancient, ancient)), [ancient])
+    assert_rows(
+        views.CleanPostings(spark, folder).catch_up(landing.add(ancient, ancient)), [ancient]
+    )
     landing.add(posting(1, "1900-01-01", title=" Welder "), posting(None, None))
-    assert_rows(views.CleanPostings(spark, folder).catch_up(landing.stream), [ancient, posting(None, None)])
+    assert_rows(
+        views.CleanPostings(spark, folder).catch_up(landing.stream), [ancient, posting(None, None)]
+    )
 
 
 def test_an_older_file_does_not_bring_back_the_rows_of_an_emptied_one(spark, tmp_path):
-    landing, job = Landing(spark, tmp_path, DELIVERY), bronze.HistoryFiles(spark, str(tmp_path / "job"))
-    assert job.catch_up(landing.add(delivery(1, "job_id\n1\n"), delivery(9, "salary\n"))).count() == 1
+    landing = Landing(spark, tmp_path, DELIVERY)
+    job = bronze.HistoryFiles(spark, str(tmp_path / "job"))
+    landing.add(delivery(1, "job_id\n1\n"), delivery(9, "salary\n"))
+    assert job.catch_up(landing.stream).count() == 1
     landing.add(delivery(3, "job_id\n"))
     assert job.catch_up(landing.stream).isEmpty()
     assert job.catch_up(landing.add(delivery(2, "job_id\n2\n"))).isEmpty()
@@ -116,32 +124,40 @@ def test_repeated_and_outdated_responses_write_no_rows(spark, tmp_path):
 def test_a_role_stays_in_the_overview_while_any_board_lists_it(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "COMPACT_EVERY", 2)
     landing = Landing(spark, tmp_path, RESPONSE)
-    job = views.RolesOverview(spark, str(tmp_path / "job"), frame(spark, []), frame(spark, [], BOARD))
+    job = views.RolesOverview(
+        spark, str(tmp_path / "job"), frame(spark, []), frame(spark, [], BOARD)
+    )
     care, legal = ({"id": 1, "departments": name} for name in ("Care", "Legal"))
     for arriving, expected in [
         ([response(1, [care]), response(2, [care], board_id=2)], [("Care", 1)]),
         ([response(3, [legal])], [("Care", 1), ("Legal", 1)]),
         ([response(4, [legal], board_id=2)], [("Legal", 1)]),
     ]:
-        assert_rows(job.catch_up(landing.add(*arriving)).select("department", "total_roles"), expected)
+        assert_rows(
+            job.catch_up(landing.add(*arriving)).select("department", "total_roles"), expected
+        )
 
 
 def test_a_late_row_moves_undated_rows_and_empties_their_month(spark, tmp_path):
     landing = Landing(spark, tmp_path, POSTING)
     job = views.MonthlyActivity(spark, str(tmp_path / "job"), AS_OF)
-    assert_rows(job.catch_up(landing.add(posting(1, None, "2024-03-01"))), [(date(2024, 6, 1), 1, 1)])
+    assert_rows(
+        job.catch_up(landing.add(posting(1, None, "2024-03-01"))), [(date(2024, 6, 1), 1, 1)]
+    )
     assert_rows(job.catch_up(landing.add(posting(1, "2024-02-10"))), [(date(2024, 2, 1), 1, 1)])
 
 
 def test_a_late_failure_unites_two_bursts(spark, tmp_path):
-    landing, job = Landing(spark, tmp_path, RESPONSE), monitors.FailureBursts(spark, str(tmp_path / "job"))
+    landing = Landing(spark, tmp_path, RESPONSE)
+    job = monitors.FailureBursts(spark, str(tmp_path / "job"))
     landing.add(response(1, None, status=503), response(3, None, status=None))
     assert_rows(job.catch_up(landing.stream).select("failures"), [(1,), (1,)])
     assert_rows(job.catch_up(landing.add(response(2, "<html>"))).select("failures"), [(3,)])
 
 
 def test_late_responses_go_to_the_side_table_once(spark, tmp_path):
-    landing, job = Landing(spark, tmp_path, RESPONSE), monitors.FeedHealth(spark, str(tmp_path / "job"))
+    landing = Landing(spark, tmp_path, RESPONSE)
+    job = monitors.FeedHealth(spark, str(tmp_path / "job"))
     late = response(2, [1], hours=1, delay=25)
     landing.add(response(1, [1, 2], delay=24), late)
     assert_rows(job.catch_up(landing.add(late)).drop("hour_start"), [(1, 0, 0, 1, 2)])
@@ -149,13 +165,16 @@ def test_late_responses_go_to_the_side_table_once(spark, tmp_path):
 
 
 def test_a_closure_is_withdrawn_when_the_job_comes_back(spark, tmp_path):
-    landing, job = Landing(spark, tmp_path, RESPONSE), notices.JobClosures(spark, str(tmp_path / "job"))
+    landing = Landing(spark, tmp_path, RESPONSE)
+    job = notices.JobClosures(spark, str(tmp_path / "job"))
     closed = job.catch_up(landing.add(response(1, [1, 2]), response(30, [1])))
     assert_rows(closed.select("job_id", "close_date"), [(2, date(2024, 6, 21))])
     assert job.catch_up(landing.add(response(60, [1, 2]))).isEmpty()
 
 
-def test_job_versions_merged_in_any_order_equal_one_full_build(spark, awkward_data, tmp_path, monkeypatch):
+def test_job_versions_merged_in_any_order_equal_one_full_build(
+    spark, awkward_data, tmp_path, monkeypatch
+):
     rows = awkward_tables(seed=1)["board_responses"]
     first, second, third = (frame(spark, rows[start::3], RESPONSE) for start in range(3))
     history = versions.VersionHistory(spark, str(tmp_path))

@@ -14,24 +14,26 @@ from tests.made_up import AS_OF, day, frame, posting
 
 
 def row(job_id, internal_id, url, title, department, location, opened, closed, company="Acme"):
-    return job_id, internal_id, url, title, department, location, company, day(opened), day(closed)
+    """A posting whose dates are given as a month and day of 2024."""
+    dates = (text and day(f"2024-{text}") for text in (opened, closed))
+    return job_id, internal_id, url, title, department, location, company, *dates
 
 
 HISTORY = [
-    row(1, 11, "u1", "Analyst", "Data Science", "Cape Town, South Africa", "2024-01-10", "2024-01-12"),
-    row(1, 11, " u1 ", " Analyst", "database", "SOUTH AFRICA", "2024-01-10", "2024-01-12"),
-    row(2, 12, "u2", "Scientist", "Data", "Netherlands or South Africa", "2024-01-30", "2024-02-02"),
-    row(3, 13, "u3", "Developer", "engineering ops", "Amsterdam, Netherlands", "2024-02-10", "2024-02-01"),
-    row(4, 14, "u4", "Manager", "Production", "Remote", "2024-03-01", "2024-03-01"),
+    row(1, 11, "u1", "Analyst", "Data Science", "Cape Town, South Africa", "01-10", "01-12"),
+    row(1, 11, " u1 ", " Analyst", "database", "SOUTH AFRICA", "01-10", "01-12"),
+    row(2, 12, "u2", "Scientist", "Data", "Netherlands or South Africa", "01-30", "02-02"),
+    row(3, 13, "u3", "Developer", "engineering ops", "Amsterdam, Netherlands", "02-10", "02-01"),
+    row(4, 14, "u4", "Manager", "Production", "Remote", "03-01", "03-01"),
     row(4, 14, "u4", "Manager", "Product", "Remote", None, None),
-    row(5, 15, "u5", "Rep", "sales EMEA", "Remote", "2024-05-01", "2024-06-15"),
-    row(None, None, "", "  ", "", "", "2024-04-05", None, company=""),
-    row(None, 16, "u6", "Writer", "marketing", "Remote", None, "2024-03-20"),
-    row(-7, -17, "u7", "Planner", "OPERATIONS", "Berlin", "2024-02-28", "2024-03-01"),
+    row(5, 15, "u5", "Rep", "sales EMEA", "Remote", "05-01", "06-15"),
+    row(None, None, "", "  ", "", "", "04-05", None, company=""),
+    row(None, 16, "u6", "Writer", "marketing", "Remote", None, "03-20"),
+    row(-7, -17, "u7", "Planner", "OPERATIONS", "Berlin", "02-28", "03-01"),
 ]
 CURRENT = [
-    row(2, 12, "u2", "Scientist", "Data", "South Africa", "2024-05-20", None),
-    row(8, 18, "u8", "Architect", "Big Data", "Remote", "2024-06-01", None),
+    row(2, 12, "u2", "Scientist", "Data", "South Africa", "05-20", None),
+    row(8, 18, "u8", "Architect", "Big Data", "Remote", "06-01", None),
 ]
 
 
@@ -54,8 +56,8 @@ def test_cleaning_merges_variants_and_reopens_inverted_postings(views):
     assert_rows(
         clean.where("job_id IN (1, 3)"),
         [
-            row(1, 11, "u1", "Analyst", "Data", "South Africa", "2024-01-10", "2024-01-12"),
-            row(3, 13, "u3", "Developer", "Engineering", "Netherlands", "2024-02-10", None),
+            row(1, 11, "u1", "Analyst", "Data", "South Africa", "01-10", "01-12"),
+            row(3, 13, "u3", "Developer", "Engineering", "Netherlands", "02-10", None),
         ],
     )
 
@@ -170,7 +172,9 @@ def test_cleaning_again_or_repeating_rows_changes_nothing(spark, awkward_data):
 def test_the_views_add_up(spark, awkward_data):
     data = Dataset(spark, awkward_data)
     views = build_views(data.history(), data.current(), AS_OF)
-    total, still_open = views["roles_overview"].groupBy().sum("total_roles", "currently_open").first()
+    total, still_open = views["roles_overview"].groupBy().sum(
+        "total_roles", "currently_open"
+    ).first()
     (closed,) = views["mean_time_to_fill"].groupBy().sum("roles_closed").first()
     assert total == views["clean_postings"].count()
     assert still_open == views["open_roles"].count()

@@ -8,6 +8,7 @@ from hirelake.cli import inputs
 from hirelake.directory import REPORT_PACKAGES, queries_of
 from hirelake.jobs import database_load, ingest, merge, star_schema, stored_views
 from hirelake.jobs import refresh as layers
+from hirelake.jobs.export import export_postings, exports
 from hirelake.jobs.fetch import fetch_feeds
 from hirelake.jobs.quarantine import quarantine_postings
 from hirelake.jobs.sandbox import build_sandbox
@@ -16,7 +17,6 @@ from hirelake.operators.cleaning import combine
 from hirelake.operators.frames import union_all
 from hirelake.plans.master import job_master_records
 from hirelake.schema import RAW_CURRENT, RAW_HISTORY
-from hirelake.sources import csv_export
 from hirelake.sources.database import Database
 from hirelake.streaming import bronze, monitors, notices, views
 from hirelake.tracking.versions import VersionHistory
@@ -176,8 +176,8 @@ def sandbox(warehouse: Warehouse, fraction: float = 0.1, seed: int = 42) -> None
 
 
 def export_csv(warehouse: Warehouse) -> None:
-    """Export the cleaned postings as CSV files by opening year, under exports in the store."""
-    csv_export.write_export(warehouse.clean(), f"{warehouse.root}/exports")
+    """Export the cleaned postings as CSV files by opening year, and print their folder."""
+    print(export_postings(warehouse))
 
 
 def load_database(warehouse: Warehouse) -> None:
@@ -244,8 +244,9 @@ def stream(
 
 def list_unused(warehouse: Warehouse, keep: int = 2) -> None:
     """Print the data folders of older table versions and failed runs. Nothing is removed."""
-    for layer, name in warehouse.stored_tables():
-        for folder in warehouse.table(layer, name).unused_folders(keep):
+    tables = [warehouse.table(layer, name) for layer, name in warehouse.stored_tables()]
+    for table in (*tables, exports(warehouse)):
+        for folder in table.unused_folders(keep):
             print(folder)
 
 

@@ -32,6 +32,10 @@ MISSING_TOKENS = (
     "null",
 )
 
+# The options under which Spark's own CSV source quotes the same way: quotes are doubled and
+# backslashes are ordinary. Without the second, it drops a NUL character that stands beside a quote.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _STRAY_QUOTE = r'(?<=[^,\r\n])"'

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.dataset import DELIVERED_BY, STORED_ON, Dataset
 from hirelake.jobs import ingest, merge, quarantine, refresh, sandbox, star_schema, stored_views
 from hirelake.jobs.database_load import load_database
+from hirelake.jobs.export import export_postings
 from hirelake.operators.cleaning import tag_sources
 from hirelake.schema import RAW_CURRENT, RAW_HISTORY
 from hirelake.sources import csv_export
 from hirelake.sources.database import embedded_database
-from hirelake.storage.scratch import materialize, scratch_folder
+from hirelake.storage.scratch import materialize
 from hirelake.warehouse import BRONZE_TABLES, Warehouse
 
 _USUAL_HISTORY = timedelta(days=5 * 365)
@@ -111,9 +112,7 @@ def history_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_postings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned postings, exported as CSV and read back."""
-    folder = scratch_folder(spark)
-    csv_export.write_export(Dataset(spark, data_dir).clean(), folder)
-    return csv_export.read_export(spark, folder)
+    return csv_export.read_by_year(spark, export_postings(Dataset(spark, data_dir).warehouse()))
 
 
 def qa_sandbox_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,8 +92,9 @@ def row_counts(warehouse: Warehouse, relations: Sequence[str]) -> DataFrame:
         if not unreadable:
             raise
         raise UnreadableRelations(unreadable) from error
-    for layer, relation, rows in counts.collect():
-        log.info("%s %s has %d rows", layer, relation, rows)
+    sizes = dict(counts.select("relation_name", "row_count").collect())
+    for relation in relations:
+        log.info("%s %s has %d rows", RELATION_LAYERS[relation], relation, sizes[relation])
     return counts
 
 

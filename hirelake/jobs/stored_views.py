@@ -14,7 +14,7 @@ from hirelake.operators.joins import having_key_in
 from hirelake.plans import silver
 from hirelake.plans.views import VIEW_LAYERS, views_over_clean
 from hirelake.reports.summaries import monthly_job_sketches
-from hirelake.storage.keyed import REVISION, KeyedTable
+from hirelake.storage.revisions import REVISION, KeyedTable
 from hirelake.storage.scratch import materialize
 from hirelake.storage.versions import Snapshot, VersionedTable
 from hirelake.warehouse import Warehouse

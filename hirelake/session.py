@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Java 17 takes its default charset from the locale, and reading JSON needs UTF-8.
+    "spark.executorEnv.LC_ALL": "C.UTF-8",
     # Split a hot join partition even where a later step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",

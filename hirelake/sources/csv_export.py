@@ -4,40 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from hirelake.functions.csv_text import QUOTING
 from hirelake.schema import POSTING, POSTING_COLUMNS
 
 _YEAR = "open_year"
-_EXPORTED = StructType([*POSTING, StructField(_YEAR, IntegerType())])
+EXPORTED = StructType([*POSTING, StructField(_YEAR, IntegerType())])
 
-# RFC 4180: quotes are doubled, backslashes are ordinary, and white space is content.
+# As in RFC 4180, white space is content.
 DIALECT = {
+    **QUOTING,
     "header": True,
-    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "lineSep": "\n",
 }
 
 
-def write_export(postings: DataFrame, folder: str) -> None:
-    """Replace ``<folder>/postings_csv`` with the postings, in one subfolder per opening year.
+def write_by_year(postings: DataFrame, folder: str) -> None:
+    """Write the postings to a new folder, in one subfolder per opening year.
 
     Rows are not regrouped by year first, since that would leave a large year to a single task.
     """
-    (
-        postings.select(*POSTING_COLUMNS, F.year("open_date").alias(_YEAR))
-        .write.mode("overwrite")
-        .options(**DIALECT, partitionOverwriteMode="static")
-        .partitionBy(_YEAR)
-        .csv(_location(folder))
-    )
+    dated = postings.select(*POSTING_COLUMNS, F.year("open_date").alias(_YEAR))
+    dated.write.options(**DIALECT).partitionBy(_YEAR).csv(folder)
 
 
-def read_export(spark: SparkSession, folder: str) -> DataFrame:
+def read_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """The exported postings with their types, and the year of the folder that each lies in."""
-    reader = spark.read.schema(_EXPORTED).options(**DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(_location(folder))
-
-
-def _location(folder: str) -> str:
-    return f"{folder}/postings_csv"
+    reader = spark.read.schema(EXPORTED).options(**DIALECT, multiLine=True, mode="FAILFAST")
+    return reader.csv(folder)

@@ -24,6 +24,8 @@ _JOB = (
 _ANY_OBJECT = "struct<>"
 _ALL_FIELDS = "map<string, variant>"
 
+_NOT_UTF8 = "this JVM would garble accents in JSON; start it with LC_ALL=C.UTF-8 or use Java 21"
+
 
 def is_ok() -> Column:
     """Holds for a response that lists at least one job and can be loaded."""
@@ -41,27 +43,28 @@ def parse_responses(responses: DataFrame, job_type: str = _JOB) -> DataFrame:
 
     # Spark stops reading after the first JSON value. To notice anything behind it, the body is
     # parsed as the array [body, seal]: the seal comes second only if the body was a single value.
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
+    # Spark also decodes variants in the JVM's default charset, which the seal's accent tests.
+    digest = F.xxhash64(body).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"é'), digest, F.lit('"]')))
     answered = F.col("http_status") < FIRST_ERROR_STATUS
     parsed = evaluate_once(responses, {"document": F.when(answered, sealed)})
     parsed = evaluate_once(
-        parsed, {"jobs": F.try_variant_get("document", "$[0].jobs", f"array<{job_type}>")}
+        parsed, {"jobs": _part("$[0].jobs", f"array<{job_type}>"), "seal": _part("$[1]", "string")}
     )
 
-    is_whole = F.try_variant_get("document", "$[1]", "string").eqNullSafe(seal)
-    is_object = F.try_variant_get("document", "$[0]", _ANY_OBJECT).isNotNull()
-    no_jobs_field = F.try_variant_get("document", "$[0].jobs", "string").isNull()
+    seal = F.coalesce("seal", F.lit(""))
+    no_jobs_field = _part("$[0].jobs", "string").isNull()
     outcome = (
         F.when(F.isnull("http_status"), "no_answer")
         .when(~answered, "http_error")
-        .when(~is_whole | ~is_object, "invalid")
+        .when(~seal.endswith(digest) | _part("$[0]", _ANY_OBJECT).isNull(), "invalid")
+        .when(~seal.startswith("é"), F.raise_error(_NOT_UTF8))
         .when(F.isnull("jobs"), F.when(no_jobs_field, EMPTY).otherwise("invalid"))
         .when(F.exists("jobs", F.isnull), "invalid")
         .when(F.size("jobs") == 0, EMPTY)
         .otherwise(OK)
     )
-    return evaluate_once(parsed, {"outcome": outcome}).drop("body_text", "document")
+    return evaluate_once(parsed, {"outcome": outcome}).drop("body_text", "document", "seal")
 
 
 def outcomes(responses: DataFrame) -> DataFrame:
@@ -157,6 +160,10 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     )
 
 
+def _part(path: str, kind: str) -> Column:
+    return F.try_variant_get("document", path, kind)
+
+
 def _usable(parsed: DataFrame) -> DataFrame:
     kept = ("response_id", "board_id", "fetched_at", "jobs")
     return parsed.where(is_ok()).select(*kept).dropDuplicates(["response_id"])

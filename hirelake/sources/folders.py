@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hirelake.functions.csv_text import QUOTING
 from hirelake.storage import files
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -50,7 +51,7 @@ def read_list(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A list kept by hand, such as the boards, from a ``.csv`` file or else from Parquet."""
     reader = spark.read.schema(schema)
     if path.endswith(".csv"):
-        return reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+        return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST", **QUOTING)
     return reader.parquet(path)
 
 

@@ -100,7 +100,7 @@ def read_export(
     """
     mode = "FAILFAST" if strict else "PERMISSIVE"
     text = spark.read.csv(
-        path, header=True, escape='"', multiLine=multiline, enforceSchema=False, mode=mode
+        path, header=True, multiLine=multiline, enforceSchema=False, mode=mode, **csv_text.QUOTING
     )
     filled = {name: csv_text.replace_missing(F.col(name), "") for name in text.columns}
     return _typed(conform(text, _POSTING_TEXT).withColumns(filled), date_formats)

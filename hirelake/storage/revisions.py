@@ -1,11 +1,12 @@
-"""Tables that are updated key by key, writing only what changed."""
+"""Tables that are updated in numbered revisions, each of which writes only what changed."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.operators.frames import union_all
 from hirelake.operators.joins import lookup
 from hirelake.storage.versions import VersionedTable
 
@@ -13,12 +14,11 @@ REVISION = "revision"
 _REMOVED = "_removed"
 
 
-class KeyedTable:
-    """A table in which each numbered revision replaces all rows of the keys that it touches.
+class RevisedTable(ABC):
+    """Changes that are stored one revision at a time and merged when they are read.
 
-    A revision stores only those keys, and reading keeps each key's newest rows. Every
-    ``COMPACT_EVERY``-th write stores the whole table, so no read opens more folders than that.
-    Writing a revision a second time does nothing, which makes it safe to replay a micro-batch.
+    Every ``COMPACT_EVERY``-th write stores the whole table, so no read opens more folders than
+    that. Writing a revision a second time does nothing, so a micro-batch can be replayed.
     """
 
     COMPACT_EVERY = 16
@@ -35,20 +35,39 @@ class KeyedTable:
         """The number that follows the newest revision."""
         return self._log.next_version()
 
-    def upsert(self, revision: int, rows: DataFrame, touched: DataFrame | None = None) -> None:
-        """Replace the keys that occur in ``rows``. Keys only found in ``touched`` are removed."""
+    @abstractmethod
+    def _merge(self, parts: list[DataFrame], revision: int) -> DataFrame:
+        """The table after a revision, from a whole table and the changes that followed it."""
+
+    def _write(self, revision: int, changes: DataFrame) -> None:
         stored = self.revisions()
         if revision in stored:
             return
+        if stored and len(stored) % self.COMPACT_EVERY == 0:
+            changes = self._merge([*self._parts(stored), changes], revision)
+        self._log.commit(self._log.stage(changes), revision)
+
+    def _merged(self, through: int | None) -> DataFrame:
+        stored = [number for number in self.revisions() if through is None or number <= through]
+        if not stored:
+            raise FileNotFoundError(f"nothing has been stored in {self._log.path}")
+        return self._merge(self._parts(stored), stored[-1])
+
+    def _parts(self, stored: list[int]) -> list[DataFrame]:
+        last_whole = (len(stored) - 1) // self.COMPACT_EVERY * self.COMPACT_EVERY
+        return [self._log.read(number) for number in stored[last_whole:]]
+
+
+class KeyedTable(RevisedTable):
+    """A table in which a revision replaces all rows of the keys that it touches."""
+
+    def upsert(self, revision: int, rows: DataFrame, touched: DataFrame | None = None) -> None:
+        """Replace the keys that occur in ``rows``. Keys only found in ``touched`` are removed."""
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if touched is not None:
             removals = touched.select(*self.keys, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn(REVISION, F.lit(revision).cast("bigint"))
-        if stored and len(stored) % self.COMPACT_EVERY == 0:
-            changes = self._newest([*self._parts(stored), changes])
-            changes = changes.where(~F.col(_REMOVED) | (F.col(REVISION) == revision))
-        self._log.commit(self._log.stage(changes), revision)
+        self._write(revision, changes.withColumn(REVISION, F.lit(revision).cast("bigint")))
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows as they stood after a revision, by default the newest."""
@@ -56,10 +75,7 @@ class KeyedTable:
 
     def read_with_revisions(self, through: int | None = None) -> DataFrame:
         """As ``read``, with a column that tells which revision wrote each row."""
-        stored = [number for number in self.revisions() if through is None or number <= through]
-        if not stored:
-            raise FileNotFoundError(f"nothing has been stored in {self._log.path}")
-        return self._newest(self._parts(stored)).where(~F.col(_REMOVED)).drop(_REMOVED)
+        return self._merged(through).where(~F.col(_REMOVED)).drop(_REMOVED)
 
     def before(self, revision: int) -> DataFrame | None:
         """The rows as they stood before a revision, or None if there is no earlier one."""
@@ -77,16 +93,35 @@ class KeyedTable:
     def _changes(self, revision: int) -> DataFrame:
         return self._log.read(revision).where(F.col(REVISION) == revision)
 
-    def _parts(self, stored: list[int]) -> list[DataFrame]:
-        last_whole = (len(stored) - 1) // self.COMPACT_EVERY * self.COMPACT_EVERY
-        return [self._log.read(number) for number in stored[last_whole:]]
-
-    def _newest(self, parts: list[DataFrame]) -> DataFrame:
-        """Drop superseded rows. Only the keys of the small, later parts are aggregated."""
+    def _merge(self, parts: list[DataFrame], revision: int) -> DataFrame:
+        """Drop superseded rows and old removals. Only the small, later parts are aggregated."""
         whole, *later = parts
         if not later:
             return whole
-        changes = reduce(DataFrame.unionByName, later)
-        newest = changes.groupBy(self.keys).agg(F.max(REVISION).alias("_newest"))
-        rows = lookup(whole.unionByName(changes), newest, self.keys)
-        return rows.where(F.coalesce("_newest", REVISION) == F.col(REVISION)).drop("_newest")
+        newest = union_all(later).groupBy(self.keys).agg(F.max(REVISION).alias("_newest"))
+        stands = F.coalesce("_newest", REVISION) == F.col(REVISION)
+        matters = ~F.col(_REMOVED) | (F.col(REVISION) == revision)
+        return lookup(union_all(parts), newest, self.keys).where(stands & matters).drop("_newest")
+
+
+class CountTable(RevisedTable):
+    """A table of counts, to which a revision adds signed changes without reading anything.
+
+    A key is present for as long as its count in the ``size`` column is above zero.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], size: str):
+        super().__init__(spark, path, keys)
+        self._size = size
+
+    def add(self, revision: int, changes: DataFrame) -> None:
+        """Add each row's counts to those of its key."""
+        self._write(revision, changes)
+
+    def read(self) -> DataFrame:
+        """The counts after the newest revision."""
+        return self._merged(None)
+
+    def _merge(self, parts: list[DataFrame], revision: int) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in parts[0].columns if name not in self.keys)
+        return union_all(parts).groupBy(self.keys).agg(*sums).where(F.col(self._size) > 0)

@@ -9,14 +9,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hirelake.operators.frames import union_all
 from hirelake.operators.joins import having_key_in
 from hirelake.session import overriding
-from hirelake.storage.keyed import KeyedTable
-from hirelake.storage.scratch import cached
+from hirelake.storage.revisions import CountTable, KeyedTable, RevisedTable
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
@@ -64,11 +61,11 @@ class StreamingJob(ABC):
 
 
 class BatchwiseJob(StreamingJob):
-    """A streaming job that revises keyed tables. Revision 0 is for what precedes the stream."""
+    """A streaming job that revises its tables. Revision 0 is for what precedes the stream."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._tables: list[KeyedTable] = []
+        self._tables: list[RevisedTable] = []
 
     @abstractmethod
     def update(self, batch: DataFrame, revision: int) -> None:
@@ -79,8 +76,15 @@ class BatchwiseJob(StreamingJob):
 
     def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """Declare one of the job's tables."""
-        self._tables.append(KeyedTable(self.spark, f"{self.folder}/{name}", keys))
-        return self._tables[-1]
+        table = KeyedTable(self.spark, f"{self.folder}/{name}", keys)
+        self._tables.append(table)
+        return table
+
+    def counts(self, name: str, keys: Sequence[str], size: str) -> CountTable:
+        """Declare one of the job's tables of counts."""
+        table = CountTable(self.spark, f"{self.folder}/{name}", keys, size)
+        self._tables.append(table)
+        return table
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         revision = number + 1
@@ -97,12 +101,3 @@ def stored_for(
     """The rows that a table held before a revision, for the keys that occur in a batch."""
     stored = table.before(revision)
     return None if stored is None else having_key_in(stored, batch.select(*keys).distinct(), keys)
-
-
-def add_to_counts(table: KeyedTable, revision: int, changes: DataFrame, size: str) -> None:
-    """Add signed changes to a table of counts. A key is removed when its ``size`` falls to zero."""
-    sums = [F.sum(name).alias(name) for name in changes.columns if name not in table.keys]
-    with cached(changes):
-        stored = stored_for(table, revision, changes, table.keys)
-        totals = union_all([changes, stored]).groupBy(table.keys).agg(*sums)
-        table.upsert(revision, totals.where(F.col(size) > 0), touched=changes)

@@ -11,7 +11,7 @@ from hirelake.operators.frames import union_all
 from hirelake.operators.timeline import number_runs
 from hirelake.sources import feeds
 from hirelake.storage.scratch import cached
-from hirelake.streaming.base import BatchwiseJob, add_to_counts, stored_for
+from hirelake.streaming.base import BatchwiseJob, stored_for
 
 LATE_AFTER = timedelta(hours=24)
 BURST_GAP = timedelta(hours=1)
@@ -27,7 +27,7 @@ class FeedHealth(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.late = self.table("late", ["response_id"])
-        self._hours = self.table("hours", ["hour_start"])
+        self._hours = self.counts("hours", ["hour_start"], size="responses")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return feeds.audit_responses(source)
@@ -46,7 +46,7 @@ class FeedHealth(BatchwiseJob):
         )
         with cached(batch):
             self.late.upsert(revision, batch.where(late))
-            add_to_counts(self._hours, revision, hours, "responses")
+            self._hours.add(revision, hours)
 
     def read(self) -> DataFrame:
         return self._hours.read().drop("responses")

@@ -9,18 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hirelake.functions.dates import not_closed
 from hirelake.operators.cleaning import combine, normalize
-from hirelake.operators.frames import union_all
+from hirelake.operators.frames import having_values, union_all
 from hirelake.operators.joins import having_key_in
 from hirelake.plans import gold, silver
 from hirelake.schema import POSTING, POSTING_COLUMNS
 from hirelake.storage.scratch import cached
-from hirelake.streaming.base import (
-    UNTIL_CAUGHT_UP,
-    BatchwiseJob,
-    StreamingJob,
-    add_to_counts,
-    stored_for,
-)
+from hirelake.streaming.base import UNTIL_CAUGHT_UP, BatchwiseJob, StreamingJob, stored_for
 from hirelake.streaming.bronze import CurrentSnapshot
 
 
@@ -50,12 +44,12 @@ class RolesOverview(BatchwiseJob):
         self._history = silver.clean_postings(history)
         self._current = CurrentSnapshot(spark, f"{folder}/current", boards)
         self._open_history = self.table("open_history", POSTING_COLUMNS)
-        self._overview = self.table("overview", ["department", "location"])
+        self._overview = self.counts("overview", ["department", "location"], size="total_roles")
 
     def start(self, source: DataFrame, trigger: Mapping = UNTIL_CAUGHT_UP) -> StreamingQuery:
         # A listed job never has a close date, so it cannot equal a closed row of the history.
         self._open_history.upsert(0, self._history.where(not_closed()))
-        self._overview.upsert(0, gold.role_counts(self._history))
+        self._overview.add(0, gold.role_counts(self._history))
         return super().start(source, trigger)
 
     def update(self, batch: DataFrame, revision: int) -> None:
@@ -78,7 +72,7 @@ class RolesOverview(BatchwiseJob):
             )
             now, before = F.col("now"), F.col("now") - F.col("gain")
             counts = gold.role_counts(rows, (now > 0).cast("int") - (before > 0).cast("int"))
-            add_to_counts(self._overview, revision, counts, "total_roles")
+            self._overview.add(revision, counts)
 
     def read(self) -> DataFrame:
         return self._overview.read()
@@ -96,23 +90,26 @@ class MonthlyActivity(BatchwiseJob):
         super().__init__(spark, folder)
         self._as_of = as_of
         self._job_months = self.table("job_months", ["job_id"])
-        self._report = self.table("report", ["month_start"])
+        self._report = self.counts("report", ["month_start"], size="entries")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return normalize(source).select("job_id", "open_date", "close_date")
 
     def update(self, batch: DataFrame, revision: int) -> None:
-        with cached(gold.job_months(batch)) as arrived:
-            old = stored_for(self._job_months, revision, arrived, ["job_id"])
-            merged = union_all([arrived, old]).groupBy("job_id", "month_start")
-            self._job_months.upsert(revision, merged.agg(F.max("has_closed").alias("has_closed")))
-
-            changes = gold.activity_counts(self._job_months.written_by(revision), self._as_of)
-            if old is not None:
-                counted = gold.activity_counts(old, self._as_of)
-                negated = {name: -F.col(name) for name in counted.columns if name != "month_start"}
-                changes = changes.unionByName(counted.withColumns(negated))
-            add_to_counts(self._report, revision, changes, "entries")
+        # A month's "had_closed" is its "has_closed" before this batch, and null if it is new.
+        months = gold.job_months(batch).withColumn("had_closed", F.lit(None).cast("boolean"))
+        stored = stored_for(self._job_months, revision, batch, ["job_id"])
+        if stored is not None:
+            months = months.unionByName(stored.withColumn("had_closed", F.col("has_closed")))
+        flags = (F.max(name).alias(name) for name in ("has_closed", "had_closed"))
+        self._job_months.upsert(revision, months.groupBy("job_id", "month_start").agg(*flags))
+
+        after = self._job_months.written_by(revision)
+        before = having_values(after, "had_closed").withColumn("has_closed", F.col("had_closed"))
+        counted = gold.activity_counts(before, self._as_of)
+        negated = {name: -F.col(name) for name in counted.columns if name != "month_start"}
+        changes = [gold.activity_counts(after, self._as_of), counted.withColumns(negated)]
+        self._report.add(revision, union_all(changes))
 
     def read(self) -> DataFrame:
         return self._report.read().drop("entries")

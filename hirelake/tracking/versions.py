@@ -8,7 +8,7 @@ from hirelake.operators.frames import having_values
 from hirelake.operators.joins import having_key_in
 from hirelake.operators.sequences import with_next, with_sum_before
 from hirelake.sources.feeds import RESPONSE_ORDER
-from hirelake.storage.keyed import REVISION, KeyedTable
+from hirelake.storage.revisions import REVISION, KeyedTable
 from hirelake.storage.scratch import materialize
 from hirelake.tracking.sightings import JOB_KEY, first_listings
 

@@ -1,6 +1,10 @@
 """The command line, from plain files to reports."""
 
 import json
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -124,3 +128,18 @@ def test_a_failed_step_gives_exit_code_1_and_keeps_finished_loads(warehouse, inp
     assert run(warehouse, "refresh", **inputs) == 1
     assert warehouse.bronze(RAW_HISTORY).count() == 1
     assert warehouse.bronze(RAW_CURRENT).isEmpty()
+
+
+def test_a_jvm_that_would_garble_accents_loads_no_feed(inputs, tmp_path):
+    options = "--conf spark.ui.enabled=false --driver-java-options -Dfile.encoding=US-ASCII"
+    environment = {
+        "PYSPARK_SUBMIT_ARGS": f"{options} pyspark-shell",
+        "PYTHONPATH": str(Path(__file__).parents[1]),
+    }
+    command = [sys.executable, "-m", "hirelake", "ingest-current", "--store=store"]
+    command += [f"--{name}={inputs[name]}" for name in ("responses", "boards")]
+    finished = subprocess.run(
+        command, cwd=tmp_path, env=os.environ | environment, capture_output=True, timeout=300
+    )
+    assert finished.returncode == 1
+    assert b"would garble accents" in finished.stderr

@@ -1,20 +1,24 @@
-"""Stored views, the star schema, the quarantine and the sandbox."""
+"""Stored views, the star schema, the export, the quarantine and the sandbox."""
 
+import random
 from datetime import date
 from math import sqrt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from hirelake.dataset import Dataset
 from hirelake.jobs import star_schema, stored_views
+from hirelake.jobs.export import export_postings, exports
 from hirelake.jobs.quarantine import quarantine_postings
 from hirelake.jobs.queries import build_star_schema, qa_sandbox_sample
 from hirelake.jobs.sandbox import sample_jobs
 from hirelake.plans import gold
 from hirelake.plans.views import VIEW_LAYERS
 from hirelake.reports.queries import approx_jobs_opened
-from hirelake.schema import RAW_CURRENT, RAW_HISTORY
+from hirelake.schema import POSTING_COLUMNS, RAW_CURRENT, RAW_HISTORY
+from hirelake.sources.csv_export import read_by_year
 from hirelake.statements import statement
 from tests.comparing import assert_rows, assert_same, rows_of, run_sql
 from tests.made_up import AS_OF, frame, posting
@@ -90,6 +94,31 @@ def test_a_fact_must_find_exactly_one_dimension_row(spark, location_keys):
         star_schema.check_keys(tables)
 
 
+def test_a_second_export_holds_no_stale_year_and_touches_no_other_file(warehouse):
+    load(warehouse, [posting(1, "2020-01-01"), posting(2, None)], [])
+    first = export_postings(warehouse)
+    load(warehouse, [posting(3, title='a "b", c')], [])
+    folder = export_postings(warehouse)
+
+    assert exports(warehouse).snapshot().location == folder
+    (file,) = Path(folder.removeprefix("file:")).rglob("*.csv")
+    assert file.parent.name == "open_year=2024"
+    assert file.read_text().splitlines() == [
+        ",".join(POSTING_COLUMNS),
+        '3,1,https://jobs.example/1,"a ""b"", c",Plant,Leeds,Acme,2024-01-10,',
+    ]
+    assert read_by_year(warehouse.spark, first).count() == 2
+
+
+def test_any_text_survives_an_export(spark, warehouse):
+    # Deliberately garbled text, made up for the test.
+    draw, alphabet = random.Random(6), 'a ,"\n\r\\\t#\0\ufeff\uffff🚀'
+    titles = ["".join(draw.choices(alphabet, k=draw.randint(1, 5))) for _ in range(2000)]
+    load(warehouse, [posting(number, title=title) for number, title in enumerate(titles)], [])
+    exported = read_by_year(spark, export_postings(warehouse))
+    assert_same(exported.drop("open_year"), warehouse.clean())
+
+
 def test_every_raw_row_is_either_faultless_or_in_quarantine(spark, awkward_data):
     data = Dataset(spark, awkward_data)
     warehouse = data.warehouse()

@@ -8,10 +8,10 @@ import random
 
 import pytest
 
-from hirelake.schema import BOARD, DELIVERY, POSTING_COLUMNS, RESPONSE, SchemaMismatch
-from hirelake.sources import csv_export, feeds, folders, history_csv
+from hirelake.schema import BOARD, DELIVERY, RESPONSE, SchemaMismatch
+from hirelake.sources import feeds, folders, history_csv
 from tests.comparing import assert_rows, assert_same
-from tests.made_up import at, day, delivery, frame, posting, response
+from tests.made_up import at, day, delivery, frame, response
 
 
 def deliveries(spark, *texts: str):
@@ -167,19 +167,3 @@ def test_saved_json_files_are_responses(spark, tmp_path):
     boards = frame(spark, [(2, "Acme", "https://boards.example/2")], BOARD)
     jobs = feeds.listed_jobs(folders.read_responses(spark, str(tmp_path)), boards)
     assert_rows(jobs.select("job_id", "company_name"), [(5, "Acme")])
-
-
-def test_a_second_export_leaves_no_stale_year_and_no_other_file_is_touched(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    csv_export.write_export(
-        frame(spark, [posting(1, "2020-01-01"), posting(2, None)]), str(tmp_path)
-    )
-    csv_export.write_export(frame(spark, [posting(3, title='a "b", c')]), str(tmp_path))
-
-    (file,) = tmp_path.rglob("*.csv")
-    assert file.parent.name == "open_year=2024"
-    assert file.read_text().splitlines() == [
-        ",".join(POSTING_COLUMNS),
-        '3,1,https://jobs.example/1,"a ""b"", c",Plant,Leeds,Acme,2024-01-10,',
-    ]
-    assert (tmp_path / "notes.txt").exists()

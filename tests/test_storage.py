@@ -6,7 +6,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.storage.keyed import KeyedTable
+from hirelake.storage.revisions import KeyedTable
 from hirelake.storage.scratch import materialize
 from hirelake.storage.versions import VersionedTable
 from tests.comparing import assert_rows

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from hirelake.dataset import Dataset
 from hirelake.schema import BOARD, DELIVERY, POSTING, RESPONSE
 from hirelake.statements import statement
-from hirelake.storage.keyed import KeyedTable
+from hirelake.storage.revisions import RevisedTable
 from hirelake.storage.versions import VersionedTable
 from hirelake.streaming import bronze, monitors, notices, views
 from hirelake.streaming.arrivals import watch_folder
@@ -122,7 +122,7 @@ def test_repeated_and_outdated_responses_write_no_rows(spark, tmp_path):
 
 
 def test_a_role_stays_in_the_overview_while_any_board_lists_it(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(RevisedTable, "COMPACT_EVERY", 2)
     landing = Landing(spark, tmp_path, RESPONSE)
     job = views.RolesOverview(
         spark, str(tmp_path / "job"), frame(spark, []), frame(spark, [], BOARD)

@@ -1,9 +1,12 @@
 """What each subcommand does: open the inputs that it was given, and run a job on the warehouse."""
 
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from hirelake.cli import inputs
 from hirelake.directory import REPORT_PACKAGES, queries_of
 from hirelake.jobs import database_load, ingest, merge, star_schema, stored_views
@@ -22,6 +25,8 @@ from hirelake.streaming import bronze, monitors, notices, views
 from hirelake.tracking.versions import VersionHistory
 from hirelake.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 REPORTS = queries_of(*REPORT_PACKAGES)
 
 # Each streaming job with the reader of its source, and the bronze table that it can stand for.
@@ -236,10 +241,8 @@ def stream(
     arriving = union_all(open_source(warehouse, folder, streaming=True) for folder in source)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     running.start(arriving, trigger).awaitTermination()
-    if publish and bronze_table:
-        warehouse.replace_bronze(bronze_table, combine(running.read()))
-    elif publish:
-        warehouse.table("live", job).replace(running.read())
+    if publish:
+        _publish(warehouse, job, bronze_table, running.read())
 
 
 def list_unused(warehouse: Warehouse, keep: int = 2) -> None:
@@ -250,6 +253,15 @@ def list_unused(warehouse: Warehouse, keep: int = 2) -> None:
             print(folder)
 
 
+def _publish(warehouse: Warehouse, job: str, bronze_table: str | None, rows: DataFrame) -> None:
+    if bronze_table is None:
+        warehouse.table("live", job).replace(rows)
+    elif rows.isEmpty():
+        log.warning("the stream has no usable rows; %s keeps its own", bronze_table)
+    else:
+        warehouse.replace_bronze(bronze_table, combine(rows))
+
+
 def _version_history(warehouse: Warehouse) -> VersionHistory:
     return VersionHistory(warehouse.spark, warehouse.path("marts", "job_versions"))
 

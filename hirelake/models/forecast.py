@@ -33,35 +33,15 @@ def forecast_openings(jobs: DataFrame, start: date, as_of: date | None = None) -
     ``actual_jobs`` is shown for the months that had ended by ``as_of``.
     """
     first_month = month_number(F.lit(start))
-    month = F.col("month")
-    group, same_month = Window.partitionBy("department_group"), Window.partitionBy("month")
-    same_season = Window.partitionBy(F.pmod(month, F.lit(_YEAR)))
-
-    def fitted(series: Column) -> Column:
-        slope = F.regr_slope(series, month).over(group)
-        return F.regr_intercept(series, month).over(group) + slope * month
-
-    busy = F.col("all_groups") > _STRAY_SHARE * F.avg("all_groups").over(group)
-    learned_from = (month < 0) & (month >= F.min(F.when(busy, month)).over(group))
-    expected = F.when(F.isnotnull("seen"), F.greatest(fitted(F.col("seen")), F.lit(0.0)))
-    season = F.try_divide(F.sum("seen").over(same_season), F.sum("expected").over(same_season))
-    level = F.try_divide("seen", "season")
-    trend = (fitted(level) + F.expm1(fitted(F.log1p(level)))) / 2
-    long_enough = F.count("seen").over(group) >= 2 * _YEAR
-    forecast = F.coalesce(F.when(long_enough, F.col("season") * trend), F.avg("seen").over(group))
-    has_ended = first_month + month < month_number(today(as_of))
+    month = first_month + F.col("month")
+    history = _with_seen_jobs(_monthly_counts(jobs, first_month))
     return (
-        _monthly_counts(jobs, first_month)
-        .withColumn("all_groups", F.sum(F.when(month < 0, F.col("jobs"))).over(same_month))
-        .withColumn("seen", F.when(learned_from, F.col("jobs")))
-        .withColumn("expected", expected)
-        .withColumn("season", season)
-        .withColumn("forecast_jobs", F.greatest(forecast, F.lit(0.0)))
-        .where(month >= 0)
+        _with_forecast(_with_season(history))
+        .where(F.col("month") >= 0)
         .select(
             "department_group",
-            month_from_number(first_month + month).alias("month_start"),
-            F.when(has_ended, F.col("jobs")).alias("actual_jobs"),
+            month_from_number(month).alias("month_start"),
+            F.when(month < month_number(today(as_of)), F.col("jobs")).alias("actual_jobs"),
             "forecast_jobs",
         )
     )
@@ -81,3 +61,39 @@ def _monthly_counts(jobs: DataFrame, first_month: Column) -> DataFrame:
     )
     months = opened.unionByName(calendar).groupBy("department_group", "month")
     return months.agg(F.sum("jobs").alias("jobs"))
+
+
+def _with_seen_jobs(counts: DataFrame) -> DataFrame:
+    """Add ``seen``: the jobs of the months to learn from, which begin with the first busy one."""
+    month, total = F.col("month"), F.col("all_groups")
+    past_jobs = F.when(month < 0, F.col("jobs"))
+    is_busy = total > _STRAY_SHARE * _of_group(F.avg(total))
+    first_busy = _of_group(F.min(F.when(is_busy, month)))
+    totals = counts.withColumn("all_groups", F.sum(past_jobs).over(Window.partitionBy(month)))
+    return totals.withColumn("seen", F.when(month >= first_busy, past_jobs))
+
+
+def _with_season(history: DataFrame) -> DataFrame:
+    """Add ``season``: a calendar month's jobs relative to those that straight lines predict."""
+    expected = F.when(F.isnotnull("seen"), F.greatest(_straight_line(F.col("seen")), F.lit(0.0)))
+    same_season = Window.partitionBy(F.pmod("month", F.lit(_YEAR)))
+    season = F.try_divide(F.sum("seen").over(same_season), F.sum("expected").over(same_season))
+    return history.withColumn("expected", expected).withColumn("season", season)
+
+
+def _with_forecast(history: DataFrame) -> DataFrame:
+    level = F.try_divide("seen", "season")
+    trend = (_straight_line(level) + F.expm1(_straight_line(F.log1p(level)))) / 2
+    seasonal = F.when(_of_group(F.count("seen")) >= 2 * _YEAR, F.col("season") * trend)
+    forecast = F.coalesce(seasonal, _of_group(F.avg("seen")))
+    return history.withColumn("forecast_jobs", F.greatest(forecast, F.lit(0.0)))
+
+
+def _straight_line(series: Column) -> Column:
+    slope = _of_group(F.regr_slope(series, "month"))
+    return _of_group(F.regr_intercept(series, "month")) + slope * F.col("month")
+
+
+def _of_group(aggregate: Column) -> Column:
+    """An aggregate over the 72 months of the row's department group."""
+    return aggregate.over(Window.partitionBy("department_group"))

@@ -1,5 +1,7 @@
 """Row-by-row cleaning of postings. Nothing here shuffles, and all of it works on streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,15 +38,18 @@ def tag_sources(history: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def normalize(postings: DataFrame) -> DataFrame:
+def normalize(
+    postings: DataFrame,
+    departments: Sequence[str] = MAIN_DEPARTMENTS,
+    countries: Sequence[str] = MAIN_COUNTRIES,
+) -> DataFrame:
     """Strip text, give departments and locations their standard names, and repair dates."""
     stripped = postings.withColumns({name: blank_to_null(F.col(name)) for name in TEXT_COLUMNS})
-    departments = {name: name for name in MAIN_DEPARTMENTS}
-    countries = {name: name for name in MAIN_COUNTRIES}
+    prefixes, phrases = ({name: name for name in names} for names in (departments, countries))
     return stripped.withColumns(
         {
-            "department": canonical_prefix(F.col("department"), departments),
-            "location": canonical_contains(F.col("location"), countries),
+            "department": canonical_prefix(F.col("department"), prefixes),
+            "location": canonical_contains(F.col("location"), phrases),
             "close_date": repair_close(F.col("open_date"), F.col("close_date")),
         }
     )

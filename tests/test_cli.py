@@ -78,6 +78,15 @@ def test_streams_pick_up_plain_files_and_publish_their_result(spark, warehouse,
     assert_rows(alerts.select("job_id", "alert"), [(2, "new")])
 
 
+def test_a_stream_of_refused_files_does_not_empty_the_bronze_table(warehouse, inputs, tmp_path):
+    (tmp_path / "refused").mkdir()
+    (tmp_path / "refused" / "bad.csv").write_text("salary\n1\n")
+    assert run(warehouse, "ingest-history", history=inputs["history"]) == 0
+    options = {"job": "history_files", "source": str(tmp_path / "refused")}
+    assert run(warehouse, "stream", "--publish", **options) == 0
+    assert warehouse.bronze(RAW_HISTORY).count() == 1
+
+
 def test_whatever_a_command_stores_can_be_read_by_name(spark, warehouse, inputs, capsys):
     history = inputs.pop("history")
     commands = [

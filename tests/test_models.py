@@ -16,6 +16,7 @@ from hirelake.models.role_families import role_families
 from hirelake.models.rule_suggestions import suggest_rules
 from hirelake.models.segments import segment_companies
 from hirelake.models.unusual import unusual_postings
+from hirelake.plans.silver import posting_anomalies
 from hirelake.schema import LABEL_RULE
 from hirelake.storage.scratch import materialize
 from tests.comparing import assert_rows, assert_same
@@ -224,3 +225,27 @@ def test_awkward_rows_give_finite_figures(spark, awkward_data, query):
     figures = [row[-1] for row in result.collect()]
     assert figures
     assert all(0 <= figure < np.inf for figure in figures)
+
+
+def test_every_awkward_title_gets_one_family_and_the_sizes_add_up(spark, awkward_data):
+    titles = Counter(job.title for job in Dataset(spark, awkward_data).jobs().collect())
+    del titles[None]
+    found = queries.discover_role_families(spark, awkward_data).collect()
+    assert sorted((title.title, title.jobs) for title in found) == sorted(titles.items())
+    for title in found:
+        family = [other for other in found if other.role_family == title.role_family]
+        assert title.family_jobs == sum(member.jobs for member in family)
+
+
+def test_on_awkward_rows_only_uncovered_spellings_get_suggestions(spark, awkward_data):
+    rules = frame(spark, [(1, "location", "prefix", "netherlands or", "Abroad")], LABEL_RULE)
+    suggested = suggest_rules(Dataset(spark, awkward_data).raw(), rules)
+    assert_rows(suggested.select("match_value", "canonical_name"), [("netherlands", "Abroad")])
+
+
+def test_on_awkward_rows_only_faultless_postings_are_scored(spark, awkward_data):
+    clean = Dataset(spark, awkward_data).clean()
+    scored = unusual_postings(clean, min_bits=1).select(clean.columns)
+    faultless = clean.subtract(posting_anomalies(clean, AS_OF).select(clean.columns))
+    assert not scored.isEmpty()
+    assert scored.exceptAll(faultless).isEmpty()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.frames import having_values, latest, row_differences, tally, union_all
-from hirelake.operators.joins import lacking_key_in, lookup, salted_lookup
+from hirelake.operators.joins import lacking_key_in, lookup, skewed_lookup
 from hirelake.schema import POSTING_COLUMNS, RAW_CURRENT, RAW_HISTORY
 from hirelake.sources.feeds import RESPONSE_ORDER
 from hirelake.storage.scratch import materialize
@@ -63,7 +63,7 @@ def audit_reload(warehouse: Warehouse, name: str, old_version: int, new_version:
 
 def _other_jobs(target: DataFrame, source: DataFrame) -> DataFrame:
     """The target's rows of the jobs that the source lacks. One job may have most of them."""
-    return salted_lookup(target, source.select("job_id").distinct(), ["job_id"], "left_anti")
+    return skewed_lookup(target, source.select("job_id").distinct(), ["job_id"], "left_anti")
 
 
 def _commit(

@@ -16,6 +16,14 @@ def union_all(frames: Iterable[DataFrame | None]) -> DataFrame:
     return reduce(DataFrame.unionByName, (frame for frame in frames if frame is not None))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the frame's own."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def having_values(rows: DataFrame, *names: str) -> DataFrame:
     """The rows in which none of the columns is null. Unlike ``dropna``, this reaches the scan."""
     return rows.where(reduce(and_, map(F.isnotnull, names)))

@@ -85,13 +85,18 @@ def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         nodes, first, places = np.unique(ends, return_index=True, return_inverse=True)
         by_draw = np.argsort(draws[first])
         nodes, (a, b) = nodes[by_draw], np.argsort(by_draw)[places].reshape(2, -1)
+        yield pa.record_batch({"node": nodes, "into": nodes[lowest_connected(len(nodes), a, b)]})
 
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "into": nodes[root]})
+
+@runs_on_executors
+def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``size - 1``, the lowest that the edges connect it to."""
+    root = np.arange(size)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:

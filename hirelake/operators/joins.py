@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Only the commonest so many keys are salted. Any other has less than one in so many of the rows.
-_HOT_KEYS = 1000
-_ROWS_PER_SALT = 500
-_MAX_SALTS = 10_000
+# Only the commonest so many keys count as hot. Any other has less than one in so many of the rows.
+_HOT_KEYS = 10_000
+_HOT_FROM_ROWS = 200
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -24,26 +23,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def salted_lookup(
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The commonest keys and their ``key_rows``: a broadcast list of a fixed greatest length."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
+    common = counts.where(F.col("key_rows") > _HOT_FROM_ROWS)
+    return F.broadcast(common.orderBy(F.desc("key_rows"), *keys).limit(_HOT_KEYS))
+
+
+def skewed_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """A ``lookup`` for keys that are known to be lopsided, balanced whatever the session settings.
 
-    One more pass over the key columns finds the hot keys. Their rows are spread by a hash, and
-    their entries in the table are repeated to match. The broadcast list has a fixed greatest size.
+    Rows with a hot key stay where they are and get their entry from a broadcast, so even exact
+    repeats cannot pile up in one task. Only the other rows are shuffled. The rows are read three
+    times, once for their keys alone, so they should be stored rather than computed.
     """
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = F.broadcast(
-        counts.where(F.col("_rows") > _ROWS_PER_SALT)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(_HOT_KEYS)
-    )
-    needed = F.ceil(F.coalesce("_rows", F.lit(1)) / _ROWS_PER_SALT)
-    salts = F.least(needed, F.lit(_MAX_SALTS))
-    spread = lookup(rows, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    copies = lookup(table, hot, keys).withColumn("_salt", every_salt)
-    return lookup(spread.drop("_rows"), copies.drop("_rows"), [*keys, "_salt"], how).drop("_salt")
+    hot = hot_keys(rows, keys)
+    entries = F.broadcast(having_key_in(table, hot, keys))
+    in_place = lookup(having_key_in(rows, hot, keys), entries, keys, how)
+    return in_place.unionByName(lookup(lacking_key_in(rows, hot, keys), table, keys, how))
 
 
 def having_key_in(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from hirelake.functions import quality_rules
 from hirelake.functions.dates import not_closed, open_as_of, today
 from hirelake.operators.cleaning import label_missing, normalize
 from hirelake.operators.frames import having_values
-from hirelake.operators.joins import lookup, salted_lookup
+from hirelake.operators.joins import lookup, skewed_lookup
 from hirelake.schema import POSTING_COLUMNS, RAW_HISTORY
 
 
@@ -88,7 +88,7 @@ def conflicts(clean: DataFrame) -> DataFrame:
     with_several_rows = rows.groupBy("job_id").count().where(F.col("count") > 1)
     compared = [name for name in POSTING_COLUMNS if name != "job_id"]
     return (
-        salted_lookup(rows, with_several_rows, ["job_id"], "left_semi")
+        skewed_lookup(rows, with_several_rows, ["job_id"], "left_semi")
         .withColumns({name: F.col(name).cast("string") for name in compared})
         .unpivot("job_id", compared, "column_name", "value")
         .groupBy("job_id", "column_name")

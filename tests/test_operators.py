@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.frames import conform, latest
 from hirelake.operators.graph import connected_components, follow_to_roots
-from hirelake.operators.joins import lacking_key_in, lookup, salted_lookup
+from hirelake.operators.joins import lacking_key_in, lookup, skewed_lookup
 from hirelake.operators.percentiles import exact_percentiles
 from hirelake.operators.sequences import with_next, with_sum_before
 from hirelake.operators.similarity import similar_spellings
@@ -40,7 +40,7 @@ def test_salting_does_not_change_a_lookup(spark, how):
     keys = [None] * 1200 + [1] * 2600 + [2] * 700 + [3, 4]
     rows = frame(spark, list(enumerate(keys)), "number int, key bigint")
     table = frame(spark, [(None, "none"), (1, "hot"), (3, "rare")], "key bigint, name string")
-    assert_same(salted_lookup(rows, table, ["key"], how), lookup(rows, table, ["key"], how))
+    assert_same(skewed_lookup(rows, table, ["key"], how), lookup(rows, table, ["key"], how))
 
 
 def test_latest_keeps_the_nulls_of_the_winning_row(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hirelake.dataset import Dataset
 from hirelake.directory import queries_of
 from hirelake.operators.fill import fill_open_dates
-from hirelake.operators.joins import salted_lookup
+from hirelake.operators.joins import skewed_lookup
 from hirelake.plans import queries as views
 from hirelake.session import overriding
 from hirelake.sources import history_csv
@@ -89,4 +89,4 @@ def test_no_task_fills_all_rows_of_a_huge_job(spark, hot_job):
 def test_salting_spreads_a_huge_job_without_adaptive_execution(spark):
     jobs = spark.range(5000).toDF("job_id")
     with overriding(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
-        assert largest_share(salted_lookup(lopsided(spark, 7), jobs, ["job_id"], "left_semi")) < 0.1
+        assert largest_share(skewed_lookup(lopsided(spark, 7), jobs, ["job_id"], "left_semi")) < 0.1

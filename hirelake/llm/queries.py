@@ -3,14 +3,27 @@
 Bulky results such as token ids are reported by their digests, so that runs can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import bpe, exact_dedup, simhash, token_files
+from hirelake.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    html_extraction,
+    language,
+    pii,
+    quality,
+    simhash,
+    token_files,
+    toxicity,
+)
 from hirelake.llm.corpus import (
     ENGLISH_TOKENIZER,
     MULTILINGUAL_RANKS,
     Corpus,
+    label_held_out,
+    language_held_out,
     tokenizer_file,
 )
 from hirelake.storage.scratch import scratch_folder
@@ -18,6 +31,65 @@ from hirelake.storage.scratch import scratch_folder
 END_OF_DOCUMENT = 2
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each page, its main text and that text's length."""
+    texts = html_extraction.extract_main_text(Corpus(spark, data_dir).pages())
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the language that filters learned from two thirds of them give it."""
+    documents = Corpus(spark, data_dir).documents()
+    model = language.fit_languages(documents.where(~language_held_out()))
+    return documents.select("doc_id", language.identify_language(model).alias("found")).select(
+        "doc_id",
+        language_held_out().alias("held_out"),
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the probability that it is good, and whether that is enough to keep it."""
+    corpus = Corpus(spark, data_dir)
+    model = quality.fit_quality(corpus.documents(), corpus.training_labels("quality"))
+    scored = corpus.documents().select("doc_id", quality.quality_score(model).alias("score"))
+    return scored.select(*_prediction(quality.MIN_QUALITY))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the probability that it is toxic, judged overall and for its language."""
+    corpus = Corpus(spark, data_dir)
+    documents, labels = corpus.documents(), corpus.training_labels("toxic")
+    judged = toxicity.flag_toxic(documents, labels, toxicity.fit_toxicity(documents, labels))
+    return judged.select(*_prediction(toxicity.DEFAULT_THRESHOLD), "threshold", "flagged")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its personal data: counts and a digest of known formats, and all spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return pii.find_personal_data(Corpus(spark, data_dir).documents()).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in pii.FORMATS),
+        F.sha2(listed(of_kind(*pii.FORMATS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of a document and a benchmark item that it gives away, with the evidence."""
+    corpus = Corpus(spark, data_dir)
+    items = decontamination.questions_and_answers(corpus.test_items())
+    return decontamination.find_contamination(corpus.documents(), items)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of its exact copies stays, and the digest of the compared text."""
     digest = {"text_sha256": F.sha2(exact_dedup.normalized_text(), 256)}
@@ -54,3 +126,8 @@ def token_file_round_trip(
     token_files.write_token_files(documents, tokenizer, folder, END_OF_DOCUMENT)
     stored = token_files.read_token_files(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _prediction(threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", label_held_out().alias("held_out"), "score", predicted.alias("predicted")]

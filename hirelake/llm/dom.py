@@ -63,7 +63,6 @@ def parse_page(html: str) -> Block:
     # The standard parser refuses unknown marked sections, which browsers take for comments.
     reader.feed(html.replace("<![", "<!"))
     reader.close()
-    reader.end_text()
     return reader.open[0][1]
 
 
@@ -100,17 +99,23 @@ class _Reader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS and self.open[-1][1]:
-            self.end_text()
+            self._end_text()
         while self.n_open.get(tag):
             last, block = self.open[-1]
             if block and block is not self.open[-2][1]:
-                self.end_text()
+                self._end_text()
             self.open.pop()
             self.n_open[last] -= 1
             if last == tag:
                 break
 
-    def end_text(self) -> None:
+    def close(self) -> None:
+        super().close()
+        while len(self.open) > 1:
+            self.handle_endtag(self.open[-1][0])
+        self._end_text()
+
+    def _end_text(self) -> None:
         """Make a block of the text that was read since the last boundary."""
         if text := " ".join("".join(self.pieces).split()):
             leaf = Block("", "", 0, text, min(self.link_chars, len(text)), [])
@@ -122,7 +127,7 @@ class _Reader(HTMLParser):
             self.handle_endtag(block.tag)
 
     def _begin(self, parent: Block, tag: str, given: dict, furniture: int) -> Block:
-        self.end_text()
+        self._end_text()
         if len(self.open) > _MAX_DEPTH:
             return parent
         names = (given.get("class") or given.get("id") or "").split()

@@ -18,6 +18,7 @@ from hirelake.llm.dom import HEADINGS, Block
 _PROSE_TAGS = (HEADINGS - {"h1"}) | {"", "p", "pre", "blockquote", "li", "dt", "dd"}
 _LIST_FROM = 8
 _PROSE = ("", "")
+_PARTS_OF_ARTICLES = _PROSE_TAGS | {"h1", "ul", "ol", "dl", "figure"}
 # Long rows of children are aligned in windows, which keeps the time in proportion to their length.
 _WINDOW = 64
 
@@ -60,6 +61,11 @@ class Slot:
         below = (child.chars for child in self.children if not child.is_furniture)
         return tuple(map(sum, zip((*self.own_chars, self.link_chars), *below, strict=True)))
 
+    @property
+    def varies(self) -> bool:
+        """Whether most of the text differs from page to page."""
+        return self.chars[0] > self.chars[1]
+
     @cached_property
     def weight(self) -> float:
         """The text that an average page has here, in which links and constants count for little."""
@@ -171,28 +177,25 @@ def _article(node: Node) -> Iterator[str]:
     while node.label[0] != "article" and (inner := _dominant_child(node)):
         node = inner
     # Where most of the article is constant, the pages are copies and prove nothing.
-    varying, constant, _ = node.slot.chars
-    return _texts(node, drop_constants=varying > constant, drop_links=node.label[0] != "article")
+    return _texts(node, drop_constants=node.slot.varies, drop_links=node.label[0] != "article")
 
 
 def _dominant_child(node: Node) -> Node | None:
-    """The child that holds the article, unless a headline or a like sibling belongs to it too."""
+    """The child that holds the article, unless a headline, prose or a twin beside it does too."""
     children = [child for row in node.rows for child in row if not child.slot.is_furniture]
     marked = [child for child in children if child.slot.tags & {"main", "article"}]
     best = max(marked or children, key=lambda child: child.slot.weight, default=None)
-    if not best or best.label == _PROSE or best.label[0] in _PROSE_TAGS or len(best.blocks) > 1:
+    if not best or best.label[0] in _PARTS_OF_ARTICLES or len(best.blocks) > 1:
         return None
-    others = [child for child in children if child is not best]
-    total = sum(child.slot.weight for child in children)
     if marked and ("main" in best.slot.tags or "h1" in best.slot.tags):
         return best
-    continued = best.label != ("div", "") and any(other.label == best.label for other in others)
-    headed = "h1" not in best.slot.tags and any(
-        "h1" in other.slot.tags and other.slot.chars[0] > other.slot.chars[1] for other in others
-    )
-    is_part = best.label[0] in {"h1", "ul", "ol", "dl", "figure"}
-    dominant = best.slot.weight >= _DOMINANT_SHARE * total
-    return best if dominant and not (continued or headed or is_part) else None
+
+    others = [child.slot for child in children if child is not best and child.slot.varies]
+    continuing = {_PROSE, best.label} - {("div", "")} if len(marked) != 1 else set()
+    continued = any(other.label in continuing for other in others)
+    headed = "h1" not in best.slot.tags and any("h1" in other.tags for other in others)
+    dominant = best.slot.weight >= _DOMINANT_SHARE * sum(child.slot.weight for child in children)
+    return best if dominant and not (continued or headed) else None
 
 
 def _texts(node: Node, drop_constants: bool, drop_links: bool) -> Iterator[str]:
@@ -201,8 +204,10 @@ def _texts(node: Node, drop_constants: bool, drop_links: bool) -> Iterator[str]:
             yield block.text
         for child in row:
             varying, constant, linked = child.slot.chars
-            template = constant > 9 * varying and len(child.slot.pages) >= _MIN_WITNESSES
-            menu = linked > 0.9 * (varying + constant) and child.label[0] != "h1"
-            if not (child.slot.is_furniture or template and drop_constants or menu and drop_links):
-                whole = child.label[0] in {"", "h1", "table"}
-                yield from _texts(child, drop_constants and not whole, drop_links and not whole)
+            nearly_all = 0.9 * (varying + constant)
+            is_template = constant > nearly_all and len(child.slot.pages) >= _MIN_WITNESSES
+            unwanted = (drop_constants and is_template) or (drop_links and linked > nearly_all)
+            if child.slot.is_furniture or (unwanted and child.label[0] != "h1"):
+                continue
+            sifted = child.label[0] not in {"", "h1", "table"}
+            yield from _texts(child, drop_constants and sifted, drop_links and sifted)

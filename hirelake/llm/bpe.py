@@ -199,6 +199,20 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(decode_ids, "binary")(ids)
 
 
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of a text's ``ids`` and of the bytes ``decoded`` from them, to check a vocabulary.
+
+    It needs one Python process per task, where ``decode`` on top of ``encode`` needs two.
+    """
+    classes = pretoken_classes()
+
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in encode_by_pretoken(batches, classes, vocabulary.encode):
+            yield pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
+
+    return F.arrow_udf(encode_and_decode, "ids array<int>, decoded binary")(whole_text(text))
+
+
 def _without_overlaps(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
     """Of pairs that overlap in a chain, as in "aaaa", every other one from the left."""
     overlapping = np.append(False, firsts[1:] == seconds[:-1])

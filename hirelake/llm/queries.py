@@ -108,11 +108,11 @@ def bpe_round_trip(
     """For each document, its number of tokens and digests of the ids and of their decoding."""
     vocabulary = bpe.read_vocabulary(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
     documents = Corpus(spark, data_dir).documents()
-    return documents.select("doc_id", bpe.encode("text", vocabulary).alias("ids")).select(
+    return documents.select("doc_id", bpe.round_trip("text", vocabulary).alias("trip")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("trip.ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -73,10 +73,11 @@ class QualityModel:
         phrases = sum(self.vectors.take(nth, 0) for nth in buckets.reshape(-1, _PHRASE_WORDS).T)
 
         # Unrelated vectors add up to an energy of one per word, and repeated ones to far more.
-        energy = np.add.reduceat(np.square(phrases).sum(axis=1), first_phrases[:-1])
-        mean = np.add.reduceat(phrases, first_phrases[:-1]) / (sizes[:, None] + _PHRASE_WORDS)
-        likeness = np.log((energy + _PHRASE_WORDS) / (sizes + _PHRASE_WORDS))
-        return np.column_stack([mean * np.sqrt(_DIMENSIONS), likeness, np.log1p(sizes) / 8])
+        # Dividing by it keeps a few repeated words from pulling the mean far away.
+        energy = np.add.reduceat(np.square(phrases).sum(axis=1), first_phrases[:-1]) + _PHRASE_WORDS
+        mean = np.add.reduceat(phrases, first_phrases[:-1]) / energy[:, None]
+        likeness = np.log(energy / (sizes + _PHRASE_WORDS))
+        return np.column_stack([4 * mean, 2 * likeness, np.log1p(sizes) / 8])
 
     def forward(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hidden layer and the logit of each pooled text."""

@@ -46,6 +46,8 @@ MIN_QUALITY = 0.3
 _BUCKETS, _DIMENSIONS = 1 << 15, 64
 _NEIGHBOURS, _PHRASE_WORDS = 2, 8
 _HIDDEN_UNITS, _STEPS = 32, 2000
+# Training on blurred inputs keeps a small sample from teaching its accidents.
+_INPUT_NOISE = 0.15
 
 
 @dataclass
@@ -177,10 +179,11 @@ def _train(hasher: WordHasher, vectors: np.ndarray, sample: Sample) -> QualityMo
     fitted, spared = sample.split(np.arange(len(pooled)))
     weights, adam = sample.weights / sample.weights.mean(), Adam(layers, rate=0.005, decay=0.05)
     for batch in minibatches(fitted, _STEPS, random):
-        hidden, logits = model.forward(pooled[batch])
+        blurred = random.normal(pooled[batch], _INPUT_NOISE)
+        hidden, logits = model.forward(blurred)
         error = weights[batch] * (sigmoid(logits) - sample.labels[batch]) / len(batch)
         by_unit = error[:, None] * model.output * (hidden > 0)
-        adam.step([pooled[batch].T @ by_unit, by_unit.sum(0), error @ hidden, error.sum()[None]])
+        adam.step([blurred.T @ by_unit, by_unit.sum(0), error @ hidden, error.sum()[None]])
 
     logits, truth = model.forward(pooled[spared])[1], (sample.labels[spared], weights[spared])
     model.temperature = min(

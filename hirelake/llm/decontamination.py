@@ -10,14 +10,13 @@ Case, punctuation and spacing play no part.
 import math
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.batches import flat, nested, offsets_of, over_texts, owners_of, spans
+from hirelake.llm.batches import flat, nested, offsets_of, over_texts, owners_of, spans, whole_text
 from hirelake.llm.removal import text_key, without_texts
 from hirelake.llm.wand import BlockMaxIndex
 from hirelake.llm.words import WordHasher, gram_hashes, word_hasher
@@ -114,17 +113,15 @@ def _findings(
 
 def _weigh_items(items: DataFrame, hasher: WordHasher) -> tuple[DataFrame, int]:
     """Each item's words and its terms with their BM25 weights, and the number of all words."""
-    words, terms = (partial(_grams_of_texts, hasher, n) for n in (None, _TERM_WORDS))
-    both = F.concat_ws(" ", "question", "answer")
-    parsed = materialize(
-        items.select(
-            F.monotonically_increasing_id().alias("key"),
-            "item_id",
-            F.size(over_texts(words, "array<bigint>", "question")).alias("question_words"),
-            over_texts(words, "array<bigint>", both).alias("words"),
-            over_texts(terms, "array<bigint>", both).alias("terms"),
-        )
-    ).where(F.size("words") >= _RUN_WORDS)
+
+    @F.arrow_udf("question_words int, words array<bigint>, terms array<bigint>")
+    def parse(questions: pa.Array, answers: pa.Array) -> pa.Array:
+        return _parse_items(hasher, questions, answers)
+
+    parts = parse(whole_text("question"), whole_text("answer")).alias("parts")
+    keyed = items.select(F.monotonically_increasing_id().alias("key"), "item_id", parts)
+    parsed = materialize(keyed.select("key", "item_id", "parts.*"))
+    parsed = parsed.where(F.size("words") >= _RUN_WORDS)
     n_items, n_terms = parsed.agg(F.count("*"), F.zeroifnull(F.sum(F.size("terms")))).first()
 
     uses = parsed.select("key", F.size("terms").alias("length"), F.explode("terms").alias("term"))
@@ -138,11 +135,18 @@ def _weigh_items(items: DataFrame, hasher: WordHasher) -> tuple[DataFrame, int]:
     return parsed.drop("terms").join(weighted, "key"), n_terms + n_items * (_TERM_WORDS - 1)
 
 
-def _grams_of_texts(hasher: WordHasher, length: int | None, texts: list[str]) -> pa.Array:
-    words = hasher(texts)
-    each = np.split(words.hashes, words.offsets[1:-1])
-    grams = [gram_hashes(own, length) if length else own for own in each]
-    return pa.array([own.view(np.int64) for own in grams], pa.list_(pa.int64()))
+def _parse_items(hasher: WordHasher, questions: pa.Array, answers: pa.Array) -> pa.Array:
+    pairs = zip(questions.to_pylist(), answers.to_pylist(), strict=True)
+    words = hasher([part for pair in pairs for part in pair])
+    bounds = words.offsets[::2]
+    n_terms = np.maximum(np.diff(bounds) - _TERM_WORDS + 1, 0)
+    terms = gram_hashes(words.hashes, _TERM_WORDS)[spans(bounds[:-1], n_terms)]
+    columns = {
+        "question_words": np.diff(words.offsets)[::2].astype(np.int32),
+        "words": nested(words.hashes.view(np.int64), bounds),
+        "terms": nested(terms.view(np.int64), offsets_of(n_terms)),
+    }
+    return pa.record_batch(columns).to_struct_array()
 
 
 class _Searcher:

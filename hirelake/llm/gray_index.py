@@ -28,6 +28,7 @@ CELL_SIZE = 1 << 18
 _MAX_RANGES = 1 << 17
 _FAN_OUT = 4
 _PATHS_AT_ONCE = 1 << 15
+_PROBES_AT_ONCE = 1 << 21
 
 
 class Nodes(NamedTuple):
@@ -148,13 +149,24 @@ def _route(
     top: GrayTree, numbers: np.ndarray, distance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send each fingerprint to the ranges that the top of the tree cannot rule out."""
+
+    def by_range(pairs: list[np.ndarray]) -> pa.RecordBatch:
+        probes, leaves = np.hstack(pairs)
+        order = np.argsort(leaves, kind="stable")
+        starts = run_starts(leaves[order])
+        lists = nested(probes[order], np.append(starts, len(order)))
+        return pa.record_batch({"range": numbers[leaves[order[starts]]], "probes": lists})
+
+    waiting, n_waiting = [], 0
     for batch in batches:
         members = batch["members"].flatten().to_numpy()
         for probe, leaf in top.search(members, distance):
-            order = np.argsort(leaf, kind="stable")
-            starts = run_starts(leaf[order])
-            probes = nested(members[probe[order]], np.append(starts, len(order)))
-            yield pa.record_batch({"range": numbers[leaf[order[starts]]], "probes": probes})
+            waiting.append(np.stack([members[probe], leaf]))
+            if (n_waiting := n_waiting + len(leaf)) >= _PROBES_AT_ONCE:
+                yield by_range(waiting)
+                waiting, n_waiting = [], 0
+    if waiting:
+        yield by_range(waiting)
 
 
 def _link(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

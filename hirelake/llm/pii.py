@@ -55,12 +55,9 @@ def find_personal_data(
     rows, mentions = find_mentions(documents)
     mentions = mentions.withColumn("instance", _instance())
     formatted = mentions.where(F.col("kind") != IDENTIFIER).withColumn("trust", F.lit(1.0))
-    given = seeds and seeds.select(_instance().alias("instance"), F.lit(1.0).alias("trust"))
-    trusted = _spread_trust(
-        _pattern_graph(documents, mentions, settings),
-        union_all([formatted.select("instance", "trust"), given]).distinct(),
-        settings,
-    )
+    known = union_all(some.select("value") for some in (formatted, seeds) if some is not None)
+    known = known.select(_instance().alias("instance"), F.lit(1.0).alias("trust")).distinct()
+    trusted = _spread_trust(_pattern_graph(documents, mentions, settings), known, settings)
     discovered = lookup(mentions.where(F.col("kind") == IDENTIFIER), trusted, ["instance"], "inner")
 
     span = F.struct("kind", "start", "end", F.col("trust").alias("confidence")).alias("span")

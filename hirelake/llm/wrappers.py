@@ -6,7 +6,6 @@ that holds most of the varying text. Adverts and comments vary too, so what the
 furniture is not counted.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -43,16 +42,16 @@ class Slot:
     label: tuple[str, str]
     children: list["Slot"] = field(default_factory=list)
     pages: set[int] = field(default_factory=set)
-    texts: set[tuple[str, int]] = field(default_factory=set)
+    pages_with: dict[str, set[int]] = field(default_factory=dict)
     link_chars: int = 0
     furniture: int = 0
 
     @cached_property
     def own_chars(self) -> tuple[int, int]:
         """The varying and the constant characters directly in the slot, over all pages."""
-        pages_with, sums = Counter(text for text, _ in self.texts), [0, 0]
-        for text, n_pages in pages_with.items():
-            sums[n_pages >= max(2, _CONSTANT_SHARE * len(self.pages))] += len(text) * n_pages
+        most_pages, sums = max(2, _CONSTANT_SHARE * len(self.pages)), [0, 0]
+        for text, pages in self.pages_with.items():
+            sums[len(pages) >= most_pages] += len(text) * len(pages)
         return sums[0], sums[1]
 
     @cached_property
@@ -139,7 +138,7 @@ def _likeness(slot: Slot, node: Node, known: dict) -> int:
     if slot.label != node.label:
         return 0
     if (slot, node) not in known:
-        seen = any((node.blocks[0].text, page) in slot.texts for page in slot.pages)
+        seen = node.blocks[0].text in slot.pages_with
         known[slot, node] = 1 + seen + _match(slot.children, node.rows[0], known)[0]
     return known[slot, node]
 
@@ -150,17 +149,17 @@ def _merge(slot: Slot, node: Node, page: int, known: dict) -> None:
     slot.pages.add(page)
     for block, row in zip(node.blocks, node.rows, strict=True):
         if block.text:
-            slot.texts.add((block.text, page))
+            slot.pages_with.setdefault(block.text, set()).add(page)
             slot.link_chars += block.link_chars
-        if [child.label for child in slot.children] == [child.label for child in row]:
-            homes = slot.children
-        else:
-            homes = _make_room(slot, row, _match(slot.children, row, known)[1])
-        for home, child in zip(homes, row, strict=True):
+        for home, child in zip(_homes(slot, row, known), row, strict=True):
             _merge(home, child, page, known)
 
 
-def _make_room(slot: Slot, row: list[Node], pairs: dict[int, int]) -> list[Slot]:
+def _homes(slot: Slot, row: list[Node], known: dict) -> list[Slot]:
+    """The child slot of each node in a row. A lone node and a lone slot need no matching."""
+    if not row or (len(row) == len(slot.children) == 1 and row[0].label == slot.children[0].label):
+        return slot.children[: len(row)]
+    _, pairs = _match(slot.children, row, known)
     homes, children, passed = [], [], 0
     for place, node in enumerate(row):
         if place in pairs:

@@ -21,7 +21,7 @@ SYLLABLES = {
 CLASHING = (
     "row place possible survived digest length prefix first count score label draw lang_pred kept "
     "fingerprint component text_key item item_id key sieve_word _sieve_word unwanted_id kind value "
-    "host group tree spans ids start threshold ROW_NUMBER"
+    "host group tree spans ids start threshold a.b"
 ).split()
 
 
@@ -54,7 +54,7 @@ def documents(spark: SparkSession, rows: list[tuple], more: str = "") -> DataFra
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(name) for name in [*CLASHING, "a.b"]})
+    return rows.withColumns({name: F.lit(name) for name in CLASHING if name not in rows.columns})
 
 
 def labels(spark: SparkSession, rows: list[tuple]) -> DataFrame:

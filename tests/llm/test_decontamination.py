@@ -46,10 +46,7 @@ ROWS = CLEAN + [(doc_id, text) for doc_id, (text, _) in PLANTED.items()]
 
 
 def items(spark, rows=ITEMS):
-    columns = "item_id bigint, question string, answer string"
-    return with_clashes(frame(spark, rows, columns).withColumnRenamed("item_id", "id")).drop(
-        "item_id"
-    ).withColumnRenamed("id", "item_id")
+    return with_clashes(frame(spark, rows, "item_id bigint, question string, answer string"))
 
 
 def test_wand_returns_exactly_what_exhaustive_scoring_does(monkeypatch):
@@ -86,8 +83,8 @@ def test_the_score_is_bm25_over_runs_of_three_words(spark):
         rarity = math.log(1 + (2 - spread + 0.5) / (spread + 0.5))
         expected += rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * 5 / 4))
     benchmark = items(spark, [(n, text, None) for n, text in enumerate(texts)])
-    (found,) = decontamination.find_contamination(documents(spark, [(1, texts[0])]), benchmark).collect()
-    assert found.bm25 == pytest.approx(expected)
+    found = decontamination.find_contamination(documents(spark, [(1, texts[0])]), benchmark)
+    assert [row.bm25 for row in found.collect()] == [pytest.approx(expected)]
 
 
 def test_only_contaminated_rows_go(spark):
@@ -99,13 +96,13 @@ def test_only_contaminated_rows_go(spark):
 def test_the_last_sentence_is_the_answer(spark):
     texts = [(1, "Look. Which is it? The 2.5 one."), (2, "All question."), (3, None)]
     split = decontamination.questions_and_answers(frame(spark, texts, "item_id int, text string"))
-    expected = [(1, "Look. Which is it?", " The 2.5 one."), (2, "All question.", ""), (3, None, None)]
-    assert_rows(split, expected)
+    expected = [(1, "Look. Which is it?", " The 2.5 one."), (2, "All question.", "")]
+    assert_rows(split, [*expected, (3, None, None)])
 
 
 def test_the_query_finds_exactly_the_items_that_the_sample_contains(spark, medium_data):
     def spaced(rows) -> list[tuple]:
-        return [(row[0], f" {' '.join(re.findall(r'[^\W_]+', row.text.casefold()))} ") for row in rows]
+        return [(row[0], re.sub(r"[\W_]+", " ", f" {row.text.casefold()} ")) for row in rows]
 
     corpus = Corpus(spark, medium_data)
     texts, benchmark = spaced(corpus.documents().collect()), spaced(corpus.test_items().collect())

@@ -88,7 +88,8 @@ def test_markup_of_any_quality(page, text):
 
 
 def test_no_garbage_breaks_the_reader():
-    parts = "<p> </p> <div> </div> <li> <td> <a> </a> <script> <!-- <![ <? </ < > &# ; x <h1> ' =".split()
+    parts = "<p> </p> <div> </div> <li> <td> <a> </a> <h1> <script>".split()
+    parts += "<!-- <![ <? </ < > &# ; x ' =".split()
     draw = random.Random(2)
     for _ in range(100):
         pages = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(10)]
@@ -98,13 +99,13 @@ def test_no_garbage_breaks_the_reader():
 def test_every_odd_row_keeps_its_place(spark):
     rows = [(n, f"HTTPS://user@Site.example:8{n}/{n}", bare_page(n)) for n in range(6)]
     expected = [(n, url, " ".join(story(n))) for n, url, _ in rows]
-    odd = [(None, None, None), (7, "", ""), (8, "::", "text"), (8, "::", "text"), (9, "x", VERY_LONG)]
+    odd = [(None, None, None), (7, "", ""), *[(8, "::", "text")] * 2, (9, "x", VERY_LONG)]
     found = extract_main_text(with_clashes(frame(spark, rows + odd, PAGE)))
     assert_rows(found, expected + [(n, url, text or "") for n, url, text in odd])
 
 
 def test_a_huge_host_is_spread_over_tasks(spark):
-    rows = [(n, "http://big.example/", f"<div>Always</div><div>page {n}</div>") for n in range(6000)]
+    rows = [(n, "//big.example/", f"<div>Always</div><div>page {n}</div>") for n in range(6000)]
     settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
     with overriding(spark, settings):
         found = extract_main_text(frame(spark, rows, PAGE))

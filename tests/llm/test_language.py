@@ -24,7 +24,8 @@ def names(model: language.LanguageModel, texts: list[str]) -> list[str]:
 def model(spark):
     rows = [(n, prose(n, 200, name), name) for name in SYLLABLES for n in range(30)]
     quoting = [(n, f"{prose(n, 200)} {prose(n, 10, 'south')}", "north") for n in range(30)]
-    return fit(spark, [*rows, *quoting, (None, None, "north"), (1, "", "mute"), (2, "ελληνικά", None)])
+    odd = [(None, None, "north"), (1, "", "mute"), (2, "ελληνικά", None)]
+    return fit(spark, rows + quoting + odd)
 
 
 def test_short_unseen_texts(model):

@@ -40,22 +40,24 @@ def plain_spans(text: str | None) -> list[tuple]:
 
 def discovered(spark, texts: list[str], **options) -> set[str]:
     found = pii.find_personal_data(documents(spark, list(enumerate(texts))), **options).collect()
-    return {texts[n][s.start : s.end] for n, spans in found for s in spans if s.kind == "identifier"}
+    return {texts[n][s.start : s.end] for n, spans in found for s in spans if s.kind not in PLAIN}
 
 
 def test_known_formats_in_garbled_and_odd_texts(spark):
-    parts = [*" .-+@()_%a1🚀é\n", "a@b.c", "1.2.3.", "255", "256", "0007", "+1 (555) ", "4111 1111 ", "11111111"]
+    parts = [*" .-+@()_%a1🚀é\n", "a@b.c", "1.2.3.", "255", "256", "0007"]
+    parts += ["+1 (555) ", "4111 1111 ", "11111111"]
     draw = random.Random(5)
     rows = [(n, "".join(draw.choices(parts, k=draw.randrange(25)))) for n in range(1000, 4000)]
     rows += [*ODD_ROWS, *[(7, f"{VERY_LONG} a@b.org")] * 2, (None, "1.2.3.4 1.2.3.99999999999")]
-    found = pii.find_personal_data(documents(spark, rows), settings=pii.Bootstrap(rounds=0)).collect()
+    found = pii.find_personal_data(documents(spark, rows)).collect()
     formatted = [(n, [s[:3] for s in spans if s.kind in PLAIN]) for n, spans in found]
     assert {span[0] for _, spans in formatted for span in spans} == set(PLAIN)
     assert sorted(map(repr, formatted)) == sorted(repr((n, plain_spans(text))) for n, text in rows)
 
 
 def test_very_long_runs_take_neither_stack_nor_ages(spark):
-    runs = ["7" * 300_000, "1-" * 200_000, "a" * 300_000 + "@", "a@b" + ".c" * 100_000, "a@b.cd " * 20_000]
+    runs = ["7" * 300_000, "1-" * 200_000, "a" * 300_000 + "@"]
+    runs += ["a@b" + ".c" * 100_000, "a@b.cd " * 20_000]
     found = pii.find_personal_data(documents(spark, list(enumerate(runs))))
     assert_rows(found.selectExpr("doc_id", "size(spans)"), list(enumerate([0, 0, 0, 1, 20_000])))
 

@@ -21,7 +21,8 @@ QUERIES = [
 
 def corpus(folder, rows: list[tuple], labels: list[tuple]) -> str:
     documents = [(*row, None, "source", None) for row in rows]
-    return write_corpus(folder, documents=documents, labels=labels, benchmark=[(1, ITEM), (2, None)])
+    benchmark = [(1, ITEM), (2, None)]
+    return write_corpus(folder, documents=documents, labels=labels, benchmark=benchmark)
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):

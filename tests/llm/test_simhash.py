@@ -4,6 +4,7 @@ import random
 import re
 import string
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -32,7 +33,9 @@ def near(a: int, b: int, distance: int) -> bool:
 def groups(nodes, edges) -> set[frozenset]:
     group = {node: frozenset([node]) for node in nodes}
     for a, b in edges:
-        group |= dict.fromkeys(group[a] | group[b], group[a] | group[b]) if b not in group[a] else {}
+        if b not in group[a]:
+            united = group[a] | group[b]
+            group |= dict.fromkeys(united, united)
     return set(group.values())
 
 
@@ -41,7 +44,8 @@ def wandering_fingerprints(count: int) -> list[int]:
     draw = random.Random(4)
     found = [0, 2**63, 2**63 - 1, 2**64 - 1, *(draw.getrandbits(64) for _ in range(count // 10))]
     while len(found) < count:
-        found.append(draw.choice(found) ^ sum(1 << b for b in draw.sample(range(64), draw.randint(1, 4))))
+        step = sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4)))
+        found.append(draw.choice(found) ^ step)
     return np.unique(np.array(found, np.uint64)).view(np.int64).tolist()
 
 
@@ -50,8 +54,8 @@ def test_the_tree_finds_each_near_pair_once(distance):
     values = np.array(wandering_fingerprints(700))
     values = values[np.argsort(gray_index.gray_rank(values))]
     found = gray_index.GrayTree.of(values).search(values, distance)
-    listed = values.tolist()
-    pairs = [(i, j) for j, b in enumerate(listed) for i, a in enumerate(listed[:j]) if near(a, b, distance)]
+    every_pair = combinations(enumerate(values.tolist()), 2)
+    pairs = [(i, j) for (i, a), (j, b) in every_pair if near(a, b, distance)]
     assert Counter(pair for some in found for pair in zip(*some)) == Counter(pairs)
 
 
@@ -63,6 +67,7 @@ def test_neighbours_in_gray_order_differ_in_one_bit():
 
 def test_no_link_is_lost_between_ranges_or_cells(spark, monkeypatch):
     monkeypatch.setattr(gray_index, "_MAX_RANGES", 11)
+    monkeypatch.setattr(gray_index, "_PROBES_AT_ONCE", 50)
     values = wandering_fingerprints(900)
     rows = frame(spark, list(zip(values * 2)), "fingerprint bigint")
     edges = gray_index.link_fingerprints(rows, 2, cell_size=30).collect()

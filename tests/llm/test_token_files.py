@@ -32,7 +32,8 @@ def test_the_shards_are_one_flat_array_in_order_of_id(spark, tmp_path):
     encode = encoder(ENGLISH_TOKENIZER)
 
     assert len(shards) > 1 and whole.dtype == np.uint16
-    assert [row.doc_id for row in stored] == [*sorted(n for n, _ in rows if n is not None), None, None]
+    ascending = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in stored] == [*ascending, None, None]
     assert whole.tolist() == list(chain.from_iterable(row.ids for row in stored))
     assert all(whole[row.start :][: row.n_tokens].tolist() == row.ids for row in stored)
     assert sorted(repr((row.doc_id, row.ids)) for row in stored) == sorted(

@@ -4,7 +4,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.batches import whole_text
@@ -57,15 +58,14 @@ def labelled_sample(
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     texts = materialize(texts.select("draw", "label", whole_text().alias("text")))
 
-    so_far = Window.partitionBy("label").orderBy("draw")
-    fitting = (
-        texts.groupBy("label", "draw")
-        .agg(F.sum(F.octet_length("text") + 16).alias("size"))
-        .where(F.col("size") <= max_bytes // 2)
-        .withColumn("size", F.sum("size").over(so_far))
-        .where(F.col("size") <= max_bytes // 2)
-    )
-    rows = texts.join(F.broadcast(fitting.select("draw")), "draw", "left_semi").toArrow()
+    sizes = texts.groupBy("draw", "label").agg(F.sum(F.octet_length("text") + 16))
+    room, fitting = [max_bytes // 2] * 2, []
+    for draw, label, size in sorted(sizes.collect()):
+        if size <= room[label]:
+            room[label] -= size
+            fitting.append(draw)
+    chosen = texts.sparkSession.createDataFrame(pa.table({"draw": pa.array(fitting, pa.int64())}))
+    rows = texts.join(F.broadcast(chosen), "draw", "left_semi").toArrow()
     rows = rows.sort_by([("draw", "ascending"), ("text", "ascending")])
     found, totals = rows["label"].to_numpy(), tally(known, "label")
     rates = np.array([totals.get(label, 0) / max(1, np.sum(found == label)) for label in (0, 1)])

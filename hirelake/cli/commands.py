@@ -4,6 +4,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +12,8 @@ from hirelake.cli import inputs
 from hirelake.directory import REPORT_PACKAGES, queries_of
 from hirelake.jobs import database_load, ingest, merge, star_schema, stored_views
 from hirelake.jobs import refresh as layers
-from hirelake.jobs.export import export_postings, exports
+from hirelake.jobs.compaction import compact_bronze
+from hirelake.jobs.export import export_postings, spare_exports
 from hirelake.jobs.fetch import fetch_feeds
 from hirelake.jobs.quarantine import quarantine_postings
 from hirelake.jobs.sandbox import build_sandbox
@@ -19,11 +21,12 @@ from hirelake.models import departments, fill_times, segments
 from hirelake.operators.cleaning import combine
 from hirelake.operators.frames import union_all
 from hirelake.plans.master import job_master_records
+from hirelake.plans.views import VIEW_LAYERS
 from hirelake.schema import RAW_CURRENT, RAW_HISTORY
 from hirelake.sources.database import Database
 from hirelake.streaming import bronze, monitors, notices, views
 from hirelake.tracking.versions import VersionHistory
-from hirelake.warehouse import Warehouse
+from hirelake.warehouse import KEPT_VERSIONS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -77,14 +80,10 @@ def ingest_history(warehouse: Warehouse, history: str, date_formats: Sequence[st
 
 
 def ingest_export(
-    warehouse: Warehouse,
-    export: str,
-    single_line: bool = False,
-    strict: bool = False,
-    date_formats: Sequence[str] = (),
+    warehouse: Warehouse, export: str, strict: bool = False, date_formats: Sequence[str] = ()
 ) -> None:
-    """Replace the history table with one CSV export of any size."""
-    ingest.ingest_history_export(warehouse, export, not single_line, strict, date_formats)
+    """Replace the history table with one large CSV export, unless it is empty or cut off."""
+    ingest.ingest_history_export(warehouse, export, strict, date_formats)
 
 
 def ingest_current(warehouse: Warehouse, boards: str, responses: str | None = None) -> None:
@@ -117,6 +116,21 @@ def audit_reload(warehouse: Warehouse) -> None:
     merge.audit_reload(warehouse, RAW_HISTORY, *versions[-2:])
 
 
+def restore(warehouse: Warehouse, version: int, table: str = RAW_HISTORY) -> None:
+    """Undo loads by making an earlier version of a bronze table its newest."""
+    warehouse.restore_bronze(table, version)
+
+
+def expire(warehouse: Warehouse, keep: int, table: str = RAW_HISTORY) -> None:
+    """Give up all but the newest versions of a bronze table."""
+    warehouse.expire_bronze(table, keep)
+
+
+def compact(warehouse: Warehouse) -> None:
+    """Rewrite the bronze tables into few files that lookups by date or job id can mostly skip."""
+    compact_bronze(warehouse)
+
+
 def track_versions(warehouse: Warehouse, responses: str | None = None) -> None:
     """Merge responses into the stored history of each job's title, department and location."""
     _version_history(warehouse).merge(inputs.responses(warehouse, responses))
@@ -127,18 +141,23 @@ def validate(warehouse: Warehouse, as_of: date | None = None) -> None:
     layers.validate(warehouse, as_of).show(truncate=False)
 
 
-def sql(warehouse: Warehouse, query: str, rows: int = 50, as_of: date | None = None) -> None:
+def publish_views(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Define the nine views in the catalog, by default for the day on which they are read."""
+    warehouse.set_up()
+    warehouse.publish_views(as_of)
+
+
+def sql(warehouse: Warehouse, query: str, rows: int = 50) -> None:
     """Print the first rows of a SQL query over the views and the stored tables."""
     warehouse.set_up()
     warehouse.register_tables()
-    warehouse.publish_views(as_of)
-    incremental = {
-        "monthly_openings": stored_views.monthly_openings_table(warehouse),
-        "job_versions": _version_history(warehouse).versions,
-    }
-    for name, table in incremental.items():
-        if table.revisions():
-            table.read().createOrReplaceTempView(f"{warehouse.prefix}marts_{name}")
+    if not all(warehouse.spark.catalog.tableExists(warehouse.sql_name(n)) for n in VIEW_LAYERS):
+        warehouse.publish_views()
+    marts, versions = f"{warehouse.prefix}marts", _version_history(warehouse).versions
+    monthly_report = stored_views.read_monthly_openings(warehouse)
+    monthly_report.createOrReplaceTempView(f"{marts}_monthly_openings")
+    if versions.last_revision():
+        versions.read().createOrReplaceTempView(f"{marts}_job_versions")
     warehouse.spark.sql(query).show(rows, truncate=60)
 
 
@@ -221,6 +240,7 @@ def stream(
     as_of: date | None = None,
     interval: str | None = None,
     publish: bool = False,
+    run_name: str | None = None,
 ) -> None:
     """Run a streaming job on the files that land in a folder, resuming where it stopped."""
     job_class, open_source, bronze_table = STREAMS[job]
@@ -236,7 +256,7 @@ def stream(
         "as_of": lambda: as_of,
     }
     arguments = {name: provide() for name, provide in fixed.items() if name in needs}
-    running = job_class(warehouse.spark, warehouse.path("streams", job), **arguments)
+    running = job_class(warehouse.spark, warehouse.path("streams", run_name or job), **arguments)
 
     arriving = union_all(open_source(warehouse, folder, streaming=True) for folder in source)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -245,12 +265,11 @@ def stream(
         _publish(warehouse, job, bronze_table, running.read())
 
 
-def list_unused(warehouse: Warehouse, keep: int = 2) -> None:
+def list_unused(warehouse: Warehouse, keep: int = KEPT_VERSIONS) -> None:
     """Print the data folders of older table versions and failed runs. Nothing is removed."""
-    tables = [warehouse.table(layer, name) for layer, name in warehouse.stored_tables()]
-    for table in (*tables, exports(warehouse)):
-        for folder in table.unused_folders(keep):
-            print(folder)
+    unused = (table.unused_folders(keep) for table in warehouse.stored().values())
+    for folder in chain(*unused, spare_exports(warehouse)):
+        print(folder)
 
 
 def _publish(warehouse: Warehouse, job: str, bronze_table: str | None, rows: DataFrame) -> None:
@@ -275,8 +294,12 @@ COMMANDS = (
     merge_history,
     upsert_current,
     audit_reload,
+    restore,
+    expire,
+    compact,
     track_versions,
     validate,
+    publish_views,
     sql,
     report,
     materialize,

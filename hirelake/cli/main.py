@@ -12,7 +12,7 @@ from datetime import date
 
 from hirelake.cli import commands
 from hirelake.session import build_session
-from hirelake.warehouse import Warehouse
+from hirelake.warehouse import BRONZE_TABLES, Warehouse
 
 log = logging.getLogger("hirelake")
 
@@ -23,7 +23,6 @@ _OPTIONS = {
     "boards": {"help": "the list of boards, as a .csv file or in Parquet"},
     "rules": {"help": "the naming rules, as a .csv file or in Parquet"},
     "export": {"help": "a CSV file, or a folder of CSV files that share a header"},
-    "single_line": {"help": "no field holds a line break, so large files can be split"},
     "strict": {"help": "fail on a record with too few or too many fields"},
     "date_formats": {"nargs": "+", "help": "date patterns to try first, such as d/M/yyyy"},
     "as_of": {"type": date.fromisoformat, "help": "the report date, by default today"},
@@ -31,9 +30,12 @@ _OPTIONS = {
     "output": {"help": "new folder to write to"},
     "fraction": {"type": float, "help": "share of the jobs to copy"},
     "seed": {"type": int, "help": "the same seed gives the same sample"},
-    "query": {"help": "a statement, such as 'SELECT * FROM gold_roles_overview'"},
+    "query": {"help": "a statement, such as 'SELECT * FROM gold.roles_overview'"},
     "rows": {"type": int, "help": "how many rows to print"},
     "keep": {"type": int, "help": "how many versions of each table are still needed"},
+    "table": {"choices": BRONZE_TABLES, "help": "the bronze table"},
+    "version": {"type": int, "help": "the number of a version that has not expired"},
+    "run_name": {"help": "keep results under this name, so as to start over; by default the job's"},
     "name": {"choices": commands.REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
     "job": {"choices": commands.STREAMS, "help": "the streaming job"},
     "source": {"nargs": "+", "help": "folders in which the stream's files land"},

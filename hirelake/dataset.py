@@ -15,6 +15,7 @@ from hirelake import schema
 from hirelake.operators.cleaning import combine, normalize, tag_sources
 from hirelake.plans.master import job_master_records
 from hirelake.plans.silver import clean_postings
+from hirelake.storage import files
 from hirelake.warehouse import BRONZE_TABLES, Warehouse
 
 # Default report dates for a dataset: the day on which its bronze tables were stored, and the day
@@ -61,6 +62,11 @@ class Dataset:
         """The user's own rules for standard department and location names."""
         return self._read("label_rules", schema.LABEL_RULE)
 
+    def glossary(self) -> DataFrame | None:
+        """The user's own standard words for occupations, if the dataset has such a table."""
+        present = files.exists(self.spark, self.path("occupation_glossary"))
+        return self._read("occupation_glossary", schema.GLOSSARY_ENTRY) if present else None
+
     def raw(self) -> DataFrame:
         """The rows of both bronze tables."""
         return combine(self.history(), self.current())

@@ -50,9 +50,16 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(unmarked, F.lit(_RECORD), 0)
 
 
-def ends_inside_quotes(record: Column) -> Column:
+def header(text: Column) -> Column:
+    """The names in the first record of a file, without splitting the rest; null if it has none."""
+    first = F.regexp_extract(text, rf"\A{_BYTE_ORDER_MARK}?+[\r\n]*+({_RECORD})", 1)
+    present = F.array_remove(F.array(first), "")
+    return F.get(F.transform(present, lambda record: F.transform(fields(record), unquote)), 0)
+
+
+def ends_inside_quotes(text: Column) -> Column:
     """Whether a quoted field is never closed, the usual sign of an interrupted upload."""
-    return ~record.rlike(_QUOTES_CLOSED)
+    return text.contains('"') & ~text.rlike(_QUOTES_CLOSED)
 
 
 def fields(record: Column) -> Column:

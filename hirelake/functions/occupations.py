@@ -3,9 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import first_match, without_accents, words
-
-# Words that give a role's level when they come before the occupation.
+# Words that give a role's level.
 SENIORITY_WORDS = {
     "entry": ("graduate", "trainee", "intern", "apprentice"),
     "junior": ("junior", "jr"),
@@ -14,67 +12,55 @@ SENIORITY_WORDS = {
     "principal": ("principal", "staff"),
 }
 
-# Each standard word with its abbreviations, synonyms and translations, written without accents.
-STANDARD_WORDS = {
-    "accountant": ("comptable", "buchhalter", "boekhouder", "contador"),
-    "administrator": ("admin", "administrateur", "administrador", "beheerder"),
-    "advisor": ("adviser", "conseiller", "adviseur", "asesor"),
-    "analyst": ("analyste", "analist", "analista"),
-    "assistant": ("asst", "assistent", "asistente", "assistente"),
-    "consultant": ("berater", "consultor"),
-    "data": ("donnees", "daten", "datos", "dados"),
-    "engineer": (
-        "developer",
-        "dev",
-        "programmer",
-        "ingenieur",
-        "ingeniero",
-        "engenheiro",
-        "developpeur",
-        "entwickler",
-        "ontwikkelaar",
-        "desarrollador",
-        "エンジニア",
-    ),
-    "manager": ("mgr", "responsable", "leiter", "gerente"),
-    "nurse": ("infirmier", "infirmiere", "verpleegkundige", "enfermero", "enfermera"),
-    "operations": ("ops", "operaciones", "operacoes"),
-    "pharmacist": ("pharmacien", "apotheker", "farmaceutico"),
-    "recruiter": ("recruteur", "reclutador"),
-    "registered": ("diplome", "diplomee", "gediplomeerd", "titulado", "titulada"),
-    "representative": ("rep", "representant", "representante", "vertegenwoordiger"),
-    "sales": ("ventes", "vertrieb", "verkoop", "ventas", "vendas"),
-    "software": ("logiciel",),
-    "technician": ("technicien", "techniker", "technicus", "tecnico"),
-}
-LINKING_WORDS = ("of", "de", "des", "du", "en", "van")
+# "Lead" is no level before one of these words, and "staff" is one only in these careers.
+LEAD_TRADES = ("gen", "generation", "generator", "qualification", "abatement")
+STAFF_CAREERS = (
+    "engineer",
+    "developer",
+    "scientist",
+    "designer",
+    "architect",
+    "researcher",
+    "product",
+)
 
+# These can also be the occupation, as in "Team Lead", so at the end they count only if set apart.
+_ALSO_NOUNS = (*SENIORITY_WORDS["lead"], *SENIORITY_WORDS["principal"])
+_ONLY_LEVELS = "|".join(
+    word for level in SENIORITY_WORDS.values() for word in level if word not in _ALSO_NOUNS
+)
+_LEADING_LEVEL = (
+    rf"({_ONLY_LEVELS}|principal|lead(?! (?:{'|'.join(LEAD_TRADES)})\b)"
+    rf"|staff(?=.*\b(?:{'|'.join(STAFF_CAREERS)})))\.? "
+)
+_TRAILING_LEVEL = (
+    rf"((?<=[ ,(])(?:{_ONLY_LEVELS})|(?<=[,(]|[,(] | [-–—/] )(?:{'|'.join(_ALSO_NOUNS)}))"
+    r"\.?(?:\z| ?[,()\[|]| [-–—/] )"
+)
 _QUALIFIER = r'(?sU)(?<=\w|\s)(?:[,(\["|:\n]|\s[-–—/]\s).*'
-_LEVELS = "|".join(word for level in SENIORITY_WORDS.values() for word in level)
-_LEVEL_MARKS = rf"\A(?:(?:{_LEVELS})\.? )++| (?:i{{1,3}}|iv|\d)\z"
+_LEVEL_MARKS = rf"\A(?:{_LEADING_LEVEL}|staff )++| (?:i{{1,3}}|iv|\d|(?:{_ONLY_LEVELS})\.?)\z"
+
+# Occupations that say little alone. What follows their comma is their field and no qualifier.
+GENERIC_ROLES = ("manager", "director", "head", "vp", "specialist", "coordinator", "associate")
+_ROLE_THEN_FIELD = (
+    rf"(?U)\A\s*+((?:(?:{_ONLY_LEVELS}|principal|lead)\.?\s++)*+)({'|'.join(GENERIC_ROLES)})\s*+,"
+    rf"\s*+(?!(?:{_ONLY_LEVELS}|{'|'.join(_ALSO_NOUNS)})\b)"
+    r"(\w[\w &'-]*?)\s*(?=[,(\[|:]| [-–—/] |\z)"
+)
 
 
 def seniority(title: Column) -> Column:
-    """The level that a title starts with, or null."""
-    return first_match(
-        (title.rlike(rf"(?iU)\A\s*+(?:{'|'.join(marks)})\.?\s++\w"), level)
-        for level, marks in SENIORITY_WORDS.items()
-    )
+    """The level that a title starts with, else one that follows its occupation, else null."""
+    plain = F.trim(F.regexp_replace(F.lower(title), r"(?U)\s++", " "))
+    leading = F.nullif(F.regexp_extract(plain, rf"(?U)\A{_LEADING_LEVEL}\w", 1), F.lit(""))
+    word = F.coalesce(leading, F.regexp_extract(plain, _TRAILING_LEVEL, 1))
+    pairs = (f"{mark}:{level}" for level, marks in SENIORITY_WORDS.items() for mark in marks)
+    return F.try_element_at(F.str_to_map(F.lit(",".join(pairs))), word)
 
 
 def occupation(title: Column) -> Column:
     """A title in lower case without level or qualifiers: "Sr. Welder II, Nights" gives "welder"."""
-    main_part = F.regexp_replace(F.lower(title), _QUALIFIER, "")
+    reordered = F.regexp_replace(F.lower(title), _ROLE_THEN_FIELD, "$1$3 $2")
+    main_part = F.regexp_replace(reordered, _QUALIFIER, "")
     tidy = F.trim(F.regexp_replace(main_part, r"(?U)[^\w+#&.'-]++", " "))
     return F.regexp_replace(tidy, _LEVEL_MARKS, "")
-
-
-def standard_wording(text: Column) -> Column:
-    """The text's words in standard form and alphabetical order, so that rewordings are equal."""
-    standard = {other: word for word, others in STANDARD_WORDS.items() for other in others}
-    glossary = F.str_to_map(F.lit(",".join(f"{other}:{word}" for other, word in standard.items())))
-    meaningful = F.array_except(words(without_accents(text)), F.lit(list(LINKING_WORDS)))
-    translated = F.transform(
-        meaningful, lambda word: F.coalesce(F.try_element_at(glossary, word), word)
-    )
-    return F.array_join(F.sort_array(F.array_distinct(translated)), " ")

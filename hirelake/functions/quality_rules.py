@@ -1,66 +1,61 @@
 """The twelve quality rules. Every audit, quarantine and monitor is driven by this one list."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_INVERTED = "coalesce(close_date < open_date, false)"
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A fault that a posting can have: its flag column, its label in reports, and its test."""
+    """A fault that a posting can have: its flag column, its label in reports, and its SQL test."""
 
     flag: str
     label: str
-    broken: Callable[[], Column]
-
-
-def _blank(name: str) -> Column:
-    return F.coalesce(F.trim(name), F.lit("")) == ""
-
-
-def _negative(name: str) -> Column:
-    return F.isnotnull(name) & (F.col(name) < 0)
+    condition: str
 
 
-def _no_dates() -> Column:
-    return F.isnull("open_date") & F.isnull("close_date")
+def _blank(name: str) -> str:
+    return f"coalesce(trim({name}), '') = ''"
 
 
-def _only_close_date() -> Column:
-    return F.isnull("open_date") & F.isnotnull("close_date")
+def _negative(name: str) -> str:
+    return f"{name} IS NOT NULL AND {name} < 0"
 
 
 def dates_inverted() -> Column:
     """True if a posting closes before it opens; false if either date is missing."""
-    return F.coalesce(F.col("close_date") < F.col("open_date"), F.lit(False))
+    return F.expr(_INVERTED)
 
 
 # Flag names and labels in reporting order. No test is ever null, on raw or on cleaned rows.
 RULES = (
-    Rule("is_missing_job_id", "missing job_id", partial(F.isnull, "job_id")),
-    Rule("is_missing_internal_id", "missing internal_job_id", partial(F.isnull, "internal_job_id")),
-    Rule("is_missing_absolute_url", "missing absolute_url", partial(_blank, "absolute_url")),
-    Rule("is_missing_title", "missing title", partial(_blank, "title")),
-    Rule("is_missing_department", "missing department", partial(_blank, "department")),
-    Rule("is_missing_location", "missing location", partial(_blank, "location")),
-    Rule("is_missing_company_name", "missing company_name", partial(_blank, "company_name")),
-    Rule("is_missing_both_dates", "missing both dates", _no_dates),
-    Rule("is_close_before_open", "close before open", dates_inverted),
-    Rule("is_missing_open", "missing open date (has close date)", _only_close_date),
-    Rule("is_negative_job_id", "negative job_id", partial(_negative, "job_id")),
+    Rule("is_missing_job_id", "missing job_id", "job_id IS NULL"),
+    Rule("is_missing_internal_id", "missing internal_job_id", "internal_job_id IS NULL"),
+    Rule("is_missing_absolute_url", "missing absolute_url", _blank("absolute_url")),
+    Rule("is_missing_title", "missing title", _blank("title")),
+    Rule("is_missing_department", "missing department", _blank("department")),
+    Rule("is_missing_location", "missing location", _blank("location")),
+    Rule("is_missing_company_name", "missing company_name", _blank("company_name")),
+    Rule("is_missing_both_dates", "missing both dates", "open_date IS NULL AND close_date IS NULL"),
+    Rule("is_close_before_open", "close before open", _INVERTED),
     Rule(
-        "is_negative_internal_id", "negative internal_job_id", partial(_negative, "internal_job_id")
+        "is_missing_open",
+        "missing open date (has close date)",
+        "open_date IS NULL AND close_date IS NOT NULL",
     ),
+    Rule("is_negative_job_id", "negative job_id", _negative("job_id")),
+    Rule("is_negative_internal_id", "negative internal_job_id", _negative("internal_job_id")),
 )
 
 
 def flags() -> dict[str, Column]:
     """One boolean column per rule, for ``DataFrame.withColumns``."""
-    return {rule.flag: rule.broken() for rule in RULES}
+    return {rule.flag: F.expr(rule.condition) for rule in RULES}
 
 
 def any_issue() -> Column:

@@ -1,28 +1,37 @@
 """Exporting the cleaned postings for tools that cannot read the warehouse."""
 
 import logging
+from uuid import uuid4
 
-from hirelake.sources.csv_export import EXPORTED, write_by_year
-from hirelake.storage.versions import Snapshot, VersionedTable
+from hirelake.sources.csv_export import write_by_year
+from hirelake.storage import files
 from hirelake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def export_postings(warehouse: Warehouse) -> str:
-    """Replace the CSV export, and return the folder that now holds it.
+    """Replace the CSV export and return its folder, which is the same after every run.
 
-    Each export is written to an empty folder and takes over only when it is complete. It therefore
-    never holds a stale file, and a failed run leaves the export before it in place.
+    The export is written elsewhere and takes the folder's name only when it is complete. The
+    folder therefore never holds a stale file, and a failed run leaves it as it was. The export
+    before it is set aside among the ``spare_exports``.
     """
-    versions = exports(warehouse)
-    folder = versions.new_location()
-    write_by_year(warehouse.clean(), folder)
-    versions.commit(Snapshot(warehouse.spark, folder, EXPORTED))
+    spark, folder = warehouse.spark, warehouse.path("exports", "postings_csv")
+    draft, superseded = (f"{_spare(warehouse)}/{uuid4().hex}" for _ in range(2))
+    write_by_year(warehouse.clean(), draft)
+    if files.exists(spark, folder):
+        files.rename(spark, folder, superseded)
+    files.rename(spark, draft, folder)
     log.info("exported the cleaned postings to %s", folder)
     return folder
 
 
-def exports(warehouse: Warehouse) -> VersionedTable:
-    """The finished exports. The newest snapshot's location is the folder of the current one."""
-    return warehouse.table("exports", "postings_csv")
+def spare_exports(warehouse: Warehouse) -> list[str]:
+    """The folders of superseded and unfinished exports."""
+    names = sorted(files.names_in(warehouse.spark, _spare(warehouse)))
+    return [f"{_spare(warehouse)}/{name}" for name in names]
+
+
+def _spare(warehouse: Warehouse) -> str:
+    return warehouse.path("exports", "spare")

@@ -1,8 +1,10 @@
 """Requesting every job board's feed from the executors, and saving the answers."""
 
 import logging
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import datetime, timezone
 from functools import partial
 from http.client import HTTPException
@@ -53,11 +55,19 @@ def http_get(board: Mapping, timeout: float) -> tuple[int | None, str | None]:
         except HTTPError as refusal:
             answer = refusal
         with answer:
-            return answer.status, answer.read().decode("utf-8", errors="replace")
+            return answer.status, _decoded(answer.read(), answer.headers.get("Content-Type", ""))
     except (OSError, HTTPException, ValueError):
         return None, None
 
 
+def _decoded(body: bytes, content_type: str) -> str:
+    """The text in its declared charset, else in UTF-8, else in Latin-1, which keeps every byte."""
+    for charset in (*re.findall(r'(?i)charset="?([\w-]+)', content_type), "utf-8"):
+        with suppress(LookupError, UnicodeError):
+            return body.decode(charset)
+    return body.decode("latin-1")
+
+
 def fetch_feeds(
     warehouse: Warehouse,
     boards: DataFrame,

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from hirelake.operators.frames import tally
 from hirelake.schema import RAW_CURRENT, RAW_HISTORY
 from hirelake.sources import feeds, history_csv
+from hirelake.sources.history_export import read_export
+from hirelake.storage.scratch import materialize
 from hirelake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,15 +40,14 @@ def ingest_history(
 
 
 def ingest_history_export(
-    warehouse: Warehouse,
-    path: str,
-    multiline: bool = True,
-    strict: bool = False,
-    date_formats: Sequence[str] = (),
+    warehouse: Warehouse, path: str, strict: bool = False, date_formats: Sequence[str] = ()
 ) -> int:
-    """Replace the history table with one export, which may be too large to treat as a delivery."""
+    """Replace the history table with one export, which may be too large to treat as a delivery.
+
+    An export that cannot be read raises ``RefusedExport`` before the table is touched.
+    """
     warehouse.set_up()
-    postings = history_csv.read_export(warehouse.spark, path, multiline, strict, date_formats)
+    postings = read_export(warehouse.spark, path, strict, date_formats)
     return warehouse.replace_bronze(RAW_HISTORY, postings)
 
 
@@ -80,7 +81,8 @@ def currently_listed(
 ) -> tuple[DataFrame, dict[str, int]]:
     """Audit responses. Return the jobs to load, and the number of responses per outcome."""
     audit = warehouse.table("audit", "board_responses")
-    outcomes = audit.replace(feeds.audit_responses(responses))
+    parsed = materialize(feeds.parse_responses(responses))
+    outcomes = audit.replace(feeds.outcomes_of_parsed(parsed).dropDuplicates(["response_id"]))
     counts = tally(outcomes, "outcome")
     log.info("responses by outcome: %s; each is listed in %s", counts, audit.path)
-    return feeds.listed_jobs(feeds.latest_responses(responses, outcomes), boards), counts
+    return feeds.postings_of(feeds.latest_usable(parsed), boards), counts

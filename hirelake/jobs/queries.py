@@ -3,12 +3,16 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.dataset import DELIVERED_BY, STORED_ON, Dataset
 from hirelake.jobs import ingest, merge, quarantine, refresh, sandbox, star_schema, stored_views
+from hirelake.jobs.compaction import compact_bronze
 from hirelake.jobs.database_load import load_database
 from hirelake.jobs.export import export_postings
 from hirelake.operators.cleaning import tag_sources
+from hirelake.operators.frames import union_all
+from hirelake.plans.views import VIEW_LAYERS
 from hirelake.schema import RAW_CURRENT, RAW_HISTORY
 from hirelake.sources import csv_export
 from hirelake.sources.database import embedded_database
@@ -110,6 +114,60 @@ def history_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.audit_reload(warehouse, RAW_HISTORY, old_version, new_version)
 
 
+def restore_history_version(
+    spark: SparkSession, data_dir: str, version: int = 1, keep: int = 2
+) -> DataFrame:
+    """The versions of the history that are left after a reload, its undoing and an expiry."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    warehouse.replace_bronze(RAW_HISTORY, data.history())
+    if ingest.ingest_history(warehouse, data.deliveries()).rows_loaded is None:
+        warehouse.restore_bronze(RAW_HISTORY, 1)
+    warehouse.restore_bronze(RAW_HISTORY, version)
+    kept = warehouse.expire_bronze(RAW_HISTORY, keep).kept
+    return union_all(
+        warehouse.bronze(RAW_HISTORY, n).select(
+            F.lit(n).alias("version_number"), F.lit(n == kept[-1]).alias("is_current"), "*"
+        )
+        for n in kept
+    )
+
+
+def compact_bronze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of both bronze tables after compaction, each with the file that holds it."""
+    warehouse = Dataset(spark, data_dir).warehouse()
+    compact_bronze(warehouse)
+    data_file = F.col("_metadata.file_name").alias("data_file")
+    return union_all(
+        warehouse.bronze(name).select(F.lit(name).alias("source_table"), data_file, "*")
+        for name in BRONZE_TABLES
+    )
+
+
+def read_live_views(spark: SparkSession, data_dir: str, as_of: date = STORED_ON) -> DataFrame:
+    """What a plain SQL session counts in views that were published once, before and after loads."""
+    data, publisher = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    publisher.set_up()
+    publisher.publish_views(as_of)
+    loader = Warehouse(spark, publisher.root, publisher.prefix)
+
+    def counted(stage: str) -> DataFrame:
+        counts = " UNION ALL ".join(
+            f"SELECT :stage AS stage, '{layer}' AS layer, '{name}' AS relation_name,"
+            f" count(*) AS row_count FROM {publisher.sql_name(name)}"
+            for name, layer in VIEW_LAYERS.items()
+        )
+        read = spark.newSession().sql(counts, {"stage": stage})
+        return loader.table("audit", "view_counts").replace(read)
+
+    empty = counted("empty")
+    loader.replace_bronze(RAW_HISTORY, data.history())
+    loader.replace_bronze(RAW_CURRENT, data.current())
+    stored = counted("stored")
+    ingest.ingest_history(loader, data.deliveries())
+    ingest.ingest_current(loader, data.responses(), data.boards())
+    return union_all([empty, stored, counted("reloaded")])
+
+
 def export_postings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned postings, exported as CSV and read back."""
     return csv_export.read_by_year(spark, export_postings(Dataset(spark, data_dir).warehouse()))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from hirelake.jobs.fetch import fetch_feeds, saved_responses
 from hirelake.jobs.ingest import ingest_current, ingest_history
 from hirelake.operators.frames import union_all
-from hirelake.storage.scratch import cached
 from hirelake.warehouse import BRONZE_TABLES, RELATION_LAYERS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,12 +50,14 @@ def refresh(
     as_of: date | None = None,
     date_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """Set up, load both sources, publish the views, and return the row count of every relation.
+    """Set up, publish the views, load both sources, and return the row count of every relation.
 
     Without saved ``responses``, the boards are asked once the history has been loaded.
     """
     with _step("set up layers"):
         warehouse.set_up()
+    with _step("publish views"):
+        warehouse.publish_views(as_of)
     with _step("load history"):
         ingest_history(warehouse, deliveries, date_formats)
     if responses is None:
@@ -65,8 +66,6 @@ def refresh(
             responses = saved_responses(warehouse)
     with _step("load current jobs"):
         ingest_current(warehouse, responses, boards)
-    with _step("publish views"):
-        warehouse.publish_views(as_of)
     with _step("count rows"):
         return row_counts(warehouse, list(RELATION_LAYERS))
 
@@ -79,14 +78,10 @@ def validate(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
 
 
 def row_counts(warehouse: Warehouse, relations: Sequence[str]) -> DataFrame:
-    """Count relations through their published names, and keep the counts in the audit layer.
-
-    All are counted by one query, for which the postings are cleaned once.
-    """
+    """Count relations through their published names, and keep the counts in the audit layer."""
     try:
-        with cached(warehouse.read("clean_postings")):
-            counts = union_all(_row_count(warehouse, relation) for relation in relations)
-            counts = warehouse.table("audit", "row_counts").replace(counts)
+        counts = union_all(_row_count(warehouse, relation) for relation in relations)
+        counts = warehouse.table("audit", "row_counts").replace(counts)
     except _READ_ERRORS as error:
         unreadable = [relation for relation in relations if not _readable(warehouse, relation)]
         if not unreadable:

@@ -11,9 +11,9 @@ from hirelake.operators.fill import fill_open_dates
 from hirelake.operators.frames import union_all
 from hirelake.operators.joins import lookup
 from hirelake.storage.scratch import materialize
+from hirelake.storage.versions import VersionedSet
 from hirelake.warehouse import Warehouse
 
-LAYER = "marts"
 FACT_TABLE = "fact_postings"
 FACT_COLUMNS = ("job_id", "title", "company_name", "days_to_fill")
 
@@ -44,10 +44,10 @@ def build_star_schema(warehouse: Warehouse, as_of: date | None = None) -> None:
 
     tables = {name: keyed.select(*columns).distinct() for name, columns in DIMENSIONS.items()}
     tables[FACT_TABLE] = keyed.drop(*values)
-    staged = {name: warehouse.table(LAYER, name).stage(rows) for name, rows in tables.items()}
+    star = _star(warehouse)
+    staged = {name: star.stage(rows) for name, rows in tables.items()}
     check_keys({name: snapshot.read() for name, snapshot in staged.items()})
-    for name, snapshot in staged.items():
-        warehouse.table(LAYER, name).commit(snapshot)
+    star.commit(staged)
 
 
 def check_keys(tables: dict[str, DataFrame]) -> None:
@@ -73,12 +73,17 @@ def check_keys(tables: dict[str, DataFrame]) -> None:
 
 def read_star(warehouse: Warehouse) -> DataFrame:
     """The stored facts with their dimension values looked up."""
-    facts = warehouse.table(LAYER, FACT_TABLE).read()
+    tables = _star(warehouse).members()
+    facts = tables[FACT_TABLE].read()
     for name, (key, _) in DIMENSIONS.items():
-        facts = lookup(facts, warehouse.table(LAYER, name).read(), [key])
+        facts = lookup(facts, tables[name].read(), [key])
     return facts.select(*FACT_COLUMNS, *(name for pair in DIMENSIONS.values() for name in pair))
 
 
+def _star(warehouse: Warehouse) -> VersionedSet:
+    return warehouse.table_set("marts", "star")
+
+
 def _keys() -> dict[str, Column]:
     return {
         "department_key": F.xxhash64("department"),

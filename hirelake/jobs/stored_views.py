@@ -10,50 +10,50 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.cleaning import normalize
 from hirelake.operators.frames import row_differences, union_all
-from hirelake.operators.joins import having_key_in
 from hirelake.plans import silver
 from hirelake.plans.views import VIEW_LAYERS, views_over_clean
 from hirelake.reports.summaries import monthly_job_sketches
-from hirelake.storage.revisions import REVISION, KeyedTable
+from hirelake.storage import files
 from hirelake.storage.scratch import materialize
-from hirelake.storage.versions import Snapshot, VersionedTable
+from hirelake.storage.versions import Snapshot, VersionedSet
 from hirelake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 YEAR = "open_year"
 
+_MONTH = "month"
+_MONTHLY_REPORT = "month_start date, department string, location string, jobs_opened bigint"
+
 
 def materialize_views(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Store all nine views, from one state of bronze and for one day.
 
-    The postings are cleaned once and the other eight are computed from the stored result. No
-    table is switched before all nine are written, so a failed run leaves the earlier ones.
+    The postings are cleaned once and the other eight are computed from the stored result. One
+    commit switches all nine tables, so a failed run leaves the earlier ones.
     """
-    as_of = as_of or date.today()
+    as_of, tables = as_of or date.today(), _tables(warehouse)
 
-    def stage(name: str, rows: DataFrame) -> Snapshot:
+    def stage(rows: DataFrame) -> Snapshot:
         if "open_date" not in rows.columns:
-            return _table(warehouse, name).stage(rows)
-        return _table(warehouse, name).stage(rows.withColumn(YEAR, F.year("open_date")), [YEAR])
+            return tables.stage(rows)
+        return tables.stage(rows.withColumn(YEAR, F.year("open_date")), [YEAR])
 
-    staged = {"clean_postings": stage("clean_postings", warehouse.clean())}
+    staged = {"clean_postings": stage(warehouse.clean())}
     views = views_over_clean(staged["clean_postings"].read().drop(YEAR), as_of)
     del views["clean_postings"]
     with ThreadPoolExecutor(len(views)) as threads:
         writes = {
-            name: threads.submit(inheritable_thread_target(warehouse.spark)(stage), name, rows)
+            name: threads.submit(inheritable_thread_target(warehouse.spark)(stage), rows)
             for name, rows in views.items()
         }
     staged |= {name: write.result() for name, write in writes.items()}
-    for name, snapshot in staged.items():
-        version = _table(warehouse, name).commit(snapshot)
-        log.info("stored version %d of %s in %s", version, name, snapshot.location)
+    log.info("stored version %d of the views in %s", tables.commit(staged), tables.path)
 
 
 def read_materialized(warehouse: Warehouse, name: str, open_year: int | None = None) -> DataFrame:
     """A stored view. Given a year, only that year's folder of a row-level view is read."""
-    rows = _table(warehouse, name).read()
+    rows = _tables(warehouse).members()[name].read()
     return (rows if open_year is None else rows.where(F.col(YEAR) == open_year)).drop(YEAR)
 
 
@@ -61,7 +61,7 @@ def manifest(warehouse: Warehouse) -> DataFrame:
     """The number of stored rows per view and opening year."""
 
     def years(name: str) -> DataFrame:
-        rows = _table(warehouse, name).read()
+        rows = _tables(warehouse).members()[name].read()
         if YEAR not in rows.columns:
             year = F.year("month_start") if "month_start" in rows.columns else F.lit(None)
             rows = rows.withColumn(YEAR, year.cast("int"))
@@ -78,25 +78,35 @@ def update_monthly_openings(warehouse: Warehouse, as_of: date | None = None) ->
     compared. Returns the stored report, with ``month_changed`` on the months that were written.
     """
     table = monthly_openings_table(warehouse)
-    revision = table.next_revision()
-    report = silver.monthly_openings(normalize(warehouse.raw()), as_of)
-    stored = table.before(revision)
-    if stored is None:
-        table.upsert(revision, report)
-    else:
-        report = materialize(report)
-        months = materialize(row_differences(stored, report).select(table.keys).distinct())
-        changed = months.count()
-        log.info("%d months of the monthly report changed", changed)
-        if changed:
-            table.upsert(revision, having_key_in(report, months, table.keys), touched=months)
-    rows = table.read_with_revisions()
-    return rows.withColumn("month_changed", F.col(REVISION) == revision).drop(REVISION)
-
-
-def monthly_openings_table(warehouse: Warehouse) -> KeyedTable:
-    """The table that ``update_monthly_openings`` maintains."""
-    return KeyedTable(warehouse.spark, warehouse.path("marts", "monthly_openings"), ["month_start"])
+    before = table.members() if table.versions() else {}
+    report = materialize(silver.monthly_openings(normalize(warehouse.raw()), as_of))
+    month = F.col("month_start").cast("string")
+    differences = row_differences(read_monthly_openings(warehouse), report)
+    changed = [name for (name,) in differences.select(month).distinct().collect()]
+    log.info("%d months of the monthly report changed", len(changed))
+    if changed:
+        staged = table.stage(report.where(month.isin(changed)).withColumn(_MONTH, month), [_MONTH])
+        written = {
+            name.removeprefix(f"{_MONTH}="): Snapshot(
+                warehouse.spark, f"{staged.location}/{name}", report.schema
+            )
+            for name in files.names_in(warehouse.spark, staged.location)
+            if name.startswith(_MONTH)
+        }
+        table.commit({name: part for name, part in before.items() if name not in changed} | written)
+    return read_monthly_openings(warehouse).withColumn("month_changed", month.isin(changed))
+
+
+def monthly_openings_table(warehouse: Warehouse) -> VersionedSet:
+    """The stored monthly report: a folder for each month, by the date of its first day."""
+    return warehouse.table_set("marts", "monthly_openings")
+
+
+def read_monthly_openings(warehouse: Warehouse) -> DataFrame:
+    """The rows of the stored monthly report; none before its first update."""
+    table = monthly_openings_table(warehouse)
+    months = table.members().values() if table.versions() else ()
+    return warehouse.spark.read.schema(_MONTHLY_REPORT).parquet(*(part.location for part in months))
 
 
 def store_job_sketches(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
@@ -105,5 +115,5 @@ def store_job_sketches(warehouse: Warehouse, as_of: date | None = None) -> DataF
     return warehouse.table("marts", "monthly_job_sketches").replace(sketches)
 
 
-def _table(warehouse: Warehouse, name: str) -> VersionedTable:
-    return warehouse.table(VIEW_LAYERS[name], name)
+def _tables(warehouse: Warehouse) -> VersionedSet:
+    return warehouse.table_set("stored", "views")

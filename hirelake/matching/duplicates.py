@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.frames import having_values
+from hirelake.operators.joins import tiled_join
 from hirelake.operators.similarity import similar_spellings
 from hirelake.storage.scratch import materialize
 
@@ -36,9 +37,9 @@ def likely_duplicates(jobs: DataFrame, min_percent: int = 70, max_days: int = 14
     )
     gap = F.col("day") - F.col("other_day")
     came_first = (gap > 0) | ((gap == 0) & (F.col("other_job_id") < F.col("job_id")))
+    seeking = materialize(adverts.join(similar.unionByName(same), [*_BLOCK, "spelling"]))
     return (
-        adverts.join(similar.unionByName(same), [*_BLOCK, "spelling"])
-        .join(others, [*_BLOCK, "other_spelling"])
+        tiled_join(seeking, others, [*_BLOCK, "other_spelling"], tile_by="job_id")
         .where(came_first & (gap <= max_days))
         .select(
             F.least("job_id", "other_job_id").alias("job_id"),

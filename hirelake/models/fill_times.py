@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +21,11 @@ from hirelake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# With this few terms the regression is solved exactly, in a single pass over the jobs.
-_VOCABULARY = 800
+# Every term is hashed into one of so many weights, however many terms there are.
+_TERM_SLOTS = 1 << 17
 
-# A rarer term would only memorize its jobs.
-_MIN_TERM_JOBS = 20
-_RIDGE = 0.01
+# A term's effect counts fully only once many more jobs than this have it.
+_TERM_PRIOR_JOBS = 5
 
 # A company's own pace counts fully only once it has closed many more jobs than this.
 _COMPANY_PRIOR_JOBS = 3
@@ -48,14 +47,12 @@ class FillTimeModel:
         """Fit jobs that have ``actual_days``; None if there are none."""
         label = F.log1p("actual_days").alias("label")
         examples = materialize(examples.select("company_name", _terms().alias("terms"), label))
-        if examples.isEmpty():
+        if not (n_examples := examples.count()):
             return None
-        counts = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
-        frequent = counts.where(F.col("count") >= _MIN_TERM_JOBS).orderBy(F.desc("count"), "term")
-        # The encoder needs at least one term. No job has the empty one.
-        vocabulary = [row.term for row in frequent.limit(_VOCABULARY).collect()] or [""]
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        regression = LinearRegression(solver="normal", regParam=_RIDGE)
+        encoder = HashingTF(numFeatures=_TERM_SLOTS, inputCol="terms", outputCol="features")
+        regression = LinearRegression(
+            solver="l-bfgs", regParam=_TERM_PRIOR_JOBS / n_examples, standardization=False, tol=1e-4
+        )
         role = PipelineModel([encoder, regression.fit(encoder.transform(examples))])
         pace = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + _COMPANY_PRIOR_JOBS)
         companies = role.transform(examples).groupBy("company_name").agg(pace.alias("pace"))

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import month_from_number, month_number, today
 from hirelake.operators.cleaning import MAIN_DEPARTMENTS
+from hirelake.storage.scratch import materialize
 
 OTHER = "Other"
 DEPARTMENT_GROUPS = (*MAIN_DEPARTMENTS, OTHER)
 
 _YEAR = 12
-_HISTORY_MONTHS = 5 * _YEAR
 
-# Leading months with less than this share of an average month's jobs hold only stray dates.
+# A month with less than this share of the jobs of a typical job's month is not busy.
 _STRAY_SHARE = 0.1
 
 
@@ -25,7 +25,7 @@ def department_group() -> Column:
 
 
 def forecast_openings(jobs: DataFrame, start: date, as_of: date | None = None) -> DataFrame:
-    """Forecast the twelve months from ``start``, using only the five years of jobs before it.
+    """Forecast the twelve months from ``start``, using only the jobs that opened before it.
 
     All groups share one seasonal pattern, since a small group has too few jobs to show its own.
     Each group's trend is the mean of a linear and an exponential fit. With under two years of
@@ -49,12 +49,11 @@ def forecast_openings(jobs: DataFrame, start: date, as_of: date | None = None) -
 
 def _monthly_counts(jobs: DataFrame, first_month: Column) -> DataFrame:
     """The jobs of every group and month, empty ones included. Month 0 is the first to forecast."""
-    opened = jobs.select(
-        department_group().alias("department_group"),
-        (month_number("open_date") - first_month).alias("month"),
-        F.lit(1).alias("jobs"),
-    ).where(F.col("month").between(-_HISTORY_MONTHS, _YEAR - 1))
-    calendar = jobs.sparkSession.range(-_HISTORY_MONTHS, _YEAR, numPartitions=1).select(
+    month = (month_number("open_date") - first_month).alias("month")
+    opened = jobs.groupBy(department_group().alias("department_group"), month)
+    opened = materialize(opened.agg(F.count("*").alias("jobs")).where(F.col("month") < _YEAR))
+    earliest = min(opened.agg(F.min("month")).first()[0] or 0, 0)
+    calendar = jobs.sparkSession.range(earliest, _YEAR, numPartitions=1).select(
         F.explode(F.lit(list(DEPARTMENT_GROUPS))).alias("department_group"),
         F.col("id").cast("int").alias("month"),
         F.lit(0).alias("jobs"),
@@ -64,13 +63,21 @@ def _monthly_counts(jobs: DataFrame, first_month: Column) -> DataFrame:
 
 
 def _with_seen_jobs(counts: DataFrame) -> DataFrame:
-    """Add ``seen``: the jobs of the months to learn from, which begin with the first busy one."""
-    month, total = F.col("month"), F.col("all_groups")
+    """Add ``seen``: the jobs of the months to learn from, which begin with the first busy one.
+
+    A busy month that a mostly quiet year follows holds placeholder dates, and begins nothing.
+    """
+    month, total = F.col("month"), F.col("all_groups").cast("double")
     past_jobs = F.when(month < 0, F.col("jobs"))
-    is_busy = total > _STRAY_SHARE * _of_group(F.avg(total))
-    first_busy = _of_group(F.min(F.when(is_busy, month)))
+    typical = F.try_divide(_of_group(F.sum(total * total)), _of_group(F.sum(total)))
+    is_busy = F.col("busy")
+    year_ahead = Window.partitionBy("department_group").orderBy(month).rowsBetween(0, _YEAR - 1)
+    lasts = F.avg(is_busy.cast("int")).over(year_ahead) >= 0.5
+    starts = (_of_group(F.min(F.when(test, month))) for test in (is_busy & F.col("lasts"), is_busy))
     totals = counts.withColumn("all_groups", F.sum(past_jobs).over(Window.partitionBy(month)))
-    return totals.withColumn("seen", F.when(month >= first_busy, past_jobs))
+    seen = F.when(month >= F.coalesce(*starts), past_jobs)
+    totals = totals.withColumn("busy", total > _STRAY_SHARE * typical)
+    return totals.withColumn("lasts", lasts).withColumn("seen", seen)
 
 
 def _with_season(history: DataFrame) -> DataFrame:
@@ -95,5 +102,5 @@ def _straight_line(series: Column) -> Column:
 
 
 def _of_group(aggregate: Column) -> Column:
-    """An aggregate over the 72 months of the row's department group."""
+    """An aggregate over the months of the row's department group."""
     return aggregate.over(Window.partitionBy("department_group"))

@@ -57,7 +57,8 @@ def suggest_label_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_role_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title with the family of its occupation."""
-    return role_families.role_families(Dataset(spark, data_dir).jobs())
+    data = Dataset(spark, data_dir)
+    return role_families.role_families(data.jobs(), data.glossary())
 
 
 def score_unusual_postings(spark: SparkSession, data_dir: str) -> DataFrame:

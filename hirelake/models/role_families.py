@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.occupations import occupation, seniority, standard_wording
+from hirelake.functions.occupations import occupation, seniority
 from hirelake.functions.text import blank_to_null
+from hirelake.models.glossary import standard_wordings
 from hirelake.operators.frames import having_values
 from hirelake.operators.graph import follow_to_roots
 from hirelake.operators.joins import lookup
@@ -16,17 +17,14 @@ from hirelake.storage.scratch import materialize
 _DOMINANCE = 8
 _MIN_SIMILARITY_PERCENT = 40
 
-# Only a wording that one in so many jobs has counts as an established occupation.
-_ESTABLISHED_ONE_IN = 20_000
 
-
-def role_families(jobs: DataFrame) -> DataFrame:
+def role_families(jobs: DataFrame, glossary: DataFrame | None = None) -> DataFrame:
     """Each distinct title with its seniority and its family, named after the commonest occupation.
 
     Levels and qualifiers are removed, and synonyms and translations are unified. Which wordings
     are occupations in their own right is then learned from how often they occur: a rare one, such
     as a misspelling, joins the most similar one that is far more common. A title without any word
-    has a null family.
+    has a null family. ``glossary`` can list a further ``word`` with its ``standard_word``.
     """
     title = F.col("title")
     titles = materialize(
@@ -35,11 +33,9 @@ def role_families(jobs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("jobs"))
         .withColumn("occupation", occupation(title))
     )
-    occupations = materialize(
-        titles.groupBy("occupation")
-        .agg(F.sum("jobs").alias("jobs"))
-        .withColumn("wording", standard_wording(F.col("occupation")))
-    )
+    occupations = titles.groupBy("occupation").agg(F.sum("jobs").alias("jobs"))
+    wordings = standard_wordings(occupations, glossary)
+    occupations = materialize(occupations.join(wordings, "occupation"))
     roots = follow_to_roots(materialize(_dominant_neighbours(occupations)))
     members = lookup(occupations, roots.withColumnRenamed("node", "wording"), ["wording"])
     members = members.select("occupation", "jobs", F.coalesce("root", "wording").alias("root"))
@@ -61,10 +57,7 @@ def _dominant_neighbours(occupations: DataFrame) -> DataFrame:
     wordings = occupations.groupBy("wording").agg(F.sum("jobs").alias("jobs"))
     padded = F.concat(F.lit("  "), "occupation", F.lit(" ")).alias("spelling")
     spellings = materialize(lookup(occupations.select(padded, "wording"), wordings, ["wording"]))
-    all_jobs = occupations.agg(F.sum("jobs")).scalar()
-    established = spellings.where(
-        (F.col("jobs") >= _DOMINANCE) & (F.col("jobs") * _ESTABLISHED_ONE_IN >= all_jobs)
-    )
+    established = spellings.where(F.col("jobs") >= _DOMINANCE)
     similar = similar_spellings(spellings, established, [], _MIN_SIMILARITY_PERCENT)
     others = established.toDF("other_spelling", "parent", "other_jobs")
     return (

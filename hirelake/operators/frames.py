@@ -75,6 +75,13 @@ def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     return copies_in_each(old, new).where(F.col("old_rows") != F.col("new_rows"))
 
 
+def checksum(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows and the sum of their hashes, which do not depend on their order."""
+    hashes = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20,0)")
+    n_rows, total = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return n_rows, int(total or 0)
+
+
 def tally(rows: DataFrame, status: str) -> dict[str, int]:
     """The number of rows for each value of a column that has only a few fixed values."""
     return dict(sorted(rows.groupBy(status).count().collect()))

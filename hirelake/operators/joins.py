@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Only the commonest so many keys count as hot. Any other has less than one in so many of the rows.
 _HOT_KEYS = 10_000
 _HOT_FROM_ROWS = 200
+_ROWS_PER_TILE, _MAX_TILES = 10, 1000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -45,6 +46,25 @@ def skewed_lookup(
     return in_place.unionByName(lookup(lacking_key_in(rows, hot, keys), table, keys, how))
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_by: str) -> DataFrame:
+    """An inner join in which no task makes all the pairs of a key that has many rows on both sides.
+
+    Such a key's left rows are dealt into tiles by a hash of ``tile_by``, and its right rows are
+    repeated for each. Few bytes can hide many pairs, so the partitions are not merged by size.
+    """
+    hot = hot_keys(left.select(*keys).union(right.select(*keys)), keys)
+    tiles = F.least(F.ceil(F.coalesce("key_rows", F.lit(1)) / _ROWS_PER_TILE), F.lit(_MAX_TILES))
+    n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, tile: Column) -> DataFrame:
+        tiled = lookup(rows, hot, keys).withColumn("_tile", tile).drop("key_rows")
+        return tiled.repartition(n_partitions, *keys, "_tile")
+
+    one_tile, every_tile = F.pmod(F.xxhash64(tile_by), tiles), F.sequence(F.lit(0), tiles - 1)
+    pairs = dealt(left, one_tile).join(dealt(right, F.explode(every_tile)), [*keys, "_tile"])
+    return pairs.drop("_tile")
+
+
 def having_key_in(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in the table."""
     return lookup(rows, table.select(*keys), keys, "left_semi")

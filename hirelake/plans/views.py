@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from hirelake.operators.cleaning import combine, normalize
 from hirelake.plans import gold, silver
 
 VIEW_LAYERS = {
@@ -20,27 +19,13 @@ VIEW_LAYERS = {
 }
 
 
-def build_views(
-    history: DataFrame, current: DataFrame, as_of: date | None = None
-) -> dict[str, DataFrame]:
-    """All nine views as lazy DataFrames."""
-    normalized = normalize(combine(history, current))
-    return views_over_clean(normalized.distinct(), as_of, with_repeats=normalized)
-
-
-def views_over_clean(
-    clean: DataFrame, as_of: date | None = None, with_repeats: DataFrame | None = None
-) -> dict[str, DataFrame]:
-    """All nine views, given the cleaned postings.
-
-    ``with_repeats`` holds them before deduplication, which a count of distinct jobs can skip.
-    """
-    with_repeats = clean if with_repeats is None else with_repeats
+def views_over_clean(clean: DataFrame, as_of: date | None = None) -> dict[str, DataFrame]:
+    """All nine views as lazy DataFrames, given the cleaned postings."""
     return {
         "clean_postings": clean,
         "open_postings": silver.open_postings(clean, as_of),
         "time_to_fill": silver.time_to_fill(clean),
-        "monthly_openings": silver.monthly_openings(with_repeats, as_of),
+        "monthly_openings": silver.monthly_openings(clean, as_of),
         "posting_anomalies": silver.posting_anomalies(clean, as_of),
         "roles_overview": gold.roles_overview(clean),
         "monthly_activity": gold.monthly_activity(clean, as_of),

@@ -60,14 +60,15 @@ def lineage(tagged: DataFrame) -> DataFrame:
 def open_counts(raw: DataFrame, as_of: date | None = None) -> DataFrame:
     """Per department, why silver counts more open postings than gold, and which are doubtful.
 
-    Silver's count less ``closing_planned`` is gold's. Of silver's count, ``close_discarded`` lost
-    an inverted close date in cleaning, and ``not_opened_yet`` open after ``as_of``.
+    Silver's count less ``closing_planned`` is gold's. Of silver's count, ``close_discarded`` are
+    open only because every raw row behind them lost an inverted close date in cleaning, and
+    ``not_opened_yet`` open after ``as_of``.
     """
     postings = (
         normalize(raw.withColumn("inverted", quality_rules.dates_inverted()))
         .where(open_as_of(as_of))
         .groupBy(*POSTING_COLUMNS)
-        .agg(F.max("inverted").alias("inverted"))
+        .agg(F.min("inverted").alias("inverted"))
     )
     return (
         label_missing(postings, "department")

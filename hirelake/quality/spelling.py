@@ -55,6 +55,8 @@ def split_labels(clean: DataFrame) -> DataFrame:
 def _faults(text: Column) -> dict[str, Column]:
     return {
         "outer white space": F.concat(text.substr(1, 1), text.substr(-1, 1)).rlike(_SPACE),
+        "tab": text.contains("\t"),
+        "no-break space": text.rlike(r"[\x{a0}\x{2007}\x{202f}]"),
         "doubled space": text.contains("  "),
         "line break": text.contains("\n") | text.contains("\r"),
         "decomposed accent": text.rlike(r"[\x{300}-\x{36f}]"),

@@ -5,6 +5,8 @@ WITH texts AS (
 faults AS (
     SELECT column_name, unnest([
         if(regexp_matches(content, '^[\p{Z}\t\r\n]|[\p{Z}\t\r\n]$'), 'outer white space', NULL),
+        if(contains(content, chr(9)), 'tab', NULL),
+        if(regexp_matches(content, '[\x{a0}\x{2007}\x{202f}]'), 'no-break space', NULL),
         if(contains(content, '  '), 'doubled space', NULL),
         if(regexp_matches(content, '[\r\n]'), 'line break', NULL),
         if(regexp_matches(content, '[\x{300}-\x{36f}]'), 'decomposed accent', NULL),

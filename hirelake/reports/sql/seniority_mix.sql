@@ -1,8 +1,16 @@
 WITH jobs AS (
     SELECT ifnull(department, 'Unknown Department') AS department,
            CAST(year(open_date) AS INTEGER) AS open_year,
-           regexp_extract(lower(title),
-                          '^[\s\p{Z}]*([a-z]+)\.?[\s\p{Z}]+[\pL\pM\p{Nd}_]', 1) AS word,
+           trim(regexp_replace(lower(title), '[\s\p{Z}]+', ' ', 'g'), ' ') AS plain,
+           regexp_extract(plain, '^(graduate|trainee|intern|apprentice|junior|jr|senior|sr|lead'
+                                 || '|principal|staff)\.? [\pL\pM\p{Nd}_]', 1) AS first_word,
+           regexp_matches(plain, '^lead (gen|generation|generator|qualification|abatement)\b')
+               OR first_word = 'staff' AND NOT regexp_matches(plain,
+                   '\b(engineer|developer|scientist|designer|architect|researcher|product)') AS trade,
+           regexp_extract(plain, '(?:[ ,(](graduate|trainee|intern|apprentice|junior|jr|senior|sr)'
+                                 || '|(?:[,(] ?| [-–—/] )(lead|principal|staff))'
+                                 || '\.?(?:$| ?[,()\[|]| [-–—/] )', ['beside', 'apart']) AS later,
+           if(first_word <> '' AND NOT trade, first_word, concat(later.beside, later.apart)) AS word,
            if(close_date >= open_date, close_date - open_date, NULL) AS duration
     FROM (${job_master_records})
     WHERE title IS NOT NULL AND open_date IS NOT NULL

@@ -66,6 +66,9 @@ LABEL_RULE = (
     .add("canonical_name", StringType())
 )
 
+# One synonym or translation of a word in job titles.
+GLOSSARY_ENTRY = StructType().add("word", StringType()).add("standard_word", StringType())
+
 
 class SchemaMismatch(ValueError):
     """A table or file does not have the columns that it must have."""

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from hirelake.functions import job_json
 from hirelake.functions.parsing import parse_date, parse_id
 from hirelake.operators.frames import evaluate_once, latest
-from hirelake.operators.joins import having_key_in
 from hirelake.schema import POSTING_COLUMNS
+from hirelake.sources import feed_json
 
 OK = "ok"
 EMPTY = "empty"
@@ -16,15 +16,14 @@ FIRST_ERROR_STATUS = 400
 RESPONSE_ORDER = ("fetched_at", "response_id")
 LISTING_COLUMNS = ("response_id", "job_position", "board_id", "fetched_at")
 
-# The fields of a job that are loaded. The others, such as long descriptions, are never shuffled.
+# The fields of a job that are loaded. The others, such as long descriptions, are only skipped over.
 _JOB = (
     "struct<id: string, internal_job_id: string, absolute_url: string, title: string,"
     " updated_at: string, departments: variant, offices: variant>"
 )
 _ANY_OBJECT = "struct<>"
 _ALL_FIELDS = "map<string, variant>"
-
-_NOT_UTF8 = "this JVM would garble accents in JSON; start it with LC_ALL=C.UTF-8 or use Java 21"
+_USABLE = ("response_id", "board_id", "fetched_at", "jobs")
 
 
 def is_ok() -> Column:
@@ -33,48 +32,31 @@ def is_ok() -> Column:
 
 
 def parse_responses(responses: DataFrame, job_type: str = _JOB) -> DataFrame:
-    """Replace each body by its ``outcome`` and its ``jobs``, an array of ``job_type``.
-
-    This turns on ``spark.sql.variant.allowDuplicateKeys`` for the session, so that of a key
-    repeated within an object the last counts, as it does for other JSON readers.
-    """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body = F.col("body_text")
-
-    # Spark stops reading after the first JSON value. To notice anything behind it, the body is
-    # parsed as the array [body, seal]: the seal comes second only if the body was a single value.
-    # Spark also decodes variants in the JVM's default charset, which the seal's accent tests.
-    digest = F.xxhash64(body).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"é'), digest, F.lit('"]')))
+    """Replace each body, of any size, by its ``outcome`` and its ``jobs`` of type ``job_type``."""
     answered = F.col("http_status") < FIRST_ERROR_STATUS
-    parsed = evaluate_once(responses, {"document": F.when(answered, sealed)})
-    parsed = evaluate_once(
-        parsed, {"jobs": _part("$[0].jobs", f"array<{job_type}>"), "seal": _part("$[1]", "string")}
-    )
-
-    seal = F.coalesce("seal", F.lit(""))
-    no_jobs_field = _part("$[0].jobs", "string").isNull()
+    body = feed_json.with_exact_ids("body_text") if job_type == _JOB else F.col("body_text")
+    parsed = feed_json.with_feed(responses, F.when(answered, body), job_type)
     outcome = (
         F.when(F.isnull("http_status"), "no_answer")
         .when(~answered, "http_error")
-        .when(~seal.endswith(digest) | _part("$[0]", _ANY_OBJECT).isNull(), "invalid")
-        .when(~seal.startswith("é"), F.raise_error(_NOT_UTF8))
-        .when(F.isnull("jobs"), F.when(no_jobs_field, EMPTY).otherwise("invalid"))
-        .when(F.exists("jobs", F.isnull), "invalid")
-        .when(F.size("jobs") == 0, EMPTY)
-        .otherwise(OK)
+        .when(F.isnull("feed") | F.exists("feed.jobs", F.isnull), "invalid")
+        .when(F.array_size("feed.jobs") > 0, OK)
+        .otherwise(EMPTY)
     )
-    return evaluate_once(parsed, {"outcome": outcome}).drop("body_text", "document", "seal")
+    found = {"jobs": F.when(is_ok(), F.col("feed.jobs"))}
+    return evaluate_once(parsed, {"outcome": outcome}).withColumns(found).drop("body_text", "feed")
 
 
 def outcomes(responses: DataFrame) -> DataFrame:
     """Each response without its body, with its outcome and number of jobs. Copies stay."""
-    readable = F.col("outcome").isin(OK, EMPTY)
-    return (
-        parse_responses(responses, _ANY_OBJECT)
-        .withColumn("jobs_listed", F.when(readable, F.zeroifnull(F.array_size("jobs"))))
-        .select("response_id", "board_id", "fetched_at", "landed_at", "outcome", "jobs_listed")
-    )
+    return outcomes_of_parsed(parse_responses(responses, _ANY_OBJECT))
+
+
+def outcomes_of_parsed(parsed: DataFrame) -> DataFrame:
+    """As ``outcomes``, from the rows of ``parse_responses``."""
+    listed = F.when(F.col("outcome").isin(OK, EMPTY), F.zeroifnull(F.array_size("jobs")))
+    shown = ("response_id", "board_id", "fetched_at", "landed_at", "outcome")
+    return parsed.select(*shown, listed.alias("jobs_listed"))
 
 
 def audit_responses(responses: DataFrame) -> DataFrame:
@@ -82,19 +64,25 @@ def audit_responses(responses: DataFrame) -> DataFrame:
     return outcomes(responses).dropDuplicates(["response_id"])
 
 
-def latest_responses(responses: DataFrame, audit: DataFrame) -> DataFrame:
-    """Each board's last usable response. Failed and empty answers displace nothing."""
-    standing = latest(audit.where(is_ok()), ["board_id"], RESPONSE_ORDER)
-    return having_key_in(responses, standing, ["response_id"])
+def latest_usable(parsed: DataFrame) -> DataFrame:
+    """Each board's last usable parsed response. Failed and empty answers displace nothing.
+
+    No body is shuffled, and of the loaded fields each task sends only one response per board.
+    """
+    return latest(parsed.where(is_ok()).select(*_USABLE), ["board_id"], RESPONSE_ORDER)
 
 
 def listed_jobs(responses: DataFrame, boards: DataFrame | None = None) -> DataFrame:
-    """One bronze row per job of each distinct usable response, with where it was listed.
+    """The ``postings_of`` each distinct usable response."""
+    return postings_of(_usable(parse_responses(responses)), boards)
+
+
+def postings_of(usable: DataFrame, boards: DataFrame | None = None) -> DataFrame:
+    """One bronze row per job of some parsed responses, with where it was listed.
 
     The company is that of the board, and '' if the board is unknown or no boards are given. The
     open date is the day of the job's last edit, which is the only date that a board sends.
     """
-    usable = _usable(parse_responses(responses))
     if boards is None:
         usable = usable.withColumn("company_name", F.lit(""))
     else:
@@ -116,15 +104,15 @@ def listed_jobs(responses: DataFrame, boards: DataFrame | None = None) -> DataFr
     return _one_row_per_job(usable).withColumns(posting).select(*LISTING_COLUMNS, *POSTING_COLUMNS)
 
 
-def job_labels(responses: DataFrame) -> DataFrame:
-    """Every department and office location of each listed job, not only the first ones."""
+def job_labels(usable: DataFrame) -> DataFrame:
+    """Every department and office location of the jobs in some parsed responses."""
     lists = F.create_map(F.lit("department"), "job.departments", F.lit("location"), "job.offices")
     entry = F.col("entry")
     label = F.when(F.col("label_kind") == "department", job_json.department_name(entry)).otherwise(
         job_json.office_location(entry)
     )
     return (
-        _one_row_per_job(_usable(parse_responses(responses)))
+        _one_row_per_job(usable)
         .withColumn("job_id", parse_id(F.col("job.id")))
         .select("*", F.explode(lists).alias("label_kind", "entries"))
         .select("*", F.posexplode(job_json.label_entries(F.col("entries"))).alias("place", "entry"))
@@ -143,13 +131,17 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     """The top-level fields and JSON types of the jobs, and when each was first and last seen."""
 
     def shape(job: Column) -> Column:
-        return F.transform_values(job, lambda _, value: job_json.json_type(value))
+        """The name and type of each field. Of a repeated name, the last counts."""
+        names = F.reverse(F.map_keys(job))
+        types = F.transform(F.reverse(F.map_values(job)), job_json.json_type)
+        fields = F.arrays_zip(names.alias("field_name"), types.alias("json_type"))
+        return F.filter(fields, lambda one, at: F.array_position(names, one.field_name) == at + 1)
 
     # Values are reduced to their types before copies are removed, so long texts are not shuffled.
     shapes = parse_responses(responses, _ALL_FIELDS).withColumn("jobs", F.transform("jobs", shape))
     return (
         _one_row_per_job(_usable(shapes))
-        .select("board_id", "fetched_at", F.explode("job").alias("field_name", "json_type"))
+        .select("board_id", "fetched_at", F.inline("job"))
         .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("occurrences"),
@@ -160,13 +152,8 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     )
 
 
-def _part(path: str, kind: str) -> Column:
-    return F.try_variant_get("document", path, kind)
-
-
 def _usable(parsed: DataFrame) -> DataFrame:
-    kept = ("response_id", "board_id", "fetched_at", "jobs")
-    return parsed.where(is_ok()).select(*kept).dropDuplicates(["response_id"])
+    return parsed.where(is_ok()).select(*_USABLE).dropDuplicates(["response_id"])
 
 
 def _one_row_per_job(usable: DataFrame) -> DataFrame:

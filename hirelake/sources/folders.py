@@ -4,12 +4,14 @@ Files may lie at any depth. A folder named ``board_id=<number>`` on a file's pat
 it belongs to; without one the board is 0. A folder named ``delivery=<anything>`` is not part of a
 file's name, so a redelivery can lie beside the delivery that it replaces. A file's modification
 time is the time of its delivery or fetch.
+
+Extensions match in any case. Files with another one are not read, and Spark cannot read those whose
+name or folder starts with "_" or ".". So that audits report them, a batch gives them a null text.
 """
 
 import re
 from urllib.parse import urlsplit
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,16 +22,16 @@ from hirelake.storage import files
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BOARD_FOLDER = r"/board_id=(-?\d+)/"
 _NAMING_FOLDER = r"(?<![^/])(?:board_id|delivery)=[^/]*/"
+_HIDDEN = r"(?<![^/])[_.]"
+_MARKER = r"(?<![^/])_SUCCESS\z|\.crc\z"
 
 
 def read_deliveries(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """One delivery per ``.csv`` file under a folder."""
-    root = urlsplit(files.qualified(spark, folder), allow_fragments=False).path
-    relative = F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?{re.escape(root)}/", "")
     return _files(spark, folder, "csv", streaming).select(
         _file_id().alias("file_id"),
         _board_id().alias("board_id"),
-        F.regexp_replace(relative, _NAMING_FOLDER, "").alias("file_name"),
+        F.regexp_replace(_relative_path(spark, folder), _NAMING_FOLDER, "").alias("file_name"),
         F.col("modificationTime").alias("delivered_at"),
         _text().alias("csv_text"),
     )
@@ -57,16 +59,22 @@ def read_list(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def _files(spark: SparkSession, folder: str, extension: str, streaming: bool) -> DataFrame:
     reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_FILE)
-    found = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{extension}").load(folder)
-    return found if streaming else found.unionByName(_empty_files(found), allowMissingColumns=True)
+    any_case = "".join(f"[{letter}{letter.upper()}]" for letter in extension)
+    found = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{any_case}").load(folder)
+    if streaming:
+        return found
 
+    # Spark gives no row to a file of zero bytes either.
+    name = _relative_path(spark, folder)
+    is_empty = F.lower(name).endswith(f".{extension}") & ~name.rlike(_HIDDEN)
+    listed = files.all_files(spark, folder).where(~name.rlike(_MARKER))
+    unread = listed.subtract(found.select("path")).withColumn("content", F.when(is_empty, b""))
+    return found.unionByName(unread, allowMissingColumns=True)
 
-def _empty_files(found: DataFrame) -> DataFrame:
-    """Spark lists files of zero bytes but gives them no row, so an audit would never see them."""
-    listed = pa.table({"uri": pa.array(found.inputFiles(), pa.string())})
-    unread = found.sparkSession.createDataFrame(listed).subtract(found.select(F.input_file_name()))
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    return unread.select(path.alias("path"), F.lit(b"").alias("content"))
+
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    root = urlsplit(files.qualified(spark, folder), allow_fragments=False).path
+    return F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?{re.escape(root)}/", "")
 
 
 def _file_id() -> Column:

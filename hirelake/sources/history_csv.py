@@ -2,31 +2,50 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from hirelake.functions import csv_text
 from hirelake.functions.parsing import parse_date, parse_id
-from hirelake.operators.frames import conform, evaluate_once, latest
-from hirelake.operators.joins import having_key_in
+from hirelake.operators.frames import evaluate_once, latest
+from hirelake.operators.joins import lacking_key_in
+from hirelake.operators.sieve import Sieve
 from hirelake.schema import DATE_COLUMNS, ID_COLUMNS, POSTING_COLUMNS
 
 ACCEPTED = "accepted"
+EMPTY = "empty"
+SKIPPED = "skipped"
 FILE_KEY = ("board_id", "file_name")
 DELIVERY_ORDER = ("delivered_at", "file_id")
 
-_POSTING_TEXT = StructType([StructField(name, StringType()) for name in POSTING_COLUMNS])
-
 
 def is_accepted() -> Column:
     """Holds for a delivery that can be loaded."""
     return F.col("status") == ACCEPTED
 
 
+def file_status(header: Column, open_quote: Column) -> Column:
+    """Accepted, or the first reason to refuse a file with these header names."""
+    known_names = F.array_intersect(header, F.lit(list(POSTING_COLUMNS)))
+    return (
+        F.when(header.isNull(), EMPTY)
+        .when(F.size(known_names) < F.size(header), "bad_header")
+        .when(open_quote, "open_quote")
+        .otherwise(ACCEPTED)
+    )
+
+
+def with_status(deliveries: DataFrame) -> DataFrame:
+    """Add each file's ``header`` names and its ``status``, for which no file need be split."""
+    text = F.col("csv_text")
+    files = evaluate_once(deliveries, {"header": csv_text.header(text)})
+    status = file_status(F.col("header"), csv_text.ends_inside_quotes(text))
+    return evaluate_once(files, {"status": F.when(text.isNull(), SKIPPED).otherwise(status)})
+
+
 def file_statuses(deliveries: DataFrame) -> DataFrame:
     """Each delivery without its text, and its status: accepted, or why it is refused."""
-    return _inspect(deliveries).select(*FILE_KEY, *DELIVERY_ORDER, "status")
+    return with_status(deliveries).select(*FILE_KEY, *DELIVERY_ORDER, "status")
 
 
 def audit_files(deliveries: DataFrame) -> DataFrame:
@@ -58,15 +77,20 @@ def read_postings(deliveries: DataFrame, date_formats: Sequence[str] = ()) -> Da
 
     Missing text becomes '', unless the file lacks the column altogether.
     """
-    return _typed(_records(deliveries, missing=""), date_formats)
+    return typed(_records(deliveries, missing=""), date_formats)
 
 
 def latest_postings(
     deliveries: DataFrame, statuses: DataFrame, date_formats: Sequence[str] = ()
 ) -> DataFrame:
-    """The bronze rows of each file's last accepted delivery. A refused one displaces nothing."""
-    standing = latest(statuses.where(is_accepted()), FILE_KEY, DELIVERY_ORDER)
-    chosen = having_key_in(deliveries, standing, ["file_id"])
+    """The bronze rows of each file's last accepted delivery. A refused one displaces nothing.
+
+    Only the few texts that a sieve takes for superseded ones are shuffled.
+    """
+    accepted = statuses.where(is_accepted())
+    superseded = lacking_key_in(accepted, latest(accepted, FILE_KEY, DELIVERY_ORDER), ["file_id"])
+    doubtful, standing = Sieve.of(superseded, ["file_id"]).split(deliveries)
+    chosen = standing.union(lacking_key_in(doubtful, superseded, ["file_id"]))
     return read_postings(chosen, date_formats).select(*POSTING_COLUMNS)
 
 
@@ -84,41 +108,17 @@ def coerced_values(records: DataFrame) -> DataFrame:
     )
 
 
-def read_export(
-    spark: SparkSession,
-    path: str,
-    multiline: bool = True,
-    strict: bool = False,
-    date_formats: Sequence[str] = (),
-) -> DataFrame:
-    """Bronze rows from one export of any size, whose files all share a header.
-
-    Unlike a delivery, the export is streamed by Spark's CSV source and never held as one value.
-    Pass ``multiline=False`` if no field holds a line break; a large file is then read by many
-    tasks. A record with too few or too many fields fails a ``strict`` read, and is otherwise
-    padded or cut. An unknown or repeated column raises ``SchemaMismatch``.
-    """
-    mode = "FAILFAST" if strict else "PERMISSIVE"
-    text = spark.read.csv(
-        path, header=True, multiLine=multiline, enforceSchema=False, mode=mode, **csv_text.QUOTING
+def typed(records: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    """Records of text with their ids and dates parsed."""
+    return records.withColumns(
+        {name: parse_id(F.col(name)) for name in ID_COLUMNS}
+        | {name: parse_date(F.col(name), date_formats) for name in DATE_COLUMNS}
     )
-    filled = {name: csv_text.replace_missing(F.col(name), "") for name in text.columns}
-    return _typed(conform(text, _POSTING_TEXT).withColumns(filled), date_formats)
 
 
 def _inspect(deliveries: DataFrame) -> DataFrame:
-    """Replace each file's text by its ``records``, its ``header`` names and its ``status``."""
-    files = evaluate_once(deliveries, {"records": csv_text.records(F.col("csv_text"))})
-    first, last = (F.try_element_at("records", F.lit(place)) for place in (1, -1))
-    files = evaluate_once(files, {"header": F.transform(csv_text.fields(first), csv_text.unquote)})
-    known_names = F.array_intersect("header", F.lit(list(POSTING_COLUMNS)))
-    status = (
-        F.when(first.isNull(), "empty")
-        .when(F.size(known_names) < F.size("header"), "bad_header")
-        .when(csv_text.ends_inside_quotes(last), "open_quote")
-        .otherwise(ACCEPTED)
-    )
-    return files.withColumn("status", status).drop("csv_text")
+    records = csv_text.records(F.col("csv_text"))
+    return with_status(deliveries).withColumn("records", records).drop("csv_text")
 
 
 def _records(deliveries: DataFrame, missing: str | None) -> DataFrame:
@@ -144,10 +144,3 @@ def _records(deliveries: DataFrame, missing: str | None) -> DataFrame:
             ),
         )
     )
-
-
-def _typed(records: DataFrame, date_formats: Sequence[str]) -> DataFrame:
-    return records.withColumns(
-        {name: parse_id(F.col(name)) for name in ID_COLUMNS}
-        | {name: parse_date(F.col(name), date_formats) for name in DATE_COLUMNS}
-    )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.dataset import Dataset
 from hirelake.sources import feeds, history_csv
-from hirelake.storage.scratch import materialize
 
 
 def read_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +34,8 @@ def flatten_feed_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_job_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """All departments and office locations of the currently listed jobs."""
-    responses = Dataset(spark, data_dir).responses()
-    audit = materialize(feeds.audit_responses(responses))
-    return feeds.job_labels(feeds.latest_responses(responses, audit))
+    parsed = feeds.parse_responses(Dataset(spark, data_dir).responses())
+    return feeds.job_labels(feeds.latest_usable(parsed))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

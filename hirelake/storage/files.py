@@ -1,6 +1,14 @@
 """The few file operations that tables need, on any file system that Hadoop can reach."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+_FILES = "org.apache.hadoop.fs.FileUtil"
+
+# The folders that this process has named. No other folder is ever removed.
+_OWN_FOLDERS: set[str] = set()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -9,13 +17,42 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of this name."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def all_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file under a folder, even those that Spark's readers do not see.
+
+    The listing stays in the JVM. A file lists as itself, so it is complete once it stops changing.
+    """
+    file_system, location = _resolve(spark, folder)
+    same, to_paths = _java(spark, "java.util.Objects").deepEquals, _java(spark, _FILES).stat2Paths
+    above, paths = None, to_paths(file_system.listStatus(location))
+    while not same(above, paths):
+        above, paths = paths, to_paths(file_system.listStatus(paths))
+    tools = _java(spark, "org.apache.commons.collections4")
+    as_text = tools.TransformerUtils.stringValueTransformer()
+    names = tools.CollectionUtils.collect(tools.iterators.ArrayIterator(paths), as_text)
+    strings = _java(spark, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark).toDF("path")
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if it does not exist."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
     entries = file_system.listStatus(location)
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    paths = _java(spark, _FILES).stat2Paths(entries)
     # One text, "{path,path}", crosses from the JVM instead of several calls for every entry.
     listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
     return f",{listing[1:-1]}".split(f",{qualified(spark, folder)}/")[1:]
@@ -31,17 +68,45 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str, via: str) -> None:
-    """Create a small file that is never seen half written, by renaming it from ``via``."""
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that is never seen half written."""
+    via = _draft_beside(path)
     file_system, draft = _resolve(spark, via)
-    _, location = _resolve(spark, path)
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(f"{path} was already written by another run")
+    rename(spark, via, path)
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Give a file or folder a name that must be unused."""
+    (file_system, source), (_, target) = _resolve(spark, old), _resolve(spark, new)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise FileExistsError(f"{new} was already written by another run")
+
+
+def write_once(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a Parquet folder that is never seen half written. If it exists, do nothing."""
+    if not exists(rows.sparkSession, folder):
+        draft = _draft_beside(folder)
+        rows.write.partitionBy(*partition_by).parquet(draft)
+        rename(rows.sparkSession, draft, folder)
+
+
+def own_folder(parent: str) -> str:
+    """An unused name for a folder, which this process may later remove again."""
+    folder = f"{parent}/{uuid4().hex}"
+    _OWN_FOLDERS.add(folder)
+    return folder
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if ``own_folder`` named it, and tell whether it did."""
+    file_system, location = _resolve(spark, folder)
+    return folder in _OWN_FOLDERS and file_system.delete(location, True)
 
 
 def create_folder(spark: SparkSession, folder: str, transient: bool = False) -> None:
@@ -54,6 +119,10 @@ def create_folder(spark: SparkSession, folder: str, transient: bool = False) ->
         file_system.deleteOnExit(location)
 
 
+def _draft_beside(path: str) -> str:
+    return f"{path.rpartition('/')[0]}/_{uuid4().hex}"
+
+
 def _resolve(spark: SparkSession, path: str):
     location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,127 +1,62 @@
-"""Tables that are updated in numbered revisions, each of which writes only what changed."""
+"""Output tables to which a job only appends its changes. Readers merge them; writers never read."""
 
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators.frames import union_all
-from hirelake.operators.joins import lookup
-from hirelake.storage.versions import VersionedTable
+from hirelake.operators.joins import having_key_in
+from hirelake.storage import files
 
 REVISION = "revision"
 _REMOVED = "_removed"
 
 
-class RevisedTable(ABC):
-    """Changes that are stored one revision at a time and merged when they are read.
+class ChangeLog:
+    """A Parquet table with a partition per revision. Appending a revision again does nothing."""
 
-    Every ``COMPACT_EVERY``-th write stores the whole table, so no read opens more folders than
-    that. Writing a revision a second time does nothing, so a micro-batch can be replayed.
-    """
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
 
-    COMPACT_EVERY = 16
+    def append(self, revision: int, changes: DataFrame) -> None:
+        """Add a revision's rows, all at once or not at all."""
+        files.write_once(changes, f"{self.path}/{REVISION}={revision}")
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.keys = list(keys)
-        self._log = VersionedTable(spark, f"{path}/revisions")
-
-    def revisions(self) -> list[int]:
-        """The numbers of the stored revisions, oldest first."""
-        return self._log.versions()
-
-    def next_revision(self) -> int:
-        """The number that follows the newest revision."""
-        return self._log.next_version()
-
-    @abstractmethod
-    def _merge(self, parts: list[DataFrame], revision: int) -> DataFrame:
-        """The table after a revision, from a whole table and the changes that followed it."""
-
-    def _write(self, revision: int, changes: DataFrame) -> None:
-        stored = self.revisions()
-        if revision in stored:
-            return
-        if stored and len(stored) % self.COMPACT_EVERY == 0:
-            changes = self._merge([*self._parts(stored), changes], revision)
-        self._log.commit(self._log.stage(changes), revision)
+    def last_revision(self) -> int:
+        """The number of the newest revision, or 0."""
+        names = (name.partition("=") for name in files.names_in(self.spark, self.path))
+        return max((int(number) for name, _, number in names if name == REVISION), default=0)
 
-    def _merged(self, through: int | None) -> DataFrame:
-        stored = [number for number in self.revisions() if through is None or number <= through]
-        if not stored:
-            raise FileNotFoundError(f"nothing has been stored in {self._log.path}")
-        return self._merge(self._parts(stored), stored[-1])
+    def changes(self) -> DataFrame:
+        """All rows that were appended, each with its ``revision``."""
+        return self.spark.read.parquet(self.path)
 
-    def _parts(self, stored: list[int]) -> list[DataFrame]:
-        last_whole = (len(stored) - 1) // self.COMPACT_EVERY * self.COMPACT_EVERY
-        return [self._log.read(number) for number in stored[last_whole:]]
 
-
-class KeyedTable(RevisedTable):
+class KeyedTable(ChangeLog):
     """A table in which a revision replaces all rows of the keys that it touches."""
 
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path)
+        self.keys = list(keys)
+
     def upsert(self, revision: int, rows: DataFrame, touched: DataFrame | None = None) -> None:
         """Replace the keys that occur in ``rows``. Keys only found in ``touched`` are removed."""
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if touched is not None:
             removals = touched.select(*self.keys, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write(revision, changes.withColumn(REVISION, F.lit(revision).cast("bigint")))
-
-    def read(self, through: int | None = None) -> DataFrame:
-        """The rows as they stood after a revision, by default the newest."""
-        return self.read_with_revisions(through).drop(REVISION)
-
-    def read_with_revisions(self, through: int | None = None) -> DataFrame:
-        """As ``read``, with a column that tells which revision wrote each row."""
-        return self._merged(through).where(~F.col(_REMOVED)).drop(_REMOVED)
-
-    def before(self, revision: int) -> DataFrame | None:
-        """The rows as they stood before a revision, or None if there is no earlier one."""
-        has_earlier = any(number < revision for number in self.revisions())
-        return self.read(revision - 1) if has_earlier else None
-
-    def written_by(self, revision: int) -> DataFrame:
-        """The rows that a revision wrote."""
-        return self._changes(revision).where(~F.col(_REMOVED)).drop(_REMOVED, REVISION)
-
-    def touched_by(self, revision: int) -> DataFrame:
-        """The keys that a revision replaced or removed."""
-        return self._changes(revision).select(self.keys).distinct()
-
-    def _changes(self, revision: int) -> DataFrame:
-        return self._log.read(revision).where(F.col(REVISION) == revision)
-
-    def _merge(self, parts: list[DataFrame], revision: int) -> DataFrame:
-        """Drop superseded rows and old removals. Only the small, later parts are aggregated."""
-        whole, *later = parts
-        if not later:
-            return whole
-        newest = union_all(later).groupBy(self.keys).agg(F.max(REVISION).alias("_newest"))
-        stands = F.coalesce("_newest", REVISION) == F.col(REVISION)
-        matters = ~F.col(_REMOVED) | (F.col(REVISION) == revision)
-        return lookup(union_all(parts), newest, self.keys).where(stands & matters).drop("_newest")
-
-
-class CountTable(RevisedTable):
-    """A table of counts, to which a revision adds signed changes without reading anything.
-
-    A key is present for as long as its count in the ``size`` column is above zero.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], size: str):
-        super().__init__(spark, path, keys)
-        self._size = size
-
-    def add(self, revision: int, changes: DataFrame) -> None:
-        """Add each row's counts to those of its key."""
-        self._write(revision, changes)
+        self.append(revision, changes)
 
     def read(self) -> DataFrame:
-        """The counts after the newest revision."""
-        return self._merged(None)
-
-    def _merge(self, parts: list[DataFrame], revision: int) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in parts[0].columns if name not in self.keys)
-        return union_all(parts).groupBy(self.keys).agg(*sums).where(F.col(self._size) > 0)
+        """The rows that the last revision of each key gave it."""
+        changes = self.changes()
+        newest = changes.groupBy(self.keys).agg(F.max(REVISION).alias(REVISION))
+        standing = having_key_in(changes.where(~F.col(_REMOVED)), newest, newest.columns)
+        return standing.drop(_REMOVED, REVISION)
+
+
+def summed(log: ChangeLog, keys: Sequence[str], size: str) -> DataFrame:
+    """The totals of a log of signed counts, for the keys whose count in ``size`` is above zero."""
+    changes = log.changes().drop(REVISION)
+    sums = (F.sum(name).alias(name) for name in changes.columns if name not in keys)
+    return changes.groupBy(*keys).agg(*sums).where(F.col(size) > 0)

@@ -2,13 +2,13 @@
 
 Overwriting a Parquet folder empties it first, so a load that then fails loses the table. Here
 every write goes to a new folder, and becomes visible when a small numbered commit file names
-that folder. Nothing is overwritten or deleted, so earlier versions stay readable.
+that folder. Earlier versions stay readable until they expire.
 """
 
 import json
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +17,11 @@ from hirelake.storage import files
 
 _DATA = "data"
 _COMMITS = "commits"
+_EXPIRED = "expired"
+
+
+class UnknownVersion(FileNotFoundError):
+    """A version was never stored, or has expired."""
 
 
 @dataclass(frozen=True)
@@ -32,15 +37,28 @@ class Snapshot:
         return self.spark.read.schema(self.schema).parquet(self.location)
 
 
-class VersionedTable:
-    """Numbered snapshots under one path, written by one job at a time."""
+@dataclass(frozen=True)
+class Expiry:
+    """The versions that were kept and expired, and the folders that are left for removal."""
+
+    kept: list[int]
+    expired: list[int]
+    removable: list[str]
+
+
+class Versioned(ABC):
+    """Numbered versions under one path, written by one job at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = files.qualified(spark, path)
 
+    @abstractmethod
+    def snapshots(self, version: int) -> list[Snapshot]:
+        """The folders that make up a version."""
+
     def versions(self) -> list[int]:
-        """The committed version numbers, oldest first."""
+        """The numbers of the versions that can be read, oldest first."""
         names = files.names_in(self.spark, f"{self.path}/{_COMMITS}")
         return sorted(int(name) for name in names if name.isdigit())
 
@@ -48,25 +66,9 @@ class VersionedTable:
         """The number that follows the newest version. The first is 1."""
         return max(self.versions(), default=0) + 1
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The given version, by default the newest."""
-        if version is None:
-            version = max(self.versions(), default=None)
-        if version is None:
-            raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        commit = json.loads(files.read_text(self.spark, f"{self.path}/{_COMMITS}/{version}"))
-        location = commit["location"]
-        if location.startswith(f"{_DATA}/"):
-            location = f"{self.path}/{location}"
-        return Snapshot(self.spark, location, StructType.fromJson(commit["schema"]))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the given version, by default the newest."""
-        return self.snapshot(version).read()
-
     def new_location(self) -> str:
         """An unused folder for the files of a future version."""
-        return f"{self.path}/{_DATA}/{uuid4().hex}"
+        return files.own_folder(f"{self.path}/{_DATA}")
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Snapshot:
         """Write rows where readers do not see them yet, so they can be checked first."""
@@ -74,6 +76,74 @@ class VersionedTable:
         rows.write.partitionBy(*partition_by).parquet(location)
         return Snapshot(self.spark, location, rows.schema)
 
+    def expire(self, keep: int) -> Expiry:
+        """Give up all but the newest ``keep`` versions.
+
+        Their folders are removed if this process wrote them and no kept version needs them. Those
+        of earlier runs are only reported, since another application may still be reading them.
+        """
+        versions = self.versions()
+        kept, expired = _newest(versions, keep), versions[:-keep]
+        spare = sorted(self._folders(expired) - self._folders(kept)) if expired else []
+        for version in expired:
+            commit, record = (f"{self.path}/{folder}/{version}" for folder in (_COMMITS, _EXPIRED))
+            files.rename(self.spark, commit, record)
+        left = [folder for folder in spare if not files.remove_own_folder(self.spark, folder)]
+        return Expiry(kept, expired, left)
+
+    def unused_folders(self, keep: int) -> list[str]:
+        """The data folders that none of the newest ``keep`` versions needs.
+
+        These include the remains of failed runs, and the folder of a run that is still writing.
+        """
+        names = files.names_in(self.spark, f"{self.path}/{_DATA}")
+        needed = self._folders(_newest(self.versions(), keep))
+        return sorted({f"{self.path}/{_DATA}/{name}" for name in names} - needed)
+
+    def _folders(self, versions: Sequence[int]) -> set[str]:
+        data = f"{self.path}/{_DATA}/"
+        locations = (part.location for version in versions for part in self.snapshots(version))
+        within = (location[len(data) :] for location in locations if location.startswith(data))
+        return {data + relative.split("/")[0] for relative in within}
+
+    def _read_commit(self, version: int | None) -> dict:
+        versions = self.versions()
+        version = max(versions, default=1) if version is None else version
+        if version not in versions:
+            raise UnknownVersion(f"{self.path} has no version {version}; it has {versions}")
+        return json.loads(files.read_text(self.spark, f"{self.path}/{_COMMITS}/{version}"))
+
+    def _write_commit(self, commit: dict, version: int | None) -> int:
+        version = self.next_version() if version is None else version
+        files.create_text(self.spark, f"{self.path}/{_COMMITS}/{version}", json.dumps(commit))
+        return version
+
+    def _entry(self, snapshot: Snapshot) -> dict:
+        """The table's own folders are recorded relative to it, so a copy of it stands alone."""
+        location = snapshot.location.removeprefix(f"{self.path}/")
+        return {"location": location, "schema": snapshot.schema.jsonValue()}
+
+    def _snapshot(self, entry: dict) -> Snapshot:
+        location = entry["location"]
+        if location.startswith(f"{_DATA}/"):
+            location = f"{self.path}/{location}"
+        return Snapshot(self.spark, location, StructType.fromJson(entry["schema"]))
+
+
+class VersionedTable(Versioned):
+    """A table of which every version is one folder."""
+
+    def snapshots(self, version: int) -> list[Snapshot]:
+        return [self.snapshot(version)]
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The given version, by default the newest."""
+        return self._snapshot(self._read_commit(version))
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of the given version, by default the newest."""
+        return self.snapshot(version).read()
+
     def stage_empty(self, schema: StructType) -> Snapshot:
         """As ``stage``, for a table without rows."""
         location = self.new_location()
@@ -81,17 +151,8 @@ class VersionedTable:
         return Snapshot(self.spark, location, schema)
 
     def commit(self, snapshot: Snapshot, version: int | None = None) -> int:
-        """Make a snapshot visible, by default as the next version, and return its number.
-
-        The table's own folders are recorded relative to it, so a copy of the table stands alone.
-        """
-        if version is None:
-            version = self.next_version()
-        location = snapshot.location.removeprefix(f"{self.path}/")
-        commit = json.dumps({"location": location, "schema": snapshot.schema.jsonValue()})
-        folder = f"{self.path}/{_COMMITS}"
-        files.create_text(self.spark, f"{folder}/{version}", commit, via=f"{folder}/_{uuid4().hex}")
-        return version
+        """Make a snapshot visible, by default as the next version, and return its number."""
+        return self._write_commit(self._entry(snapshot), version)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store rows as the next version and return them as read back."""
@@ -99,13 +160,23 @@ class VersionedTable:
         self.commit(snapshot)
         return snapshot.read()
 
-    def unused_folders(self, keep: int) -> list[str]:
-        """The data folders that none of the newest ``keep`` versions needs.
 
-        These include the remains of failed runs, and the folder of a run that is still writing.
-        """
-        if keep < 1:
-            raise ValueError("at least the newest version must be kept")
-        needed = {self.snapshot(version).location for version in self.versions()[-keep:]}
-        names = files.names_in(self.spark, f"{self.path}/{_DATA}")
-        return sorted({f"{self.path}/{_DATA}/{name}" for name in names} - needed)
+class VersionedSet(Versioned):
+    """Named folders that change in one commit: tables that belong together, or parts of one."""
+
+    def snapshots(self, version: int) -> list[Snapshot]:
+        return list(self.members(version).values())
+
+    def members(self, version: int | None = None) -> dict[str, Snapshot]:
+        """The folders of the given version, by default the newest."""
+        return {name: self._snapshot(entry) for name, entry in self._read_commit(version).items()}
+
+    def commit(self, members: Mapping[str, Snapshot]) -> int:
+        """Make exactly these folders visible as the next version, and return its number."""
+        return self._write_commit({name: self._entry(part) for name, part in members.items()}, None)
+
+
+def _newest(versions: list[int], keep: int) -> list[int]:
+    if keep < 1:
+        raise ValueError("at least the newest version must be kept")
+    return versions[-keep:]

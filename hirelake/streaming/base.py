@@ -1,19 +1,21 @@
 """What all streaming jobs share: how they start, and how they survive a restart.
 
-Spark replays a micro-batch that did not finish. Every job therefore numbers its writes by the
-batch, reads its own tables only as they stood before that batch, and stores through tables that
-ignore a repeated write.
+Keyed state lives in Spark's state store, and a batch only appends to the job's tables, so it costs
+what it holds and not what is stored. Spark replays a micro-batch that did not finish. Every write
+is therefore numbered by its batch, and the tables ignore one that is repeated.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hirelake.operators.joins import having_key_in
 from hirelake.session import overriding
-from hirelake.storage.revisions import CountTable, KeyedTable, RevisedTable
+from hirelake.storage import files
+from hirelake.storage.revisions import ChangeLog, KeyedTable
+from hirelake.storage.scratch import cached
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
@@ -25,6 +27,12 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_Value = TypeVar("_Value")
+
+
+class InputChanged(RuntimeError):
+    """A job cannot resume, because its stored results rest on another version of a fixed input."""
+
 
 class StreamingJob(ABC):
     """A job that keeps tables under one folder up to date. Started again there, it resumes."""
@@ -63,10 +71,6 @@ class StreamingJob(ABC):
 class BatchwiseJob(StreamingJob):
     """A streaming job that revises its tables. Revision 0 is for what precedes the stream."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._tables: list[RevisedTable] = []
-
     @abstractmethod
     def update(self, batch: DataFrame, revision: int) -> None:
         """Apply one micro-batch. Applying it a second time must change nothing."""
@@ -75,29 +79,31 @@ class BatchwiseJob(StreamingJob):
         return stream.writeStream.foreachBatch(self._apply)
 
     def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        """Declare one of the job's tables."""
-        table = KeyedTable(self.spark, f"{self.folder}/{name}", keys)
-        self._tables.append(table)
-        return table
-
-    def counts(self, name: str, keys: Sequence[str], size: str) -> CountTable:
-        """Declare one of the job's tables of counts."""
-        table = CountTable(self.spark, f"{self.folder}/{name}", keys, size)
-        self._tables.append(table)
-        return table
+        """One of the job's tables, in which a batch replaces the rows of some keys."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
+
+    def log(self, name: str) -> ChangeLog:
+        """One of the job's tables, to which a batch adds rows."""
+        return ChangeLog(self.spark, f"{self.folder}/{name}")
+
+    def pin(self, name: str, value: _Value) -> _Value:
+        """Record a fixed input, or raise ``InputChanged`` if an earlier run had another."""
+        path = f"{self.folder}/pinned/{name}"
+        if not files.exists(self.spark, path):
+            files.create_text(self.spark, path, str(value))
+        if files.read_text(self.spark, path) != str(value):
+            raise InputChanged(f"{self.folder} was built with another {name}; use a new folder")
+        return value
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        revision = number + 1
-        if any(revision in table.revisions() for table in self._tables):
-            # A replay may skip every write, but Spark saves a stream's state only while it
-            # computes the batch.
-            batch.write.format("noop").mode("overwrite").save()
-        self.update(batch, revision)
-
-
-def stored_for(
-    table: KeyedTable, revision: int, batch: DataFrame, keys: Sequence[str]
-) -> DataFrame | None:
-    """The rows that a table held before a revision, for the keys that occur in a batch."""
-    stored = table.before(revision)
-    return None if stored is None else having_key_in(stored, batch.select(*keys).distinct(), keys)
+        # A replay may skip every write, but Spark saves state only while it computes the batch.
+        with cached(batch):
+            batch.count()
+            self.update(batch, number + 1)
+
+
+def with_state(rows: DataFrame, transition: Callable, state: str, changes: str) -> DataFrame:
+    """The changes that a transition yields for each value of a stream's first column."""
+    plain = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+    by_key = plain.groupBy(plain.columns[0])
+    return by_key.applyInPandasWithState(transition, changes, state, "update", "NoTimeout")

@@ -6,21 +6,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators.frames import latest, union_all
 from hirelake.operators.joins import having_key_in
-from hirelake.schema import POSTING_COLUMNS
+from hirelake.schema import DELIVERY, POSTING_COLUMNS
 from hirelake.sources import feeds, history_csv
-from hirelake.storage.scratch import cached
-from hirelake.streaming.base import BatchwiseJob, stored_for
+from hirelake.streaming.base import BatchwiseJob
 
 
 class LatestDocumentJob(BatchwiseJob):
     """Holds the rows of the latest usable document of each key, in whatever order they arrive.
 
-    The ``audit`` table says of every document whether it was usable, and if not, why. It also
-    remembers a document that had no rows, so that an older one cannot bring rows back.
+    The state is only the place of that document in the order. A batch holds its documents and the
+    ids that now stand for their keys, and loads those that are both. The ``audit`` table says of
+    every document whether it was usable, and if not, why.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], order: Sequence[str]):
         super().__init__(spark, folder)
         self._keys, self._order, self._id = list(keys), list(order), order[-1]
@@ -29,27 +30,32 @@ class LatestDocumentJob(BatchwiseJob):
 
     @abstractmethod
     def inspect(self, documents: DataFrame) -> DataFrame:
-        """One audit row per distinct document."""
+        """The documents with their verdicts."""
 
     @abstractmethod
     def is_usable(self) -> Column:
-        """Holds for the audit row of a document that can be loaded."""
+        """Holds for an inspected document that can be loaded."""
+
+    @abstractmethod
+    def report(self, inspected: DataFrame) -> DataFrame:
+        """One audit row per distinct document."""
 
     @abstractmethod
-    def load(self, documents: DataFrame) -> DataFrame:
+    def load(self, inspected: DataFrame) -> DataFrame:
         """The rows of usable documents, with their keys."""
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        documents = self.inspect(source)
+        last = F.max(F.struct(*self._order))[self._id].alias("standing")
+        standing = documents.where(self.is_usable()).groupBy(self._keys).agg(last)
+        return documents.unionByName(standing, allowMissingColumns=True)
+
     def update(self, batch: DataFrame, revision: int) -> None:
-        self.audit.upsert(revision, self.inspect(batch))
-        arrived = self.audit.written_by(revision).where(self.is_usable())
-        known = stored_for(self.audit, revision, arrived, self._keys)
-        if known is not None:
-            known = known.where(self.is_usable()).withColumn("known", F.lit(True))
-        contenders = union_all([arrived.withColumn("known", F.lit(False)), known])
-        standing = latest(contenders, self._keys, [*self._order, "known"])
-        with cached(standing.where(~F.col("known"))) as winners:
-            rows = self.load(having_key_in(batch, winners, [self._id]))
-            self.rows.upsert(revision, rows, touched=winners)
+        documents = batch.where(F.isnull("standing")).drop("standing")
+        standing = batch.where(F.isnotnull("standing")).select(F.col("standing").alias(self._id))
+        winners = having_key_in(documents, standing, [self._id])
+        self.audit.upsert(revision, self.report(documents))
+        self.rows.upsert(revision, self.load(winners), touched=winners)
 
 
 class HistoryFiles(LatestDocumentJob):
@@ -59,13 +65,16 @@ class HistoryFiles(LatestDocumentJob):
         super().__init__(spark, folder, history_csv.FILE_KEY, history_csv.DELIVERY_ORDER)
 
     def inspect(self, documents: DataFrame) -> DataFrame:
-        return history_csv.file_statuses(documents)
+        return history_csv.with_status(documents)
 
     def is_usable(self) -> Column:
-        return F.col("status") == history_csv.ACCEPTED
+        return history_csv.is_accepted()
 
-    def load(self, documents: DataFrame) -> DataFrame:
-        return history_csv.read_postings(documents)
+    def report(self, inspected: DataFrame) -> DataFrame:
+        return inspected.select(*self._keys, *self._order, "status")
+
+    def load(self, inspected: DataFrame) -> DataFrame:
+        return history_csv.read_postings(inspected.select(DELIVERY.names))
 
     def read(self) -> DataFrame:
         return self.rows.read().select("file_id", *POSTING_COLUMNS)
@@ -79,13 +88,16 @@ class CurrentSnapshot(LatestDocumentJob):
         self._boards = boards
 
     def inspect(self, documents: DataFrame) -> DataFrame:
-        return feeds.audit_responses(documents)
+        return feeds.parse_responses(documents)
 
     def is_usable(self) -> Column:
         return feeds.is_ok()
 
-    def load(self, documents: DataFrame) -> DataFrame:
-        return feeds.listed_jobs(documents, self._boards).drop("fetched_at")
+    def report(self, inspected: DataFrame) -> DataFrame:
+        return feeds.outcomes_of_parsed(inspected).dropDuplicates(["response_id"])
+
+    def load(self, inspected: DataFrame) -> DataFrame:
+        return feeds.postings_of(feeds.latest_usable(inspected), self._boards).drop("fetched_at")
 
     def read(self) -> DataFrame:
         return self.rows.read()

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import quality_rules
 from hirelake.functions.dates import hour_number
-from hirelake.operators.frames import union_all
-from hirelake.operators.timeline import number_runs
 from hirelake.sources import feeds
-from hirelake.storage.scratch import cached
-from hirelake.streaming.base import BatchwiseJob, stored_for
+from hirelake.storage.revisions import summed
+from hirelake.streaming import transitions
+from hirelake.streaming.base import BatchwiseJob, with_state
 
 LATE_AFTER = timedelta(hours=24)
-BURST_GAP = timedelta(hours=1)
 
 
 class FeedHealth(BatchwiseJob):
@@ -27,14 +25,14 @@ class FeedHealth(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.late = self.table("late", ["response_id"])
-        self._hours = self.counts("hours", ["hour_start"], size="responses")
+        self._hours = self.log("hours")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return feeds.audit_responses(source)
 
     def update(self, batch: DataFrame, revision: int) -> None:
         delay = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
-        late = delay > _microseconds(LATE_AFTER)
+        late = delay > LATE_AFTER // timedelta(microseconds=1)
         outcome = F.when(~late, F.col("outcome"))
         hours = batch.groupBy(F.window("fetched_at", "1 hour").start.alias("hour_start")).agg(
             F.count_if(outcome == feeds.OK).alias("ok_responses"),
@@ -44,12 +42,11 @@ class FeedHealth(BatchwiseJob):
             F.zeroifnull(F.sum(F.when(~late, F.col("jobs_listed")))).alias("jobs_listed"),
             F.count("*").alias("responses"),
         )
-        with cached(batch):
-            self.late.upsert(revision, batch.where(late))
-            self._hours.add(revision, hours)
+        self.late.upsert(revision, batch.where(late))
+        self._hours.append(revision, hours)
 
     def read(self) -> DataFrame:
-        return self._hours.read().drop("responses")
+        return summed(self._hours, ["hour_start"], size="responses").drop("responses")
 
 
 class FeedQuality(BatchwiseJob):
@@ -91,41 +88,33 @@ class FailureBursts(BatchwiseJob):
     """Each board's outages: runs of failed requests that follow each other within an hour.
 
     A session window would either drop late failures or emit every burst again in each batch.
-    Here a batch's failures are merged into the stored bursts of their own boards only.
+    Here a board's state is its bursts, and a batch stores only those that it changed.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._bursts = self.table("bursts", ["board_id"])
+        self._bursts = self.table("bursts", ["board_id", "first_failure"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        failures = feeds.outcomes(source).where(F.col("outcome").isin(*feeds.FAILURES))
-        return failures.dropDuplicates(["response_id"])
+        times = {"fetched": F.unix_micros("fetched_at"), "hour": hour_number("fetched_at")}
+        spans = (
+            feeds.outcomes(source)
+            .where(F.col("outcome").isin(*feeds.FAILURES))
+            .dropDuplicates(["response_id"])
+            .withColumns(times)
+            .select("board_id", *times)
+            .mapInArrow(transitions.hourly_spans, transitions.BURST_CHANGES)
+        )
+        return with_state(
+            spans, transitions.revise_bursts, transitions.BURSTS_STATE, transitions.BURST_CHANGES
+        )
 
     def update(self, batch: DataFrame, revision: int) -> None:
-        # Failures within one clock hour always share a burst, so a board has one row per hour.
-        hourly = batch.groupBy("board_id", hour_number("fetched_at").alias("hour")).agg(
-            F.min("fetched_at").alias("first_failure"),
-            F.max("fetched_at").alias("last_failure"),
-            F.count("*").alias("failures"),
-        )
-        reach = F.timestamp_micros(F.unix_micros("last_failure") + _microseconds(BURST_GAP))
-        with cached(hourly.drop("hour")) as arrived:
-            bursts = (
-                union_all([arrived, stored_for(self._bursts, revision, arrived, ["board_id"])])
-                .withColumn("burst", number_runs(["board_id"], "first_failure", reach))
-                .groupBy("board_id", "burst")
-                .agg(
-                    F.min("first_failure").alias("first_failure"),
-                    F.max("last_failure").alias("last_failure"),
-                    F.sum("failures").alias("failures"),
-                )
-            )
-            self._bursts.upsert(revision, bursts.drop("burst"))
+        ends = (F.timestamp_micros(end).alias(f"{end}_failure") for end in ("first", "last"))
+        changes = batch.select("board_id", *ends, "failures")
+        self._bursts.upsert(revision, changes.where(F.col("failures") > 0), touched=changes)
 
     def read(self) -> DataFrame:
         return self._bursts.read()
-
-
-def _microseconds(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)

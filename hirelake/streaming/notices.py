@@ -1,88 +1,91 @@
 """Notices about single jobs, raised and withdrawn as responses arrive."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.functions.dates import utc_date
+from hirelake.functions.parsing import parse_id
 from hirelake.operators.cleaning import normalize
-from hirelake.operators.frames import having_values, latest, union_all
-from hirelake.operators.joins import lacking_key_in, lookup
-from hirelake.sources.feeds import RESPONSE_ORDER, listed_jobs
-from hirelake.storage.scratch import cached
-from hirelake.streaming.base import UNTIL_CAUGHT_UP, BatchwiseJob, stored_for
-from hirelake.tracking.sightings import JOB_KEY, first_listings, snapshots, with_close_dates
+from hirelake.operators.frames import checksum, having_values
+from hirelake.operators.joins import lookup
+from hirelake.sources import feeds
+from hirelake.storage.buckets import BucketedTable
+from hirelake.streaming import transitions
+from hirelake.streaming.base import BatchwiseJob, with_state
+from hirelake.tracking.sightings import JOB_KEY
 
 
 class JobClosures(BatchwiseJob):
     """The jobs that have left their board. A notice is withdrawn if its job is seen again.
 
-    The state is each job's last sighting and the times of each board's usable responses. A batch
-    reconsiders the jobs of the boards that it heard from, and stores those whose row changed.
+    A board's state is the times of its usable responses and each of its jobs' last sighting.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._snapshots = self.table("snapshots", ["response_id"])
-        self._jobs = self.table("jobs", JOB_KEY)
+        self._closures = self.table("closures", JOB_KEY)
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        job_ids = F.array_compact(F.transform("jobs.id", parse_id))
+        usable = feeds.parse_responses(source).where(feeds.is_ok())
+        return with_state(
+            usable.select("board_id", F.unix_micros("fetched_at"), "response_id", job_ids),
+            transitions.revise_closures,
+            transitions.CLOSURES_STATE,
+            transitions.CLOSURE_CHANGES,
+        )
 
     def update(self, batch: DataFrame, revision: int) -> None:
-        sighting = [*JOB_KEY, *RESPONSE_ORDER]
-        with cached(first_listings(batch, watched=())) as listings:
-            self._snapshots.upsert(revision, snapshots(listings))
-            heard = self._snapshots.written_by(revision)
-            timeline = stored_for(self._snapshots, revision + 1, heard, ["board_id"])
-            stored = stored_for(self._jobs, revision, heard, ["board_id"])
-
-            seen = having_values(listings, "job_id").select(sighting)
-            if stored is not None:
-                seen = seen.unionByName(stored.select(sighting))
-            jobs = with_close_dates(latest(seen, JOB_KEY, RESPONSE_ORDER), timeline)
-            if stored is not None:
-                jobs = lacking_key_in(jobs, stored, jobs.columns)
-            self._jobs.upsert(revision, jobs)
+        notices = batch.where("closed").select(
+            *JOB_KEY,
+            F.timestamp_micros("last_seen").alias("last_seen"),
+            utc_date(F.timestamp_micros("missed")).alias("close_date"),
+        )
+        self._closures.upsert(revision, notices, touched=batch.where(~F.col("closed")))
 
     def read(self) -> DataFrame:
-        closed = having_values(self._jobs.read(), "close_date")
-        return closed.select(*JOB_KEY, F.col("fetched_at").alias("last_seen"), "close_date")
+        return self._closures.read()
 
 
 class JobAlerts(BatchwiseJob):
-    """Listed jobs that a fixed history has never seen, or that it says have already closed."""
+    """Listed jobs that a fixed history has never seen, or that it says have already closed.
 
-    def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
-        super().__init__(spark, folder)
-        self._history = history
-        self._known_jobs = self.table("known_jobs", ["job_id"])
-        self._alerts = self.table("alerts", JOB_KEY)
+    The state is each job's first listing of each day. A batch looks its own jobs up in their
+    buckets of the history. The job refuses to resume with another history.
+    """
 
-    def start(self, source: DataFrame, trigger: Mapping = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        jobs = normalize(having_values(self._history, "job_id")).groupBy("job_id")
-        self._known_jobs.upsert(0, jobs.agg(F.max("close_date").alias("last_close")))
-        return super().start(source, trigger)
+    output_mode = "update"
 
-    def update(self, batch: DataFrame, revision: int) -> None:
-        days = (
-            having_values(listed_jobs(batch), "job_id")
+    def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
+        super().__init__(spark, folder)
+        n_rows, _ = self.pin("history", checksum(history))
+        jobs = normalize(having_values(history, "job_id")).groupBy("job_id")
+        known = jobs.agg(F.max("close_date").alias("last_close"), F.lit(True).alias("known"))
+        self._known_jobs = BucketedTable(known, "job_id", f"{folder}/known_jobs", n_rows)
+        self._alerts = self.log("alerts")
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        listed = feeds.postings_of(feeds.parse_responses(source).where(feeds.is_ok()))
+        return (
+            having_values(listed, "job_id")
             .groupBy(*JOB_KEY, utc_date("fetched_at").alias("day"))
             .agg(F.min("fetched_at").alias("first_raised"))
         )
+
+    def update(self, batch: DataFrame, revision: int) -> None:
         alert = F.when(F.isnull("known"), "new").when(
             F.col("day") > F.col("last_close"), "listed_after_close"
         )
-        with cached(days):
-            known = stored_for(self._known_jobs, revision, days, ["job_id"])
-            compared = lookup(days, known.withColumn("known", F.lit(True)), ["job_id"])
-            raised = compared.select(*JOB_KEY, alert.alias("alert"), "first_raised", "last_close")
-            earlier = stored_for(self._alerts, revision, days, JOB_KEY)
-            alerts = (
-                union_all([having_values(raised, "alert"), earlier])
-                .groupBy(*JOB_KEY, "alert", "last_close")
-                .agg(F.min("first_raised").alias("first_raised"))
-            )
-            self._alerts.upsert(revision, alerts.select(raised.columns))
+        compared = lookup(batch, self._known_jobs.around(batch), ["job_id"])
+        raised = compared.select(*JOB_KEY, alert.alias("alert"), "first_raised", "last_close")
+        self._alerts.append(revision, _earliest(having_values(raised, "alert")))
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return _earliest(self._alerts.changes())
+
+
+def _earliest(alerts: DataFrame) -> DataFrame:
+    firsts = (F.min(name).alias(name) for name in ("first_raised", "last_close"))
+    return alerts.groupBy(*JOB_KEY, "alert").agg(*firsts)

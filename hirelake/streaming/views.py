@@ -1,21 +1,24 @@
 """Silver and gold views, maintained from streams by applying only what each batch changes."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from hirelake.functions.dates import not_closed
-from hirelake.operators.cleaning import combine, normalize
-from hirelake.operators.frames import having_values, union_all
-from hirelake.operators.joins import having_key_in
+from hirelake.functions.dates import month_start, not_closed
+from hirelake.operators.cleaning import label_missing, normalize
+from hirelake.operators.frames import checksum, union_all
+from hirelake.operators.joins import lacking_key_in
 from hirelake.plans import gold, silver
 from hirelake.schema import POSTING, POSTING_COLUMNS
-from hirelake.storage.scratch import cached
-from hirelake.streaming.base import UNTIL_CAUGHT_UP, BatchwiseJob, StreamingJob, stored_for
-from hirelake.streaming.bronze import CurrentSnapshot
+from hirelake.sources import feeds
+from hirelake.storage.buckets import BucketedTable
+from hirelake.storage.revisions import summed
+from hirelake.streaming import transitions
+from hirelake.streaming.base import BatchwiseJob, StreamingJob, with_state
+
+_MARKET = ["department", "location"]
 
 
 class CleanPostings(StreamingJob):
@@ -34,86 +37,84 @@ class CleanPostings(StreamingJob):
 class RolesOverview(BatchwiseJob):
     """The gold overview over a fixed history and a stream of responses.
 
-    A clean row counts once for as long as anything supplies it. For the rows that a batch adds or
-    removes, the job counts their suppliers, and changes the overview only where that number has
-    left or reached zero.
+    A clean row counts once for as long as anything supplies it, and only boards of one company can
+    supply equal rows. So a company's state is the rows that its boards list. Those that it gains
+    or loses change the overview, unless their bucket of the history has them too. The job refuses
+    to resume with another history or other boards.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, boards: DataFrame):
         super().__init__(spark, folder)
-        self._history = silver.clean_postings(history)
-        self._current = CurrentSnapshot(spark, f"{folder}/current", boards)
-        self._open_history = self.table("open_history", POSTING_COLUMNS)
-        self._overview = self.counts("overview", ["department", "location"], size="total_roles")
-
-    def start(self, source: DataFrame, trigger: Mapping = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        n_rows, _ = self.pin("history", checksum(history))
+        self.pin("list of boards", checksum(boards.select("board_id", "company_name")))
+        self._boards, self._overview = boards, self.log("overview")
+        self._overview.append(0, gold.role_counts(silver.clean_postings(history)))
         # A listed job never has a close date, so it cannot equal a closed row of the history.
-        self._open_history.upsert(0, self._history.where(not_closed()))
-        self._overview.add(0, gold.role_counts(self._history))
-        return super().start(source, trigger)
+        still_open = _fingerprinted(history).where(not_closed()).select("fingerprint").distinct()
+        self._history = BucketedTable(still_open, "fingerprint", f"{folder}/open_history", n_rows)
 
-    def update(self, batch: DataFrame, revision: int) -> None:
-        self._current.update(batch, revision)
-        listed = self._current.rows
-        removed = stored_for(listed, revision, listed.touched_by(revision), listed.keys)
-        changes = union_all(
-            _fingerprinted(rows).withColumn("change", F.lit(sign))
-            for rows, sign in ((listed.written_by(revision), 1), (removed, -1))
-            if rows is not None
+    def prepare(self, source: DataFrame) -> DataFrame:
+        usable = feeds.parse_responses(source).where(feeds.is_ok())
+        listed = label_missing(_fingerprinted(feeds.postings_of(usable, self._boards)), *_MARKET)
+        response = ("board_id", F.unix_micros("fetched_at"), "response_id")
+        return with_state(
+            listed.select("company_name", *response, "fingerprint", *_MARKET).fillna(""),
+            transitions.revise_roles,
+            transitions.ROLES_STATE,
+            transitions.ROLE_CHANGES,
         )
-        with cached(changes):
-            # Narrowing by fingerprint may let other rows in. Having no change, they add nothing.
-            supply = _fingerprinted(self._open_history.read(), listed.read(revision))
-            suppliers = having_key_in(supply, changes, ["fingerprint"])
-            rows = (
-                changes.unionByName(suppliers.withColumn("change", F.lit(0)))
-                .groupBy(*POSTING_COLUMNS)
-                .agg(F.count_if(F.col("change") == 0).alias("now"), F.sum("change").alias("gain"))
-            )
-            now, before = F.col("now"), F.col("now") - F.col("gain")
-            counts = gold.role_counts(rows, (now > 0).cast("int") - (before > 0).cast("int"))
-            self._overview.add(revision, counts)
+
+    def update(self, batch: DataFrame, revision: int) -> None:
+        changes = lacking_key_in(batch, self._history.around(batch), ["fingerprint"])
+        open_roles = changes.withColumn("close_date", F.lit(None).cast("date"))
+        self._overview.append(revision, gold.role_counts(open_roles, F.col("change")))
 
     def read(self) -> DataFrame:
-        return self._overview.read()
+        return summed(self._overview, _MARKET, size="total_roles")
 
 
 class MonthlyActivity(BatchwiseJob):
     """The gold monthly report over a stream of raw postings.
 
-    A late row can move its job's undated rows to an earlier month. So the job keeps the months of
-    every job, and for those in a batch takes back what they counted for and counts them afresh.
-    ``as_of`` dates the jobs that have no date at all, and must stay the same across restarts.
+    A late row can move its job's undated rows to an earlier month. So a job's state is its months,
+    each with the time of the batch that brought it. For a job that gains one, the batch takes back
+    what the job counted for and counts it afresh. ``as_of`` dates the jobs that have no date at
+    all, and the stream refuses to resume with another.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, as_of: date):
         super().__init__(spark, folder)
-        self._as_of = as_of
-        self._job_months = self.table("job_months", ["job_id"])
-        self._report = self.counts("report", ["month_start"], size="entries")
+        self._as_of = self.pin("report date", as_of)
+        self._report = self.log("report")
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return normalize(source).select("job_id", "open_date", "close_date")
+        month = {"month_start": month_start("open_date"), "has_closed": ~not_closed()}
+        return (
+            normalize(source)
+            .withColumns(month)
+            .select("job_id", *month)
+            .dropDuplicates()
+            .withColumn("since", F.current_timestamp())
+            .groupBy("job_id")
+            .agg(F.collect_list(F.struct(*month, "since")).alias("months"))
+            .withColumn("now", F.current_timestamp())
+        )
 
     def update(self, batch: DataFrame, revision: int) -> None:
-        # A month's "had_closed" is its "has_closed" before this batch, and null if it is new.
-        months = gold.job_months(batch).withColumn("had_closed", F.lit(None).cast("boolean"))
-        stored = stored_for(self._job_months, revision, batch, ["job_id"])
-        if stored is not None:
-            months = months.unionByName(stored.withColumn("had_closed", F.col("has_closed")))
-        flags = (F.max(name).alias(name) for name in ("has_closed", "had_closed"))
-        self._job_months.upsert(revision, months.groupBy("job_id", "month_start").agg(*flags))
-
-        after = self._job_months.written_by(revision)
-        before = having_values(after, "had_closed").withColumn("has_closed", F.col("had_closed"))
-        counted = gold.activity_counts(before, self._as_of)
+        after = batch.select("job_id", "now", F.inline("months"))
+        counted = gold.activity_counts(after.where(F.col("since") != F.col("now")), self._as_of)
         negated = {name: -F.col(name) for name in counted.columns if name != "month_start"}
         changes = [gold.activity_counts(after, self._as_of), counted.withColumns(negated)]
-        self._report.add(revision, union_all(changes))
+        self._report.append(revision, union_all(changes))
 
     def read(self) -> DataFrame:
-        return self._report.read().drop("entries")
+        return summed(self._report, ["month_start"], size="entries").drop("entries")
 
 
-def _fingerprinted(*sources: DataFrame) -> DataFrame:
-    return normalize(combine(*sources)).withColumn("fingerprint", F.xxhash64(*POSTING_COLUMNS))
+def _fingerprinted(postings: DataFrame) -> DataFrame:
+    fingerprint = F.md5(F.to_json(F.struct(*POSTING_COLUMNS)))
+    return normalize(postings).withColumn("fingerprint", fingerprint)

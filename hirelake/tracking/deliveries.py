@@ -14,6 +14,7 @@ from hirelake.sources.history_csv import (
     FILE_KEY,
     file_statuses,
     is_accepted,
+    latest_postings,
     read_records,
 )
 from hirelake.storage.scratch import materialize
@@ -57,11 +58,15 @@ def redelivery_changes(deliveries: DataFrame) -> DataFrame:
     return pairs.join(changes, "file_id", "left").fillna(0, list(totals))
 
 
-def reload_impact(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def reload_impact(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per company, the job ids that a full reload would take from its history or add to it.
 
     A reload keeps nothing of a company whose file is refused or absent; its ``lost_share`` is 1.
+    But if no file at all is accepted, the load keeps the table and nothing is lost.
     """
+    statuses = materialize(file_statuses(deliveries))
+    keeps_table = statuses.where(is_accepted()).isEmpty()
+    delivered = stored if keeps_table else latest_postings(deliveries, statuses)
     old, new = (
         normalize(having_values(postings, "job_id")).select("company_name", "job_id")
         for postings in (stored, delivered)

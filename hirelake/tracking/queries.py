@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.dataset import DELIVERED_BY, Dataset
 from hirelake.sources.feeds import audit_responses
-from hirelake.sources.history_csv import file_statuses, latest_postings
 from hirelake.storage.scratch import materialize, scratch_folder
 from hirelake.tracking import boards, deliveries, sightings
 from hirelake.tracking.versions import VersionHistory
@@ -62,6 +61,4 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs that each company would lose or gain if the deliveries replaced the history."""
     data = Dataset(spark, data_dir)
-    files = data.deliveries()
-    delivered = latest_postings(files, materialize(file_statuses(files)))
-    return deliveries.reload_impact(data.history(), delivered)
+    return deliveries.reload_impact(data.history(), data.deliveries())

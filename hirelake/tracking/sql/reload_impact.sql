@@ -2,7 +2,7 @@ WITH jobs AS (
     SELECT nullif(trim(company_name, ' '), '') AS company_name, job_id,
            bool_or(is_stored) AS was, bool_or(NOT is_stored) AS stays
     FROM (SELECT *, true AS is_stored FROM raw_history
-          UNION ALL SELECT *, false FROM (${ingest_history}))
+          UNION ALL SELECT *, false FROM (${reloaded_history}))
     WHERE job_id IS NOT NULL
     GROUP BY ALL
 )

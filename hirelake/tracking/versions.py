@@ -52,16 +52,15 @@ class VersionHistory:
 
     def merge(self, responses: DataFrame) -> None:
         """Take in responses, and finish any earlier merge that stopped half way."""
-        revision = self._sightings.next_revision()
+        revision = self._sightings.last_revision() + 1
         new = having_values(first_listings(responses, VERSIONED), "job_id")
         self._sightings.upsert(revision, new.drop("job_position"))
 
-        sightings = self._sightings.read_with_revisions()
-        finished = self.versions.revisions()
-        if finished:
-            unfinished = sightings.where(F.col(REVISION) > finished[-1])
+        sightings = self._sightings.read()
+        if finished := self.versions.last_revision():
+            unfinished = self._sightings.changes().where(F.col(REVISION) > finished)
             sightings = having_key_in(sightings, unfinished.select(*JOB_KEY).distinct(), JOB_KEY)
-        self.versions.upsert(revision, job_versions(sightings.drop(REVISION)))
+        self.versions.upsert(revision, job_versions(sightings))
 
     def read(self) -> DataFrame:
         """The versions of all jobs."""

@@ -1,5 +1,6 @@
 """A warehouse: layers of tables under one folder, and the names by which SQL reaches them."""
 
+import hashlib
 import logging
 import re
 from datetime import date
@@ -9,38 +10,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators.cleaning import combine, tag_sources
 from hirelake.operators.frames import conform
+from hirelake.plans.catalog import view_statements
 from hirelake.plans.silver import clean_postings
-from hirelake.plans.views import VIEW_LAYERS, build_views
+from hirelake.plans.views import VIEW_LAYERS
 from hirelake.schema import POSTING, RAW_CURRENT, RAW_HISTORY, require_schema
 from hirelake.storage import files
 from hirelake.storage.scratch import scratch_folder
-from hirelake.storage.versions import Snapshot, VersionedTable
+from hirelake.storage.versions import Expiry, Snapshot, Versioned, VersionedSet, VersionedTable
 
 log = logging.getLogger(__name__)
 
 MAIN_LAYERS = ("bronze", "silver", "gold")
-LAYERS = (*MAIN_LAYERS, "audit", "marts", "live", "sandbox", "models")
+TABLE_LAYERS = ("bronze", "audit", "marts", "stored", "live", "sandbox", "models")
 BRONZE_TABLES = (RAW_HISTORY, RAW_CURRENT)
 RELATION_LAYERS = dict.fromkeys(BRONZE_TABLES, "bronze") | VIEW_LAYERS
+KEPT_VERSIONS = 3
+
+_SET = ".set"
 
 
 class Warehouse:
     """The tables stored under ``root``.
 
-    Stored tables are catalog tables, such as ``bronze.raw_history``. The nine live views are
-    session views, such as ``gold_roles_overview``. A ``prefix`` goes before all these names, so
-    that several warehouses can share a catalog.
+    The catalog knows tables and views as ``<layer>.<name>``, such as ``bronze.raw_history`` and
+    ``gold.roles_overview``. A ``prefix`` goes before the layer, so that several warehouses can
+    share a catalog. Every load expires all but the newest ``kept_versions`` of its bronze table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = "", kept_versions: int = KEPT_VERSIONS
+    ):
         if prefix and not _is_plain_name(prefix):
             raise ValueError(f"a prefix may hold only letters, digits and underscores: {prefix!r}")
+        if kept_versions < 1:
+            raise ValueError("at least the newest version must be kept")
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.prefix = prefix
-        self._is_set_up = False
-        self._published = False
-        self._as_of: date | None = None
+        self.kept_versions = kept_versions
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -55,22 +62,24 @@ class Warehouse:
         """A stored table of any layer, such as ``audit`` or ``sandbox``."""
         return VersionedTable(self.spark, self.path(layer, name))
 
-    def stored_tables(self) -> list[tuple[str, str]]:
-        """The layer and name of every table that has been stored as a whole."""
-        return [
-            (layer, name)
-            for layer in LAYERS
-            for name in sorted(files.names_in(self.spark, f"{self.root}/{layer}"))
-            if _is_plain_name(name) and self.table(layer, name).versions()
-        ]
+    def table_set(self, layer: str, name: str) -> VersionedSet:
+        """Stored tables, or parts of one, that change together."""
+        return VersionedSet(self.spark, self.path(layer, name + _SET))
+
+    def stored(self) -> dict[tuple[str, str], Versioned]:
+        """Every table and set that has a version, by its layer and name."""
+        found = {}
+        for layer in TABLE_LAYERS:
+            for entry in sorted(files.names_in(self.spark, f"{self.root}/{layer}")):
+                name = entry.removesuffix(_SET)
+                found[layer, name] = (self.table if name == entry else self.table_set)(layer, name)
+        return {place: table for place, table in found.items() if table.versions()}
 
     def set_up(self) -> None:
         """Create the layers and bronze tables that are absent, and register those that exist.
 
         Every step is checked on its own, so this also completes an interrupted set-up.
         """
-        if self._is_set_up:
-            return
         for layer in MAIN_LAYERS:
             self._create_layer(layer)
         for name in BRONZE_TABLES:
@@ -80,15 +89,23 @@ class Warehouse:
             snapshot = table.snapshot()
             require_schema(name, snapshot.schema, POSTING)
             self._register("bronze", name, snapshot)
-        self._is_set_up = True
 
     def register_tables(self) -> None:
-        """Name the newest version of every stored table in the catalog, as ``<layer>.<name>``."""
-        for layer, name in self.stored_tables():
-            snapshot = self.table(layer, name).snapshot()
-            if snapshot.schema.fields:
-                self._create_layer(layer)
-                self._register(layer, name, snapshot)
+        """Name the newest version of every stored table in the catalog."""
+        for (layer, name), table in self.stored().items():
+            is_set = isinstance(table, VersionedSet)
+            members = table.members() if is_set else {name: table.snapshot()}
+            for member, snapshot in members.items():
+                if _is_plain_name(member) and snapshot.schema.fields:
+                    self._register(layer, member, snapshot)
+
+    def publish_views(self, as_of: date | None = None) -> None:
+        """Define the nine views in the catalog, where they show every later load to any session.
+
+        Without ``as_of`` they are evaluated for the day on which they are read.
+        """
+        for name, query in view_statements(self.sql_name, as_of).items():
+            self._define_view(self.sql_name(name), query)
 
     def adopt_bronze(self, name: str, location: str) -> None:
         """Make existing Parquet files the next version of a bronze table, without copying them."""
@@ -103,14 +120,28 @@ class Warehouse:
         log.info("loaded %d rows into %s", loaded, self.sql_name(name))
         return loaded
 
+    def restore_bronze(self, name: str, version: int) -> None:
+        """Undo loads by making an earlier version's files the next version, if they can be read."""
+        snapshot = self.table("bronze", name).snapshot(version)
+        restored = snapshot.read().count()
+        self.commit_bronze(name, snapshot.location)
+        log.info("restored %d rows of %s from version %d", restored, self.sql_name(name), version)
+
     def commit_bronze(self, name: str, location: str) -> None:
-        """Switch a bronze table, its catalog entry and the published views to written files."""
+        """Switch a bronze table, and its name in the catalog, to written files."""
         snapshot = Snapshot(self.spark, location, POSTING)
         self.table("bronze", name).commit(snapshot)
         if self.spark.catalog.tableExists(self.sql_name(name)):
             self._register("bronze", name, snapshot)
-        if self._published:
-            self.publish_views(self._as_of)
+        self.expire_bronze(name, self.kept_versions)
+
+    def expire_bronze(self, name: str, keep: int) -> Expiry:
+        """Give up all but the newest versions of a bronze table."""
+        expiry = self.table("bronze", name).expire(keep)
+        log.info("%s keeps versions %s; %s expired", name, expiry.kept, expiry.expired or "none")
+        for folder in expiry.removable:
+            log.info("no longer needed: %s", folder)
+        return expiry
 
     def bronze(self, name: str, version: int | None = None) -> DataFrame:
         """The rows of a bronze table, by default in its newest version."""
@@ -128,34 +159,51 @@ class Warehouse:
         """The cleaned postings of the bronze tables as they are now."""
         return clean_postings(self.raw())
 
-    def publish_views(self, as_of: date | None = None) -> None:
-        """Name the nine views in this session. From then on they follow every bronze load."""
-        for name, view in build_views(*map(self.bronze, BRONZE_TABLES), as_of).items():
-            view.createOrReplaceTempView(self.sql_name(name))
-        self._published, self._as_of = True, as_of
-
     def sql_name(self, relation: str) -> str:
         """The name by which SQL reads a bronze table or a view."""
-        separator = "." if relation in BRONZE_TABLES else "_"
-        return f"{self.prefix}{RELATION_LAYERS[relation]}{separator}{relation}"
+        return f"{self.prefix}{RELATION_LAYERS[relation]}.{relation}"
 
     def read(self, relation: str) -> DataFrame:
         """A bronze table or a view, through its published name."""
         return self.spark.table(self.sql_name(relation))
 
     def _create_layer(self, layer: str) -> None:
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{layer} LOCATION :folder",
-            {"folder": f"{self.root}/{layer}"},
-        )
+        if not self.spark.catalog.databaseExists(f"{self.prefix}{layer}"):
+            self.spark.sql(
+                f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{layer} LOCATION :folder",
+                {"folder": f"{self.root}/{layer}"},
+            )
 
     def _register(self, layer: str, name: str, snapshot: Snapshot) -> None:
-        table = f"{self.prefix}{layer}.{name}"
-        if self.spark.catalog.tableExists(table):
-            change = f"ALTER TABLE {table} SET"
-        else:
-            change = f"CREATE TABLE {table} ({snapshot.schema.toNullable().toDDL()}) USING parquet"
-        self.spark.sql(f"{change} LOCATION :folder", {"folder": snapshot.location})
+        """Point a name at a folder.
+
+        A session remembers the files of a table that it has read, but looks up a view every time.
+        So the folder gets a table of its own, and the name is a view that is switched to it.
+        """
+        catalog, view = self.spark.catalog, f"{self.prefix}{layer}.{name}"
+        table = f"{view}__{hashlib.sha256(snapshot.location.encode()).hexdigest()[:12]}"
+        before = self._table_behind(view) if catalog.tableExists(view) else None
+        if before == table:
+            return
+        self._create_layer(layer)
+        columns = snapshot.schema.toNullable().toDDL()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION :folder",
+            {"folder": snapshot.location},
+        )
+        self._define_view(view, f"SELECT * FROM {table}")
+        if before:
+            self.spark.sql(f"DROP TABLE IF EXISTS {before}")
+
+    def _table_behind(self, view: str) -> str | None:
+        (definition,) = self.spark.sql(f"SHOW CREATE TABLE {view}").collect()[0]
+        found = re.search(rf"{re.escape(view)}__[0-9a-f]{{12}}", definition)
+        return found and found[0]
+
+    def _define_view(self, name: str, query: str) -> None:
+        """Altering a view, unlike replacing it, leaves no moment in which it is absent."""
+        verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {name} AS {query}")
 
 
 def _is_plain_name(name: str) -> bool:

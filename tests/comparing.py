@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -23,8 +24,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def rows_of(frame: DataFrame, *columns: str) -> Counter:
-    """The rows of a small frame as a multiset of tuples."""
-    return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
+    """The rows of a small frame as a multiset of tuples. Timestamps get their time zone back."""
+    rows = (frame.select(*columns) if columns else frame).collect()
+    return Counter(tuple(v.astimezone() if isinstance(v, datetime) else v for v in r) for r in rows)
 
 
 def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:

@@ -31,12 +31,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +52,20 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.temporary(spark)
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a query over a dataset of the given rows, whose other tables are empty."""
+
+    def over(query, history=(), current=(), **others):
+        tables = {"raw_history": history, "raw_current": current, **others}
+        return query(spark, made_up.write_dataset(tmp_path, tables))
+
+    return over
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

@@ -92,7 +92,7 @@ def test_whatever_a_command_stores_can_be_read_by_name(spark, warehouse, inputs,
     commands = [
         ("merge-history", {"history": history}, "bronze.raw_history", 1),
         ("upsert-current", inputs, "bronze.raw_current", 1),
-        ("materialize", {}, "silver.clean_postings WHERE open_year = 2024", 1),
+        ("materialize", {}, "stored.clean_postings WHERE open_year = 2024", 1),
         ("build-star", {}, "marts.fact_postings", 2),
         ("sketch-jobs", {}, "marts.monthly_job_sketches", 2),
         ("quarantine", {}, "audit.quarantined_postings", 2),
@@ -111,6 +111,19 @@ def test_whatever_a_command_stores_can_be_read_by_name(spark, warehouse, inputs,
     assert capsys.readouterr().out.count(f"{warehouse.root}/bronze") == 2
 
 
+def test_a_load_can_be_undone_and_a_cut_off_export_fails(warehouse, inputs, tmp_path):
+    assert run(warehouse, "publish-views") == 0
+    assert run(warehouse, "ingest-history", history=inputs["history"]) == 0
+    for text, exit_code, rows in [('title\n"cut off', 1, 1), ("title\n", 0, 0)]:
+        (tmp_path / "export.csv").write_text(text)
+        assert run(warehouse, "ingest-export", export=str(tmp_path / "export.csv")) == exit_code
+        assert warehouse.read("clean_postings").count() == rows
+    assert run(warehouse, "restore", version="2") == 0
+    assert run(warehouse, "compact") == run(warehouse, "expire", keep="1") == 0
+    assert run(warehouse, "restore", version="2") == 1
+    assert warehouse.read("clean_postings").count() == 1
+
+
 def test_saved_models_predict_in_a_later_run(spark, warehouse, small_data):
     for name in (RAW_HISTORY, RAW_CURRENT):
         warehouse.adopt_bronze(name, f"{small_data}/{name}.parquet")
@@ -139,7 +152,10 @@ def test_a_failed_step_gives_exit_code_1_and_keeps_finished_loads(warehouse, inp
     assert warehouse.bronze(RAW_CURRENT).isEmpty()
 
 
-def test_a_jvm_that_would_garble_accents_loads_no_feed(inputs, tmp_path):
+@pytest.mark.parametrize(("department", "exit_code"), [("Cafe", 0), ("Café", 1)])
+def test_a_jvm_that_would_garble_accents_loads_none(inputs, tmp_path, department, exit_code):
+    feed = json.dumps({"jobs": [{"id": 2, "departments": department}]})
+    Path(inputs["responses"], "more.json").write_text(feed)
     options = "--conf spark.ui.enabled=false --driver-java-options -Dfile.encoding=US-ASCII"
     environment = {
         "PYSPARK_SUBMIT_ARGS": f"{options} pyspark-shell",
@@ -150,5 +166,5 @@ def test_a_jvm_that_would_garble_accents_loads_no_feed(inputs, tmp_path):
     finished = subprocess.run(
         command, cwd=tmp_path, env=os.environ | environment, capture_output=True, timeout=300
     )
-    assert finished.returncode == 1
-    assert b"would garble accents" in finished.stderr
+    assert finished.returncode == exit_code
+    assert (b"would garble accents" in finished.stderr) == bool(exit_code)

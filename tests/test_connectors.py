@@ -23,6 +23,8 @@ BOARD_ROW = {"board_url": "https://boards.example/1"}
     ("answer", "expected"),
     [
         (addinfourl(io.BytesIO("é".encode()), {}, "", 200), (200, "é")),
+        (addinfourl(io.BytesIO(b"\x80"), {"Content-Type": "charset=cp1252"}, "", 200), (200, "€")),
+        (addinfourl(io.BytesIO(b"caf\xe9"), {}, "", 200), (200, "café")),
         (HTTPError("", 503, "busy", {}, io.BytesIO(b"later")), (503, "later")),
         (URLError("no such host"), (None, None)),
         (TimeoutError(), (None, None)),

@@ -114,6 +114,17 @@ def test_occupation_and_seniority(spark):
         "LEAD  C++ Developer (m/f/d)": ("c++ developer", "lead"),
         "Team Lead – Hybrid": ("team lead", None),
         "Lead": ("lead", None),
+        "Staff Nurse": ("nurse", None),
+        "Staff Software Engineer": ("software engineer", "principal"),
+        "Lead Generation Specialist": ("lead generation specialist", None),
+        "Senior Lead Generation Specialist": ("lead generation specialist", "senior"),
+        "Marketing Intern (m/f/d)": ("marketing", "entry"),
+        "Engineer, Senior": ("engineer", "senior"),
+        "Welder (Lead)": ("welder", "lead"),
+        "School Principal": ("school principal", None),
+        "Nurse, Senior Care": ("nurse", None),
+        "Manager, Engineering": ("engineering manager", None),
+        "Sr. Manager, Field Sales - Remote": ("field sales manager", "senior"),
         "\xa0Front-end Engineer 🚀\t": ("front-end engineer", None),
     }
     check(spark, occupations.occupation, {title: role for title, (role, _) in titles.items()})

@@ -1,14 +1,23 @@
 """Loading, refreshing and validating a warehouse, above all when something goes wrong."""
 
 import logging
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from hirelake.jobs import merge
-from hirelake.jobs.ingest import LoadReport, currently_listed, ingest_current, ingest_history
+from hirelake.jobs.ingest import (
+    LoadReport,
+    currently_listed,
+    ingest_current,
+    ingest_history,
+    ingest_history_export,
+)
 from hirelake.jobs.refresh import StepFailed, UnreadableRelations, refresh, row_counts
 from hirelake.schema import BOARD, DELIVERY, RAW_CURRENT, RAW_HISTORY, RESPONSE, SchemaMismatch
+from hirelake.sources.history_export import RefusedExport
+from hirelake.storage.versions import UnknownVersion
 from hirelake.warehouse import Warehouse
 from tests.comparing import assert_rows, assert_same
 from tests.made_up import AS_OF, delivery, frame, posting, response
@@ -38,13 +47,57 @@ def job_ids(warehouse: Warehouse, relation: str) -> list[int]:
     return sorted(found.job_id for found in warehouse.read(relation).collect())
 
 
-def test_views_follow_every_reload_and_nothing_is_doubled(spark, warehouse):
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The store and catalog as another run finds them."""
+    return Warehouse(warehouse.spark.newSession(), warehouse.root, warehouse.prefix)
+
+
+def test_views_follow_every_reload_in_every_session_whoever_loads(spark, warehouse):
     warehouse.set_up()
     warehouse.publish_views(AS_OF)
+    reader = reopened(warehouse)
     for ids in ([1, 2], [1, 2], [3]):
-        text = "job_id\n" + "".join(f"{job_id}\n" for job_id in ids)
-        assert ingest_history(warehouse, files(spark, text)).rows_loaded == len(ids)
+        loader, text = reopened(warehouse), "job_id\n" + "".join(f"{job_id}\n" for job_id in ids)
+        assert ingest_history(loader, files(loader.spark, text)).rows_loaded == len(ids)
         assert job_ids(warehouse, RAW_HISTORY) == job_ids(warehouse, "open_roles") == ids
+        assert job_ids(reader, "clean_postings") == ids
+
+
+@pytest.mark.parametrize(
+    ("text", "status"),
+    [("", "empty"), ("salary\n1\n", "bad_header"), ('job_id,title\n2,"cut\n3,x\n', "open_quote")],
+)
+def test_an_unreadable_export_leaves_the_history(spark, warehouse, tmp_path, text, status):
+    warehouse.replace_bronze(RAW_HISTORY, frame(spark, [posting(1)]))
+    (tmp_path / "export.csv").write_text(text)
+    with pytest.raises(RefusedExport, match=status):
+        ingest_history_export(warehouse, str(tmp_path / "export.csv"))
+    assert job_ids(warehouse, RAW_HISTORY) == [1]
+
+
+def test_reloads_keep_three_copies_and_a_restored_one_outlives_its_source(spark, warehouse):
+    warehouse.set_up()
+    for job_id in range(2, 7):
+        warehouse.replace_bronze(RAW_HISTORY, frame(spark, [posting(job_id)]))
+    copies = Path(warehouse.path("bronze", RAW_HISTORY).removeprefix("file:"), "data")
+    assert len(list(copies.iterdir())) == 3
+
+    for version in (3, 99):
+        with pytest.raises(UnknownVersion):
+            warehouse.restore_bronze(RAW_HISTORY, version)
+    assert job_ids(warehouse, RAW_HISTORY) == [6]
+    warehouse.restore_bronze(RAW_HISTORY, 4)
+    assert warehouse.expire_bronze(RAW_HISTORY, keep=1).kept == [7]
+    assert job_ids(warehouse, RAW_HISTORY) == [4] and len(list(copies.iterdir())) == 1
+
+
+def test_a_rerun_completes_a_half_finished_set_up(spark, warehouse, boards, monkeypatch):
+    inputs = files(spark, "job_id\n2\n"), answers(spark, [3]), boards, AS_OF
+    with monkeypatch.context() as broken, pytest.raises(StepFailed, match="set up"):
+        broken.setattr(Warehouse, "_define_view", lambda *arguments: 1 / 0)
+        refresh(warehouse, *inputs)
+    assert refresh(Warehouse(spark, warehouse.root, warehouse.prefix), *inputs).count() == 11
+    assert job_ids(reopened(warehouse), "open_roles") == [2, 3]
 
 
 def test_refused_files_keep_the_table_but_a_bare_header_empties_it(spark, warehouse):
@@ -83,21 +136,20 @@ def test_a_refresh_that_stops_keeps_finished_loads_and_can_be_rerun(
     assert job_ids(warehouse, "clean_postings") == [1, 2]
 
     with caplog.at_level(logging.INFO, "hirelake"):
-        assert refresh(warehouse, history, feed, boards, AS_OF).count() == 11
+        restarted = Warehouse(spark, warehouse.root, warehouse.prefix)
+        assert refresh(restarted, history, feed, boards, AS_OF).count() == 11
     assert job_ids(warehouse, "clean_postings") == [2, 3]
     assert "silver clean_postings has 2 rows" in caplog.messages
 
 
-def test_a_new_session_finds_the_stored_rows(spark, warehouse):
+def test_a_new_catalog_finds_the_stored_rows(spark, warehouse):
     ingest_history(warehouse, files(spark, "job_id,department\n1,data\n"))
-    reopened = Warehouse(spark.newSession(), warehouse.root, prefix="reopened_")
-    reopened.set_up()
-    reopened.publish_views()
-    overview = reopened.spark.sql(
-        "SELECT department, total_roles FROM reopened_gold_roles_overview"
-    )
+    other = Warehouse(spark.newSession(), warehouse.root, prefix="other_")
+    other.set_up()
+    other.publish_views()
+    overview = spark.sql("SELECT department, total_roles FROM other_gold.roles_overview")
     assert_rows(overview, [("Data", 1)])
-    assert_rows(reopened.spark.sql("SELECT job_id FROM reopened_bronze.raw_history"), [(1,)])
+    assert_rows(spark.sql("SELECT job_id FROM other_bronze.raw_history"), [(1,)])
 
 
 def test_a_table_with_other_columns_is_not_adopted(spark, warehouse, tmp_path):

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.dataset import Dataset
-from hirelake.jobs import star_schema, stored_views
-from hirelake.jobs.export import export_postings, exports
+from hirelake.jobs import compaction, star_schema, stored_views
+from hirelake.jobs.export import export_postings
 from hirelake.jobs.quarantine import quarantine_postings
-from hirelake.jobs.queries import build_star_schema, qa_sandbox_sample
+from hirelake.jobs.queries import build_star_schema, compact_bronze_tables, qa_sandbox_sample
 from hirelake.jobs.sandbox import sample_jobs
 from hirelake.plans import gold
 from hirelake.plans.views import VIEW_LAYERS
@@ -48,23 +48,44 @@ def test_stored_views_are_exact_and_outlive_a_failed_run(spark, awkward_data, mo
     assert_rows(folders.distinct(), [("open_year=2023",)])
 
 
-def test_only_changed_months_are_written(warehouse):
-    history = [posting(1, "2024-01-05"), posting(2, None)]
-    load(warehouse, history, [posting(2, "2024-02-05")])
+def test_twenty_updates_write_only_the_changed_months(warehouse):
+    load(warehouse, [posting(1, "2024-01-05"), posting(2, None)], [])
     stored_views.update_monthly_openings(warehouse, AS_OF)
     table = stored_views.monthly_openings_table(warehouse)
-    first_files = set(table.read().inputFiles())
+    january = table.members()["2024-01-01"]
+
+    # The undated job moves with the report date, and leaves its month empty.
+    for month in (date(2025 + year, 3, 1) for year in range(20)):
+        report = stored_views.update_monthly_openings(warehouse, month)
+        assert table.members().keys() == {"2024-01-01", str(month)}
+        assert table.members()["2024-01-01"] == january
+    flags = report.select("month_start", "month_changed")
+    assert_rows(flags, [(date(2024, 1, 1), False), (month, True)])
+    assert len(list(Path(table.path.removeprefix("file:")).rglob("*=2024-01-01"))) == 1
+
+    report = stored_views.update_monthly_openings(warehouse, month)
+    assert len(table.versions()) == 21
+    assert_rows(report.select("month_changed"), [(False,), (False,)])
 
-    load(warehouse, history, [posting(2, "2024-03-05")])
-    report = stored_views.update_monthly_openings(warehouse, AS_OF)
-    january, march = date(2024, 1, 1), date(2024, 3, 1)
-    assert_rows(report.select("month_start", "month_changed"), [(january, False), (march, True)])
-    assert_rows(table.written_by(2).select("month_start"), [(march,)])
-    assert first_files <= set(table.read().inputFiles())
 
-    report = stored_views.update_monthly_openings(warehouse, AS_OF)
-    assert table.revisions() == [1, 2]
-    assert_rows(report.select("month_changed"), [(False,), (False,)])
+def test_compacted_files_hold_the_same_rows_and_lookups_skip_most(spark, medium_data):
+    compacted = compact_bronze_tables(spark, medium_data)
+    assert_same(compacted.drop("data_file"), Dataset(spark, medium_data).tagged())
+    for name, columns in compaction.LOOKUP_COLUMNS.items():
+        rows = compacted.where(F.col("source_table") == name)
+        for column in columns:
+            files = rows.groupBy("data_file").agg(F.min(column), F.max(column), F.count("*"))
+            ranges, values = files.dropna().collect(), rows.select(column).dropna().collect()
+            cost = sum(n for (one,) in values for _, low, high, n in ranges if low <= one <= high)
+            assert files.count() <= 32 and cost / len(values) <= 0.4 * rows.count()
+
+
+def test_a_compaction_that_loses_a_row_does_not_take_over(warehouse, monkeypatch):
+    load(warehouse, [posting(1), posting(1)], [])
+    monkeypatch.setattr(compaction, "in_tiles", lambda rows, *layout: rows.distinct())
+    with pytest.raises(compaction.RowsChanged):
+        compaction.compact_bronze(warehouse)
+    assert warehouse.bronze(RAW_HISTORY).count() == 2
 
 
 def test_star_schema_holds_every_posting_under_stable_keys(spark, awkward_data, warehouse):
@@ -94,20 +115,19 @@ def test_a_fact_must_find_exactly_one_dimension_row(spark, location_keys):
         star_schema.check_keys(tables)
 
 
-def test_a_second_export_holds_no_stale_year_and_touches_no_other_file(warehouse):
+def test_a_second_export_has_the_same_folder_and_no_stale_year(warehouse):
     load(warehouse, [posting(1, "2020-01-01"), posting(2, None)], [])
     first = export_postings(warehouse)
     load(warehouse, [posting(3, title='a "b", c')], [])
     folder = export_postings(warehouse)
 
-    assert exports(warehouse).snapshot().location == folder
+    assert folder == first
     (file,) = Path(folder.removeprefix("file:")).rglob("*.csv")
     assert file.parent.name == "open_year=2024"
     assert file.read_text().splitlines() == [
         ",".join(POSTING_COLUMNS),
         '3,1,https://jobs.example/1,"a ""b"", c",Plant,Leeds,Acme,2024-01-10,',
     ]
-    assert read_by_year(warehouse.spark, first).count() == 2
 
 
 def test_any_text_survives_an_export(spark, warehouse):

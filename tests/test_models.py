@@ -17,7 +17,7 @@ from hirelake.models.rule_suggestions import suggest_rules
 from hirelake.models.segments import segment_companies
 from hirelake.models.unusual import unusual_postings
 from hirelake.plans.silver import posting_anomalies
-from hirelake.schema import LABEL_RULE
+from hirelake.schema import GLOSSARY_ENTRY, LABEL_RULE
 from hirelake.storage.scratch import materialize
 from tests.comparing import assert_rows, assert_same
 from tests.made_up import AS_OF, frame, posting
@@ -115,6 +115,20 @@ def test_the_forecast_beats_last_year_without_looking_ahead(jobs):
     assert_same(blind.drop("actual_jobs"), forecast.drop("actual_jobs"))
 
 
+def test_the_forecast_learns_from_a_long_history_but_not_from_placeholder_dates(spark):
+    def forecast(rows: list[tuple]) -> float:
+        found = forecast_openings(frame(spark, rows), NEW_YEAR, AS_OF)
+        return found.agg(F.sum("forecast_jobs")).first()[0]
+
+    def years(first: int, last: int, monthly: int) -> list[tuple]:
+        days = (f"{year}-{n:02}-01" for year in range(first, last + 1) for n in range(1, 13))
+        return [posting(1, opened) for opened in days] * monthly
+
+    recent = years(2019, 2023, monthly=4)
+    assert forecast(recent + [posting(1, "1970-01-01")] * 9) == pytest.approx(48)
+    assert forecast(recent + years(2012, 2018, monthly=2)) > 50
+
+
 def test_without_jobs_the_forecast_is_zero(spark):
     forecast = forecast_openings(frame(spark, []), NEW_YEAR, AS_OF)
     assert_rows(forecast.select("forecast_jobs"), [(0.0,)] * 84)
@@ -171,10 +185,15 @@ def test_role_families_span_seniority_wording_language_and_typos(spark):
             "Ingénieur logiciel",
             "Sofware Engineer II",
             "Software Develope",
+            "Softwareentwickler",
         ],
         "registered nurse": ["Junior Infirmier Diplômé, Nights", "Seior Registered Nurse"],
         "test engineer": ["TEST ENGINEERS - Remote"],
         "team lead": ["Lead Team Lead"],
+        "nurse": ["Krankenpfleger"],
+        "welder": ["Soudeur"],
+        "sales manager": ["Vertriebsleiter"],
+        "engineering manager": ["Manager, Engineering"],
     }
     titles = [*families] * 20 + [title for variants in families.values() for title in variants]
     found = role_families(frame(spark, [posting(1, title=t) for t in [*titles, "Beekeeper", "\t"]]))
@@ -184,6 +203,28 @@ def test_role_families_span_seniority_wording_language_and_typos(spark):
     )
 
 
+def test_a_users_glossary_adds_translations(spark):
+    jobs = frame(spark, [posting(1, title=title) for title in ["Beekeeper"] * 2 + ["Včelař"]])
+    glossary = frame(spark, [("VČELAŘ", "Beekeeper"), (None, "x")], GLOSSARY_ENTRY)
+    assert_rows(role_families(jobs, glossary).select("role_family"), [("beekeeper",)] * 2)
+
+
+def test_a_small_occupation_gathers_its_variants_in_a_large_table(spark):
+    title = F.when(F.col("id") == 0, "Beekeper").when(F.col("id") < 9, "Beekeeper")
+    jobs = spark.range(400_000).select(title.otherwise("Welder").alias("title"))
+    assert role_families(jobs).where("title = 'Beekeper'").first().role_family == "beekeeper"
+
+
+def test_every_title_word_counts_however_many_there_are(spark):
+    words = spark.range(40_000).select((F.col("id") % 1000).alias("word"))
+    examples = words.withColumns(
+        {name: F.lit("x") for name in ("company_name", "department", "location")}
+        | {"title": F.concat(F.lit("w"), "word"), "actual_days": 5 + 95 * (F.col("word") % 2)}
+    )
+    found = fill_times.FillTimeModel.train(examples).predict(examples.distinct())
+    assert found.where("(predicted_days > 23) = (actual_days > 23)").count() >= 990
+
+
 def test_a_hundred_families_hold_nearly_all_jobs(jobs):
     sizes = [size for _, size in role_families(jobs).groupBy("role_family").sum("jobs").collect()]
     assert sum(sorted(sizes)[-100:]) >= 0.99 * sum(sizes)

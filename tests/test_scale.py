@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from hirelake.dataset import Dataset
 from hirelake.directory import queries_of
+from hirelake.matching.duplicates import likely_duplicates
 from hirelake.operators.fill import fill_open_dates
 from hirelake.operators.joins import skewed_lookup
 from hirelake.plans import queries as views
+from hirelake.schema import DELIVERY
 from hirelake.session import overriding
-from hirelake.sources import history_csv
-from tests.made_up import AS_OF
+from hirelake.sources import feeds, history_csv
+from hirelake.storage.scratch import materialize
+from tests.made_up import AS_OF, delivery, frame, posting
 
 ROWS = 60_000
 LONGEST_COMPILED_METHOD = 8000
@@ -86,7 +89,34 @@ def test_no_task_fills_all_rows_of_a_huge_job(spark, hot_job):
         assert largest_share(filled.where(F.hash("id", "open_date_filled") != 0)) < 0.1
 
 
-def test_salting_spreads_a_huge_job_without_adaptive_execution(spark):
-    jobs = spark.range(5000).toDF("job_id")
+@pytest.mark.parametrize("columns", [["*"], ["job_id"]], ids=["distinct rows", "exact repeats"])
+def test_a_huge_job_stays_spread_without_adaptive_execution(spark, columns):
+    rows, jobs = lopsided(spark, 7).select(columns), spark.range(5000).toDF("job_id")
     with overriding(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
-        assert largest_share(skewed_lookup(lopsided(spark, 7), jobs, ["job_id"], "left_semi")) < 0.1
+        assert largest_share(skewed_lookup(rows, jobs, ["job_id"], "left_semi")) < 0.1
+
+
+def test_no_task_pairs_all_equal_titles_of_a_company(spark):
+    jobs = [posting(n, company_name=f"Company {n if n % 3 else 0}") for n in range(3000)]
+    with overriding(spark, {"spark.sql.shuffle.partitions": "32"}):
+        pairs = likely_duplicates(frame(spark, jobs))
+        assert pairs.count() == 1000 * 999 // 2 and largest_share(pairs) < 0.1
+
+
+def shuffled_columns(plan: str) -> list[str]:
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+
+
+def test_the_feed_load_shuffles_no_body(spark, small_data, explain):
+    responses = spark.read.parquet(f"{small_data}/board_responses.parquet")
+    with overriding(spark, AS_IF_HUGE):
+        plan = explain(feeds.postings_of(feeds.latest_usable(feeds.parse_responses(responses))))
+    assert len(shuffled_columns(plan)) == 1 and "body_text" not in shuffled_columns(plan)[0]
+
+
+def test_the_history_load_shuffles_only_superseded_files(spark):
+    files = [delivery(n, f"job_id\n{n}\n", board_id=max(n, 1)) for n in range(100)]
+    stored = materialize(frame(spark, files, DELIVERY).coalesce(1))
+    with overriding(spark, AS_IF_HUGE):
+        loaded = history_csv.latest_postings(stored, history_csv.file_statuses(stored))
+        assert loaded.count() == 99 and largest_share(loaded) == 1

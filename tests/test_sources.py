@@ -7,9 +7,13 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from hirelake.schema import BOARD, DELIVERY, RESPONSE, SchemaMismatch
-from hirelake.sources import feeds, folders, history_csv
+from hirelake.schema import BOARD, DELIVERY, RESPONSE
+from hirelake.session import overriding
+from hirelake.sources import feeds, folders, history_csv, history_export
+from hirelake.sources.history_export import RefusedExport, read_export
+from hirelake.storage.scratch import materialize
 from tests.comparing import assert_rows, assert_same
 from tests.made_up import at, day, delivery, frame, response
 
@@ -72,11 +76,11 @@ def test_missing_text_is_empty_but_an_absent_column_is_null(spark):
     )
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_a_large_export_is_read_like_a_delivery(spark, tmp_path, multiline):
-    text = RAGGED.replace("\r", "")
-    (tmp_path / "export.csv").write_text(text)
-    exported = history_csv.read_export(spark, str(tmp_path), multiline)
+@pytest.mark.parametrize("more", ["", '"two\nlines",3\n'])
+def test_a_large_export_is_read_like_a_delivery(spark, tmp_path, more):
+    text = "\ufeff" + RAGGED.replace("\r", "") + more
+    (tmp_path / "export.csv").write_text(text, encoding="utf-8")
+    exported = read_export(spark, str(tmp_path))
     assert_same(
         exported, history_csv.read_postings(deliveries(spark, text)).select(exported.columns)
     )
@@ -85,14 +89,34 @@ def test_a_large_export_is_read_like_a_delivery(spark, tmp_path, multiline):
 @pytest.mark.parametrize("header", ["title,salary", "title,title"])
 def test_an_export_with_a_bad_header_is_refused(spark, tmp_path, header):
     (tmp_path / "export.csv").write_text(f"{header}\na,b\n")
-    with pytest.raises(SchemaMismatch):
-        history_csv.read_export(spark, str(tmp_path))
+    with pytest.raises(RefusedExport, match="bad_header"):
+        read_export(spark, str(tmp_path))
+
+
+def test_exports_that_are_judged_in_splits_get_the_verdicts_of_deliveries(spark, tmp_path):
+    draw = random.Random(8)
+    bodies = ("".join(draw.choices('aa,,""\n', k=draw.randrange(60))) for _ in range(120))
+    texts = [draw.choice(["title\n"] * 9 + ["\n\nsalary\n"]) + body for body in bodies]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_text(text)
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "32"}):
+        judged = history_export._judge(spark.read.text(str(tmp_path)))
+    file_id = F.regexp_extract("file_path", r"(\d+)\.csv", 1).cast("bigint").alias("file_id")
+    expected = history_csv.file_statuses(deliveries(spark, *texts)).select("file_id", "status")
+    assert_same(judged.select(file_id, "status"), expected)
+
+
+def test_one_large_export_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("job_id,title\n" + '1,"Welder, Nights"\n' * 1000)
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        exported = read_export(spark, str(tmp_path))
+        assert exported.rdd.getNumPartitions() > 5 and exported.count() == 1000
 
 
 def test_a_strict_export_fails_on_a_ragged_record(spark, tmp_path):
     (tmp_path / "export.csv").write_text("job_id,title\n1,Welder,extra\n")
     with pytest.raises(Exception, match="MALFORMED"):
-        history_csv.read_export(spark, str(tmp_path), strict=True).collect()
+        read_export(spark, str(tmp_path), strict=True).collect()
 
 
 def test_outcomes_of_bodies(spark):
@@ -110,6 +134,13 @@ def test_outcomes_of_bodies(spark):
         '{"jobs": ""}': ("invalid", None),
         '{"jobs": false}': ("invalid", None),
         "{'jobs': []}": ("invalid", None),
+        '{"jobs": [{}], "jobs": 5}': ("invalid", None),
+        '{"jobs": [{}, ""]}': ("invalid", None),
+        '{"jobs": [{"id": NaN}]}': ("invalid", None),
+        '{"jobs": [{"id": 01e3}]}': ("invalid", None),
+        '{"jobs": [{"id": 1.}]}': ("invalid", None),
+        '{"jobs": [{"other": "\\x"}]}': ("invalid", None),
+        '{"jobs": [{"other": ' + "[" * 5000 + "9" * 5000 + "]" * 5000 + "}]}": ("ok", 1),
     }
     responses = frame(spark, [response(n, body) for n, body in enumerate(outcomes)], RESPONSE)
     audit = feeds.audit_responses(responses).select("response_id", "outcome", "jobs_listed")
@@ -123,6 +154,35 @@ def test_the_last_of_a_repeated_key_counts_and_names_are_case_sensitive(spark):
     assert_rows(jobs.select("job_id", "title", "department"), [(2, "", "B")])
 
 
+def test_a_repeated_field_has_one_type(spark):
+    responses = frame(spark, [response(1, '{"jobs": [{"id": "x", "id": 1e3}]}')], RESPONSE)
+    drift = feeds.schema_drift(responses).select("field_name", "json_type", "occurrences")
+    assert_rows(drift, [("id", "number", 1)])
+
+
+@pytest.mark.parametrize(("n_jobs", "content"), [(15_500, 9000), (1, 21_000_000)])
+def test_a_very_large_response_gives_all_its_jobs(spark, n_jobs, content):
+    text = F.repeat(F.col("body_text"), content)
+    job = F.concat(F.lit('{"id": 7, "content": "'), text, F.lit('", "departments": "Care"}'))
+    body = F.format_string('{"jobs": [%s]}', F.array_join(F.array_repeat(job, n_jobs), ","))
+    large = frame(spark, [response(1, "x")], RESPONSE).repartition(1).withColumn("body_text", body)
+    counts = feeds.listed_jobs(materialize(large)).groupBy("job_id", "department").count()
+    assert_rows(counts, [(7, "Care", n_jobs)])
+
+
+def test_a_limit_of_the_parser_is_an_error_and_no_verdict(spark):
+    overlong = frame(spark, [response(1, [{"n" * 60_000: 1}])], RESPONSE)
+    with pytest.raises(Exception, match="too long to be read"):
+        feeds.audit_responses(overlong).collect()
+
+
+def test_ids_keep_their_written_value(spark):
+    ids = {"9.007199254740993e15": 2**53 + 1, "1.0000000000000000001e3": None, "-12.0": -12}
+    jobs = ",".join(f'{{"id" : {number}, "internal_job_id":{number}}}' for number in ids)
+    listed = feeds.listed_jobs(frame(spark, [response(1, f'{{"jobs": [{jobs}]}}')], RESPONSE))
+    assert_rows(listed.select("job_id", "internal_job_id"), [(n, n) for n in ids.values()])
+
+
 def test_a_job_with_very_many_fields_is_read(spark):
     job = {f"field {number}": number for number in range(100)} | {"id": 9, "title": "Welder"}
     jobs = feeds.listed_jobs(frame(spark, [response(1, [job])], RESPONSE))
@@ -134,8 +194,7 @@ def test_folder_names_give_the_board_and_set_redeliveries_apart(spark, tmp_path)
     paths = [
         "board_id=7/delivery=mon/eu/a b.csv",
         "board_id=7/delivery=tue/eu/a b.csv",
-        "c.csv",
-        "d.txt",
+        "c.CSV",
     ]
     for hours, relative in enumerate(paths):
         file = root / relative
@@ -146,7 +205,7 @@ def test_folder_names_give_the_board_and_set_redeliveries_apart(spark, tmp_path)
     expected = [
         delivery(0, "title\nCafé 0\n", "eu/a b.csv", board_id=7),
         delivery(1, "title\nCafé 1\n", "eu/a b.csv", board_id=7),
-        delivery(2, "title\nCafé 2\n", "c.csv", board_id=0),
+        delivery(2, "title\nCafé 2\n", "c.CSV", board_id=0),
     ]
     assert_same(found.drop("file_id"), frame(spark, expected, DELIVERY).drop("file_id"))
     assert found.select("file_id").distinct().count() == 3
@@ -161,6 +220,15 @@ def test_a_file_of_zero_bytes_is_reported_as_empty(spark, tmp_path):
     assert_rows(audit.select("board_id", "file_name", "status"), expected)
 
 
+def test_files_that_are_not_read_are_reported(spark, tmp_path):
+    (tmp_path / "_old").mkdir()
+    unread = ["_c.csv", ".d.csv", "_old/e.csv", "f.csv.gz"]
+    for name in [*unread, "_SUCCESS"]:
+        (tmp_path / name).write_text("title\n")
+    audit = history_csv.file_statuses(folders.read_deliveries(spark, str(tmp_path)))
+    assert_rows(audit.select("file_name", "status"), [(name, "skipped") for name in unread])
+
+
 def test_saved_json_files_are_responses(spark, tmp_path):
     (tmp_path / "board_id=2").mkdir()
     (tmp_path / "board_id=2" / "jobs.json").write_text(json.dumps({"jobs": [{"id": 5}]}, indent=2))

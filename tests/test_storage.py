@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hirelake.storage.revisions import KeyedTable
 from hirelake.storage.scratch import materialize
-from hirelake.storage.versions import VersionedTable
+from hirelake.storage.versions import Expiry, Snapshot, VersionedTable
 from tests.comparing import assert_rows
 from tests.made_up import frame
 
@@ -51,6 +51,19 @@ def test_old_and_uncommitted_folders_are_listed_as_unused(spark, tmp_path):
     assert table.unused_folders(keep=2) == sorted([table.snapshot(1).location, abandoned.location])
 
 
+def test_expiry_removes_only_folders_that_this_process_wrote(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    earlier_run = f"{table.path}/data/earlier"
+    spark.range(1).write.parquet(earlier_run)
+    table.commit(Snapshot(spark, earlier_run, spark.range(1).schema))
+    for size in (2, 3):
+        table.replace(spark.range(size))
+    assert table.expire(keep=1) == Expiry(kept=[3], expired=[1, 2], removable=[earlier_run])
+    assert table.expire(keep=1) == Expiry(kept=[3], expired=[], removable=[])
+    assert table.unused_folders(keep=1) == [earlier_run]
+    assert (table.read().count(), table.next_version()) == (3, 4)
+
+
 def test_a_version_number_cannot_be_taken_twice(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.replace(spark.range(1))
@@ -64,29 +77,24 @@ def test_reading_a_table_that_was_never_written_says_so(spark, tmp_path):
         VersionedTable(spark, str(tmp_path)).read()
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "COMPACT_EVERY", 3)
+def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
     table, draw = KeyedTable(spark, str(tmp_path), ["key"]), random.Random(2)
-    keys, held, states = [None, 0, 1, 2, 3], [], {}
-    for revision in (0, 1, 2, 5, 6, 7, 8, 9):
+    keys, held = [None, 0, 1, 2, 3], []
+    for revision in (0, 1, 2, 5, 9, 10, 11):
         rows = [(key, revision) for key in draw.choices(keys, k=3)]
         touched = {key for key, _ in rows} | {draw.choice(keys)}
         table.upsert(
             revision, frame(spark, rows, PAIR), frame(spark, list(zip(touched)), "key int")
         )
-        held = states[revision] = [row for row in held if row[0] not in touched] + rows
-        assert_rows(table.written_by(revision), rows)
-        assert_rows(table.touched_by(revision), list(zip(touched)))
-    for revision, rows in states.items():
-        assert_rows(table.read(through=revision), rows)
-    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) <= 3
+        held = [row for row in held if row[0] not in touched] + rows
+        assert_rows(table.read(), held)
+    assert table.last_revision() == 11
 
 
 def test_repeating_a_revision_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(1, frame(spark, [(1, 1)], PAIR))
     table.upsert(1, frame(spark, [(1, 2)], PAIR))
-    assert table.before(1) is None
     assert_rows(table.read(), [(1, 1)])
 
 

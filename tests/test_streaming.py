@@ -10,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from hirelake.dataset import Dataset
 from hirelake.schema import BOARD, DELIVERY, POSTING, RESPONSE
+from hirelake.session import overriding
 from hirelake.statements import statement
-from hirelake.storage.revisions import RevisedTable
-from hirelake.storage.versions import VersionedTable
+from hirelake.storage import buckets, files
 from hirelake.streaming import bronze, monitors, notices, views
 from hirelake.streaming.arrivals import watch_folder
+from hirelake.streaming.base import InputChanged
 from hirelake.tracking import versions
 from tests.comparing import assert_rows, assert_same, run_sql
 from tests.made_up import (
@@ -43,12 +44,19 @@ class Landing:
         return self.stream
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with overriding(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 RAW = ("raw_history", "raw_current")
 FEED = ("board_responses",)
 
 # Each job with the tables that it streams, and the names of its fixed inputs in a dataset.
 JOBS = {
     "stream_history_files": (bronze.HistoryFiles, ("history_files",), ()),
+    "stream_current_snapshot": (bronze.CurrentSnapshot, FEED, ("boards",)),
     "stream_roles_overview": (views.RolesOverview, FEED, ("history", "boards")),
     "stream_monthly_activity": (lambda *place: views.MonthlyActivity(*place, AS_OF), RAW, ()),
     "stream_feed_health": (monitors.FeedHealth, FEED, ()),
@@ -71,13 +79,13 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(
     landing = Landing(spark, tmp_path, SCHEMAS[tables[0]])
     job.catch_up(landing.add(*rows[::2]))
 
-    commit, crashes = VersionedTable.commit, []
+    commit, crashes = files.rename, []
 
-    def commit_and_crash(table, *arguments):
-        crashes.append(commit(table, *arguments))
+    def commit_and_crash(*arguments):
+        crashes.append(commit(*arguments))
         raise OSError("power cut")
 
-    monkeypatch.setattr(VersionedTable, "commit", commit_and_crash)
+    monkeypatch.setattr(files, "rename", commit_and_crash)
     landing.add(*rows[1::2])
     result = None
     while result is None:
@@ -89,6 +97,58 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(
     assert_same(result, run_sql(statement(name), awkward_data))
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if "_feed_" not in name])
+def test_a_batch_of_one_row_reads_one_key_however_much_is_stored(
+    spark, tmp_path, monkeypatch, name
+):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 10)
+    make_job, (table, *_), inputs = JOBS[name]
+    status = 503 if name == "stream_failure_bursts" else 200
+    arrival = {
+        "history_files": lambda n: delivery(n, "job_id\n1\n", board_id=n),
+        "board_responses": lambda n: response(n, [n], board_id=n, status=status),
+        "raw_history": posting,
+    }[table]
+    fixed = {
+        "history": frame(spark, [posting(n) for n in range(101)]),
+        "boards": frame(spark, [(n, f"Company {n}", "") for n in range(101)], BOARD),
+    }
+    job = make_job(spark, str(tmp_path / "job"), *map(fixed.get, inputs))
+    landing = Landing(spark, tmp_path, SCHEMAS[table])
+    job.start(landing.add(*map(arrival, range(100)))).awaitTermination()
+
+    for stored in (tmp_path / "job").glob("*/revision=*/*.parquet"):
+        stored.write_text("damage made up for the test, which fails any batch that reads it")
+    around, looked_up = buckets.BucketedTable.around, []
+
+    def counted(*arguments):
+        looked_up.append(around(*arguments).count())
+        return around(*arguments)
+
+    monkeypatch.setattr(buckets.BucketedTable, "around", counted)
+    query = job.start(landing.add(arrival(100)))
+    query.awaitTermination()
+    states = query.lastProgress.stateOperators
+    assert {(state.numRowsUpdated, state.numRowsTotal) for state in states} == {(1, 101)}
+    assert sum(looked_up) < 25
+
+
+def test_a_job_refuses_to_resume_on_other_fixed_inputs(spark, tmp_path):
+    history, no_boards = frame(spark, [posting(1), posting(2)]), frame(spark, [], BOARD)
+    cases = [
+        (notices.JobAlerts, [history], [history.limit(1)]),
+        (views.RolesOverview, [history, no_boards], [history.limit(1), no_boards]),
+        (views.RolesOverview, [history, no_boards], [history, frame(spark, [(1, "A", "")], BOARD)]),
+        (views.MonthlyActivity, [AS_OF], [date(2025, 1, 1)]),
+    ]
+    for make_job, same, other in cases:
+        folder = str(tmp_path / make_job.__name__)
+        make_job(spark, folder, *same)
+        with pytest.raises(InputChanged):
+            make_job(spark, folder, *other)
+        make_job(spark, folder, *same)
+
+
 def test_clean_postings_are_appended_once_across_restarts(spark, tmp_path):
     landing, folder = Landing(spark, tmp_path, POSTING), str(tmp_path / "job")
     ancient = posting(1, "1900-01-01")
@@ -112,17 +172,17 @@ def test_an_older_file_does_not_bring_back_the_rows_of_an_emptied_one(spark, tmp
     assert_rows(job.audit.read().where("file_id = 9").select("status"), [("bad_header",)])
 
 
-def test_repeated_and_outdated_responses_write_no_rows(spark, tmp_path):
+def test_outdated_responses_write_no_rows_and_repeated_ones_change_none(spark, tmp_path):
     landing = Landing(spark, tmp_path, RESPONSE)
     job = bronze.CurrentSnapshot(spark, str(tmp_path / "job"), frame(spark, [], BOARD))
     job.catch_up(landing.add(response(2, [20])))
-    current = job.catch_up(landing.add(response(1, [10]), response(2, [20]), response(3, [])))
+    job.catch_up(landing.add(response(1, [10]), response(3, [])))
+    assert job.rows.changes().where("revision = 2").isEmpty()
+    current = job.catch_up(landing.add(response(2, [20]), response(2, [20])))
     assert_rows(current.select("job_id"), [(20,)])
-    assert job.rows.touched_by(2).isEmpty()
 
 
-def test_a_role_stays_in_the_overview_while_any_board_lists_it(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(RevisedTable, "COMPACT_EVERY", 2)
+def test_a_role_stays_in_the_overview_while_any_board_lists_it(spark, tmp_path):
     landing = Landing(spark, tmp_path, RESPONSE)
     job = views.RolesOverview(
         spark, str(tmp_path / "job"), frame(spark, []), frame(spark, [], BOARD)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hirelake.dataset import Dataset
 from hirelake.plans import gold, silver
 from hirelake.plans.master import job_master_records
-from hirelake.plans.views import build_views
+from hirelake.plans.views import VIEW_LAYERS, views_over_clean
+from hirelake.schema import RAW_HISTORY
 from tests.comparing import assert_rows, assert_same
 from tests.made_up import AS_OF, day, frame, posting
 
@@ -39,7 +40,7 @@ CURRENT = [
 
 @pytest.fixture(scope="module")
 def views(spark):
-    return build_views(frame(spark, HISTORY), frame(spark, CURRENT), AS_OF)
+    return views_over_clean(silver.clean_postings(frame(spark, HISTORY + CURRENT)), AS_OF)
 
 
 def in_order(view) -> list[tuple]:
@@ -171,7 +172,7 @@ def test_cleaning_again_or_repeating_rows_changes_nothing(spark, awkward_data):
 
 def test_the_views_add_up(spark, awkward_data):
     data = Dataset(spark, awkward_data)
-    views = build_views(data.history(), data.current(), AS_OF)
+    views = views_over_clean(data.clean(), AS_OF)
     total, still_open = views["roles_overview"].groupBy().sum(
         "total_roles", "currently_open"
     ).first()
@@ -190,3 +191,19 @@ def test_a_master_record_takes_each_column_from_its_latest_row(spark):
     ]
     merged = posting(1, "2024-01-01", "2024-05-01", title="New", location="York")
     assert_rows(job_master_records(frame(spark, rows)), [(*merged, 3)])
+
+
+def test_the_catalog_views_give_the_same_rows(spark, awkward_data):
+    warehouse = Dataset(spark, awkward_data).warehouse()
+    warehouse.set_up()
+    warehouse.publish_views(AS_OF)
+    expected = views_over_clean(warehouse.clean(), AS_OF)
+    for name in VIEW_LAYERS:
+        assert_same(warehouse.read(name), expected[name])
+
+
+def test_a_catalog_view_without_a_date_uses_the_day_of_reading(spark, warehouse):
+    warehouse.set_up()
+    warehouse.publish_views()
+    warehouse.replace_bronze(RAW_HISTORY, frame(spark, [posting(1, None)]))
+    assert warehouse.read("open_roles").where("open_date = current_date()").count() == 1

@@ -20,6 +20,7 @@ from hirelake.storage.scratch import materialize
 KINDS = (*FORMATS, IDENTIFIER)
 
 _PATTERN = ["side", "phrase"]
+_NEGLIGIBLE_TRUST = 0.01
 
 
 @dataclass(frozen=True)
@@ -102,8 +103,9 @@ def _phrase_counts(documents: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def _spread_trust(edges: DataFrame, seeds: DataFrame, settings: Bootstrap) -> DataFrame:
-    """The ``trust`` of every seed and discovered ``instance``, once no round finds a new one."""
+    """The ``trust`` of every seed and discovered ``instance``, once no round adds any."""
     trusted = materialize(seeds)
+    total = trusted.count()
     for _ in range(settings.rounds):
         reliable = (
             lookup(edges, trusted, ["instance"])
@@ -118,10 +120,10 @@ def _spread_trust(edges: DataFrame, seeds: DataFrame, settings: Bootstrap) -> Da
         handed = lookup(edges, reliable, _PATTERN, "inner").select(
             "instance", (settings.decay * F.col("confidence")).alias("trust")
         )
-        before = trusted.count()
         best = trusted.union(handed).groupBy("instance").agg(F.max("trust").alias("trust"))
         trusted = materialize(best)
-        if trusted.count() == before:
+        before, total = total, trusted.agg(F.zeroifnull(F.sum("trust"))).first()[0]
+        if total < before + _NEGLIGIBLE_TRUST:
             break
     return trusted
 

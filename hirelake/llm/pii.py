@@ -2,7 +2,7 @@
 
 Valid e-mail addresses, IP addresses, card and phone numbers are the seeds. The words next to any
 mention are its patterns, such as "contact me at _". Patterns and values form a bipartite graph
-that is scored in rounds: a pattern is as reliable as its values are trusted, and a value inherits
+that is scored iteratively: a pattern is as reliable as its values are trusted, and a value gets
 a little less than the trust of its best pattern. Values found so vouch for further patterns.
 """
 
@@ -33,7 +33,7 @@ class Bootstrap:
     then hands ``decay`` times its confidence to its other values.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_support: int = 3
     min_specificity: float = 0.25
     min_confidence: float = 0.5
@@ -103,10 +103,10 @@ def _phrase_counts(documents: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def _spread_trust(edges: DataFrame, seeds: DataFrame, settings: Bootstrap) -> DataFrame:
-    """The ``trust`` of every seed and discovered ``instance``, once no round adds any."""
+    """The ``trust`` of every seed and discovered ``instance``, once no iteration adds any."""
     trusted = materialize(seeds)
     total = trusted.count()
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         reliable = (
             lookup(edges, trusted, ["instance"])
             .groupBy(*_PATTERN)

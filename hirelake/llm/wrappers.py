@@ -22,7 +22,9 @@ _PARTS_OF_ARTICLES = _PROSE_TAGS | {"h1", "ul", "ol", "dl", "figure"}
 _WINDOW = 64
 
 _CONSTANT_SHARE, _MIN_WITNESSES = 0.6, 3
-_CONSTANT_WEIGHT, _DOMINANT_SHARE = 0.05, 0.6
+_CONSTANT_WEIGHT = 0.05
+# The share of the text that makes a slot the article, and the share that does with a headline.
+_DOMINANT_SHARE, _STORY_SHARE = 0.6, 0.3
 
 
 @dataclass(eq=False)
@@ -183,7 +185,13 @@ def _dominant_child(node: Node) -> Node | None:
     """The child that holds the article, unless a headline, prose or a twin beside it does too."""
     children = [child for row in node.rows for child in row if not child.slot.is_furniture]
     marked = [child for child in children if child.slot.tags & {"main", "article"}]
-    best = max(marked or children, key=lambda child: child.slot.weight, default=None)
+    total = sum(child.slot.weight for child in children)
+    stories = [
+        child
+        for child in children
+        if "h1" in child.slot.tags and child.slot.weight >= _STORY_SHARE * total
+    ]
+    best = max(marked or stories or children, key=lambda child: child.slot.weight, default=None)
     if not best or best.label[0] in _PARTS_OF_ARTICLES or len(best.blocks) > 1:
         return None
     if marked and ("main" in best.slot.tags or "h1" in best.slot.tags):
@@ -193,7 +201,7 @@ def _dominant_child(node: Node) -> Node | None:
     continuing = {_PROSE, best.label} - {("div", "")} if len(marked) != 1 else set()
     continued = any(other.label in continuing for other in others)
     headed = "h1" not in best.slot.tags and any("h1" in other.tags for other in others)
-    dominant = best.slot.weight >= _DOMINANT_SHARE * sum(child.slot.weight for child in children)
+    dominant = best in stories or best.slot.weight >= _DOMINANT_SHARE * total
     return best if dominant and not (continued or headed) else None
 
 

@@ -61,6 +61,14 @@ def test_long_comments_and_other_furniture_go_although_they_vary():
     assert articles(*map(page, range(3))) == [f"Title {n} First {n} Second {n}" for n in range(3)]
 
 
+def test_a_story_with_a_headline_beats_longer_comments_that_nothing_names():
+    def page(n: int) -> str:
+        comments = "".join(f"<div><b>Reader</b><p>{prose((n, -k), 40)}</div>" for k in range(4))
+        return f"<div><h1>Title {n}</h1><p>{prose(n, 100)}</div><div>{comments}</div>"
+
+    assert articles(*map(page, range(3))) == [f"Title {n} {prose(n, 100)}" for n in range(3)]
+
+
 def test_copies_and_shared_paragraphs_keep_their_text():
     def page(advert: int, *paragraphs: str) -> str:
         return f"<div>{prose(advert, 5)}</div><article><h1>News</h1><p>{'<p>'.join(paragraphs)}"

@@ -62,13 +62,13 @@ def test_very_long_runs_take_neither_stack_nor_ages(spark):
     assert_rows(found.selectExpr("doc_id", "size(spans)"), list(enumerate([0, 0, 0, 1, 20_000])))
 
 
-def test_trust_spreads_from_seeds_through_patterns_round_by_round(spark):
+def test_trust_spreads_from_seeds_through_patterns_step_by_step(spark):
     texts = [f"{prose(n)}. Reach me at user{n}@mail.example {prose(-n)}" for n in range(1, 9)]
     handles = {f"@handle_{n}" for n in range(4)}
     texts += [f"{prose(handle)} reach ME at: {handle}" for handle in handles]
     texts += [f"{prose(handle)} signed by {handle}" for handle in [*handles, "AB-20931"]]
     texts += ["Order AB-20931 stands anywhere", "part number XK-99120", "reach me at home"]
-    assert discovered(spark, texts, settings=pii.Bootstrap(rounds=1)) == handles
+    assert discovered(spark, texts, settings=pii.Bootstrap(iterations=1)) == handles
     assert discovered(spark, texts) == handles | {"AB-20931"}
 
 

@@ -70,14 +70,15 @@ def _with_seen_jobs(counts: DataFrame) -> DataFrame:
     month, total = F.col("month"), F.col("all_groups").cast("double")
     past_jobs = F.when(month < 0, F.col("jobs"))
     typical = F.try_divide(_of_group(F.sum(total * total)), _of_group(F.sum(total)))
-    is_busy = F.col("busy")
     year_ahead = Window.partitionBy("department_group").orderBy(month).rowsBetween(0, _YEAR - 1)
-    lasts = F.avg(is_busy.cast("int")).over(year_ahead) >= 0.5
-    starts = (_of_group(F.min(F.when(test, month))) for test in (is_busy & F.col("lasts"), is_busy))
-    totals = counts.withColumn("all_groups", F.sum(past_jobs).over(Window.partitionBy(month)))
-    seen = F.when(month >= F.coalesce(*starts), past_jobs)
-    totals = totals.withColumn("busy", total > _STRAY_SHARE * typical)
-    return totals.withColumn("lasts", lasts).withColumn("seen", seen)
+    mostly_busy = F.avg(F.col("busy").cast("int")).over(year_ahead) >= 0.5
+    firsts = (_of_group(F.min(F.when(F.col(test), month))) for test in ("stays_busy", "busy"))
+    return (
+        counts.withColumn("all_groups", F.sum(past_jobs).over(Window.partitionBy(month)))
+        .withColumn("busy", total > _STRAY_SHARE * typical)
+        .withColumn("stays_busy", F.col("busy") & mostly_busy)
+        .withColumn("seen", F.when(month >= F.coalesce(*firsts), past_jobs))
+    )
 
 
 def _with_season(history: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ STANDARD_WORDS = {
     "assistant": ("asst", "assistent", "asistente", "assistente"),
     "consultant": ("berater", "consultor"),
     "data": ("donnees", "daten", "datos", "dados"),
-    "driver": ("chauffeur", "fahrer", "conductor", "motorista"),
     "electrician": ("electricien", "elektriker", "elektricien", "electricista"),
     "engineer": (
         "developer",

@@ -50,8 +50,9 @@ def merge_history(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
         rows.withColumn("origin", F.lit(origin))
         for rows, origin in ((identified, "delivered"), (unseen, "delivered"), (kept, "stored"))
     )
+    n_before = target.count()
     merged, counts = _commit(warehouse, RAW_HISTORY, merged, "origin")
-    log.info("%d rows were removed from %s", target.count() - counts.get("stored", 0), RAW_HISTORY)
+    log.info("%d rows were removed from %s", n_before - counts.get("stored", 0), RAW_HISTORY)
     return merged
 
 

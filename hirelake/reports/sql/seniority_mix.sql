@@ -10,7 +10,8 @@ WITH jobs AS (
            regexp_extract(plain, '(?:[ ,(](graduate|trainee|intern|apprentice|junior|jr|senior|sr)'
                                  || '|(?:[,(] ?| [-–—/] )(lead|principal|staff))'
                                  || '\.?(?:$| ?[,()\[|]| [-–—/] )', ['beside', 'apart']) AS later,
-           if(first_word <> '' AND NOT trade, first_word, concat(later.beside, later.apart)) AS word,
+           if(first_word <> '' AND NOT trade, first_word,
+              concat(later['beside'], later['apart'])) AS word,
            if(close_date >= open_date, close_date - open_date, NULL) AS duration
     FROM (${job_master_records})
     WHERE title IS NOT NULL AND open_date IS NOT NULL

@@ -41,6 +41,7 @@ def revise_roles(
     yield _frame([(*role, 1 if role in new else -1) for role in old ^ new], ROLE_CHANGES)
 
 
+@runs_on_executors
 def hourly_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shrink failures before they are shuffled: those within one clock hour share a burst."""
     for batch in batches:
@@ -50,6 +51,7 @@ def hourly_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from spans.rename_columns(["board_id", "first", "last", "failures"]).to_batches()
 
 
+@runs_on_executors
 def revise_bursts(
     board: tuple, portions: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
@@ -68,6 +70,7 @@ def revise_bursts(
     yield _frame([(*board, *burst) for burst in changed], BURST_CHANGES)
 
 
+@runs_on_executors
 def revise_closures(
     board: tuple, portions: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hirelake.jobs.fetch import fetch_feeds, saved_responses
 from hirelake.jobs.ingest import ingest_current, ingest_history
 from hirelake.operators.frames import union_all
+from hirelake.session import overriding
 from hirelake.warehouse import BRONZE_TABLES, RELATION_LAYERS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,13 @@ SANITY_CHECKED = (
 )
 _READ_ERRORS = (PySparkException, Py4JJavaError)
 
+# While their filters stay above it, the views can share one shuffle of the cleaned postings.
+_SHARED_CLEANING = {
+    "spark.sql.optimizer.excludedRules": (
+        "org.apache.spark.sql.catalyst.optimizer.PushDownPredicates"
+    )
+}
+
 
 class StepFailed(RuntimeError):
     """A step of a refresh failed. Earlier steps stand and later ones did not run."""
@@ -81,7 +89,8 @@ def row_counts(warehouse: Warehouse, relations: Sequence[str]) -> DataFrame:
     """Count relations through their published names, and keep the counts in the audit layer."""
     try:
         counts = union_all(_row_count(warehouse, relation) for relation in relations)
-        counts = warehouse.table("audit", "row_counts").replace(counts)
+        with overriding(warehouse.spark, _SHARED_CLEANING):
+            counts = warehouse.table("audit", "row_counts").replace(counts)
     except _READ_ERRORS as error:
         unreadable = [relation for relation in relations if not _readable(warehouse, relation)]
         if not unreadable:

@@ -17,6 +17,7 @@ EMPTY = "empty"
 SKIPPED = "skipped"
 FILE_KEY = ("board_id", "file_name")
 DELIVERY_ORDER = ("delivered_at", "file_id")
+MAX_LISTED_FILES = 10_000
 
 
 def is_accepted() -> Column:
@@ -85,12 +86,18 @@ def latest_postings(
 ) -> DataFrame:
     """The bronze rows of each file's last accepted delivery. A refused one displaces nothing.
 
-    Only the few texts that a sieve takes for superseded ones are shuffled.
+    A short list of superseded deliveries becomes a filter. Of a long one a sieve is made, and only
+    the texts that it takes for superseded are shuffled.
     """
     accepted = statuses.where(is_accepted())
     superseded = lacking_key_in(accepted, latest(accepted, FILE_KEY, DELIVERY_ORDER), ["file_id"])
-    doubtful, standing = Sieve.of(superseded, ["file_id"]).split(deliveries)
-    chosen = standing.union(lacking_key_in(doubtful, superseded, ["file_id"]))
+    listed = superseded.select("file_id").orderBy("file_id").take(MAX_LISTED_FILES + 1)
+    if len(listed) <= MAX_LISTED_FILES:
+        numbers = ", ".join(f"{file_id}L" for (file_id,) in listed)
+        chosen = deliveries.where(f"file_id NOT IN ({numbers})") if listed else deliveries
+    else:
+        doubtful, standing = Sieve.of(superseded, ["file_id"]).split(deliveries)
+        chosen = standing.union(lacking_key_in(doubtful, superseded, ["file_id"]))
     return read_postings(chosen, date_formats).select(*POSTING_COLUMNS)
 
 

@@ -48,6 +48,7 @@ class Warehouse:
         self.root = files.qualified(spark, root)
         self.prefix = prefix
         self.kept_versions = kept_versions
+        self._is_set_up = False
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -80,6 +81,8 @@ class Warehouse:
 
         Every step is checked on its own, so this also completes an interrupted set-up.
         """
+        if self._is_set_up:
+            return
         for layer in MAIN_LAYERS:
             self._create_layer(layer)
         for name in BRONZE_TABLES:
@@ -89,6 +92,7 @@ class Warehouse:
             snapshot = table.snapshot()
             require_schema(name, snapshot.schema, POSTING)
             self._register("bronze", name, snapshot)
+        self._is_set_up = True
 
     def register_tables(self) -> None:
         """Name the newest version of every stored table in the catalog."""

@@ -114,7 +114,9 @@ def test_the_feed_load_shuffles_no_body(spark, small_data, explain):
     assert len(shuffled_columns(plan)) == 1 and "body_text" not in shuffled_columns(plan)[0]
 
 
-def test_the_history_load_shuffles_only_superseded_files(spark):
+@pytest.mark.parametrize("max_listed", [0, history_csv.MAX_LISTED_FILES])
+def test_the_history_load_shuffles_only_superseded_files(spark, monkeypatch, max_listed):
+    monkeypatch.setattr(history_csv, "MAX_LISTED_FILES", max_listed)
     files = [delivery(n, f"job_id\n{n}\n", board_id=max(n, 1)) for n in range(100)]
     stored = materialize(frame(spark, files, DELIVERY).coalesce(1))
     with overriding(spark, AS_IF_HUGE):

@@ -13,6 +13,7 @@ from hirelake.operators.sieve import Sieve
 from hirelake.schema import DATE_COLUMNS, ID_COLUMNS, POSTING_COLUMNS
 
 ACCEPTED = "accepted"
+BAD_HEADER = "bad_header"
 EMPTY = "empty"
 SKIPPED = "skipped"
 FILE_KEY = ("board_id", "file_name")
@@ -30,7 +31,7 @@ def file_status(header: Column, open_quote: Column) -> Column:
     known_names = F.array_intersect(header, F.lit(list(POSTING_COLUMNS)))
     return (
         F.when(header.isNull(), EMPTY)
-        .when(F.size(known_names) < F.size(header), "bad_header")
+        .when(F.size(known_names) < F.size(header), BAD_HEADER)
         .when(open_quote, "open_quote")
         .otherwise(ACCEPTED)
     )

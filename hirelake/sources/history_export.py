@@ -1,8 +1,14 @@
-"""One large CSV export of the history, which is streamed and never held as a single value."""
+"""One large CSV export of the history, which many tasks read and none holds as a whole.
+
+A task that starts in the middle of a file cannot know whether it is inside quotes. So every line,
+and then every split of a file, is described for both cases: it ``opens`` a quote if it starts
+outside and ends inside, and the quote ``stays_open`` if it starts and ends inside. A scan over one
+row per split then tells how each split really starts.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -10,10 +16,13 @@ from hirelake.functions import csv_text
 from hirelake.operators.frames import conform
 from hirelake.operators.joins import lookup
 from hirelake.schema import POSTING_COLUMNS
-from hirelake.sources.history_csv import ACCEPTED, EMPTY, file_status, typed
+from hirelake.sources.history_csv import ACCEPTED, BAD_HEADER, EMPTY, file_status, typed
+from hirelake.storage import files
 from hirelake.storage.scratch import materialize
 
 _POSTING_TEXT = StructType([StructField(name, StringType()) for name in POSTING_COLUMNS])
+_FILE, _SPLIT = ["file_path"], ["file_path", "file_block_start"]
+_SAMPLE_BYTES = 1 << 16
 
 
 class RefusedExport(ValueError):
@@ -30,56 +39,147 @@ def read_export(
     """Bronze rows from one export, whose files all share a header.
 
     Every file is first judged to its end, and an empty, misheaded or cut-off one raises
-    ``RefusedExport``. Many tasks read each file, unless a field holds a line break: then there is
-    one task per file, so such an export should come in many. A record with too few or too many
-    fields fails a ``strict`` read, and is otherwise padded or cut.
+    ``RefusedExport``. Many tasks read each file. If a field holds a line break, the lines are
+    shuffled once to be joined into records. A record with too few or too many fields fails a
+    ``strict`` read, and is otherwise padded or cut.
     """
-    lines = spark.read.text(path)
+    paths = spark.read.text(path).inputFiles()
+    line_end = _line_end(files.read_start(spark, min(paths), _SAMPLE_BYTES) if paths else b"")
+    lines = _lines(spark, path, line_end)
+    splits = _splits(lines)
     refusal = F.min(F.nullif("status", F.lit(ACCEPTED)))
-    n_files, status, multiline = _judge(lines).agg(F.count("*"), refusal, F.max("broken")).first()
-    if status or n_files < max(1, len(lines.inputFiles())):
+    verdict = F.count("*"), refusal, F.max("broken"), F.min("header"), F.max("header")
+    n_files, status, broken, header, other_header = _judge(splits).agg(*verdict).first()
+    if status or n_files < max(1, len(paths)):
         raise RefusedExport(path, status or EMPTY)
+    if header != other_header:
+        raise RefusedExport(path, BAD_HEADER)
 
-    mode = "FAILFAST" if strict else "PERMISSIVE"
-    text = spark.read.csv(
-        path, header=True, multiLine=multiline, enforceSchema=False, mode=mode, **csv_text.QUOTING
-    )
+    if broken:
+        text = _fields(_records(lines, splits, line_end), header, strict)
+    else:
+        mode = "FAILFAST" if strict else "PERMISSIVE"
+        text = spark.read.csv(path, header=True, enforceSchema=False, mode=mode, **csv_text.QUOTING)
     filled = {name: csv_text.replace_missing(F.col(name), "") for name in text.columns}
     return typed(conform(text, _POSTING_TEXT).withColumns(filled), date_formats)
 
 
-def _judge(lines: DataFrame) -> DataFrame:
-    """The ``status`` of each file that has a line, and whether a field is ``broken`` over lines.
+def _line_end(sample: bytes) -> str:
+    """The character at which lines are cut. It decides their length, but changes no record."""
+    return "\r" if sample.count(b"\r") > 2 * sample.count(b"\n") else "\n"
 
-    Lines are judged apart, for both cases of whether they start inside quotes. A line leaves that
-    state as it is, flips it, or settles it either way. So a file ends in the state that its last
-    settling line gave, flipped once by each flipping line after that.
-    """
+
+def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
     line = F.col("value")
-    from_outside = csv_text.ends_inside_quotes(line)
-    from_inside = csv_text.ends_inside_quotes(F.concat(F.lit('"'), line))
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    placed = lines.where(line != "").select(
-        "_metadata.file_path",
-        place.alias("place"),
+    return spark.read.text(path, lineSep=line_end).select(
+        *(f"_metadata.{key}" for key in _SPLIT),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
         line,
-        from_outside.alias("opens"),
-        from_inside.alias("stays_open"),
+        line.rlike(r"[^\r\n]").alias("has_text"),
+        csv_text.ends_inside_quotes(line).alias("opens"),
+        csv_text.ends_inside_quotes(F.concat(F.lit('"'), line)).alias("stays_open"),
     )
-    settles, flips = F.col("opens") == F.col("stays_open"), F.col("opens") & ~F.col("stays_open")
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Each split's quote states, its ``first`` line with text, and whether that is the header.
+
+    A line leaves the state as it is, flips it, or settles it either way. So a split ends in the
+    state that its last settling line gave, flipped once by each flipping line after that.
+    """
     marks = materialize(
-        placed.groupBy("file_path", F.when(flips, F.col("place")).alias("flip")).agg(
-            F.min(F.struct("place", "value")).alias("first"),
-            F.max(F.when(settles, F.struct("place", "opens"))).alias("settled"),
+        lines.groupBy(*_SPLIT, F.when(_flips(), F.col("place")).alias("flip")).agg(
+            F.min(F.when(F.col("has_text"), F.struct("place", "value"))).alias("first"),
+            F.max(F.when(_settles(), F.struct("place", "opens"))).alias("settled"),
             F.max("opens").alias("broken"),
         )
     )
-    files = marks.groupBy("file_path").agg(F.max("settled").alias("settled"))
+    last_settled = marks.groupBy(*_SPLIT).agg(F.max("settled").alias("settled"))
     flips_later = F.coalesce(F.col("flip") > F.col("settled.place"), F.isnotnull("flip"))
-    open_quote = (F.count_if(flips_later) % 2 == 1) != F.max("settled.opens").eqNullSafe(True)
-    status = file_status(csv_text.header(F.min("first")["value"]), open_quote)
+    flipped, settled = F.count_if(flips_later) % 2 == 1, F.max("settled.opens")
+    splits = (
+        lookup(marks.drop("settled"), last_settled, _SPLIT)
+        .groupBy(*_SPLIT)
+        .agg(
+            (flipped != F.coalesce(settled, F.lit(False))).alias("opens"),
+            (flipped != F.coalesce(settled, F.lit(True))).alias("stays_open"),
+            F.min("first").alias("first"),
+            F.max("broken").alias("broken"),
+        )
+        .withColumn("place", F.col("file_block_start"))
+        .withColumn("has_header", _is_first(F.isnotnull("first"), _FILE))
+    )
+    return materialize(_with_states(splits, _FILE, F.lit(False)))
+
+
+def _judge(splits: DataFrame) -> DataFrame:
+    """Each file's ``header`` and ``status``, and whether a field is ``broken`` over lines."""
+    judged = splits.groupBy(*_FILE).agg(
+        csv_text.header(F.min("first")["value"]).alias("header"),
+        F.max_by("ends_inside", "place").alias("cut_off"),
+        F.max("broken").alias("broken"),
+    )
+    return judged.withColumn("status", file_status(F.col("header"), F.col("cut_off")))
+
+
+def _records(lines: DataFrame, splits: DataFrame, line_end: str) -> DataFrame:
+    """Every ``record`` but the headers. Only those that cross a split's edge meet per file."""
+    starts = splits.select(*_SPLIT, "has_header", F.col("starts_inside").alias("split_inside"))
+    lines = _with_states(lookup(lines, starts, _SPLIT), _SPLIT, F.col("split_inside"))
+    is_header = F.col("has_header") & _is_first(F.col("has_text"), _SPLIT)
+    pieces = materialize(_joined(lines.withColumn("has_header", is_header), _SPLIT, line_end))
+    crossing = F.col("starts_inside") | F.col("ends_inside")
+    whole = pieces.where(~crossing).union(_joined(pieces.where(crossing), _FILE, line_end))
+    records = csv_text.records(F.concat(F.lit(line_end), "value"))
+    numbered = whole.select("has_header", F.posexplode_outer(records).alias("number", "record"))
+    return numbered.where(F.col("number") >= F.col("has_header").cast("int")).select("record")
+
+
+def _fields(records: DataFrame, header: Sequence[str], strict: bool) -> DataFrame:
+    rows = records.withColumn("fields", csv_text.fields(F.col("record")))
+    if strict:
+        ragged = F.concat(F.lit("a record does not fit the header: "), "record")
+        rows = rows.where(F.assert_true(F.size("fields") == len(header), ragged).isNull())
+    values = (csv_text.unquote(F.get("fields", place)) for place in range(len(header)))
+    return rows.select(*values).toDF(*header)
+
+
+def _with_states(parts: DataFrame, keys: Sequence[str], initial: Column) -> DataFrame:
+    """Add whether each of a key's parts in turn ``starts_inside`` and ``ends_inside`` quotes."""
+    in_order = Window.partitionBy(*keys).orderBy("place")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    flipped = F.col("flipped")
+    unflipped = F.last(F.when(_settles(), F.col("opens") != flipped), ignorenulls=True).over(before)
+    ends_inside = F.when(F.col("starts_inside"), F.col("stays_open")).otherwise(F.col("opens"))
     return (
-        lookup(marks.drop("settled"), files, ["file_path"])
-        .groupBy("file_path")
-        .agg(status.alias("status"), F.max("broken").alias("broken"))
+        parts.withColumn("flipped", F.count_if(_flips()).over(before) % 2 == 1)
+        .withColumn("starts_inside", F.coalesce(unflipped, initial) != flipped)
+        .withColumn("ends_inside", ends_inside)
     )
+
+
+def _joined(parts: DataFrame, keys: Sequence[str], line_end: str) -> DataFrame:
+    """Append each part that starts inside quotes to the part before it under the same key."""
+    number = F.count_if(~F.col("starts_inside")).over(Window.partitionBy(*keys).orderBy("place"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))
+    joined = {
+        "place": F.min("place"),
+        "value": F.array_join(in_order["value"], line_end),
+        "has_header": F.max("has_header"),
+        "starts_inside": F.min("starts_inside"),
+        "ends_inside": F.min("ends_inside"),
+    }
+    records = parts.withColumn("number", number).groupBy(*keys, "number")
+    return records.agg(*(joined[name].alias(name) for name in joined)).select(*_FILE, *joined)
+
+
+def _is_first(condition: Column, keys: Sequence[str]) -> Column:
+    return condition & (F.count_if(condition).over(Window.partitionBy(*keys).orderBy("place")) == 1)
+
+
+def _settles() -> Column:
+    return F.col("opens") == F.col("stays_open")
+
+
+def _flips() -> Column:
+    return F.col("opens") & ~F.col("stays_open")

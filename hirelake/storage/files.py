@@ -1,6 +1,7 @@
 """The few file operations that tables need, on any file system that Hadoop can reach."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_start(spark: SparkSession, uri: str, n_bytes: int) -> bytes:
+    """The first bytes of a file that is named as in ``DataFrame.inputFiles``."""
+    file_system, location = _resolve(spark, unquote(uri))
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that is never seen half written."""
     via = _draft_beside(path)

@@ -100,7 +100,8 @@ def test_exports_that_are_judged_in_splits_get_the_verdicts_of_deliveries(spark,
     for number, text in enumerate(texts):
         (tmp_path / f"{number}.csv").write_text(text)
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": "32"}):
-        judged = history_export._judge(spark.read.text(str(tmp_path)))
+        lines = history_export._lines(spark, str(tmp_path), "\n")
+        judged = history_export._judge(history_export._splits(lines))
     file_id = F.regexp_extract("file_path", r"(\d+)\.csv", 1).cast("bigint").alias("file_id")
     expected = history_csv.file_statuses(deliveries(spark, *texts)).select("file_id", "status")
     assert_same(judged.select(file_id, "status"), expected)
@@ -113,6 +114,51 @@ def test_one_large_export_is_read_by_many_tasks(spark, tmp_path):
         assert exported.rdd.getNumPartitions() > 5 and exported.count() == 1000
 
 
+@pytest.mark.parametrize("line_ends", [["\n", "\r\n", "\n\n", "\r"], ["\r"]])
+def test_records_are_joined_across_lines_and_splits(spark, tmp_path, line_ends):
+    draw = random.Random(3)
+
+    def record(number: int) -> str:
+        parts = draw.choices(["é", "a b", ",", '""', *line_ends], k=draw.choice([0, 2, 5, 150]))
+        department = draw.choice([',5" nails', ',""', ",,extra", ""])
+        return f'{number},"{"".join(parts)}"{department}{draw.choice(line_ends)}'
+
+    headers = [f"{start}job_id,title,department\r" for start in ("", "\ufeff", line_ends[0] * 200)]
+    texts = [header + "".join(map(record, range(25))) for header in headers]
+    for number, text in enumerate(texts):
+        (tmp_path / f"part {number}.csv").write_bytes(text.encode())
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        exported = read_export(spark, str(tmp_path))
+    delivered = history_csv.read_postings(deliveries(spark, *texts))
+    assert_same(exported, delivered.select(exported.columns))
+    assert exported.count() == 75
+
+
+def test_an_export_with_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("job_id,title\n" + '1,"Welder\nNights"\n' * 1000)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overriding(spark, settings):
+        per_task = read_export(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count()
+        sizes = [row["count"] for row in per_task.collect()]
+    assert sum(sizes) == 1000 and len(sizes) > 1
+
+
+def test_an_export_whose_files_differ_in_their_headers_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('title,location\n"Night\nWelder",Oslo\n')
+    (tmp_path / "b.csv").write_text("location,title\nOslo,Welder\n")
+    with pytest.raises(RefusedExport, match="bad_header"):
+        read_export(spark, str(tmp_path))
+
+
+def test_a_strict_export_with_line_breaks_fails_on_a_ragged_record(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('job_id,title\n\n1,"Night\nWelder"\n2,Cook,extra\n')
+    with pytest.raises(Exception, match="does not fit the header: 2,Cook,extra"):
+        read_export(spark, str(tmp_path), strict=True).collect()
+
+
 def test_a_strict_export_fails_on_a_ragged_record(spark, tmp_path):
     (tmp_path / "export.csv").write_text("job_id,title\n1,Welder,extra\n")
     with pytest.raises(Exception, match="MALFORMED"):

@@ -6,11 +6,14 @@ that holds most of the varying text. Adverts and comments vary too, so what the
 furniture is not counted.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import groupby
 
+import numpy as np
+
 from hirelake.llm.dom import HEADINGS, Block
 
 # Running text fills one slot however many blocks it has, as do so many like siblings of any kind.
@@ -18,8 +21,8 @@ _PROSE_TAGS = (HEADINGS - {"h1"}) | {"", "p", "pre", "blockquote", "li", "dt", "
 _LIST_FROM = 8
 _PROSE = ("", "")
 _PARTS_OF_ARTICLES = _PROSE_TAGS | {"h1", "ul", "ol", "dl", "figure"}
-# Long rows of children are aligned in windows, which keeps the time in proportion to their length.
-_WINDOW = 64
+# From so many pairs of children on, it pays to find those that must score alike.
+_MANY_PAIRS = 400
 
 _CONSTANT_SHARE, _MIN_WITNESSES = 0.6, 3
 _CONSTANT_WEIGHT = 0.05
@@ -112,27 +115,99 @@ def _nodes(siblings: list[Block]) -> list[Node]:
 
 
 def _match(slots: list[Slot], nodes: list[Node], known: dict) -> tuple[int, dict[int, int]]:
-    """Simple tree matching: the most nodes that can be paired in order, and each node's slot."""
-    total, pairs = 0, {}
-    for start in range(0, min(len(slots), len(nodes)), _WINDOW):
-        left, right = slots[start : start + _WINDOW], nodes[start : start + _WINDOW]
-        best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-        for i in reversed(range(len(left))):
-            for j in reversed(range(len(right))):
-                paired = best[i + 1][j + 1] + _likeness(left[i], right[j], known)
-                best[i][j] = max(paired, best[i + 1][j], best[i][j + 1])
-        i = j = 0
-        while best[i][j]:
-            gain = _likeness(left[i], right[j], known)
-            if gain and best[i][j] == best[i + 1][j + 1] + gain:
-                pairs[start + j] = start + i
-                i, j = i + 1, j + 1
-            elif best[i][j] == best[i + 1][j]:
-                i += 1
-            else:
-                j += 1
-        total += best[0][0]
-    return total, pairs
+    """Simple tree matching: the most nodes that can be paired in order, and each node's slot.
+
+    Rows of any length are matched whole. Of the table of scores, one line is kept, and two bits
+    per cell: whether a best matching pairs the two there, and whether one passes over the slot.
+    """
+    if not slots or not nodes:
+        return 0, {}
+    if len(slots) == len(nodes) == 1:
+        gain = _likeness(slots[0], nodes[0], known)
+        return gain, {0: 0} if gain else {}
+
+    best, moves = np.zeros(len(nodes) + 1, np.int64), []
+    for gains in _gains(slots[::-1], nodes, known):
+        paired, passed = best[1:] + gains, best[:-1]
+        line = np.maximum.accumulate(np.maximum(paired, passed)[::-1])[::-1]
+        choices = (gains > 0) & (line == paired), line == passed
+        moves.append([np.packbits(bits, bitorder="little").tobytes() for bits in choices])
+        best[:-1] = line
+    pairs, j = {}, 0
+    for i, (pairing, passing) in enumerate(reversed(moves)):
+        while j < len(nodes) and not (pairing[j // 8] | passing[j // 8]) >> j % 8 & 1:
+            j += 1
+        if j < len(nodes) and pairing[j // 8] >> j % 8 & 1:
+            pairs[j] = i
+            j += 1
+    return int(best[0]), pairs
+
+
+def _gains(slots: list[Slot], nodes: list[Node], known: dict) -> Iterator[np.ndarray]:
+    """Each slot's likeness to every node.
+
+    Only labels and shared texts decide it. So in long rows one pair stands for all that agree in
+    those, and where a slot and a node share no text, for all that have the same labels.
+    """
+    if len(slots) * len(nodes) < _MANY_PAIRS:
+        yield from (np.array([_likeness(slot, node, known) for node in nodes]) for slot in slots)
+        return
+
+    shared = set(_slot_texts(slots)).intersection(_node_texts(nodes))
+    kinds, kind_of = _numbered(_node_form(node, shared) for node in nodes)
+    examples = list(dict(zip(kind_of.tolist(), nodes, strict=True)).values())
+    shapes, shape_of = _numbered(_node_form(node, set()) for node in examples)
+    blanks, kinds_with = list(map(_blank_node, shapes)), defaultdict(set)
+    for kind in range(len(kinds)):
+        for text in shared.intersection(_node_texts([examples[kind]])):
+            kinds_with[text].add(kind)
+
+    by_labels, by_texts = {}, {}
+    for slot in slots:
+        shape, form = _slot_form(slot, set()), _slot_form(slot, shared)
+        if shape not in by_labels:
+            by_labels[shape] = np.array([_likeness(slot, blank, {}) for blank in blanks])
+        if form not in by_texts:
+            near = list(set().union(*(kinds_with.get(text, ()) for text in _slot_texts([slot]))))
+            scores = [_likeness(slot, examples[kind], {}) for kind in near]
+            by_texts[form] = np.array([near, scores], np.int32)
+        gains, (near, scores) = by_labels[shape][shape_of], by_texts[form]
+        gains[near] = scores
+        yield gains[kind_of]
+
+
+def _numbered(forms: Iterable[tuple]) -> tuple[list[tuple], np.ndarray]:
+    """The distinct forms, and the place of each given one among them."""
+    places = {}
+    numbers = np.array([places.setdefault(form, len(places)) for form in forms])
+    return list(places), numbers
+
+
+def _slot_texts(slots: list[Slot]) -> Iterator[str]:
+    for slot in slots:
+        yield from slot.pages_with
+        yield from _slot_texts(slot.children)
+
+
+def _node_texts(nodes: list[Node]) -> Iterator[str]:
+    for node in nodes:
+        yield node.blocks[0].text
+        yield from _node_texts(node.rows[0])
+
+
+def _slot_form(slot: Slot, texts: set[str]) -> tuple:
+    below = tuple(_slot_form(child, texts) for child in slot.children)
+    return slot.label, frozenset(texts.intersection(slot.pages_with)), below
+
+
+def _node_form(node: Node, texts: set[str]) -> tuple:
+    text, below = node.blocks[0].text, tuple(_node_form(child, texts) for child in node.rows[0])
+    return node.label, text if text in texts else "", below
+
+
+def _blank_node(form: tuple) -> Node:
+    label, _, below = form
+    return Node(label, [Block(*label, 0, "", 0, [])], [list(map(_blank_node, below))])
 
 
 def _likeness(slot: Slot, node: Node, known: dict) -> int:

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.llm import queries
+from hirelake.llm import queries, wrappers
 from hirelake.llm.corpus import PAGE, Corpus
 from hirelake.llm.dom import parse_page
 from hirelake.llm.html_extraction import extract_main_text
@@ -78,6 +78,48 @@ def test_copies_and_shared_paragraphs_keep_their_text():
     assert found == [f"News {prose(n)} Said often." for n in range(5)]
 
 
+@pytest.mark.parametrize("lengths", [(40, 10, 20), (10, 20, 40), (1000, 3, 700)])
+def test_a_constant_block_is_found_after_any_number_of_siblings(lengths):
+    pages, expected = [], []
+    for n, length in enumerate(lengths):
+        parts = [(f"Text {n}.{k}", f"Picture {n}.{k}") for k in range(length)]
+        body = "".join(f"<p>{text}</p><figure>{picture}</figure>" for text, picture in parts)
+        pages.append(f"<article><h1>Title {n}</h1>{body}<div class=legal>All rights reserved")
+        expected.append(" ".join([f"Title {n}", *map(" ".join, parts)]))
+    assert articles(*pages) == expected
+
+
+@pytest.mark.parametrize("many_pairs", [0, 10**9])
+def test_matching_equals_the_full_table_of_scores(monkeypatch, many_pairs):
+    def gain(slot, node) -> int:
+        if slot.label != node.label:
+            return 0
+        return 1 + (node.blocks[0].text in slot.pages_with) + plain(slot.children, node.rows[0])
+
+    def plain(slots, nodes) -> int:
+        best = [0] * (len(nodes) + 1)
+        for slot in slots:
+            above, best = best, [0]
+            for j, node in enumerate(nodes):
+                best.append(max(above[j] + gain(slot, node), above[j + 1], best[j]))
+        return best[-1]
+
+    def row(size: int) -> list:
+        parts = "<p>a <p>b <figure>a</figure> <div>c</div> <div>d<ul><li>a</ul></div>".split()
+        parts += [f"<div>{draw.randrange(9)}<ul><li>b</ul></div>" for _ in range(3)]
+        return wrappers._nodes([parse_page("".join(draw.choices(parts, k=size)))])
+
+    monkeypatch.setattr(wrappers, "_MANY_PAIRS", many_pairs, raising=False)
+    draw, template = random.Random(4), wrappers.Slot(("body", ""))
+    for page, size in enumerate([120, 5, 90, 1, 40, 130]):
+        [root] = row(size)
+        slots, nodes = template.children, root.rows[0]
+        total, pairs = wrappers._match(slots, nodes, {})
+        assert total == plain(slots, nodes)
+        assert total == sum(gain(slots[i], nodes[j]) for j, i in pairs.items())
+        wrappers._merge(template, root, page, {})
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

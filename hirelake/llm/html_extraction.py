@@ -1,8 +1,9 @@
 """The main text of web pages, by wrapper induction over the pages of each host.
 
 Every page is parsed once, where it is stored, and only its compressed tree of visible blocks is
-shuffled. A host's pages are dealt by hash into cohorts of a few dozen, each of which induces its
-own wrapper. All pages thus take part, and no task holds more than one cohort of any host.
+shuffled. A host's pages are dealt by hash into cohorts of a few dozen to be aligned, so no task
+holds more than one cohort at a time. The cohorts are read twice: first for hashes, from which Spark
+counts the witnesses for every text over its whole host, and then with those counts for the text.
 """
 
 import pickle
@@ -14,15 +15,20 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hirelake.llm.batches import over_texts
 from hirelake.llm.dom import Block, parse_page
-from hirelake.llm.wrappers import extract_articles
+from hirelake.llm.wrappers import extract_articles, witnessed
 from hirelake.operators.joins import hot_keys, lookup
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _PAGES_PER_SALT = 200
 _COHORT_PAGES, _COHORT_BYTES = 24, 4 << 20
+_WITNESSED = pa.schema(
+    [pa.field(name, pa.int64(), nullable=False) for name in ("site", "group", "article")]
+    + [pa.field("keys", pa.list_(pa.int64())), pa.field("n_new", pa.int32())]
+)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -44,10 +50,30 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         over_texts(_packed_trees, "binary", "html").alias("tree"),
         "page_id",
         "url",
+        F.xxhash64("host").alias("site"),
     )
+    trees = trees.repartition("group")
     result = pages.select("page_id", "url", F.lit("").alias("text")).schema
-    in_cohorts = trees.repartition("group").sortWithinPartitions("group", "draw")
-    return in_cohorts.drop("draw").mapInArrow(_extract, result)
+    # Both readings share one shuffle of the trees, and a join by its key needs no other.
+    informed = trees.join(_witness_counts(trees).hint("merge"), "group", "left")
+    return informed.sortWithinPartitions("group", "draw").mapInArrow(_extract, result)
+
+
+def _witness_counts(trees: DataFrame) -> DataFrame:
+    """For each ``group``, its keys that several articles of the host have, and how many do."""
+    schema = from_arrow_schema(_WITNESSED)
+    pages = trees.sortWithinPartitions("group", "draw").mapInArrow(_witness, schema)
+    # Dealt by every column, so that both uses below need the same shuffle and share it.
+    pages = pages.repartition(*pages.columns)
+    counts = (
+        pages.select("site", "article", F.explode_outer("keys").alias("key"))
+        .groupBy("site", "key")
+        .agg(F.count_distinct("article").alias("count"))
+        .where(F.col("count") > 1)
+    )
+    asked = pages.select("site", "group", F.explode_outer(F.slice("keys", 1, "n_new")).alias("key"))
+    answered = lookup(asked, counts, ["site", "key"], "inner")
+    return answered.groupBy("group").agg(F.collect_list(F.struct("key", "count")).alias("counts"))
 
 
 def _packed_trees(pages: list[str]) -> pa.Array:
@@ -58,30 +84,51 @@ def _packed_trees(pages: list[str]) -> pa.Array:
     return pa.array([pack(pickle.dumps(plain(parse_page(html)))) for html in pages], pa.binary())
 
 
+def _witness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's ``article`` and ``keys``, of which the first ``n_new`` are new to its group."""
+    for (site, group), rows in groupby(_rows(batches), itemgetter("site", "group")):
+        seen = set()
+        for cohort in _cohorts(rows):
+            found = []
+            for article, keys in witnessed(_unpacked_trees(cohort)):
+                new = keys - seen
+                page = site, group, article, [*new, *keys - new], len(new)
+                found.append(dict(zip(_WITNESSED.names, page, strict=True)))
+                seen |= new
+            yield pa.RecordBatch.from_pylist(found, _WITNESSED)
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, rows in groupby(_rows(batches, "page_id", "url", "counts"), itemgetter("site", "group")):
+        for cohort in _cohorts(rows):
+            counts = {entry["key"]: entry["count"] for entry in cohort[0]["counts"].as_py() or ()}
+            columns = {name: pa.array([row[name] for row in cohort]) for name in ("page_id", "url")}
+            texts = extract_articles(_unpacked_trees(cohort), counts)
+            yield pa.record_batch(columns | {"text": texts})
+
+
+def _rows(batches: Iterator[pa.RecordBatch], *passed_on: str) -> Iterator[dict]:
+    for batch in batches:
+        columns = {name: batch[name].to_pylist() for name in ("site", "group", "tree")}
+        columns |= {name: batch[name] for name in passed_on}
+        for row in zip(*columns.values(), strict=True):
+            yield dict(zip(columns, row, strict=True))
+
+
+def _unpacked_trees(cohort: list[dict]) -> list[Block]:
     def tree(fields: tuple) -> Block:
         return Block(*fields[:-1], [tree(child) for child in fields[-1]])
 
     unpack = zstandard.ZstdDecompressor().decompress
-    rows = (
-        row
-        for batch in batches
-        for row in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2], batch[3], strict=True)
-    )
-    for _, group in groupby(rows, itemgetter(0)):
-        for cohort in _cohorts(group):
-            _, packed, page_ids, urls = zip(*cohort, strict=True)
-            texts = extract_articles([tree(pickle.loads(unpack(page))) for page in packed])
-            columns = {"page_id": pa.array(page_ids), "url": pa.array(urls), "text": texts}
-            yield pa.record_batch(columns)
+    return [tree(pickle.loads(unpack(row["tree"]))) for row in cohort]
 
 
-def _cohorts(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+def _cohorts(rows: Iterable[dict]) -> Iterator[list[dict]]:
     """Cut rows into cohorts. One is let go only when as many wait, so the last is not small."""
     waiting = []
     for row in rows:
         waiting.append(row)
-        too_large = sum(len(tree) for _, tree, *_ in waiting) > 2 * _COHORT_BYTES
+        too_large = sum(len(page["tree"]) for page in waiting) > 2 * _COHORT_BYTES
         if len(waiting) == 2 * _COHORT_PAGES or too_large and len(waiting) > 1:
             yield waiting[: len(waiting) // 2]
             waiting = waiting[len(waiting) // 2 :]

@@ -4,15 +4,20 @@ Pages are aligned one after another to a growing tree of slots by simple tree ma
 1991). A slot whose text is the same on most pages is template. The article is the innermost slot
 that holds most of the varying text. Adverts and comments vary too, so what the markup calls
 furniture is not counted.
+
+The witnesses for a text are the distinct articles of the whole site that have it under the same
+labels, so copies of an article count once. A block within an article is template only if most of
+the witnesses for its parent have its text.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import groupby
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 from hirelake.llm.dom import HEADINGS, Block
 
@@ -25,18 +30,22 @@ _PARTS_OF_ARTICLES = _PROSE_TAGS | {"h1", "ul", "ol", "dl", "figure"}
 _MANY_PAIRS = 400
 
 _CONSTANT_SHARE, _MIN_WITNESSES = 0.6, 3
-_CONSTANT_WEIGHT = 0.05
+_CONSTANT_WEIGHT, _NEARLY_ALL = 0.05, 0.9
 # The share of the text that makes a slot the article, and the share that does with a headline.
 _DOMINANT_SHARE, _STORY_SHARE = 0.6, 0.3
 
 
 @dataclass(eq=False)
 class Node:
-    """Sibling blocks of one page that fill one slot together, and the nodes within each."""
+    """Sibling blocks of one page that fill one slot together, and the nodes within each.
+
+    ``path`` is a hash of the labels from the root down, and thus the same all over a site.
+    """
 
     label: tuple[str, str]
     blocks: list[Block]
     rows: list[list["Node"]]
+    path: int = 0
     slot: "Slot | None" = None
 
 
@@ -48,22 +57,30 @@ class Slot:
     children: list["Slot"] = field(default_factory=list)
     pages: set[int] = field(default_factory=set)
     pages_with: dict[str, set[int]] = field(default_factory=dict)
-    link_chars: int = 0
+    links_on: dict[int, int] = field(default_factory=dict)
     furniture: int = 0
+    own_chars: tuple[int, int, int] = (0, 0, 0)
 
-    @cached_property
-    def own_chars(self) -> tuple[int, int]:
-        """The varying and the constant characters directly in the slot, over all pages."""
-        most_pages, sums = max(2, _CONSTANT_SHARE * len(self.pages)), [0, 0]
+    def weigh(self, path: int, articles: list[int], witnesses: Mapping[int, int]) -> None:
+        """Count the characters in the slot and in those below, over one page of each article."""
+        self.pages = set({articles[page]: page for page in sorted(self.pages)}.values())
+        most_pages = max(2, _CONSTANT_SHARE * len(self.pages))
+        most_witnesses, sums = max(2, _CONSTANT_SHARE * witnesses.get(path, 0)), [0, 0]
         for text, pages in self.pages_with.items():
-            sums[len(pages) >= most_pages] += len(text) * len(pages)
-        return sums[0], sums[1]
+            n_pages, n_witnesses = len(pages & self.pages), witnesses.get(_key(path, text), 0)
+            sums[n_pages >= most_pages or n_witnesses >= most_witnesses] += len(text) * n_pages
+        self.own_chars = (*sums, sum(self.links_on.get(page, 0) for page in self.pages))
+        for derived in ("chars", "weight"):
+            vars(self).pop(derived, None)
+        for child in self.children:
+            if not child.is_furniture:
+                child.weigh(_path(path, child.label), articles, witnesses)
 
     @cached_property
     def chars(self) -> tuple[int, ...]:
         """The varying, constant and linked characters in and below the slot, less furniture."""
         below = (child.chars for child in self.children if not child.is_furniture)
-        return tuple(map(sum, zip((*self.own_chars, self.link_chars), *below, strict=True)))
+        return tuple(map(sum, zip(self.own_chars, *below, strict=True)))
 
     @property
     def varies(self) -> bool:
@@ -89,13 +106,54 @@ class Slot:
         return self.furniture > wraps_article
 
 
-def extract_articles(pages: list[Block]) -> list[str]:
-    """The main text of each of some pages of one site."""
+def witnessed(pages: list[Block]) -> list[tuple[int, set[int]]]:
+    """For each of some pages of one site, a hash of its article and keys of its paths and texts."""
+    roots, articles = _aligned(pages)
+    return [(article, set(_keys(root))) for article, root in zip(articles, roots, strict=True)]
+
+
+def extract_articles(pages: list[Block], witnesses: Mapping[int, int] | None = None) -> list[str]:
+    """The main text of each of some pages of one site.
+
+    ``witnesses`` tells for how many of the site's distinct articles each key was ``witnessed``,
+    and may leave out the keys of only one. Without it, the pages are taken for the whole site.
+    """
+    roots, articles = _aligned(pages)
+    if witnesses is None:
+        seen = {(key, articles[page]) for page, root in enumerate(roots) for key in _keys(root)}
+        witnesses = Counter(key for key, _ in seen)
+    roots[0].slot.weigh(roots[0].path, articles, witnesses)
+    return [" ".join(_article(root, witnesses)) for root in roots]
+
+
+def _aligned(pages: list[Block]) -> tuple[list[Node], list[int]]:
+    """Each page's root in one template, and a hash of its article with no template taken out."""
     template = Slot(_label(pages[0]))
     roots = [_nodes([page])[0] for page in pages]
     for number, root in enumerate(roots):
         _merge(template, root, number, {})
-    return [" ".join(_article(root)) for root in roots]
+    template.weigh(roots[0].path, list(range(len(pages))), {})
+    return roots, [_key(0, " ".join(_article(root, {}))) for root in roots]
+
+
+def _key(path: int, text: str) -> int:
+    return xxh3_64_intdigest(text.encode(errors="surrogatepass"), path) >> 1
+
+
+def _path(parent: int, label: tuple[str, str]) -> int:
+    """No text holds a line break, so none has the key of a path."""
+    return _key(parent, "\n".join(label))
+
+
+def _children(node: Node) -> list[Node]:
+    return [child for row in node.rows for child in row if not child.slot.is_furniture]
+
+
+def _keys(node: Node) -> Iterator[int]:
+    yield node.path
+    yield from (_key(node.path, block.text) for block in node.blocks if block.text)
+    for child in _children(node):
+        yield from _keys(child)
 
 
 def _label(block: Block) -> tuple[str, str]:
@@ -104,13 +162,13 @@ def _label(block: Block) -> tuple[str, str]:
     return block.tag, block.name + "!" * block.furniture
 
 
-def _nodes(siblings: list[Block]) -> list[Node]:
+def _nodes(siblings: list[Block], parent: int = 0) -> list[Node]:
     nodes = []
     for label, alike in groupby(siblings, _label):
-        blocks = list(alike)
+        blocks, path = list(alike), _path(parent, label)
         together = label == _PROSE or len(blocks) >= _LIST_FROM
         for run in [blocks] if together else ([block] for block in blocks):
-            nodes.append(Node(label, run, [_nodes(block.children) for block in run]))
+            nodes.append(Node(label, run, [_nodes(block.children, path) for block in run], path))
     return nodes
 
 
@@ -227,7 +285,7 @@ def _merge(slot: Slot, node: Node, page: int, known: dict) -> None:
     for block, row in zip(node.blocks, node.rows, strict=True):
         if block.text:
             slot.pages_with.setdefault(block.text, set()).add(page)
-            slot.link_chars += block.link_chars
+            slot.links_on[page] = slot.links_on.get(page, 0) + block.link_chars
         for home, child in zip(_homes(slot, row, known), row, strict=True):
             _merge(home, child, page, known)
 
@@ -249,16 +307,20 @@ def _homes(slot: Slot, row: list[Node], known: dict) -> list[Slot]:
     return homes
 
 
-def _article(node: Node) -> Iterator[str]:
+def _article(node: Node, witnesses: Mapping[int, int]) -> Iterator[str]:
     while node.label[0] != "article" and (inner := _dominant_child(node)):
         node = inner
-    # Where most of the article is constant, the pages are copies and prove nothing.
-    return _texts(node, drop_constants=node.slot.varies, drop_links=node.label[0] != "article")
+    # Where most of the site has the body of this article, the pages are near copies of it and
+    # prove nothing.
+    body = max(_children(node), key=lambda child: child.slot.weight, default=node)
+    if witnesses and (not node.slot.varies or _common_share(body, node.path, witnesses) > 0.5):
+        witnesses = {}
+    return _texts(node, witnesses, drop_links=node.label[0] != "article")
 
 
 def _dominant_child(node: Node) -> Node | None:
     """The child that holds the article, unless a headline, prose or a twin beside it does too."""
-    children = [child for row in node.rows for child in row if not child.slot.is_furniture]
+    children = _children(node)
     marked = [child for child in children if child.slot.tags & {"main", "article"}]
     total = sum(child.slot.weight for child in children)
     stories = [
@@ -280,16 +342,31 @@ def _dominant_child(node: Node) -> Node | None:
     return best if dominant and not (continued or headed) else None
 
 
-def _texts(node: Node, drop_constants: bool, drop_links: bool) -> Iterator[str]:
+def _texts(node: Node, witnesses: Mapping[int, int], drop_links: bool) -> Iterator[str]:
     for block, row in zip(node.blocks, node.rows, strict=True):
         if block.text:
             yield block.text
         for child in row:
+            if child.slot.is_furniture:
+                continue
             varying, constant, linked = child.slot.chars
-            nearly_all = 0.9 * (varying + constant)
-            is_template = constant > nearly_all and len(child.slot.pages) >= _MIN_WITNESSES
-            unwanted = (drop_constants and is_template) or (drop_links and linked > nearly_all)
-            if child.slot.is_furniture or (unwanted and child.label[0] != "h1"):
+            is_template = witnesses and _common_share(child, node.path, witnesses) > _NEARLY_ALL
+            unwanted = is_template or (drop_links and linked > _NEARLY_ALL * (varying + constant))
+            if unwanted and child.label[0] != "h1":
                 continue
             sifted = child.label[0] not in {"", "h1", "table"}
-            yield from _texts(child, drop_constants and sifted, drop_links and sifted)
+            # A block that only a few articles have, and all alike, is theirs with all its parts.
+            mixed = sifted and witnesses and _common_share(child, child.path, witnesses) < 1
+            yield from _texts(child, witnesses if mixed else {}, drop_links and sifted)
+
+
+def _common_share(node: Node, among: int, witnesses: Mapping[int, int]) -> float:
+    """The share of a node's text that most of the articles with the path ``among`` have too."""
+    most = max(_MIN_WITNESSES, _CONSTANT_SHARE * witnesses.get(among, 0))
+    sums, waiting = [0, 0], [node]
+    while waiting:
+        node = waiting.pop()
+        waiting += _children(node)
+        for text in (block.text for block in node.blocks if block.text):
+            sums[witnesses.get(_key(node.path, text), 0) >= most] += len(text)
+    return sums[1] / max(sum(sums), 1)

@@ -78,6 +78,36 @@ def test_copies_and_shared_paragraphs_keep_their_text():
     assert found == [f"News {prose(n)} Said often." for n in range(5)]
 
 
+def news_page(n: int, copied: bool, edit: str = "") -> tuple[str, str]:
+    """A page and its article. Only the one that is copied has a list and a table."""
+    title, text = ("Recipe", prose("recipe", 60) + edit) if copied else (f"No. {n}", prose(n, 200))
+    extra = "<ul><li>Flour<li>Salt</ul><table><tr><td>Serves<td>four</table>" * copied
+    page = f"<div>{prose(-n, 4)}</div><article><h1>{title}</h1><p>{text}</p>{extra}"
+    article = f"{title} {text.replace('<p>', ' ')}" + " Flour Salt Serves four" * copied
+    return f"{page}<div class=legal>All rights reserved</div></article>", article
+
+
+@pytest.mark.parametrize(("copies", "near"), [(3, False), (8, False), (20, False), (8, True)])
+def test_copies_do_not_make_their_own_list_template(copies, near):
+    pages, expected = zip(*(news_page(n, n < copies, f" take {n}" * near) for n in range(24)))
+    assert articles(*pages) == list(expected)
+
+
+def test_near_copies_that_fill_most_of_a_site_lose_no_text():
+    pages, expected = zip(*(news_page(n, n < 16, f"<p>take {n}") for n in range(24)))
+    found = articles(*pages)
+    assert all(map(str.startswith, found, expected)) and found[16:] == list(expected[16:])
+
+
+def test_the_template_is_judged_over_the_whole_host(spark):
+    """Few cohorts hold three distinct articles, but the host does. Another host has no say."""
+    made = [(n, "//news.example/", *news_page(n, copied=n >= 20)) for n in range(600)]
+    page, article = news_page(0, copied=True)
+    made.append((600, "//other.example/", page, f"{article} All rights reserved"))
+    found = extract_main_text(frame(spark, [row[:3] for row in made], PAGE))
+    assert_rows(found, [(n, url, text) for n, url, _, text in made])
+
+
 @pytest.mark.parametrize("lengths", [(40, 10, 20), (10, 20, 40), (1000, 3, 700)])
 def test_a_constant_block_is_found_after_any_number_of_siblings(lengths):
     pages, expected = [], []

@@ -7,6 +7,7 @@ a little less than the trust of its best pattern. Values found so vouch for furt
 """
 
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +31,11 @@ class Bootstrap:
     A pattern takes part if ``min_specificity`` of its phrase's uses in the whole corpus stand by a
     mention, which rules out "of the _". Its confidence is the summed trust of its distinct values
     over their number plus one. It needs ``min_support`` trusted values and ``min_confidence``, and
-    then hands ``decay`` times its confidence to its other values.
+    then hands ``decay`` times its confidence to its other values. Trust spreads until it stops
+    rising, or for at most ``iterations`` steps if that is given.
     """
 
-    iterations: int = 3
+    iterations: int | None = None
     min_support: int = 3
     min_specificity: float = 0.25
     min_confidence: float = 0.5
@@ -106,7 +108,7 @@ def _spread_trust(edges: DataFrame, seeds: DataFrame, settings: Bootstrap) -> Da
     """The ``trust`` of every seed and discovered ``instance``, once no iteration adds any."""
     trusted = materialize(seeds)
     total = trusted.count()
-    for _ in range(settings.iterations):
+    for _ in islice(count(), settings.iterations):
         reliable = (
             lookup(edges, trusted, ["instance"])
             .groupBy(*_PATTERN)

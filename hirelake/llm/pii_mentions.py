@@ -16,12 +16,15 @@ FORMATS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 
-# Letters and digits, perhaps joined by signs, with a digit, "@" or "_" among them.
+# Letters and digits, perhaps joined by signs, with a digit, "@", "_" or a joining dot among them.
+# Without "@" or "_", a short one is a number or an abbreviation, such as "2024", "5pm" or "e.g".
+_MIN_IDENTIFIER_CHARS = 6
+_DOTTED = r"(?=\p{L}++(?:[/+-]\p{L}++)*+\.\p{L})[\p{L}./+-]" + f"{{{_MIN_IDENTIFIER_CHARS}}}"
 _IDENTIFIER_LIKE = (
-    r"(?<![\p{L}0-9._@/+-])(?=[\p{L}./+-]*+[0-9@_])"
+    r"(?<![\p{L}0-9._@/+-])(?=[\p{L}./+-]*+[0-9@_]"
+    f"|{_DOTTED})"
     r"@?[\p{L}0-9]++(?:(?:[._@/+-]|(?<=[0-9]) (?=[0-9]))[\p{L}0-9]++)*+"
 )
-_MIN_IDENTIFIER_CHARS = 6
 _CONTEXT_CHARS = 80
 
 
@@ -38,7 +41,7 @@ def find_mentions(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``before`` and ``after`` it. Only mentions are shuffled, and only a document's own meet.
     """
     patterns = FORMATS | {IDENTIFIER: _IDENTIFIER_LIKE}
-    text = F.when(F.col("text").rlike("[0-9@_]"), F.col("text")).otherwise("")
+    text = F.when(F.col("text").rlike(r"[0-9@_]|\.\p{L}"), F.col("text")).otherwise("")
     row = F.monotonically_increasing_id().alias("row")
     pieces = documents.select(row, "doc_id", text.alias("text")).withColumns(
         {f"{kind}_gaps": F.split("text", pattern) for kind, pattern in patterns.items()}
@@ -98,7 +101,7 @@ def _valid(kind: Column, value: Column) -> Column:
         F.when(kind == "ip", octets)
         .when(kind == "card", F.when(F.length(digits).between(16, 19), _passes_luhn(digits)))
         .when(kind == "phone", F.length(digits).between(8, 15))
-        .when(kind == IDENTIFIER, F.length(value) >= _MIN_IDENTIFIER_CHARS)
+        .when(kind == IDENTIFIER, (F.length(value) >= _MIN_IDENTIFIER_CHARS) | value.rlike("[@_]"))
         .otherwise(True)
     )
 

@@ -72,6 +72,25 @@ def test_trust_spreads_from_seeds_through_patterns_step_by_step(spark):
     assert discovered(spark, texts) == handles | {"AB-20931"}
 
 
+def test_trust_spreads_along_a_chain_of_any_length(spark):
+    names = ["badge", "ticket", "locker", "permit", "voucher"]
+    links = [[f"ID-{step}000{n}" for n in range(3)] for step in range(len(names) + 1)]
+    texts, known = [], list(links[0])
+    for step, name in enumerate(names):
+        own = [f"SEED-{step}00{n}" for n in range(4)]
+        texts += [f"{name} {value}" for value in [*own, *links[step], *links[step + 1]]]
+        known += own
+    seeds = frame(spark, list(zip(known)), "value string")
+    assert discovered(spark, texts, seeds=seeds) == set(known).union(*links)
+
+
+def test_user_names_need_neither_digits_nor_length(spark):
+    names = {"john.smith", "anne-marie.müller", "@bob", "j_d"}
+    texts = [f"Reach me at user{n}@mail.example" for n in range(12)]
+    texts += [f"Reach me at {value}." for value in [*names, "5pm", "e.g", "mid-week", "weekends"]]
+    assert discovered(spark, texts) == names
+
+
 def test_common_words_and_copies_make_no_pattern(spark):
     texts = [f"in the user{n}@mail.example" for n in range(8)] + ["in the XK-99120"]
     texts += ["in the house " * 50] + ["write to one@mail.example"] * 30 + ["write to ZZ-12345"]

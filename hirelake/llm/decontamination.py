@@ -40,8 +40,9 @@ class Criteria:
     """When a document is contaminated. A word is shared if it lies in a common run of four.
 
     An item is retrieved if a passage scores as much as ``retrieval_terms`` of its average terms,
-    or all of them. It is confirmed if ``min_overlap`` of its question or of its answer is shared
-    and that is ``min_words`` words or the whole item, or if ``min_run`` words in a row are.
+    or all of them. It is confirmed if ``min_overlap`` of its question, of its answer or of both
+    together is shared and that is ``min_words`` words or the whole item, or if ``min_run`` words in
+    a row are.
     """
 
     retrieval_terms: float = 4
@@ -208,6 +209,6 @@ class _Searcher:
         rules = self.criteria
         given_away = shared.all() or any(
             overlap >= rules.min_overlap and part.sum() >= rules.min_words
-            for overlap, part in zip(overlaps, parts, strict=True)
+            for overlap, part in zip([*overlaps, shared.mean()], [*parts, shared], strict=True)
         )
         return (*overlaps, longest_run) if given_away or longest_run >= rules.min_run else None

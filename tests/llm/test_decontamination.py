@@ -74,6 +74,15 @@ def test_planted_items_are_found_with_their_overlaps(spark, index_words):
     assert_rows(found.drop("bm25"), expected + expected[-1:])
 
 
+def test_question_and_answer_count_together(spark):
+    question, answer = numbered("q", 0, 6), numbered("a", 0, 9)
+    benchmark, clean = items(spark, [(1, question, answer)]), [(2, f"{question} a0")]
+    rows = documents(spark, [(1, f"{question} {answer.replace('a5', 'edited')}"), *clean])
+    found = decontamination.find_contamination(rows, benchmark)
+    assert_rows(found.drop("bm25"), [(1, 1, 1.0, 5 / 9, 11)])
+    assert_same(decontamination.drop_contaminated(rows, benchmark), documents(spark, clean))
+
+
 def test_the_score_is_bm25_over_runs_of_three_words(spark):
     texts = ["a b c a b c d", "a b c x y"]
     terms = [Counter(zip(w, w[1:], w[2:])) for w in map(str.split, texts)]

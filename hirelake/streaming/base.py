@@ -38,6 +38,7 @@ class StreamingJob(ABC):
     """A job that keeps tables under one folder up to date. Started again there, it resumes."""
 
     output_mode = "append"
+    settings = _STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -45,7 +46,7 @@ class StreamingJob(ABC):
 
     def start(self, source: DataFrame, trigger: Mapping = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start consuming a stream. ``trigger`` holds the arguments of Spark's ``trigger()``."""
-        unset = {k: v for k, v in _STATE_SETTINGS.items() if not self.spark.conf.get(k, None)}
+        unset = {k: v for k, v in self.settings.items() if not self.spark.conf.get(k, None)}
         writer = self.sink(self.prepare(source)).outputMode(self.output_mode).trigger(**trigger)
         with overriding(self.spark, unset):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
@@ -102,8 +103,13 @@ class BatchwiseJob(StreamingJob):
             self.update(batch, number + 1)
 
 
-def with_state(rows: DataFrame, transition: Callable, state: str, changes: str) -> DataFrame:
-    """The changes that a transition yields for each value of a stream's first column."""
+def with_state(
+    rows: DataFrame, transition: Callable, state: str, changes: str, mode: str = "update"
+) -> DataFrame:
+    """The changes that a transition yields for each value of a stream's first column.
+
+    Only in the ``mode`` "append" can the stream go on to aggregate them.
+    """
     plain = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
     by_key = plain.groupBy(plain.columns[0])
-    return by_key.applyInPandasWithState(transition, changes, state, "update", "NoTimeout")
+    return by_key.applyInPandasWithState(transition, changes, state, mode, "NoTimeout")

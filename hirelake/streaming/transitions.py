@@ -18,7 +18,7 @@ HOUR_MICROSECONDS = 3_600_000_000
 _RESPONSE = "fetched: bigint, response_id: bigint"
 _ROLE = "fingerprint: string, department: string, location: string"
 
-ROLES_STATE = f"listed array<struct<board_id: bigint, {_RESPONSE}, {_ROLE}>>"
+ROLES_STATE = f"last struct<{_RESPONSE}>, listed array<struct<{_ROLE}>>"
 ROLE_CHANGES = "fingerprint string, department string, location string, change bigint"
 BURSTS_STATE = "bursts array<struct<first: bigint, last: bigint, failures: bigint>>"
 BURST_CHANGES = "board_id bigint, first bigint, last bigint, failures bigint"
@@ -26,19 +26,33 @@ CLOSURES_STATE = f"heard array<struct<{_RESPONSE}>>, seen array<struct<job: bigi
 CLOSURE_CHANGES = "board_id bigint, job_id bigint, last_seen bigint, missed bigint, closed boolean"
 
 
+@runs_on_executors
+def latest_listings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shrink listed roles before they are shuffled: a board's later response outdates them."""
+    for listed in map(pa.table, batches):
+        for name in ("fetched", "response_id"):
+            last = listed.group_by("board_id", use_threads=False).aggregate([(name, "max")])
+            keys = ["board_id", name], ["board_id", f"{name}_max"]
+            listed = listed.join(last, *keys, "left semi", use_threads=False)
+        yield from listed.to_batches()
+
+
 @runs_on_executors
 def revise_roles(
-    company: tuple, portions: Iterable[pd.DataFrame], state: GroupState
+    board: tuple, portions: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Keep the roles in each board's last response, and yield those the company gained or lost."""
-    before = listed = set(map(tuple, state.get[0])) if state.exists else set()
+    """Keep the roles in a board's last response, and yield those that it gained or lost."""
+    last, stored = state.get if state.exists else ((), ())
+    last, before = tuple(last), set(map(tuple, stored))
+    listed = set(before)
     for portion in portions:
-        listed = listed.union(_rows(portion))
-        last = {role[0]: role[:3] for role in sorted(listed)}
-        listed = {role for role in listed if role[:3] == last[role[0]]}
-    state.update((sorted(listed),))
-    old, new = ({role[3:] for role in roles} for roles in (before, listed))
-    yield _frame([(*role, 1 if role in new else -1) for role in old ^ new], ROLE_CHANGES)
+        for row in _rows(portion):
+            if row[:2] > last:
+                last, listed = row[:2], set()
+            if row[:2] == last:
+                listed.add(row[2:])
+    state.update((last, list(listed)))
+    yield _frame([(*role, 1 if role in listed else -1) for role in before ^ listed], ROLE_CHANGES)
 
 
 @runs_on_executors

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -37,13 +37,17 @@ class CleanPostings(StreamingJob):
 class RolesOverview(BatchwiseJob):
     """The gold overview over a fixed history and a stream of responses.
 
-    A clean row counts once for as long as anything supplies it, and only boards of one company can
-    supply equal rows. So a company's state is the rows that its boards list. Those that it gains
-    or loses change the overview, unless their bucket of the history has them too. The job refuses
-    to resume with another history or other boards.
+    A clean row counts once for as long as anything supplies it. A board's state is the rows of its
+    last response, and a row's state is when boards took it up or dropped it. One that gains its
+    first board or loses its last changes the overview, unless its bucket of the history has it
+    too. The job refuses to resume with another history or other boards.
     """
 
     output_mode = "update"
+    # Spark refuses two states in a row lest a watermark drop rows between them. There is none here.
+    settings = BatchwiseJob.settings | {
+        "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"
+    }
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, boards: DataFrame):
         super().__init__(spark, folder)
@@ -58,15 +62,26 @@ class RolesOverview(BatchwiseJob):
     def prepare(self, source: DataFrame) -> DataFrame:
         usable = feeds.parse_responses(source).where(feeds.is_ok())
         listed = label_missing(_fingerprinted(feeds.postings_of(usable, self._boards)), *_MARKET)
-        response = ("board_id", F.unix_micros("fetched_at"), "response_id")
-        return with_state(
-            listed.select("company_name", *response, "fingerprint", *_MARKET).fillna(""),
+        response = ("board_id", F.unix_micros("fetched_at").alias("fetched"), "response_id")
+        listed = listed.select(*response, "fingerprint", *_MARKET)
+        by_board = with_state(
+            listed.mapInArrow(transitions.latest_listings, listed.schema.toNullable()),
             transitions.revise_roles,
             transitions.ROLES_STATE,
             transitions.ROLE_CHANGES,
+            mode="append",
+        )
+        return (
+            by_board.withColumn("since", F.current_timestamp())
+            .groupBy("fingerprint", *_MARKET)
+            .agg(F.collect_list(F.struct("change", "since")).alias("moves"))
+            .withColumn("now", F.current_timestamp())
         )
 
     def update(self, batch: DataFrame, revision: int) -> None:
+        earlier = F.filter("moves", lambda move: move.since != F.col("now"))
+        change = _listed(F.col("moves")) - _listed(earlier)
+        batch = batch.select("fingerprint", *_MARKET, change.alias("change")).where("change != 0")
         changes = lacking_key_in(batch, self._history.around(batch), ["fingerprint"])
         open_roles = changes.withColumn("close_date", F.lit(None).cast("date"))
         self._overview.append(revision, gold.role_counts(open_roles, F.col("change")))
@@ -115,6 +130,12 @@ class MonthlyActivity(BatchwiseJob):
         return summed(self._report, ["month_start"], size="entries").drop("entries")
 
 
+def _listed(moves: Column) -> Column:
+    """1 if some board lists a role after these moves, and otherwise 0."""
+    boards = F.aggregate(moves, F.lit(0).cast("long"), lambda total, move: total + move.change)
+    return (boards > 0).cast("long")
+
+
 def _fingerprinted(postings: DataFrame) -> DataFrame:
     fingerprint = F.md5(F.to_json(F.struct(*POSTING_COLUMNS)))
     return normalize(postings).withColumn("fingerprint", fingerprint)

@@ -198,6 +198,20 @@ def test_a_role_stays_in_the_overview_while_any_board_lists_it(spark, tmp_path):
         )
 
 
+@pytest.mark.parametrize("n_known", [0, 30])
+def test_no_state_holds_all_roles_of_a_company_or_of_unknown_boards(spark, tmp_path, n_known):
+    landing = Landing(spark, tmp_path, RESPONSE)
+    boards = frame(spark, [(n, "Acme", "") for n in range(n_known)], BOARD)
+    job = views.RolesOverview(spark, str(tmp_path / "job"), frame(spark, []), boards)
+    overview = job.catch_up(landing.add(*(response(n, [n, 99], board_id=n) for n in range(30))))
+    assert_rows(overview.select("total_roles"), [(31,)])
+    checkpoint, sizes = f"{job.folder}/checkpoint", set()
+    for operator in files.names_in(spark, f"{checkpoint}/state"):
+        entries = spark.read.load(checkpoint, "statestore", operatorId=operator).select("value.*")
+        sizes |= {len(row.groupState.listed) for row in entries.collect() if "groupState" in row}
+    assert sizes == {2}
+
+
 def test_a_late_row_moves_undated_rows_and_empties_their_month(spark, tmp_path):
     landing = Landing(spark, tmp_path, POSTING)
     job = views.MonthlyActivity(spark, str(tmp_path / "job"), AS_OF)

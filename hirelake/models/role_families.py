@@ -58,11 +58,10 @@ def _dominant_neighbours(occupations: DataFrame) -> DataFrame:
     padded = F.concat(F.lit("  "), "occupation", F.lit(" ")).alias("spelling")
     spellings = materialize(lookup(occupations.select(padded, "wording"), wordings, ["wording"]))
     established = spellings.where(F.col("jobs") >= _DOMINANCE)
-    similar = similar_spellings(spellings, established, [], _MIN_SIMILARITY_PERCENT)
-    others = established.toDF("other_spelling", "parent", "other_jobs")
+    others = established.toDF("spelling", "parent", "other_jobs")
+    dominated = F.col("other_jobs") >= _DOMINANCE * F.col("jobs")
     return (
-        lookup(lookup(similar, others, ["other_spelling"]), spellings, ["spelling"])
-        .where(F.col("other_jobs") >= _DOMINANCE * F.col("jobs"))
+        similar_spellings(spellings, others, [], _MIN_SIMILARITY_PERCENT, dominated)
         .groupBy(F.col("wording").alias("node"))
         .agg(F.max(F.struct("similarity", "other_jobs", "parent"))["parent"].alias("parent"))
     )

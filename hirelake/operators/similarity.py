@@ -12,7 +12,11 @@ from hirelake.storage.scratch import materialize
 
 
 def similar_spellings(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], min_percent: int
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    min_percent: int,
+    condition: Column | None = None,
 ) -> DataFrame:
     """Each left ``spelling`` with every different right one that has its keys and is similar.
 
@@ -21,61 +25,83 @@ def similar_spellings(
     Yu, 2008): with trigrams ordered rarest first, two similar texts must share one near the start
     of both. Of the texts that do, most are ruled out within the join by a 64-bit fingerprint
     (Sandes, Teodoro and Melo, 2020), and only the rest are compared.
+
+    Further columns of both sides are kept, and a pair that fails the ``condition`` on them is not
+    compared. Texts are compared in the task where they meet, so no candidate is shuffled.
     """
-    spellings = left.select("spelling").unionByName(right.select("spelling")).distinct()
-    rarest = materialize(_rarest_pieces(spellings, min_percent))
+    condition = F.lit(True) if condition is None else condition
+    return _by_rare_pieces(left, right, keys, min_percent, condition)
 
-    def entries(side: DataFrame) -> DataFrame:
-        pieces = lookup(side, rarest, ["spelling"]).select("*", F.posexplode("rarest"))
-        # The join sorts on one number first, which is far cheaper than on several texts.
-        bucket = F.xxhash64(*keys, "col").alias("bucket")
-        return pieces.select(bucket, *keys, "spelling", "size", "bits", F.col("pos").alias("place"))
 
-    others = entries(right).withColumnsRenamed(
-        {name: f"other_{name}" for name in ("spelling", "size", "bits", "place")}
-    )
-    sizes = F.col("size") + F.col("other_size")
+def _by_rare_pieces(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], min_percent: int, condition: Column
+) -> DataFrame:
+    """A pair meets under every rare trigram that it shares, and counts only under the rarest."""
+    spellings = left.select("spelling").unionByName(right.select("spelling")).distinct()
+    ordered = materialize(_ordered_pieces(spellings))
+    size, place = F.col("size"), F.col("place")
+    rarest = F.slice("pieces", 1, (size - F.ceil(size * min_percent / 100) + 1).cast("int"))
 
-    def enough(shared: Column) -> Column:
-        return shared.cast("bigint") * 100 >= (sizes - shared).cast("bigint") * min_percent
+    def entries(side: DataFrame) -> DataFrame:
+        described = lookup(side.distinct(), ordered, ["spelling"])
+        return described.select("*", F.posexplode(rarest).alias("place", "piece"))
 
-    unshared_at_least = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
-    at_most = F.least(
-        F.col("size") - F.col("place"),
-        F.col("other_size") - F.col("other_place"),
-        F.floor((sizes - unshared_at_least) / 2),
-    )
-    pair = [*keys, "spelling", "other_spelling"]
+    others = _as_others(entries(right), *ordered.columns, "place")
+    at_most = F.least(size - place, F.col("other_size") - F.col("other_place"), _shared_at_most())
+    same_before = F.get("pieces", place - 1) == F.get("other_pieces", F.col("other_place") - 1)
+    # Entries are far larger than the files that they come from, so they must not be broadcast.
     candidates = (
         entries(left)
-        .join(others, ["bucket", *keys])
-        .where(enough(at_most) & (F.col("spelling") != F.col("other_spelling")))
-        .select(*pair, "size", "other_size")
-        .distinct()
+        .join(others.hint("merge"), ["piece", *keys])
+        .where(condition & (F.col("number") != F.col("other_number")))
+        .where(~same_before.eqNullSafe(True) & _enough(at_most, min_percent))
     )
-    common = F.array_intersect(trigrams(F.col("spelling")), trigrams(F.col("other_spelling")))
-    return (
-        evaluate_once(candidates, {"shared": F.size(common)})
-        .where(enough(F.col("shared")))
-        .select(*pair, (F.col("shared") / (sizes - F.col("shared"))).alias("similarity"))
-    )
-
+    compared = evaluate_once(candidates, {"common": F.array_intersect("pieces", "other_pieces")})
+    first_meetings = compared.where(F.get("common", 0) == F.col("piece"))
+    return _matches(first_meetings, left, right, min_percent)
 
-def _rarest_pieces(spellings: DataFrame, min_percent: int) -> DataFrame:
-    """Each spelling's number of trigrams, and so many of the rarest that a match must share one.
 
-    Every trigram flips one of the ``bits``, so those that two spellings share cancel out.
-    """
-    pieces = spellings.withColumn("piece", F.explode(trigrams(F.col("spelling"))))
-    size = F.col("size")
-    needed = (size - F.ceil(size * min_percent / 100) + 1).cast("int")
+def _ordered_pieces(spellings: DataFrame) -> DataFrame:
+    """Each spelling with a ``number`` of its own, and its trigrams as numbers, rarest first."""
+    serial = F.monotonically_increasing_id()
+    numbered = materialize(spellings.withColumn("number", serial))
+    pieces = numbered.select("number", F.explode(trigrams(F.col("spelling"))).alias("piece"))
+    counts = materialize(pieces.groupBy("piece").count().withColumn("code", serial))
     return (
-        lookup(pieces, pieces.groupBy("piece").count(), ["piece"])
-        .groupBy("spelling")
+        lookup(pieces, counts, ["piece"])
+        .groupBy("number")
         .agg(
-            F.sort_array(F.collect_list(F.struct("count", "piece"))).alias("ordered"),
-            F.bit_xor(F.expr("shiftleft(1L, pmod(hash(piece), 64))")).alias("bits"),
+            F.sort_array(F.collect_list(F.struct("count", "code")))["code"].alias("pieces"),
+            F.bit_xor(_bit(F.col("piece"))).alias("bits"),
         )
-        .withColumn("size", F.size("ordered"))
-        .select("spelling", "size", "bits", F.slice("ordered.piece", 1, needed).alias("rarest"))
+        .withColumn("size", F.size("pieces"))
+        .join(numbered, "number")
     )
+
+
+def _matches(compared: DataFrame, left: DataFrame, right: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs with enough trigrams in ``common``, in the columns of both sides."""
+    shared = F.size("common")
+    similarity = shared / (F.col("size") + F.col("other_size") - shared)
+    names = dict.fromkeys([*left.columns, *_as_others(right, "spelling").columns])
+    matches = compared.where(_enough(shared, min_percent))
+    return matches.select(*names, similarity.alias("similarity"))
+
+
+def _as_others(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in names})
+
+
+def _bit(piece: Column) -> Column:
+    """Every trigram flips one of a spelling's ``bits``, so those that two share cancel out."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(piece), F.lit(64)))
+
+
+def _shared_at_most() -> Column:
+    unshared_at_least = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
+    return F.shiftright(F.col("size") + F.col("other_size") - unshared_at_least, 1)
+
+
+def _enough(shared: Column, min_percent: int) -> Column:
+    in_either = F.col("size") + F.col("other_size") - shared
+    return shared.cast("bigint") * 100 >= in_either.cast("bigint") * min_percent

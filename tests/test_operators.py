@@ -119,3 +119,11 @@ def test_no_similar_spelling_is_missed(spark, percent):
     ]
     assert expected
     assert_rows(similar_spellings(spellings, spellings, [], percent), expected)
+
+
+def test_spellings_that_meet_a_condition_are_paired_once_with_their_columns(spark):
+    left = frame(spark, [("night welders", 1), ("night welders", 1)], "spelling string, jobs int")
+    others = [("night welder", 9), ("night weld", 1), ("night welders", 9)]
+    right = frame(spark, others, "spelling string, other_jobs int")
+    found = similar_spellings(left, right, [], 40, F.col("other_jobs") > F.col("jobs"))
+    assert_rows(found, [("night welders", 1, "night welder", 9, 10 / 11)])

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a query still works on a large cluster."""
 
+import random
 import re
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from hirelake.dataset import Dataset
 from hirelake.directory import queries_of
 from hirelake.matching.duplicates import likely_duplicates
+from hirelake.models.role_families import role_families
 from hirelake.operators.fill import fill_open_dates
 from hirelake.operators.joins import skewed_lookup
 from hirelake.plans import queries as views
@@ -17,6 +19,7 @@ from hirelake.session import overriding
 from hirelake.sources import feeds, history_csv
 from hirelake.storage.scratch import materialize
 from tests.made_up import AS_OF, delivery, frame, posting
+from tests.measuring import measured
 
 ROWS = 60_000
 LONGEST_COMPILED_METHOD = 8000
@@ -122,3 +125,17 @@ def test_the_history_load_shuffles_only_superseded_files(spark, monkeypatch, max
     with overriding(spark, AS_IF_HUGE):
         loaded = history_csv.latest_postings(stored, history_csv.file_statuses(stored))
         assert loaded.count() == 99 and largest_share(loaded) == 1
+
+
+def test_the_shuffle_for_role_families_grows_with_titles_and_not_with_their_pairs(spark):
+    words = "welder night shift dock yard heavy plant steel frame north site crew".split()
+
+    def shuffled(n_titles: int) -> int:
+        draw = random.Random(n_titles)
+        titles = [(" ".join(words + draw.choices(words, k=40)),) for _ in range(n_titles)]
+        with measured(spark) as work:
+            found = role_families(frame(spark, titles, "title string")).collect()
+        assert {title.family_jobs for title in found} == {n_titles}
+        return work.shuffled
+
+    assert shuffled(400) < 5 * shuffled(100)

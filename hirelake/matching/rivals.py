@@ -13,6 +13,7 @@ from hirelake.session import runs_on_executors
 from hirelake.storage.scratch import materialize
 
 _SKETCH_SLOTS = 4096
+_WORDS_PER_SLOT = 8
 _SIGNATURE_WORDS = 6
 
 
@@ -37,18 +38,23 @@ def similar_companies(
         F.sum("words").alias("vocabulary"),
         entries["slot"].alias("slots"),
         entries["weight"].alias("weights"),
+        F.flatten(F.collect_list("counts"))["word"].alias("words"),
+        F.flatten(F.collect_list("counts"))["jobs"].alias("jobs"),
     )
-    candidates = (
+    pairs = materialize(
         _neighbourhoods(materialize(_signatures(slots, orderings)), neighbourhood)
         .join(sketches, "company_name")
         .groupBy("ordering", "neighbourhood")
-        .applyInArrow(nearest, "smaller string, larger string")
+        .applyInArrow(nearest, "smaller string, larger string, similarity double")
         .distinct()
     )
+    unmeasured = pairs.where(F.isnull("similarity")).drop("similarity")
+    if not unmeasured.isEmpty():
+        pairs = pairs.unionByName(_cosines(unmeasured, profiles))
     both_ways = F.explode(F.create_map("smaller", "larger", "larger", "smaller"))
     ranking = Window.partitionBy("company_name").orderBy(F.desc("similarity"), "rival_name")
     return (
-        _cosines(candidates, profiles)
+        pairs.where(F.col("similarity") > 0)
         .select(both_ways.alias("company_name", "rival_name"), "similarity")
         .withColumn("rival_rank", F.row_number().over(ranking))
         .where(F.col("rival_rank") <= top)
@@ -69,11 +75,15 @@ def word_profiles(jobs: DataFrame) -> DataFrame:
 
 
 def _folded(profiles: DataFrame) -> DataFrame:
-    """Fold each profile into a fixed number of slots, so that the largest company fits one row."""
+    """Fold each profile into a fixed number of slots, so that the largest company fits one row.
+
+    A slot keeps the exact ``counts`` of its words, unless a vast vocabulary gives it too many.
+    """
     slot = F.pmod(F.hash("word"), F.lit(_SKETCH_SLOTS))
     weight = F.sqrt(F.sum(F.pow("jobs", 2))) / F.max("length")
+    counts = F.when(F.count("*") <= _WORDS_PER_SLOT, F.collect_list(F.struct("word", "jobs")))
     return profiles.groupBy("company_name", slot.alias("slot")).agg(
-        weight.cast("float").alias("weight"), F.count("*").alias("words")
+        weight.cast("float").alias("weight"), F.count("*").alias("words"), counts.alias("counts")
     )
 
 
@@ -127,7 +137,31 @@ def _nearest_pairs(companies: pa.Table, count: int) -> pa.Table:
     closest = np.argsort(-cosines, axis=1, kind="stable")[:, :count]
     own, place = np.nonzero(np.take_along_axis(cosines, closest, axis=1) > 0)
     pairs = np.sort([own, closest[own, place]], axis=0)
-    return pa.table([block["company_name"].take(end) for end in pairs], ["smaller", "larger"])
+    names = [block["company_name"].take(end) for end in pairs]
+    return pa.table([*names, _cosines_within(block, *pairs)], ["smaller", "larger", "similarity"])
+
+
+@runs_on_executors
+def _cosines_within(block: pa.RecordBatch, smaller: np.ndarray, larger: np.ndarray) -> pa.Array:
+    """Exact cosines of pairs of rows; null where a row does not hold its whole vocabulary."""
+    sizes, jobs = block["words"].value_lengths().to_numpy(), block["jobs"].flatten().to_numpy()
+    numbers = block["words"].flatten().dictionary_encode().indices.to_numpy()
+    owners = np.repeat(np.arange(block.num_rows), sizes)
+    cells = owners * len(numbers) + numbers
+    in_order = np.argsort(cells)
+    cells, numbers, jobs = cells[in_order], numbers[in_order], jobs[in_order]
+
+    # Every word of a pair's smaller company is looked up among those of the larger.
+    pair = np.repeat(np.arange(len(smaller)), sizes[smaller])
+    own = np.arange(len(pair)) + (np.cumsum(sizes)[smaller] - np.cumsum(sizes[smaller]))[pair]
+    sought = larger[pair] * len(numbers) + numbers[own]
+    other = np.minimum(np.searchsorted(cells, sought), len(cells) - 1)
+    products = np.bincount(pair, jobs[own] * jobs[other] * (cells[other] == sought), len(smaller))
+
+    whole = sizes == block["vocabulary"].to_numpy()
+    lengths = np.where(whole, np.sqrt(np.bincount(owners, jobs**2, block.num_rows)), np.nan)
+    cosines = np.minimum(products / (lengths[smaller] * lengths[larger]), 1.0)
+    return pa.array(cosines, mask=np.isnan(cosines))
 
 
 def _cosines(pairs: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 import regex
 
 from hirelake.dataset import Dataset
-from hirelake.matching import label_rules, queries
+from hirelake.matching import label_rules, queries, rivals
 from hirelake.matching.rivals import similar_companies
 from hirelake.matching.title_variants import title_variant_groups
 from hirelake.matching.vacancies import repost_chains
@@ -105,3 +105,12 @@ def test_small_neighbourhoods_find_good_rivals_however_rows_are_partitioned(spar
     assert sum(found["similarity"].to_pylist()) >= 0.95 * sum(best["similarity"].to_pylist())
     with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert_same(similar_companies(jobs.repartition(5), neighbourhood=12), found)
+
+
+def test_words_that_share_a_slot_still_give_true_cosines(spark, monkeypatch):
+    monkeypatch.setattr(rivals, "_SKETCH_SLOTS", 1)
+    titles = {"Vast": "a b c d e f g h i", "Small": "a b c d", "Tiny": "a", "Apart": "z"}
+    jobs = frame(spark, list(titles.items()), "company_name string, title string")
+    pairs = [("Vast", "Small", 2 / 3), ("Vast", "Tiny", 1 / 3), ("Small", "Tiny", 1 / 2)]
+    mirrored = [(other, one, cosine) for one, other, cosine in pairs]
+    assert_rows(similar_companies(jobs).drop("rival_rank"), pairs + mirrored)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hirelake.dataset import Dataset
 from hirelake.directory import queries_of
 from hirelake.matching.duplicates import likely_duplicates
+from hirelake.matching.rivals import similar_companies
 from hirelake.models.role_families import role_families
 from hirelake.operators.fill import fill_open_dates
 from hirelake.operators.joins import skewed_lookup
@@ -33,6 +34,7 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 CORE = queries_of("plans", "sources") | {
     "read_postings": lambda *dataset: history_csv.read_postings(Dataset(*dataset).deliveries())
 }
@@ -139,3 +141,18 @@ def test_the_shuffle_for_role_families_grows_with_titles_and_not_with_their_pair
         return work.shuffled
 
     assert shuffled(400) < 5 * shuffled(100)
+
+
+def test_pairs_of_rivals_are_not_expanded_into_their_words(spark):
+    number = F.col("id")
+    jobs = spark.range(120_000).select(
+        F.concat(F.lit("Company "), number % 300).alias("company_name"),
+        F.concat(F.lit("w"), F.pmod(F.hash(number), F.lit(600))).alias("title"),
+    )
+
+    def shuffled(top: int) -> int:
+        with overriding(spark, NO_BROADCAST), measured(spark) as work:
+            assert len(similar_companies(jobs, top, orderings=2).collect()) == 300 * top
+        return work.shuffled
+
+    assert shuffled(30) < 1.5 * shuffled(1)

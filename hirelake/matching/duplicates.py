@@ -14,9 +14,9 @@ _BLOCK = ("company_name", "period")
 def likely_duplicates(jobs: DataFrame, min_percent: int = 70, max_days: int = 14) -> DataFrame:
     """Every pair of one company's jobs that opened close together and have similar titles.
 
-    Similarity is the Jaccard index of the titles' trigrams. The search is exact, yet only titles
-    that share a rare trigram within a company and a short period are ever compared. Distinct
-    titles are matched first, and jobs are paired only once their titles are known to qualify.
+    Similarity is the Jaccard index of the titles' trigrams. The search is exact, yet titles meet
+    only within a company and a short period, and if that has many, only under a rare trigram.
+    Titles are matched first, and jobs are paired only once their titles are known to qualify.
     """
     adverts = materialize(
         having_values(jobs, "company_name", "title", "open_date").select(
@@ -27,9 +27,9 @@ def likely_duplicates(jobs: DataFrame, min_percent: int = 70, max_days: int = 14
         )
     ).withColumn("period", F.floor(F.col("day") / max(max_days, 1)))
 
-    titles = adverts.select(*_BLOCK, "spelling").distinct()
-    same = titles.withColumns({"other_spelling": F.col("spelling"), "similarity": F.lit(1.0)})
+    titles = adverts.select(*_BLOCK, "spelling")
     similar = similar_spellings(titles, _also_in_next_period(titles), _BLOCK, min_percent)
+    same = adverts.withColumns({"other_spelling": F.col("spelling"), "similarity": F.lit(1.0)})
 
     # Each pair is found once, from the job that opened later.
     others = _also_in_next_period(adverts).withColumnsRenamed(
@@ -37,7 +37,7 @@ def likely_duplicates(jobs: DataFrame, min_percent: int = 70, max_days: int = 14
     )
     gap = F.col("day") - F.col("other_day")
     came_first = (gap > 0) | ((gap == 0) & (F.col("other_job_id") < F.col("job_id")))
-    seeking = materialize(adverts.join(similar.unionByName(same), [*_BLOCK, "spelling"]))
+    seeking = materialize(adverts.join(similar, [*_BLOCK, "spelling"])).unionByName(same)
     return (
         tiled_join(seeking, others, [*_BLOCK, "other_spelling"], tile_by="job_id")
         .where(came_first & (gap <= max_days))

@@ -51,13 +51,16 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_by:
 
     Such a key's left rows are dealt into tiles by a hash of ``tile_by``, and its right rows are
     repeated for each. Few bytes can hide many pairs, so the partitions are not merged by size.
+    Key columns must have the same types on both sides.
     """
-    hot = hot_keys(left.select(*keys).union(right.select(*keys)), keys)
+    # Keys are counted by their hash, which is short. A collision only gives a key more tiles.
+    left, right = (rows.withColumn("_hash", F.xxhash64(*keys)) for rows in (left, right))
+    hot = hot_keys(left.select("_hash").union(right.select("_hash")), ["_hash"])
     tiles = F.least(F.ceil(F.coalesce("key_rows", F.lit(1)) / _ROWS_PER_TILE), F.lit(_MAX_TILES))
     n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def dealt(rows: DataFrame, tile: Column) -> DataFrame:
-        tiled = lookup(rows, hot, keys).withColumn("_tile", tile).drop("key_rows")
+        tiled = lookup(rows, hot, ["_hash"]).withColumn("_tile", tile).drop("_hash", "key_rows")
         return tiled.repartition(n_partitions, *keys, "_tile")
 
     one_tile, every_tile = F.pmod(F.xxhash64(tile_by), tiles), F.sequence(F.lit(0), tiles - 1)

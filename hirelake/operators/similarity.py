@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.text import trigrams
 from hirelake.operators.frames import evaluate_once
-from hirelake.operators.joins import lookup
+from hirelake.operators.joins import having_key_in, lacking_key_in, lookup
 from hirelake.storage.scratch import materialize
 
+# Up to so many right rows of a key, trying them all costs less than filing them under trigrams.
+_FEW_ROWS = 200
+
 
 def similar_spellings(
     left: DataFrame,
@@ -24,13 +27,45 @@ def similar_spellings(
     trigrams. It is exact, by prefix filtering with length and position bounds (Xiao, Wang, Lin and
     Yu, 2008): with trigrams ordered rarest first, two similar texts must share one near the start
     of both. Of the texts that do, most are ruled out within the join by a 64-bit fingerprint
-    (Sandes, Teodoro and Melo, 2020), and only the rest are compared.
+    (Sandes, Teodoro and Melo, 2020), and only the rest are compared. A key with few right rows
+    needs no trigrams to narrow them down, so there the fingerprint is tried on each.
 
     Further columns of both sides are kept, and a pair that fails the ``condition`` on them is not
     compared. Texts are compared in the task where they meet, so no candidate is shuffled.
     """
     condition = F.lit(True) if condition is None else condition
-    return _by_rare_pieces(left, right, keys, min_percent, condition)
+    search = (keys, min_percent, condition)
+    if not keys:
+        return _by_rare_pieces(left, right, *search)
+    crowded = materialize(right.groupBy(*keys).count().where(F.col("count") > _FEW_ROWS))
+    if crowded.isEmpty():
+        return _among_few(left, right, *search)
+    few = (lacking_key_in(side, crowded, keys) for side in (left, right))
+    many = (materialize(having_key_in(side, crowded, keys)) for side in (left, right))
+    return _among_few(*few, *search).unionByName(_by_rare_pieces(*many, *search))
+
+
+def _among_few(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], min_percent: int, condition: Column
+) -> DataFrame:
+    """Every row is shuffled once, and a left one meets all right rows of its key."""
+    pieces, other_pieces = trigrams(F.col("spelling")), trigrams(F.col("other_spelling"))
+    no_bits = F.lit(0).cast("bigint")
+    bits = F.aggregate("pieces", no_bits, lambda so_far, piece: so_far.bitwiseXOR(_bit(piece)))
+
+    def described(side: DataFrame) -> DataFrame:
+        cut = evaluate_once(side, {"pieces": pieces})
+        return evaluate_once(cut, {"size": F.size("pieces"), "bits": bits}).drop("pieces")
+
+    at_most = F.least("size", "other_size", _shared_at_most())
+    candidates = (
+        described(left)
+        .join(_as_others(described(right), "spelling", "size", "bits"), [*keys])
+        .where(condition & _enough(at_most, min_percent))
+        .where(F.col("spelling") != F.col("other_spelling"))
+    )
+    compared = evaluate_once(candidates, {"common": F.array_intersect(pieces, other_pieces)})
+    return _matches(compared, left, right, min_percent).distinct()
 
 
 def _by_rare_pieces(

@@ -127,3 +127,19 @@ def test_spellings_that_meet_a_condition_are_paired_once_with_their_columns(spar
     right = frame(spark, others, "spelling string, other_jobs int")
     found = similar_spellings(left, right, [], 40, F.col("other_jobs") > F.col("jobs"))
     assert_rows(found, [("night welders", 1, "night welder", 9, 10 / 11)])
+
+
+def test_keys_with_few_and_with_many_spellings_miss_none(spark):
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("abc", k=draw.randint(1, 12))) for _ in range(300)]
+    groups = {"many": texts, "few": texts[:90] * 2, None: texts[:90]}
+    rows = [(key, text) for key, members in groups.items() for text in members]
+    spellings = frame(spark, rows, "key string, spelling string")
+    expected = [
+        (key, one, other, float(jaccard(one, other)))
+        for key in ("many", "few")
+        for one in set(groups[key])
+        for other in set(groups[key]) - {one}
+        if jaccard(one, other) * 100 >= 50
+    ]
+    assert_rows(similar_spellings(spellings, spellings, ["key"], 50), expected)

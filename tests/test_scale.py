@@ -156,3 +156,16 @@ def test_pairs_of_rivals_are_not_expanded_into_their_words(spark):
         return work.shuffled
 
     assert shuffled(30) < 1.5 * shuffled(1)
+
+
+def test_a_job_of_a_small_company_is_not_shuffled_once_per_trigram(spark):
+    number = F.col("id")
+    jobs = spark.range(10_000).select(
+        number.alias("job_id"),
+        F.concat(F.lit("Company "), number % 1000).alias("company_name"),
+        F.concat(F.sha1((number % 5000).cast("string")), F.floor(number / 5000)).alias("title"),
+        F.lit(AS_OF).alias("open_date"),
+    )
+    with overriding(spark, NO_BROADCAST), measured(spark) as work:
+        assert likely_duplicates(jobs).count() == 5000
+    assert work.shuffled < 10_000 * 800

@@ -6,8 +6,12 @@ outside and ends inside, and the quote ``stays_open`` if it starts and ends insi
 row per split then tells how each split really starts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -16,12 +20,14 @@ from hirelake.functions import csv_text
 from hirelake.operators.frames import conform
 from hirelake.operators.joins import lookup
 from hirelake.schema import POSTING_COLUMNS
+from hirelake.session import runs_on_executors
 from hirelake.sources.history_csv import ACCEPTED, BAD_HEADER, EMPTY, file_status, typed
 from hirelake.storage import files
 from hirelake.storage.scratch import materialize
 
 _POSTING_TEXT = StructType([StructField(name, StringType()) for name in POSTING_COLUMNS])
 _FILE, _SPLIT = ["file_path"], ["file_path", "file_block_start"]
+_PIECE = [*_FILE, "place", "value", "has_header", "starts_inside", "ends_inside"]
 _SAMPLE_BYTES = 1 << 16
 
 
@@ -39,9 +45,9 @@ def read_export(
     """Bronze rows from one export, whose files all share a header.
 
     Every file is first judged to its end, and an empty, misheaded or cut-off one raises
-    ``RefusedExport``. Many tasks read each file. If a field holds a line break, the lines are
-    shuffled once to be joined into records. A record with too few or too many fields fails a
-    ``strict`` read, and is otherwise padded or cut.
+    ``RefusedExport``. Many tasks read each file. If a field holds a line break, the task that
+    reads its lines joins them. A record with too few or too many fields fails a ``strict`` read,
+    and is otherwise padded or cut.
     """
     paths = spark.read.text(path).inputFiles()
     line_end = _line_end(files.read_start(spark, min(paths), _SAMPLE_BYTES) if paths else b"")
@@ -71,13 +77,14 @@ def _line_end(sample: bytes) -> str:
 
 def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
     line = F.col("value")
+    continued = F.concat(F.lit('"'), line)
     return spark.read.text(path, lineSep=line_end).select(
         *(f"_metadata.{key}" for key in _SPLIT),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
         line,
         line.rlike(r"[^\r\n]").alias("has_text"),
         csv_text.ends_inside_quotes(line).alias("opens"),
-        csv_text.ends_inside_quotes(F.concat(F.lit('"'), line)).alias("stays_open"),
+        (~line.contains('"') | csv_text.ends_inside_quotes(continued)).alias("stays_open"),
     )
 
 
@@ -87,9 +94,14 @@ def _splits(lines: DataFrame) -> DataFrame:
     A line leaves the state as it is, flips it, or settles it either way. So a split ends in the
     state that its last settling line gave, flipped once by each flipping line after that.
     """
+    # A flipping line also gets a mark of its own, which holds its place but not its text.
+    flips = F.when(_flips(), F.array(F.lit(None), "place"))
+    may_be_first = F.col("has_text") & F.isnull("flip")
     marks = materialize(
-        lines.groupBy(*_SPLIT, F.when(_flips(), F.col("place")).alias("flip")).agg(
-            F.min(F.when(F.col("has_text"), F.struct("place", "value"))).alias("first"),
+        lines.withColumn("flip", F.explode_outer(flips))
+        .groupBy(*_SPLIT, "flip")
+        .agg(
+            F.min(F.when(may_be_first, F.struct("place", "value"))).alias("first"),
             F.max(F.when(_settles(), F.struct("place", "opens"))).alias("settled"),
             F.max("opens").alias("broken"),
         )
@@ -123,11 +135,15 @@ def _judge(splits: DataFrame) -> DataFrame:
 
 
 def _records(lines: DataFrame, splits: DataFrame, line_end: str) -> DataFrame:
-    """Every ``record`` but the headers. Only those that cross a split's edge meet per file."""
-    starts = splits.select(*_SPLIT, "has_header", F.col("starts_inside").alias("split_inside"))
-    lines = _with_states(lookup(lines, starts, _SPLIT), _SPLIT, F.col("split_inside"))
-    is_header = F.col("has_header") & _is_first(F.col("has_text"), _SPLIT)
-    pieces = materialize(_joined(lines.withColumn("has_header", is_header), _SPLIT, line_end))
+    """Every ``record`` but the headers. Only those cut by a split or a batch meet per file."""
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _join_within_batches(batches, line_end)
+
+    # A broadcast of one row per split leaves the lines in the order in which they are read.
+    starts = F.broadcast(splits.select(*_SPLIT, "has_header", "starts_inside", "ends_inside"))
+    lines = lookup(lines, starts, _SPLIT)
+    pieces = materialize(lines.mapInArrow(join_lines, lines.select(*_PIECE).schema))
     crossing = F.col("starts_inside") | F.col("ends_inside")
     whole = pieces.where(~crossing).union(_joined(pieces.where(crossing), _FILE, line_end))
     records = csv_text.records(F.concat(F.lit(line_end), "value"))
@@ -135,6 +151,50 @@ def _records(lines: DataFrame, splits: DataFrame, line_end: str) -> DataFrame:
     return numbered.where(F.col("number") >= F.col("has_header").cast("int")).select("record")
 
 
+@runs_on_executors
+def _join_within_batches(
+    batches: Iterator[pa.RecordBatch], line_end: str
+) -> Iterator[pa.RecordBatch]:
+    """Turn lines that carry the states of their split into pieces of records with their own."""
+    current = None
+    for lines in _by_split(batches):
+        split = [lines[key][0].as_py() for key in _SPLIT]
+        if split != current:
+            current = split
+            inside, header_due = (lines[key][0].as_py() for key in ("starts_inside", "has_header"))
+        opens, stays_open, has_text = (
+            np.asarray(lines[key]) for key in ("opens", "stays_open", "has_text")
+        )
+        states = _states(inside, opens, stays_open)
+        edges = np.r_[0, np.flatnonzero(~states[1:-1]) + 1, len(lines)]
+        first, after = edges[:-1], edges[1:]
+        with_text = np.logical_or.reduceat(has_text, first)
+        has_header = header_due & with_text & (np.cumsum(with_text) == 1)
+        inside, header_due = states[-1], header_due and not with_text.any()
+
+        grouped = pa.ListArray.from_arrays(edges, lines["value"])
+        value = pc.binary_join(grouped, pa.scalar(line_end, lines["value"].type))
+        origin = (lines[key].take(first) for key in (*_FILE, "place"))
+        yield pa.record_batch([*origin, value, has_header, states[first], states[after]], _PIECE)
+
+
+@runs_on_executors
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        changes = pc.or_(*(pc.not_equal(batch[key][1:], batch[key][:-1]) for key in _SPLIT))
+        for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+            yield batch.slice(start, end - start)
+
+
+@runs_on_executors
+def _states(initial: bool, opens: np.ndarray, stays_open: np.ndarray) -> np.ndarray:
+    """Whether a quote is open before the first of some lines, and after each of them."""
+    opens, stays_open = np.r_[initial, opens], np.r_[initial, stays_open]
+    flipped = np.logical_xor.accumulate(opens & ~stays_open)
+    last_settled = np.maximum.accumulate(np.arange(len(opens)) * (opens == stays_open))
+    return (opens != flipped)[last_settled] != flipped
+
+
 def _fields(records: DataFrame, header: Sequence[str], strict: bool) -> DataFrame:
     rows = records.withColumn("fields", csv_text.fields(F.col("record")))
     if strict:

@@ -16,6 +16,7 @@ from hirelake.sources.history_export import RefusedExport, read_export
 from hirelake.storage.scratch import materialize
 from tests.comparing import assert_rows, assert_same
 from tests.made_up import at, day, delivery, frame, response
+from tests.measuring import measured
 
 
 def deliveries(spark, *texts: str):
@@ -146,6 +147,19 @@ def test_an_export_with_line_breaks_is_read_by_many_tasks(spark, tmp_path):
     assert sum(sizes) == 1000 and len(sizes) > 1
 
 
+def test_lines_are_joined_into_records_without_shuffling_their_text(spark, tmp_path):
+    draw = random.Random(2)
+    titles = [draw.randbytes(40).hex() + "\nNights" * draw.randrange(3) for _ in range(20_000)]
+    (tmp_path / "export.csv").write_text("title\n" + "".join(f'"{title}"\n' for title in titles))
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "200k",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
+    }
+    with overriding(spark, settings), measured(spark) as work:
+        assert_rows(read_export(spark, str(tmp_path)).select("title"), list(zip(titles)))
+    assert work.shuffled < (tmp_path / "export.csv").stat().st_size / 3
+
+
 def test_an_export_whose_files_differ_in_their_headers_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text('title,location\n"Night\nWelder",Oslo\n')
     (tmp_path / "b.csv").write_text("location,title\nOslo,Welder\n")

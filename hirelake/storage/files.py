@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_CODECS = "org.apache.hadoop.io.compress.CompressionCodecFactory"
 _FILES = "org.apache.hadoop.fs.FileUtil"
 
 # The folders that this process has named. No other folder is ever removed.
@@ -70,10 +71,13 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def read_start(spark: SparkSession, uri: str, n_bytes: int) -> bytes:
-    """The first bytes of a file that is named as in ``DataFrame.inputFiles``."""
+    """The first bytes of a file that is named as in ``DataFrame.inputFiles``, decompressed."""
     file_system, location = _resolve(spark, unquote(uri))
+    codec = _java(spark, _CODECS)(spark._jsc.hadoopConfiguration()).getCodec(location)
     stream = file_system.open(location)
     try:
+        if codec is not None:
+            stream = codec.createInputStream(stream)
         return bytes(stream.readNBytes(n_bytes))
     finally:
         stream.close()

@@ -1,6 +1,7 @@
 """Reading CSV files and JSON responses. All corrupt input here is made up for the tests."""
 
 import csv
+import gzip
 import io
 import json
 import os
@@ -160,6 +161,13 @@ def test_lines_are_joined_into_records_without_shuffling_their_text(spark, tmp_p
     assert work.shuffled < (tmp_path / "export.csv").stat().st_size / 3
 
 
+def test_the_line_ends_of_a_compressed_export_are_found_in_its_text(spark, tmp_path):
+    text = b'job_id,title\r1,"Night\rWelder"\r2,Cook\r'
+    (tmp_path / "export.csv.gz").write_bytes(gzip.compress(text, mtime=0))
+    exported = read_export(spark, str(tmp_path)).select("job_id", "title")
+    assert_rows(exported, [(1, "Night\rWelder"), (2, "Cook")])
+
+
 def test_an_export_whose_files_differ_in_their_headers_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text('title,location\n"Night\nWelder",Oslo\n')
     (tmp_path / "b.csv").write_text("location,title\nOslo,Welder\n")

@@ -19,14 +19,14 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "refused",
 }
 
-_INEXACT_ID = r'(id"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+_INEXACT_ID = r'id"(\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
 _OVERLONG_NAME = r'[{,]\s*+"(?:[^"\\]|\\.){50001,}+"\s*+:'
 _NOT_UTF8 = "this JVM would garble accents in JSON; start it with LC_ALL=C.UTF-8 or use Java 21"
 
 
 def with_exact_ids(body: Column | str) -> Column:
     """Put ids with a fraction or exponent in quotes, so that no floating-point type rounds them."""
-    return F.regexp_replace(body, _INEXACT_ID, '$1"$2"')
+    return F.regexp_replace(body, _INEXACT_ID, 'id"$1"$2"')
 
 
 def with_feed(rows: DataFrame, body: Column, job_type: str) -> DataFrame:

@@ -125,8 +125,16 @@ def typed(records: DataFrame, date_formats: Sequence[str]) -> DataFrame:
 
 
 def _inspect(deliveries: DataFrame) -> DataFrame:
-    records = csv_text.records(F.col("csv_text"))
-    return with_status(deliveries).withColumn("records", records).drop("csv_text")
+    """As ``with_status``, but from each file's ``records``, so that its text is gone through once.
+
+    A quote that is never closed takes in the rest of the file, so only the last record can have it.
+    """
+    files = evaluate_once(deliveries, {"records": csv_text.records(F.col("csv_text"))})
+    first, last = F.get("records", 0), F.try_element_at("records", F.lit(-1))
+    header = F.transform(csv_text.fields(first), csv_text.unquote)
+    status = file_status(header, csv_text.ends_inside_quotes(last))
+    found = {"header": header, "status": F.when(F.isnull("records"), SKIPPED).otherwise(status)}
+    return evaluate_once(files.drop("csv_text"), found)
 
 
 def _records(deliveries: DataFrame, missing: str | None) -> DataFrame:
@@ -136,11 +144,12 @@ def _records(deliveries: DataFrame, missing: str | None) -> DataFrame:
         F.lit(list(POSTING_COLUMNS)), lambda name: F.array_position("header", name).cast("int") - 1
     )
     place = {name: F.get("places", number) for number, name in enumerate(POSTING_COLUMNS)}
+    # Unless the explode is an outer one, Spark also splits every file to see if it has records.
     return (
         _inspect(deliveries)
         .where(is_accepted())
         .select(*about_file, "records", places.alias("places"))
-        .select("*", F.posexplode("records").alias("line", "record"))
+        .select("*", F.posexplode_outer("records").alias("line", "record"))
         .where(F.col("line") > 0)
         .withColumn("fields", csv_text.fields(F.col("record")))
         .withColumns({name: csv_text.unquote(F.get("fields", place[name])) for name in place})

@@ -169,3 +169,9 @@ def test_a_job_of_a_small_company_is_not_shuffled_once_per_trigram(spark):
     with overriding(spark, NO_BROADCAST), measured(spark) as work:
         assert likely_duplicates(jobs).count() == 5000
     assert work.shuffled < 10_000 * 800
+
+
+def test_the_history_load_goes_through_a_text_once(spark, explain):
+    stored = materialize(frame(spark, [delivery(1, "job_id\n1\n")], DELIVERY))
+    plan = explain(history_csv.read_postings(stored))
+    assert len(re.findall(r"(?:regexp_\w+|RLIKE)\((?:CASE WHEN StartsWith\()?csv_text", plan)) == 1

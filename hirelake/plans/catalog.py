@@ -1,7 +1,9 @@
 """The nine views as Spark SQL, which is the only form in which a catalog can keep them.
 
-They give the rows of ``silver`` and ``gold`` by the same plans, and need no code or setting of
-this library in the session that reads them.
+They give the rows of ``silver`` and ``gold``, and need no code or setting of this library in the
+session that reads them. Spark moves a filter down to the files, so differently filtered reads of
+the cleaned postings each get a scan and a shuffle of their own. Where that would save little, a
+view filters on a generated or aggregated column instead, which lets the reads share one.
 """
 
 from collections.abc import Callable
@@ -15,17 +17,25 @@ from hirelake.schema import POSTING_COLUMNS, RAW_CURRENT, RAW_HISTORY, TEXT_COLU
 def view_statements(sql_name: Callable[[str], str], as_of: date | None = None) -> dict[str, str]:
     """The query of each view, in order of dependence, over the names that ``sql_name`` gives."""
     today = "current_date()" if as_of is None else f"DATE '{as_of.isoformat()}'"
-    normalized = _normalized(sql_name(RAW_HISTORY), sql_name(RAW_CURRENT))
+    sources = sql_name(RAW_HISTORY), sql_name(RAW_CURRENT)
+    normalized = _normalized(*sources)
     clean = sql_name("clean_postings")
     title, department, location = (
         f"coalesce({name}, '{label}') AS {name}" for name, label in MISSING_LABELS.items()
     )
 
     def where(condition: str) -> str:
-        return f"(SELECT * FROM {clean} WHERE {condition})"
+        chosen = _normalized(*sources, condition)
+        return f"(SELECT *, max(open_date IS NULL) AS undated FROM {chosen} GROUP BY ALL)"
 
     still_open = where(f"close_date IS NULL OR close_date >= {today}")
-    not_closed, completed = where("close_date IS NULL"), where("close_date >= open_date")
+    not_closed = where("close_date IS NULL")
+    with_repeats = f"(SELECT *, open_date IS NULL AS undated FROM {normalized})"
+    completed = f"""(
+        SELECT * FROM {clean}
+        LATERAL VIEW explode(array(datediff(close_date, open_date))) spans AS days_to_fill
+        WHERE days_to_fill >= 0
+    )"""
     faulty = where(" OR ".join(f"({rule.condition})" for rule in RULES))
     flags = ", ".join(f"{rule.condition} AS {rule.flag}" for rule in RULES)
     issues = ", ".join(f"CASE WHEN {rule.condition} THEN '{rule.label}' END" for rule in RULES)
@@ -35,13 +45,12 @@ def view_statements(sql_name: Callable[[str], str], as_of: date | None = None) -
             SELECT {_columns(open_date="open_date_filled")}
             FROM {_filled(still_open, clean, today)}""",
         "time_to_fill": f"""
-            SELECT job_id, title, department, location, open_date, close_date,
-                   datediff(close_date, open_date) AS days_to_fill
+            SELECT job_id, title, department, location, open_date, close_date, days_to_fill
             FROM {completed}""",
         "monthly_openings": f"""
             SELECT trunc(open_date_filled, 'month') AS month_start, department, location,
                    count(DISTINCT job_id) AS jobs_opened
-            FROM {_filled(normalized, normalized, today)}
+            FROM {_filled(with_repeats, normalized, today)}
             GROUP BY ALL""",
         "posting_anomalies": f"""
             SELECT *, {flags}, concat_ws(', ', {issues}) AS issues
@@ -72,7 +81,7 @@ def view_statements(sql_name: Callable[[str], str], as_of: date | None = None) -
             ORDER BY month_start DESC""",
         "mean_time_to_fill": f"""
             SELECT {department},
-                   CAST(round(avg(datediff(close_date, open_date))) AS INT) AS avg_days_to_fill,
+                   CAST(round(avg(days_to_fill)) AS INT) AS avg_days_to_fill,
                    count(*) AS roles_closed
             FROM {completed}
             GROUP BY ALL
@@ -89,28 +98,34 @@ def _columns(**changed: str) -> str:
     return ", ".join(f"{changed.get(name, name)} AS {name}" for name in POSTING_COLUMNS)
 
 
-def _normalized(history: str, current: str) -> str:
+def _normalized(history: str, current: str, condition: str = "true") -> str:
+    """The rows that meet a condition, which is tested before labels get their standard names."""
+
     def standard(column: str, names: tuple[str, ...], test: str) -> str:
-        cases = (f"WHEN {test}(lower({column}), '{name.lower()}') THEN '{name}'" for name in names)
+        cases = (f"WHEN {test}(lower_{column}, '{name.lower()}') THEN '{name}'" for name in names)
         return f"CASE {' '.join(cases)} ELSE {column} END"
 
-    stripped = _columns(**{name: f"nullif(trim({name}), '')" for name in TEXT_COLUMNS})
     repaired = _columns(
+        **{name: f"nullif(trim({name}), '')" for name in TEXT_COLUMNS},
+        close_date="CASE WHEN open_date IS NULL OR close_date >= open_date THEN close_date END",
+    )
+    lowered = "*, lower(department) AS lower_department, lower(location) AS lower_location"
+    named = _columns(
         department=standard("department", MAIN_DEPARTMENTS, "startswith"),
         location=standard("location", MAIN_COUNTRIES, "contains"),
-        close_date="CASE WHEN open_date IS NULL OR close_date >= open_date THEN close_date END",
     )
     both = f"SELECT * FROM {history} UNION ALL SELECT * FROM {current}"
-    return f"(SELECT {repaired} FROM (SELECT {stripped} FROM ({both})))"
+    chosen = f"SELECT {lowered} FROM (SELECT {repaired} FROM ({both})) WHERE {condition}"
+    return f"(SELECT {named} FROM ({chosen}))"
 
 
 def _filled(rows: str, donors: str, today: str) -> str:
-    """Add ``open_date_filled``. As in ``fill_open_dates``, only undated rows are joined."""
+    """Add ``open_date_filled``. As in ``fill_open_dates``, only ``undated`` rows are joined."""
     return f"""(
-        SELECT *, open_date AS open_date_filled FROM {rows} WHERE open_date IS NOT NULL
+        SELECT {_columns()}, open_date AS open_date_filled FROM {rows} WHERE NOT undated
         UNION ALL
         SELECT undated.*, coalesce(earliest, {today})
-        FROM (SELECT * FROM {rows} WHERE open_date IS NULL) AS undated
+        FROM (SELECT {_columns()} FROM {rows} WHERE undated) AS undated
         LEFT JOIN (
             SELECT job_id, min(open_date) AS earliest
             FROM {donors}

@@ -13,6 +13,7 @@ from hirelake.matching.duplicates import likely_duplicates
 from hirelake.matching.rivals import similar_companies
 from hirelake.models.role_families import role_families
 from hirelake.operators.fill import fill_open_dates
+from hirelake.operators.frames import union_all
 from hirelake.operators.joins import skewed_lookup
 from hirelake.plans import queries as views
 from hirelake.schema import DELIVERY
@@ -175,3 +176,19 @@ def test_the_history_load_goes_through_a_text_once(spark, explain):
     stored = materialize(frame(spark, [delivery(1, "job_id\n1\n")], DELIVERY))
     plan = explain(history_csv.read_postings(stored))
     assert len(re.findall(r"(?:regexp_\w+|RLIKE)\((?:CASE WHEN StartsWith\()?csv_text", plan)) == 1
+
+
+@pytest.mark.parametrize(
+    "names",
+    [
+        ["clean_postings", "time_to_fill", "mean_time_to_fill"],
+        ["open_postings"],
+        ["posting_anomalies"],
+    ],
+)
+def test_catalog_views_share_one_shuffle_of_whole_postings(spark, awkward_data, explain, names):
+    warehouse = Dataset(spark, awkward_data).warehouse()
+    warehouse.set_up()
+    warehouse.publish_views(AS_OF)
+    counts = union_all(warehouse.read(name).agg(F.count("*")) for name in names)
+    assert sum("absolute_url" in columns for columns in shuffled_columns(explain(counts))) == 1

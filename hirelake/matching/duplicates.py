@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.frames import having_values
 from hirelake.operators.joins import tiled_join
-from hirelake.operators.similarity import similar_spellings
+from hirelake.operators.similarity import FINGERPRINT, similar_spellings, with_fingerprints
 from hirelake.storage.scratch import materialize
 
 _BLOCK = ("company_name", "period")
@@ -18,16 +18,16 @@ def likely_duplicates(jobs: DataFrame, min_percent: int = 70, max_days: int = 14
     only within a company and a short period, and if that has many, only under a rare trigram.
     Titles are matched first, and jobs are paired only once their titles are known to qualify.
     """
-    adverts = materialize(
-        having_values(jobs, "company_name", "title", "open_date").select(
-            "job_id",
-            "company_name",
-            F.lower("title").alias("spelling"),
-            F.unix_date("open_date").alias("day"),
-        )
-    ).withColumn("period", F.floor(F.col("day") / max(max_days, 1)))
+    adverts = having_values(jobs, "company_name", "title", "open_date").select(
+        "job_id",
+        "company_name",
+        F.lower("title").alias("spelling"),
+        F.unix_date("open_date").alias("day"),
+    )
+    period = F.floor(F.col("day") / max(max_days, 1))
+    stored = materialize(with_fingerprints(adverts)).withColumn("period", period)
 
-    titles = adverts.select(*_BLOCK, "spelling")
+    adverts, titles = stored.drop(*FINGERPRINT), stored.select(*_BLOCK, "spelling", *FINGERPRINT)
     similar = similar_spellings(titles, _also_in_next_period(titles), _BLOCK, min_percent)
     same = adverts.withColumns({"other_spelling": F.col("spelling"), "similarity": F.lit(1.0)})
 

@@ -12,6 +12,7 @@ from hirelake.storage.scratch import materialize
 
 # Up to so many right rows of a key, trying them all costs less than filing them under trigrams.
 _FEW_ROWS = 200
+FINGERPRINT = ("size", "bits")
 
 
 def similar_spellings(
@@ -31,7 +32,8 @@ def similar_spellings(
     needs no trigrams to narrow them down, so there the fingerprint is tried on each.
 
     Further columns of both sides are kept, and a pair that fails the ``condition`` on them is not
-    compared. Texts are compared in the task where they meet, so no candidate is shuffled.
+    compared. Texts are compared in the task where they meet, so no candidate is shuffled. Rows
+    that serve on both sides, or under several keys, are best stored ``with_fingerprints`` first.
     """
     condition = F.lit(True) if condition is None else condition
     search = (keys, min_percent, condition)
@@ -45,22 +47,25 @@ def similar_spellings(
     return _among_few(*few, *search).unionByName(_by_rare_pieces(*many, *search))
 
 
+def with_fingerprints(rows: DataFrame) -> DataFrame:
+    """Add the ``size`` and ``bits`` of each spelling's trigrams, unless the rows have them."""
+    if set(FINGERPRINT) <= set(rows.columns):
+        return rows
+    no_bits = F.lit(0).cast("bigint")
+    bits = F.aggregate("pieces", no_bits, lambda so_far, piece: so_far.bitwiseXOR(_bit(piece)))
+    cut = evaluate_once(rows, {"pieces": trigrams(F.col("spelling"))})
+    return evaluate_once(cut, {"size": F.size("pieces"), "bits": bits}).drop("pieces")
+
+
 def _among_few(
     left: DataFrame, right: DataFrame, keys: Sequence[str], min_percent: int, condition: Column
 ) -> DataFrame:
     """Every row is shuffled once, and a left one meets all right rows of its key."""
     pieces, other_pieces = trigrams(F.col("spelling")), trigrams(F.col("other_spelling"))
-    no_bits = F.lit(0).cast("bigint")
-    bits = F.aggregate("pieces", no_bits, lambda so_far, piece: so_far.bitwiseXOR(_bit(piece)))
-
-    def described(side: DataFrame) -> DataFrame:
-        cut = evaluate_once(side, {"pieces": pieces})
-        return evaluate_once(cut, {"size": F.size("pieces"), "bits": bits}).drop("pieces")
-
     at_most = F.least("size", "other_size", _shared_at_most())
     candidates = (
-        described(left)
-        .join(_as_others(described(right), "spelling", "size", "bits"), [*keys])
+        with_fingerprints(left)
+        .join(_as_others(with_fingerprints(right), "spelling", *FINGERPRINT), [*keys])
         .where(condition & _enough(at_most, min_percent))
         .where(F.col("spelling") != F.col("other_spelling"))
     )
@@ -78,7 +83,7 @@ def _by_rare_pieces(
     rarest = F.slice("pieces", 1, (size - F.ceil(size * min_percent / 100) + 1).cast("int"))
 
     def entries(side: DataFrame) -> DataFrame:
-        described = lookup(side.distinct(), ordered, ["spelling"])
+        described = lookup(side.drop(*FINGERPRINT).distinct(), ordered, ["spelling"])
         return described.select("*", F.posexplode(rarest).alias("place", "piece"))
 
     others = _as_others(entries(right), *ordered.columns, "place")
@@ -118,6 +123,7 @@ def _matches(compared: DataFrame, left: DataFrame, right: DataFrame, min_percent
     """The pairs with enough trigrams in ``common``, in the columns of both sides."""
     shared = F.size("common")
     similarity = shared / (F.col("size") + F.col("other_size") - shared)
+    left, right = left.drop(*FINGERPRINT), right.drop(*FINGERPRINT)
     names = dict.fromkeys([*left.columns, *_as_others(right, "spelling").columns])
     matches = compared.where(_enough(shared, min_percent))
     return matches.select(*names, similarity.alias("similarity"))

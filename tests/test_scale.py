@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelake.dataset import Dataset
 from hirelake.directory import queries_of
+from hirelake.matching import duplicates
 from hirelake.matching.duplicates import likely_duplicates
 from hirelake.matching.rivals import similar_companies
 from hirelake.models.role_families import role_families
@@ -172,6 +173,20 @@ def test_a_job_of_a_small_company_is_not_shuffled_once_per_trigram(spark):
     assert work.shuffled < 10_000 * 800
 
 
+def test_the_fingerprint_of_a_job_is_computed_once(spark, explain, monkeypatch):
+    plans = []
+
+    def stored(rows: DataFrame) -> DataFrame:
+        plans.append(explain(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(duplicates, "materialize", stored)
+    adverts = [(1, "Acme", "Night Welder", AS_OF), (2, "Acme", "Night Welders", AS_OF)]
+    jobs = frame(spark, adverts, "job_id long, company_name string, title string, open_date date")
+    assert likely_duplicates(jobs).collect() == [(1, 2, 10 / 11)]
+    assert "".join(plans).count("aggregate(pieces") == 1
+
+
 def test_the_history_load_goes_through_a_text_once(spark, explain):
     stored = materialize(frame(spark, [delivery(1, "job_id\n1\n")], DELIVERY))
     plan = explain(history_csv.read_postings(stored))

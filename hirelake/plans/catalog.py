@@ -29,7 +29,11 @@ def view_statements(sql_name: Callable[[str], str], as_of: date | None = None) -
         return f"(SELECT *, max(open_date IS NULL) AS undated FROM {chosen} GROUP BY ALL)"
 
     still_open = where(f"close_date IS NULL OR close_date >= {today}")
-    not_closed = where("close_date IS NULL")
+    not_closed = f"""(
+        SELECT * FROM {still_open}
+        LATERAL VIEW explode(array(close_date)) plans AS planned_close
+        WHERE planned_close IS NULL
+    )"""
     with_repeats = f"(SELECT *, open_date IS NULL AS undated FROM {normalized})"
     completed = f"""(
         SELECT * FROM {clean}
@@ -43,18 +47,18 @@ def view_statements(sql_name: Callable[[str], str], as_of: date | None = None) -
         "clean_postings": f"SELECT DISTINCT * FROM {normalized}",
         "open_postings": f"""
             SELECT {_columns(open_date="open_date_filled")}
-            FROM {_filled(still_open, clean, today)}""",
+            FROM {_filled(still_open, with_repeats, today)}""",
         "time_to_fill": f"""
             SELECT job_id, title, department, location, open_date, close_date, days_to_fill
             FROM {completed}""",
         "monthly_openings": f"""
             SELECT trunc(open_date_filled, 'month') AS month_start, department, location,
                    count(DISTINCT job_id) AS jobs_opened
-            FROM {_filled(with_repeats, normalized, today)}
+            FROM {_filled(with_repeats, with_repeats, today)}
             GROUP BY ALL""",
         "posting_anomalies": f"""
             SELECT *, {flags}, concat_ws(', ', {issues}) AS issues
-            FROM {_filled(faulty, clean, today)}""",
+            FROM {_filled(faulty, with_repeats, today)}""",
         "roles_overview": f"""
             SELECT department, location, count(*) AS total_roles,
                    count_if(close_date IS NULL) AS currently_open, count(close_date) AS closed_roles
@@ -120,7 +124,10 @@ def _normalized(history: str, current: str, condition: str = "true") -> str:
 
 
 def _filled(rows: str, donors: str, today: str) -> str:
-    """Add ``open_date_filled``. As in ``fill_open_dates``, only ``undated`` rows are joined."""
+    """Add ``open_date_filled``. As in ``fill_open_dates``, only ``undated`` rows are joined.
+
+    The donors are tested on that column too, so where they are the rows, both share one shuffle.
+    """
     return f"""(
         SELECT {_columns()}, open_date AS open_date_filled FROM {rows} WHERE NOT undated
         UNION ALL
@@ -130,6 +137,6 @@ def _filled(rows: str, donors: str, today: str) -> str:
             SELECT job_id, min(open_date) AS earliest
             FROM {donors}
             GROUP BY job_id
-            HAVING max(open_date IS NULL) AND earliest IS NOT NULL
+            HAVING max(undated) AND earliest IS NOT NULL
         ) AS jobs ON undated.job_id <=> jobs.job_id
     )"""

@@ -199,6 +199,7 @@ def test_the_history_load_goes_through_a_text_once(spark, explain):
         ["clean_postings", "time_to_fill", "mean_time_to_fill"],
         ["open_postings"],
         ["posting_anomalies"],
+        ["open_postings", "open_roles"],
     ],
 )
 def test_catalog_views_share_one_shuffle_of_whole_postings(spark, awkward_data, explain, names):
@@ -207,3 +208,17 @@ def test_catalog_views_share_one_shuffle_of_whole_postings(spark, awkward_data,
     warehouse.publish_views(AS_OF)
     counts = union_all(warehouse.read(name).agg(F.count("*")) for name in names)
     assert sum("absolute_url" in columns for columns in shuffled_columns(explain(counts))) == 1
+
+
+def test_open_roles_are_read_once_and_along_with_the_open_postings(spark, awkward_data, explain):
+    warehouse = Dataset(spark, awkward_data).warehouse()
+    warehouse.set_up()
+    warehouse.publish_views(AS_OF)
+    roles, postings = warehouse.read("open_roles"), warehouse.read("open_postings")
+
+    def history_scans(rows: DataFrame) -> int:
+        return len(re.findall(r"FileScan parquet \S+raw_history", explain(rows, "simple")))
+
+    n_roles, n_postings = (view.agg(F.count("*")) for view in (roles, postings))
+    assert history_scans(roles) == 1
+    assert history_scans(n_postings.union(n_roles)) == history_scans(n_postings)

@@ -202,6 +202,21 @@ def test_the_catalog_views_give_the_same_rows(spark, awkward_data):
         assert_same(warehouse.read(name), expected[name])
 
 
+def test_catalog_open_roles_neither_list_nor_borrow_from_a_planned_close(spark, warehouse):
+    warehouse.set_up()
+    warehouse.publish_views(AS_OF)
+    assert_rows(warehouse.read("open_roles"), [])
+
+    planned = [posting(job_id, "2024-01-01", "2024-12-01") for job_id in (1, 2, None)]
+    dated = [posting(2, "2024-02-01", "2024-01-31"), posting(None, "2024-03-01")]
+    undated = [posting(job_id, None) for job_id in (0, 1, 2)] + [(None,) * 9]
+    warehouse.replace_bronze(RAW_HISTORY, frame(spark, (planned + dated + undated) * 2))
+    assert_rows(
+        warehouse.read("open_roles").select("job_id", "open_date"),
+        [(0, AS_OF), (1, AS_OF)] + [(2, month(2)), (None, month(3))] * 2,
+    )
+
+
 def test_a_catalog_view_without_a_date_uses_the_day_of_reading(spark, warehouse):
     warehouse.set_up()
     warehouse.publish_views()

refuse_unreadable_exports: read exports without copies in between

Symptom: Judging an export sorted all its lines and stored a table of marks that was read twice. Loading one with quoted line breaks stored its whole text and read it back.
Evidence: On 0.05 GB the run read 21,261,474 rows in 40 scans and 80 stages. The sort took 109 MB in a task, and the copy of the text 124 MB of disk.
Fix: Lines are summed up as they are read, in runs of bounded length, without the marks and their self-join. Joined records go straight into the load, unless one crosses from one split into the next. Every file is still judged to its end first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1314 -> 1028 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 4.50 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 705 -> 101 MB; at 6 GB of input CPU 7237 -> 5833 s, shuffle 2.19 -> 2.19 GB, spill 21.79 -> 0.00 GB, read 34.09 -> 26.97 GB, longest task 33 -> 56 s, peak JVM execution memory of a task 1141 -> 570 MB; with hot keys, at 1 GB of input CPU 1443 -> 1030 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 4.46 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 705 -> 101 MB.

@@ -40,6 +40,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def with_fixed_splits(rows: DataFrame) -> DataFrame:
+    """Decide now where the files behind some rows are cut, without computing or storing the rows.
+
+    Spark otherwise cuts them anew for every action, by the settings and cores that it has then.
+    """
+    spark, frame = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(frame.javaRDD(), frame.schema()), spark)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the duration of a block. Lost parts are recomputed."""

@@ -161,6 +161,52 @@ def test_lines_are_joined_into_records_without_shuffling_their_text(spark, tmp_p
     assert work.shuffled < (tmp_path / "export.csv").stat().st_size / 3
 
 
+def test_an_export_is_neither_sorted_nor_copied_on_its_way_in(spark, tmp_path, monkeypatch, capsys):
+    stored = []
+
+    def noted(rows):
+        rows.explain()
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(history_export, "materialize", noted)
+    (tmp_path / "export.csv").write_text("job_id,title\n" + '1,"Welder\nNights"\n' * 1000)
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        exported = read_export(spark, str(tmp_path)).select("job_id", "title")
+        assert_rows(exported, [(1, "Welder\nNights")] * 1000)
+    assert [rows.count() for rows in stored] == [1]
+    scanning_stage = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "FileScan text" in scanning_stage and "Sort" not in scanning_stage
+
+
+def test_an_export_keeps_the_splits_by_which_it_was_judged(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("job_id,title\n" + '1,"Welder\nNights"\n' * 100)
+    exported = read_export(spark, str(tmp_path))
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        assert_rows(exported.select("job_id", "title"), [(1, "Welder\nNights")] * 100)
+
+
+@pytest.mark.parametrize("split_bytes", ["90", "1m"])
+def test_odd_records_are_joined_across_runs_and_batches(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(history_export, "_LINES_PER_RUN", 3)
+    long_title = '"' + 'a ""b""\n\n' * 12 + '"'
+    odd = f',\n\n,"\n"\n1,NA\n1,NA\n2,{long_title}\n3,5" nails\n4,"a\n","\nb"\n5\n6,"é\r\n"'
+    texts = ["\n" * 9 + f"job_id,title\n{odd}\n{odd}", "job_id,title", f"job_id,title\n{odd}\n"]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    settings = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "4",
+    }
+    delivered = history_csv.read_postings(deliveries(spark, *texts))
+    with overriding(spark, settings):
+        exported = read_export(spark, str(tmp_path))
+        assert_same(exported, delivered.select(exported.columns))
+        assert exported.count() == 27
+
+
 def test_the_line_ends_of_a_compressed_export_are_found_in_its_text(spark, tmp_path):
     text = b'job_id,title\r1,"Night\rWelder"\r2,Cook\r'
     (tmp_path / "export.csv.gz").write_bytes(gzip.compress(text, mtime=0))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelake.dataset import Dataset
 from hirelake.directory import queries_of
+from hirelake.jobs.refresh import row_counts
 from hirelake.matching import duplicates
 from hirelake.matching.duplicates import likely_duplicates
 from hirelake.matching.rivals import similar_companies
@@ -17,6 +18,7 @@ from hirelake.operators.fill import fill_open_dates
 from hirelake.operators.frames import union_all
 from hirelake.operators.joins import skewed_lookup
 from hirelake.plans import queries as views
+from hirelake.plans.views import VIEW_LAYERS
 from hirelake.schema import DELIVERY
 from hirelake.session import overriding
 from hirelake.sources import feeds, history_csv
@@ -222,3 +224,17 @@ def test_open_roles_are_read_once_and_along_with_the_open_postings(spark, awkwar
     n_roles, n_postings = (view.agg(F.count("*")) for view in (roles, postings))
     assert history_scans(roles) == 1
     assert history_scans(n_postings.union(n_roles)) == history_scans(n_postings)
+
+
+def test_counting_the_open_roles_costs_a_refresh_no_further_read(spark, awkward_data):
+    warehouse = Dataset(spark, awkward_data).warehouse()
+    warehouse.set_up()
+    warehouse.publish_views(AS_OF)
+
+    def bytes_read(relations: list[str]) -> int:
+        with measured(spark) as work:
+            row_counts(warehouse, relations)
+        return work.read
+
+    others = [name for name in VIEW_LAYERS if name != "open_roles"]
+    assert bytes_read(list(VIEW_LAYERS)) - bytes_read(others) < bytes_read(["open_roles"]) / 10
